@@ -1 +1,44 @@
-"""placeholder"""
+"""Jobs over landed CSV lines: parse by header, quarantine, strict and tolerant checks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cabstack.schemas import SERVICES, service
+from cabstack.sources import csv_lines as C
+from cabstack.sources.tables import read_table
+
+
+def _lines(spark, root):
+    return read_table(spark, root, "trip_csv_lines")
+
+
+def parse_trip_csv_by_name(spark: SparkSession, root: str, svc: str = "yellow",
+                           quarantine_path: str | None = None) -> DataFrame:
+    """Typed trip rows of every landing of a service's files, fields bound by each
+    file's header.  Rejected lines go to ``quarantine_path`` (Parquet) when given."""
+    accepted, rejected = C.parse_by_name(_lines(spark, root), service(svc))
+    if quarantine_path:
+        rejected.write.mode("overwrite").parquet(quarantine_path)
+    return accepted
+
+
+def quarantine_bad_csv_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every rejected data line of both services, with the first reason that applies."""
+    return C.quarantine_lines(_lines(spark, root), list(SERVICES.values()))
+
+
+def check_trip_csv_strict(spark: SparkSession, root: str) -> DataFrame:
+    """Would each landing pass the strict positional bulk load?"""
+    return C.check_strict(_lines(spark, root), list(SERVICES.values()))
+
+
+def parse_trip_csv_tolerant(spark: SparkSession, root: str, svc: str = "yellow",
+                            report_path: str | None = None) -> DataFrame:
+    """Typed rows (warehouse profile) of the landings that read cleanly under the
+    tolerant positional rules; the per-landing report goes to ``report_path``."""
+    rows, report = C.tolerant_rows(_lines(spark, root), service(svc))
+    if report_path:
+        report.write.mode("overwrite").parquet(report_path)
+    return rows

@@ -78,11 +78,6 @@ def split_fields(line: str | Column = "line") -> Column:
     return F.transform(F.split(c, FIELD_SPLIT, -1), _unquote)
 
 
-def _value(fields: Column, pos: Column) -> Column:
-    """Field at 1-based ``pos``; NULL when missing or empty."""
-    return F.nullif(F.try_element_at(fields, pos), F.lit(""))
-
-
 # ------------------------------------------------------------ landings
 
 def latest_landings(lines: DataFrame) -> DataFrame:
@@ -127,32 +122,47 @@ def time_utc(v: Column) -> Column:
     return F.when(v.rlike(TIME_TEXT), F.concat(v, F.lit("+00:00")).try_cast("timestamp"))
 
 
-def _bad(v: Column, pattern: str, extra: Column | None = None) -> Column:
-    cond = v.isNotNull() & ~v.rlike(pattern)
-    if extra is not None:
-        cond = cond | extra
-    return F.coalesce(cond, F.lit(False))
+# ------------------------------------------------------------ value arrays
+#
+# A line's values for the service's columns are first gathered into one array
+# column ``vals`` (service order, NULL for a missing or empty field); checks
+# and casts then read ``vals[i]``.  Keeping the split and the lookup in one
+# expression evaluated once per line keeps generated code small and avoids
+# re-splitting the line for every column.
 
+def values_by_name(svc: Service) -> Column:
+    """Values bound by the landing's header names (``header`` column)."""
+    names = F.array(*[F.lit(c) for c in svc.columns])
+    return F.transform(names, lambda c: F.nullif(
+        F.try_element_at(F.col("fields"), F.nullif(F.array_position(F.col("header"), c), F.lit(0)).cast("int")),
+        F.lit("")))
 
-def _any(conds: list[Column]) -> Column:
-    out = F.lit(False)
-    for c in conds:
-        out = out | c
-    return out
 
+def values_by_position(svc: Service) -> Column:
+    n = len(svc.columns)
+    return F.transform(F.sequence(F.lit(1), F.lit(n)),
+                       lambda p: F.nullif(F.try_element_at(F.col("fields"), p), F.lit("")))
 
-def _kind_checks(values: dict[str, Column], svc: Service, integer_pattern: str,
-                 integer_cols=None) -> dict[str, Column]:
-    ints, nums, times = [], [], []
-    for c, v in values.items():
-        kind = svc.kind(c)
-        if kind == "integer" and (integer_cols is None or c in integer_cols):
-            ints.append(_bad(v, integer_pattern))
-        elif kind == "decimal":
-            nums.append(_bad(v, DECIMAL_TEXT))
-        elif kind == "time":
-            times.append(_bad(v, TIME_TEXT, v.isNotNull() & v.try_cast("timestamp_ntz").isNull()))
-    return {"bad_integer": _any(ints), "bad_number": _any(nums), "bad_time": _any(times)}
+
+def _val(svc: Service, c: str) -> Column:
+    return F.col("vals")[svc.columns.index(c)]
+
+
+def _bad_any(svc: Service, cols: list[str], test) -> Column:
+    if not cols:
+        return F.lit(False)
+    return F.exists(F.array(*[_val(svc, c) for c in cols]), lambda x: x.isNotNull() & test(x))
+
+
+def _kind_checks(svc: Service, integer_pattern: str, integer_cols=None) -> dict[str, Column]:
+    ints = [c for c in svc.columns if svc.kind(c) == "integer" and (integer_cols is None or c in integer_cols)]
+    nums = [c for c in svc.columns if svc.kind(c) == "decimal"]
+    times = [c for c in svc.columns if svc.kind(c) == "time"]
+    return {
+        "bad_integer": _bad_any(svc, ints, lambda x: ~x.rlike(integer_pattern)),
+        "bad_number": _bad_any(svc, nums, lambda x: ~x.rlike(DECIMAL_TEXT)),
+        "bad_time": _bad_any(svc, times, lambda x: ~x.rlike(TIME_TEXT) | x.try_cast("timestamp_ntz").isNull()),
+    }
 
 
 def _reason(checks: list[tuple[str, Column]]) -> Column:
@@ -165,12 +175,11 @@ def _reason(checks: list[tuple[str, Column]]) -> Column:
 # ------------------------------------------------------------ by header name
 
 def bind_by_name(lines: DataFrame, svc: Service) -> DataFrame:
-    """Data lines with ``reason`` (NULL when accepted) and the service's columns
-    as text, each bound by the file's own header."""
-    data = attach_headers(lines)
-    idx = F.map_from_arrays(F.col("header"), F.sequence(F.lit(1), F.size("header")))
-    values = {c: _value(F.col("fields"), F.try_element_at(idx, F.lit(c))) for c in svc.columns}
-    checks = _kind_checks(values, svc, INTEGER_ZERO_FRACTION_TEXT)
+    """Data lines with ``reason`` (NULL when accepted) and ``vals``, the
+    service's columns as text, each bound by the file's own header."""
+    data = attach_headers(lines).select(*LANDING, "line_no", "line", "fields", "header",
+                                        values_by_name(svc).alias("vals"))
+    checks = _kind_checks(svc, INTEGER_ZERO_FRACTION_TEXT)
     reason = _reason([
         ("blank", F.col("line") == ""),
         ("field_count", F.size("fields") != F.size("header")),
@@ -178,17 +187,16 @@ def bind_by_name(lines: DataFrame, svc: Service) -> DataFrame:
         ("bad_number", checks["bad_number"]),
         ("bad_time", checks["bad_time"]),
     ])
-    return data.select(*LANDING, "line_no", "line", reason.alias("reason"),
-                       *[v.alias(c) for c, v in values.items()])
+    return data.select(*LANDING, "line_no", "line", "vals", reason.alias("reason"))
 
 
-def type_frame(df: DataFrame, svc: Service) -> list[Column]:
-    """Text columns to the frame profile: integers bigint, times timestamp_ntz,
+def type_frame(svc: Service) -> list[Column]:
+    """``vals`` to the frame profile: integers bigint, times timestamp_ntz,
     flag text, other columns double."""
     out = []
     for c in svc.columns:
         kind = svc.kind(c)
-        v = F.col(c)
+        v = _val(svc, c)
         if kind == "integer":
             v = integer_value(v)
         elif kind == "time":
@@ -202,7 +210,7 @@ def type_frame(df: DataFrame, svc: Service) -> list[Column]:
 def parse_by_name(lines: DataFrame, svc: Service) -> tuple[DataFrame, DataFrame]:
     """(accepted typed rows, rejected lines with reason) of one service."""
     bound = bind_by_name(service_lines(lines, svc), svc)
-    accepted = bound.where(F.col("reason").isNull()).select(*LANDING, "line_no", *type_frame(bound, svc))
+    accepted = bound.where(F.col("reason").isNull()).select(*LANDING, "line_no", *type_frame(svc))
     rejected = bound.where(F.col("reason").isNotNull()).select(*LANDING, "line_no", "line", "reason")
     return accepted, rejected
 
@@ -218,34 +226,43 @@ def quarantine_lines(lines: DataFrame, services: list[Service]) -> DataFrame:
 
 # ------------------------------------------------------------ by position
 
-def positional_values(svc: Service, fields: str = "fields") -> dict[str, Column]:
-    return {c: _value(F.col(fields), F.lit(i + 1)) for i, c in enumerate(svc.columns)}
+def with_positional_values(data: DataFrame, svc: Service) -> DataFrame:
+    return data.withColumn("vals", values_by_position(svc))
 
 
-def strict_checks(svc: Service, integer_cols=None) -> Column:
+def strict_bad(svc: Service, integer_cols=None) -> Column:
     """TRUE when a data line breaks the strict bulk-load rules: blank, another
     field count, or a value that is not a plain literal of its kind."""
-    values = positional_values(svc)
-    checks = _kind_checks(values, svc, INTEGER_TEXT, integer_cols)
+    checks = _kind_checks(svc, INTEGER_TEXT, integer_cols)
     return ((F.col("line") == "") | (F.size("fields") != len(svc.columns))
             | checks["bad_integer"] | checks["bad_number"] | checks["bad_time"])
 
 
-def tolerant_checks(svc: Service) -> Column:
+def tolerant_bad(svc: Service) -> Column:
     """TRUE when a non-blank data line breaks the tolerant rules: too few fields,
     or a typed value (counts, money, times) that does not read as its type."""
-    values = positional_values(svc)
     typed_ints = {c for c in svc.columns if isinstance(svc.spark_type(c, "warehouse"), T.LongType)}
-    checks = _kind_checks(values, svc, INTEGER_ZERO_FRACTION_TEXT, typed_ints)
+    checks = _kind_checks(svc, INTEGER_ZERO_FRACTION_TEXT, typed_ints)
     return ((F.size("fields") < len(svc.columns))
             | checks["bad_integer"] | checks["bad_number"] | checks["bad_time"])
 
 
-def type_profile(svc: Service, profile: str, fields: str = "fields") -> list[Column]:
-    """Positional fields of a validated line, typed by ``profile``
-    (``staged`` or ``warehouse``).  Text columns keep the field as written."""
+def staged_bad(svc: Service) -> Column:
+    """TRUE when a line cannot be bulk-copied into the staged table: blank,
+    another field count, or a value that is not a plain literal of its staged
+    type (ids and codes are text there and take any value)."""
+    typed_ints = {c for c in svc.columns if isinstance(svc.spark_type(c, "staged"), T.IntegerType)}
+    checks = _kind_checks(svc, INTEGER_TEXT, typed_ints)
+    return ((F.col("line") == "") | (F.size("fields") != len(svc.columns))
+            | checks["bad_integer"] | checks["bad_number"] | checks["bad_time"])
+
+
+def type_profile(svc: Service, profile: str) -> list[Column]:
+    """``vals`` of a validated line typed by ``profile`` (``staged`` or
+    ``warehouse``).  Text columns keep the field as written."""
     out = []
-    for c, v in positional_values(svc, fields).items():
+    for c in svc.columns:
+        v = _val(svc, c)
         t = svc.spark_type(c, profile)
         kind = svc.kind(c)
         if isinstance(t, T.StringType):
@@ -264,12 +281,12 @@ def check_strict(lines: DataFrame, services: list[Service]) -> DataFrame:
     strict positional bulk load would accept it."""
     out = None
     for svc in services:
-        data = with_fields(service_lines(lines, svc).where(F.col("line_no") > 1))
+        svc_lines = service_lines(lines, svc)
+        data = with_positional_values(with_fields(svc_lines.where(F.col("line_no") > 1)), svc)
         per = (data.groupBy(*LANDING)
-               .agg(F.count(F.lit(1)).alias("data_lines"),
-                    F.count_if(strict_checks(svc, integer_cols=None)).alias("bad_lines")))
-        # landings holding a header only still get a row
-        heads = service_lines(lines, svc).where(F.col("line_no") == 1).select(*LANDING)
+               .agg(F.count(F.lit(1)).alias("data_lines"), F.count_if(strict_bad(svc)).alias("bad_lines")))
+        # a landing holding only its header still gets a row
+        heads = svc_lines.where(F.col("line_no") == 1).select(*LANDING)
         per = heads.join(per, LANDING, "left").select(
             *LANDING, F.coalesce("data_lines", F.lit(0)).alias("data_lines"),
             F.coalesce("bad_lines", F.lit(0)).alias("bad_lines"))
@@ -281,7 +298,7 @@ def tolerant_rows(lines: DataFrame, svc: Service) -> tuple[DataFrame, DataFrame]
     """(typed rows of accepted landings, per-landing report) under the tolerant
     positional rules.  One bad line rejects its whole landing."""
     data = with_fields(service_lines(lines, svc).where((F.col("line_no") > 1) & (F.col("line") != "")))
-    data = data.withColumn("_bad", tolerant_checks(svc))
+    data = with_positional_values(data, svc).withColumn("_bad", tolerant_bad(svc))
     report = (data.groupBy(*LANDING)
               .agg(F.count(F.lit(1)).alias("lines"), F.count_if("_bad").alias("bad_lines"))
               .withColumn("accepted", F.col("bad_lines") == 0))
