@@ -1 +1,59 @@
-"""placeholder"""
+"""JSON jobs: product records from API payloads, brand prices, registry pull counts."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cabstack.functions.expressions import round_half_up
+from cabstack.operators import sinks as W
+from cabstack.session import work_dir
+from cabstack.sources import payloads as P
+from cabstack.sources.tables import read_table
+
+KEPT_KEYS = ("brand", "price")
+
+
+def explode_product_records(spark: SparkSession, root: str) -> DataFrame:
+    """One typed row per product element of every payload (envelope or bare array)."""
+    return P.typed_products(P.product_elements(read_table(spark, root, "product_payloads")))
+
+
+def kept_product_columns(spark: SparkSession, root: str, keys=KEPT_KEYS, missing: str = P.DEFAULT_MISSING,
+                         out_path: str | None = None) -> DataFrame:
+    """Product records cut to a run-time list of keys, written as JSON lines."""
+    recs = P.kept_columns(P.product_elements(read_table(spark, root, "product_payloads")), list(keys), missing)
+    out_path = out_path or os.path.join(work_dir(spark, "products"), "products.jsonl")
+    W.write_json_lines(recs, out_path)
+    return spark.read.schema(recs.schema).json(out_path)
+
+
+def brand_prices(records: DataFrame, missing: str = P.DEFAULT_MISSING) -> DataFrame:
+    """Mean price per brand value, rounded half away from zero to 2 decimals in
+    exact decimal arithmetic; prices that do not read as numbers are left out."""
+    price = F.when(F.col("price") != F.lit(missing), F.col("price").try_cast("decimal(38,18)"))
+    return (records.groupBy("brand").agg(F.avg(price).alias("_avg"))
+            .select("brand", round_half_up("_avg", 2).cast("double").alias("avg_price"))
+            .orderBy(F.col("avg_price").desc_nulls_last(), F.col("brand").asc_nulls_last()))
+
+
+def product_brand_prices(spark: SparkSession, root: str, keys=KEPT_KEYS, missing: str = P.DEFAULT_MISSING,
+                         out_root: str | None = None) -> DataFrame:
+    """The JSON job: extract product records, keep chosen keys (default for
+    absent ones), write them as JSON lines, then store and return the mean
+    price per brand."""
+    out_root = out_root or work_dir(spark, "products")
+    records = kept_product_columns(spark, root, keys, missing, os.path.join(out_root, "products.jsonl"))
+    result = brand_prices(records, missing)
+    path = W.write_parquet(result.coalesce(1), out_root, "brand_prices")
+    return spark.read.parquet(path).orderBy(F.col("avg_price").desc_nulls_last(), F.col("brand").asc_nulls_last())
+
+
+def registry_pull_counts(spark: SparkSession, root: str, missing: str = "Not available") -> DataFrame:
+    """Download count of every registry response: text with a default for an
+    absent member, and as bigint when it is a whole number."""
+    df = read_table(spark, root, "registry_responses")
+    text, as_int = P.object_member("body", "pull_count", missing)
+    return df.select("response_id", "repository", "fetched_at", text.alias("downloads"), as_int.alias("pull_count"))

@@ -1 +1,557 @@
-"""placeholder"""
+"""Keyed, repeatable loads of monthly trip files, and the stored layouts.
+
+Monthly loads read the landed CSV lines of one service-month (each file's
+latest landing), validate them under the staged (strict) or warehouse
+(tolerant) rules, key and tag every row, write the keyed month to a staging
+table (replacing it) and merge it insert-only into a day-partitioned target.
+A month with a malformed line fails as a whole and leaves the target as it
+was.  Reruns, backfills and late files are safe: a key already stored is
+never added again.
+"""
+
+from __future__ import annotations
+
+import logging
+import os
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from cabstack.functions.expressions import day_of
+from cabstack.functions.keys import staged_key, warehouse_key
+from cabstack.operators import merge as M
+from cabstack.operators import sinks as W
+from cabstack.schemas import YELLOW, YELLOW_COLUMNS, Service, service, target_schema
+from cabstack.session import work_dir
+from cabstack.sources import csv_lines as C
+from cabstack.sources.tables import read_table, read_trips, read_zones
+
+log = logging.getLogger(__name__)
+
+DAY = "pickup_day"
+
+
+class MonthRejected(Exception):
+    """A month's files hold a line the load rules reject; nothing was written."""
+
+
+@dataclass
+class LoadResult:
+    service: str
+    month: str
+    status: str  # loaded, failed or missing
+    rows_added: int
+
+
+def month_range(first: str, last: str) -> list[str]:
+    """yyyy-MM labels from ``first`` to ``last`` inclusive."""
+    y, m = map(int, first.split("-"))
+    ly, lm = map(int, last.split("-"))
+    out = []
+    while (y, m) <= (ly, lm):
+        out.append(f"{y:04d}-{m:02d}")
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return out
+
+
+def _with_day(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField(DAY, T.DateType(), True)])
+
+
+# ---------------------------------------------------------------- content keys
+
+KEY_FIELDS = ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID"]
+
+
+def trip_row_keys_staged(spark: SparkSession, root: str) -> DataFrame:
+    """Every yellow row with its staged key (hex MD5 of seven printed fields)."""
+    df = read_trips(spark, root, YELLOW)
+    return df.select("source_file", *KEY_FIELDS, "fare_amount", "trip_distance",
+                     staged_key(YELLOW).alias("unique_row_id"))
+
+
+_DOUBLE_TEXT = "regexp_replace(CAST({c} AS VARCHAR), '\\.0$', '')"
+_STAGED_KEY_SQL = ("md5(" + " || ".join(
+    [f"coalesce(CAST({c} AS VARCHAR), '')" for c in KEY_FIELDS]
+    + [f"coalesce({_DOUBLE_TEXT.format(c=c)}, '')" for c in ("fare_amount", "trip_distance")]) + ")")
+TRIP_ROW_KEYS_STAGED_SQL = f"""
+SELECT source_file, {", ".join(KEY_FIELDS)}, fare_amount, trip_distance, {_STAGED_KEY_SQL} AS unique_row_id
+FROM yellow_trips
+"""
+
+
+def trip_row_keys_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Every yellow row with its warehouse key (16-byte MD5 of five printed fields)."""
+    df = read_trips(spark, root, YELLOW)
+    return df.select("source_file", *KEY_FIELDS, warehouse_key(YELLOW).alias("unique_row_id"))
+
+
+TRIP_ROW_KEYS_WAREHOUSE_SQL = f"""
+SELECT source_file, {", ".join(KEY_FIELDS)},
+  unhex(md5(coalesce(CAST(VendorID AS VARCHAR), '')
+    || coalesce(CAST(tpep_pickup_datetime AS VARCHAR) || '+00', '')
+    || coalesce(CAST(tpep_dropoff_datetime AS VARCHAR) || '+00', '')
+    || coalesce(CAST(PULocationID AS VARCHAR), '') || coalesce(CAST(DOLocationID AS VARCHAR), ''))) AS unique_row_id
+FROM yellow_trips
+"""
+
+
+def _file_month_order(col: str = "source_file"):
+    return F.regexp_extract(F.col(col), r"_tripdata_([0-9]{4}-[0-9]{2})", 1)
+
+
+def merge_new_trips(spark: SparkSession, root: str, source_file: str = "yellow_tripdata_2024-02.parquet",
+                    target_path: str | None = None) -> DataFrame:
+    """Rows of one monthly file whose staged key no row of earlier months has.
+
+    The target (all yellow files of earlier months, keyed) is stored first when
+    ``target_path`` does not hold it yet; the returned rows are then appended to
+    it, so merging the same file again returns nothing."""
+    trips = read_trips(spark, root, YELLOW)
+    keyed = trips.select(staged_key(YELLOW).alias("unique_row_id"), *trips.columns)
+    month = F.regexp_extract(F.lit(source_file), r"_tripdata_([0-9]{4}-[0-9]{2})", 1)
+    target_path = target_path or os.path.join(work_dir(spark, "merge-target"), "trips")
+    schema = _with_day(keyed.schema)
+    if not M.target_exists(target_path):
+        earlier = keyed.where(_file_month_order() < month).withColumn(DAY, day_of("tpep_pickup_datetime"))
+        W.write_partitioned(earlier, target_path, "tpep_pickup_datetime", DAY)
+    staging = os.path.join(os.path.dirname(target_path), "staging")
+    (keyed.where(F.col("source_file") == source_file).withColumn(DAY, day_of("tpep_pickup_datetime"))
+     .write.mode("overwrite").parquet(staging))
+    batch = spark.read.parquet(staging)
+    target = M.read_target(spark, target_path, schema)
+    fresh = M.new_rows(batch, M.target_keys_for_days(target, "unique_row_id", DAY, M.batch_days(batch, DAY)),
+                       "unique_row_id")
+    result = os.path.join(os.path.dirname(target_path), "merged")
+    fresh.write.mode("overwrite").parquet(result)
+    added = spark.read.parquet(result)
+    added.write.mode("append").partitionBy(DAY).parquet(target_path)
+    return added.drop(DAY)
+
+
+MERGE_NEW_TRIPS_SQL = f"""
+WITH k AS (SELECT {_STAGED_KEY_SQL} AS unique_row_id, * FROM yellow_trips)
+SELECT * FROM k
+WHERE source_file = 'yellow_tripdata_2024-02.parquet'
+  AND unique_row_id NOT IN (
+    SELECT unique_row_id FROM k
+    WHERE regexp_extract(source_file, '_tripdata_([0-9]{{4}}-[0-9]{{2}})', 1) < '2024-02')
+"""
+
+
+# ---------------------------------------------------------------- monthly loads
+
+def _month_lines(spark: SparkSession, root: str, svc: Service, months: list[str]) -> DataFrame:
+    lines = C.service_lines(read_table(spark, root, "trip_csv_lines"), svc, months)
+    return C.latest_landings(lines)
+
+
+def _filename():
+    return F.regexp_replace(F.col("source_file"), r"\.gz$", "").alias("filename")
+
+
+def staged_rows(lines: DataFrame, svc: Service) -> tuple[DataFrame, DataFrame]:
+    """(keyed staged rows, their bad-line flags) of validated data lines."""
+    data = C.with_positional_values(C.with_fields(lines.where(F.col("line_no") > 1)), svc)
+    flagged = data.withColumn("_bad", C.staged_bad(svc))
+    typed = flagged.select(*C.LANDING, "line_no", _filename(), *C.type_profile(svc, "staged"))
+    keyed = typed.select(staged_key(svc, ids_as_text=True).alias("unique_row_id"), "filename",
+                         *svc.columns, day_of(svc.pickup).alias(DAY))
+    return keyed, flagged
+
+
+def warehouse_rows(lines: DataFrame, svc: Service) -> tuple[DataFrame, DataFrame]:
+    """(keyed warehouse rows, their bad-line flags); blank lines are skipped."""
+    data = C.with_positional_values(
+        C.with_fields(lines.where((F.col("line_no") > 1) & (F.col("line") != ""))), svc)
+    flagged = data.withColumn("_bad", C.tolerant_bad(svc))
+    pu, do = C.time_ntz(F.col("vals")[svc.columns.index(svc.pickup)]), \
+        C.time_ntz(F.col("vals")[svc.columns.index(svc.dropoff)])
+    typed = flagged.select(*C.LANDING, "line_no", _filename(), *C.type_profile(svc, "warehouse"),
+                           pu.alias("_pu"), do.alias("_do"))
+    keyed = typed.select(warehouse_key(svc, ids_as_text=True, pickup=F.col("_pu"), dropoff=F.col("_do"))
+                         .alias("unique_row_id"), "filename", *svc.columns, F.to_date("_pu").alias(DAY))
+    return keyed, flagged
+
+
+def _load_month(spark: SparkSession, root: str, svc: Service, month: str, target_path: str,
+                staging_path: str, profile: str) -> LoadResult:
+    lines = _month_lines(spark, root, svc, [month])
+    if lines.isEmpty():
+        return LoadResult(svc.name, month, "missing", 0)
+    keyed, flagged = (staged_rows if profile == "staged" else warehouse_rows)(lines, svc)
+    if flagged.where("_bad").limit(1).count() > 0:
+        log.warning("%s %s rejected: a line breaks the %s load rules", svc.name, month, profile)
+        return LoadResult(svc.name, month, "failed", 0)
+    schema = _with_day(target_schema(svc, profile))
+    # replace the staging table (truncate + load), then merge from it
+    keyed.select(*schema.fieldNames()).write.mode("overwrite").parquet(staging_path)
+    batch = spark.read.schema(schema).parquet(staging_path)
+    added = M.merge_insert_only(spark, batch, target_path, schema, "unique_row_id", DAY)
+    return LoadResult(svc.name, month, "loaded", added)
+
+
+def load_month(spark: SparkSession, root: str, svc: str, month: str, target_path: str,
+               profile: str = "warehouse", staging_path: str | None = None) -> LoadResult:
+    """Load one service-month into ``target_path`` under ``profile`` rules."""
+    s = service(svc)
+    staging_path = staging_path or os.path.join(os.path.dirname(target_path),
+                                                f"{s.name}_tripdata_{month.replace('-', '_')}")
+    return _load_month(spark, root, s, month, target_path, staging_path, profile)
+
+
+def read_loaded(spark: SparkSession, target_path: str, svc: str, profile: str) -> DataFrame:
+    s = service(svc)
+    schema = _with_day(target_schema(s, profile))
+    return M.read_target(spark, target_path, schema).drop(DAY)
+
+
+def load_month_staged(spark: SparkSession, root: str, svc: str = "yellow", month: str = "2024-02",
+                      target_path: str | None = None) -> DataFrame:
+    """Strict keyed load of one service-month; returns the whole target."""
+    base = work_dir(spark, "staged") if target_path is None else os.path.dirname(target_path)
+    target_path = target_path or os.path.join(base, f"{svc}_tripdata")
+    res = load_month(spark, root, svc, month, target_path, "staged", os.path.join(base, f"{svc}_staging"))
+    log.info("staged load %s", res)
+    return read_loaded(spark, target_path, svc, "staged")
+
+
+def load_month_warehouse(spark: SparkSession, root: str, svc: str = "yellow", month: str = "2024-02",
+                         target_path: str | None = None) -> DataFrame:
+    """Tolerant keyed load of one service-month into a day-partitioned target."""
+    base = work_dir(spark, "warehouse") if target_path is None else os.path.dirname(target_path)
+    target_path = target_path or os.path.join(base, f"{svc}_tripdata")
+    res = load_month(spark, root, svc, month, target_path, "warehouse")
+    log.info("warehouse load %s", res)
+    return read_loaded(spark, target_path, svc, "warehouse")
+
+
+# ---------------------------------------------------------------- backfill
+
+def backfill(spark: SparkSession, root: str, services=("green", "yellow"),
+             months: list[str] | None = None, target_root: str | None = None) -> list[LoadResult]:
+    """Load a services x months grid as if month by month, in one pass per service.
+
+    Each service's cells are parsed together.  Months with a bad line fail and
+    contribute nothing.  Of the rest, each key keeps the rows of the earliest
+    month holding it (found by an aggregate of min(month) per key, joined back;
+    partial aggregation and adaptive skew handling keep a hot key from landing
+    whole in one task), keys already in the target are dropped, and the
+    survivors are appended once.  The result equals loading the months in
+    order, and a rerun adds nothing."""
+    months = months or month_range("2024-01", "2024-07")
+    target_root = target_root or work_dir(spark, "backfill")
+    out: list[LoadResult] = []
+    for name in services:
+        svc = service(name)
+        lines = _month_lines(spark, root, svc, months).withColumn("_month", C.file_name_parts()["month"])
+        keyed, flagged = warehouse_rows(lines.drop("_month"), svc)
+        per_month = {r["_month"]: (r["n"], r["bad"]) for r in
+                     flagged.groupBy(C.file_name_parts()["month"].alias("_month"))
+                     .agg(F.count(F.lit(1)).alias("n"), F.count_if("_bad").alias("bad")).collect()}
+        present = {r["_month"] for r in lines.select("_month").distinct().collect()}
+        ok = [m for m in months if m in present and per_month.get(m, (0, 0))[1] == 0]
+        schema = _with_day(target_schema(svc, "warehouse"))
+        target_path = os.path.join(target_root, f"{svc.name}_tripdata")
+        staging = os.path.join(target_root, f"{svc.name}_backfill_staging")
+        rows = keyed.withColumn("_month", C.file_name_parts("filename")["month"])
+        rows = rows.where(F.col("_month").isin(ok)) if ok else rows.where(F.lit(False))
+        first = rows.groupBy("unique_row_id").agg(F.min("_month").alias("_first"))
+        earliest = (rows.join(first, "unique_row_id")
+                    .where(F.col("_month") == F.col("_first")).drop("_first"))
+        earliest.select(*schema.fieldNames(), "_month").write.mode("overwrite").parquet(staging)
+        batch = spark.read.parquet(staging)
+        M.ensure_target(spark, target_path, schema, DAY)
+        target = M.read_target(spark, target_path, schema)
+        fresh = M.new_rows(batch, M.target_keys_for_days(target, "unique_row_id", DAY, M.batch_days(batch, DAY)),
+                           "unique_row_id")
+        added_path = os.path.join(target_root, f"{svc.name}_backfill_added")
+        fresh.write.mode("overwrite").parquet(added_path)
+        added = spark.read.parquet(added_path)
+        counts = {r["_month"]: r["n"] for r in added.groupBy("_month").agg(F.count(F.lit(1)).alias("n")).collect()}
+        added.select(*schema.fieldNames()).write.mode("append").partitionBy(DAY).parquet(target_path)
+        for m in months:
+            if m not in present:
+                out.append(LoadResult(svc.name, m, "missing", 0))
+            elif m not in ok:
+                out.append(LoadResult(svc.name, m, "failed", 0))
+            else:
+                out.append(LoadResult(svc.name, m, "loaded", int(counts.get(m, 0))))
+    return out
+
+
+def backfill_months(spark: SparkSession, root: str, services=("green", "yellow"),
+                    months: list[str] | None = None, target_root: str | None = None) -> DataFrame:
+    """Per grid cell: service, month, status (loaded, failed, missing), rows_added."""
+    res = backfill(spark, root, services, months, target_root)
+    return spark.createDataFrame([(r.service, r.month, r.status, r.rows_added) for r in res],
+                                 "service string, month string, status string, rows_added bigint")
+
+
+# ---------------------------------------------------------------- full reload
+
+class LoadFailed(Exception):
+    """The file holds a row that cannot be read; nothing was replaced."""
+
+
+def load_csv_replace(spark: SparkSession, root: str, file: str = "yellow_tripdata_2024-02.csv.gz",
+                     table_path: str | None = None, chunk_rows: int = 100_000) -> DataFrame:
+    """Replace a table with one monthly yellow CSV file's rows plus a 0-based index.
+
+    Fields bind by header name; a zero fraction reads as an integer; empty
+    fields and N/A are NULL; short rows are padded with NULLs; blank lines are
+    skipped.  A surplus field, a fractional or non-numeric number or an
+    unreadable time fails the run before anything is replaced.  The table is
+    first replaced by an empty one of the frame's schema, then appended in
+    chunks of ``chunk_rows`` (one file each at most); rows per chunk are logged."""
+    svc = YELLOW
+    lines = C.latest_landings(read_table(spark, root, "trip_csv_lines").where(F.col("source_file") == file))
+    data = C.attach_headers(lines).where(F.col("line") != "")
+    data = data.select("line_no", "line", "fields", "header", C.values_by_name(svc).alias("vals"))
+    data = data.withColumn("vals", F.transform("vals", lambda v: F.nullif(v, F.lit("N/A"))))
+    checks = C._kind_checks(svc, C.INTEGER_ZERO_FRACTION_TEXT)
+    bad = (F.size("fields") > F.size("header")) | checks["bad_integer"] | checks["bad_number"] \
+        | checks["bad_time"]
+    first_bad = data.where(bad).agg(F.min("line_no")).first()[0]
+    if first_bad is not None:
+        raise LoadFailed(f"{file}: line {first_bad} cannot be read")
+    typed = data.select("line_no", *C.type_frame(svc))
+    indexed = M.with_row_index(typed, "line_no").select("index", *svc.columns)
+    table_path = table_path or os.path.join(work_dir(spark, "reload"), "yellow_taxi_data")
+    empty = spark.createDataFrame([], indexed.schema)
+    empty.write.mode("overwrite").parquet(table_path)
+    chunked = indexed.withColumn("_chunk", (F.col("index") / F.lit(chunk_rows)).cast("bigint"))
+    report = sorted((r["_chunk"], r["n"]) for r in chunked.groupBy("_chunk").agg(F.count(F.lit(1)).alias("n"))
+                    .collect())
+    (chunked.repartitionByRange("_chunk").drop("_chunk")
+     .write.mode("append").option("maxRecordsPerFile", chunk_rows).parquet(table_path))
+    for chunk, n in report:
+        log.info("inserted chunk %d: %d rows", chunk, n)
+    log.info("inserted %d rows in total", sum(n for _, n in report))
+    return spark.read.parquet(table_path)
+
+
+# ---------------------------------------------------------------- landing and audit
+
+def land_missing_months(spark: SparkSession, root: str, svc: str = "yellow",
+                        months: list[str] | None = None, lake_path: str | None = None,
+                        already: tuple[str, ...] = ()) -> DataFrame:
+    """Copy the lines of requested months' files into the lake, partitioned by
+    month, skipping months the lake (or ``already``) holds; one report row per
+    month: month, status (present, copied, missing), files, lines."""
+    s = service(svc)
+    months = months or month_range("2024-01", "2025-12")
+    lake_path = lake_path or os.path.join(work_dir(spark, "lake"), f"{s.name}_lines")
+    held = set(already)
+    if M.target_exists(lake_path):
+        held |= {r[0] for r in spark.read.parquet(lake_path).select("month").distinct().collect()}
+    wanted = [m for m in months if m not in held]
+    src = _month_lines(spark, root, s, wanted).withColumn("month", C.file_name_parts()["month"])
+    stats = {r["month"]: (r["files"], r["lines"]) for r in
+             src.groupBy("month").agg(F.count_distinct("source_file").alias("files"),
+                                      F.count(F.lit(1)).alias("lines")).collect()}
+    if stats:
+        src.repartition("month", "source_file").write.mode("append").partitionBy("month").parquet(lake_path)
+    rows = []
+    for m in months:
+        if m in held:
+            rows.append((m, "present", 0, 0))
+        elif m in stats:
+            rows.append((m, "copied", int(stats[m][0]), int(stats[m][1])))
+        else:
+            rows.append((m, "missing", 0, 0))
+    return spark.createDataFrame(rows, "month string, status string, files int, lines bigint")
+
+
+class MissingMonths(Exception):
+    """Some expected months have no file; raised after the report is written."""
+
+
+def require_all(report: DataFrame, status_col: str, bad_value) -> None:
+    missing = [r[0] for r in report.where(F.col(status_col) == bad_value).select(report.columns[0]).collect()]
+    if missing:
+        raise MissingMonths(f"missing: {missing}")
+
+
+def audit_monthly_files(spark: SparkSession, root: str, services=("yellow", "green"),
+                        months: list[str] | None = None) -> DataFrame:
+    """Per expected (service, month): arrived, files, data lines of the latest
+    landings (no header, no blank lines) and the last landing time."""
+    months = months or month_range("2024-01", "2025-12")
+    lines = read_table(spark, root, "trip_csv_lines")
+    parts = C.file_name_parts()
+    grid = spark.createDataFrame([(s, m) for s in services for m in months], "service string, month string")
+    landed = (lines.groupBy("source_file").agg(F.max("landed_at").alias("last_landed_at"))
+              .withColumn("service", parts["service"]).withColumn("month", parts["month"]))
+    data = (C.latest_landings(lines).where((F.col("line_no") > 1) & (F.col("line") != ""))
+            .groupBy("source_file").agg(F.count(F.lit(1)).alias("data_lines")))
+    per_file = landed.join(data, "source_file", "left")
+    per_cell = per_file.groupBy("service", "month").agg(
+        F.count_distinct("source_file").cast("int").alias("files"),
+        F.coalesce(F.sum("data_lines"), F.lit(0)).cast("bigint").alias("data_lines"),
+        F.max("last_landed_at").alias("last_landed_at"))
+    return (grid.join(F.broadcast(per_cell), ["service", "month"], "left")
+            .select("service", "month", F.col("files").isNotNull().alias("arrived"),
+                    F.coalesce("files", F.lit(0)).cast("int").alias("files"),
+                    F.coalesce("data_lines", F.lit(0)).cast("bigint").alias("data_lines"),
+                    "last_landed_at"))
+
+
+AUDIT_MONTHLY_FILES_SQL = """
+WITH grid AS (
+  SELECT s.service, strftime(m.d, '%Y-%m') AS month
+  FROM (VALUES ('yellow'), ('green')) s(service),
+       (SELECT unnest(generate_series(DATE '2024-01-01', DATE '2025-12-01', INTERVAL 1 MONTH)) AS d) m),
+f AS (
+  SELECT source_file, max(landed_at) AS last_landed_at,
+         regexp_extract(source_file, '^(yellow|green)_', 1) AS service,
+         regexp_extract(source_file, '_tripdata_([0-9]{4}-[0-9]{2})', 1) AS month
+  FROM trip_csv_lines GROUP BY source_file),
+d AS (
+  SELECT l.source_file, count(*) AS data_lines FROM trip_csv_lines l JOIN f
+    ON l.source_file = f.source_file AND l.landed_at = f.last_landed_at
+  WHERE l.line_no > 1 AND l.line <> '' GROUP BY l.source_file),
+c AS (
+  SELECT f.service, f.month, count(DISTINCT f.source_file) AS files, sum(coalesce(d.data_lines, 0)) AS data_lines,
+         max(f.last_landed_at) AS last_landed_at
+  FROM f LEFT JOIN d USING (source_file) GROUP BY 1, 2)
+SELECT g.service, g.month, c.files IS NOT NULL AS arrived, CAST(coalesce(c.files, 0) AS INTEGER) AS files,
+       CAST(coalesce(c.data_lines, 0) AS BIGINT) AS data_lines, c.last_landed_at
+FROM grid g LEFT JOIN c USING (service, month)
+"""
+
+
+# ---------------------------------------------------------------- stored layouts
+
+LAYOUTS = {
+    "plain": (None, None, []),
+    "pickup_day": ("tpep_pickup_datetime", "pickup_day", []),
+    "pickup_day_vendor": ("tpep_pickup_datetime", "pickup_day", ["VendorID"]),
+    "dropoff_day_vendor": ("tpep_dropoff_datetime", "dropoff_day", ["VendorID"]),
+}
+
+
+def layout_path(base: str, layout: str) -> str:
+    return os.path.join(base, f"yellow_tripdata_{layout}")
+
+
+def build_layouts(spark: SparkSession, root: str, base: str, namespace: str = "trips_all") -> dict[str, str]:
+    """Store plain, pickup-day, pickup-day/vendor and drop-off-day/vendor copies
+    of the yellow files, each also registered as a table of ``namespace``."""
+    W.create_namespace(spark, namespace, os.path.join(base, f"{namespace}.db"))
+    trips = read_trips(spark, root, YELLOW)
+    trips.createOrReplaceTempView("yellow_tripdata_external")
+    paths = {}
+    for name, (time_col, day_col, cluster) in LAYOUTS.items():
+        path = layout_path(base, name)
+        if time_col is None:
+            trips.write.mode("overwrite").parquet(path)
+        else:
+            W.write_partitioned(trips, path, time_col, day_col, cluster)
+        spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`yellow_tripdata_{name}`")
+        spark.sql(f"CREATE TABLE `{namespace}`.`yellow_tripdata_{name}` USING parquet LOCATION '{path}'")
+        paths[name] = path
+    return paths
+
+
+def build_trip_layouts(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Per layout: rows stored and partitions (distinct days, a NULL day counting once)."""
+    base = base or work_dir(spark, "layouts")
+    paths = build_layouts(spark, root, base)
+    parts = []
+    for name, (time_col, day_col, _) in LAYOUTS.items():
+        df = spark.read.parquet(paths[name])
+        if day_col is None:
+            agg = df.agg(F.count(F.lit(1)).alias("n_rows"), F.lit(1).cast("bigint").alias("n_partitions"))
+        else:
+            agg = df.agg(F.count(F.lit(1)).alias("n_rows"),
+                         (F.count_distinct(day_col) + F.max(F.col(day_col).isNull().cast("int")))
+                         .cast("bigint").alias("n_partitions"))
+        parts.append(agg.select(F.lit(name).alias("layout"), "n_rows", "n_partitions"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+BUILD_TRIP_LAYOUTS_SQL = """
+SELECT 'plain' AS layout, count(*) AS n_rows, CAST(1 AS BIGINT) AS n_partitions FROM yellow_trips
+UNION ALL
+SELECT 'pickup_day', count(*), count(DISTINCT CAST(tpep_pickup_datetime AS DATE))
+  + max(CASE WHEN tpep_pickup_datetime IS NULL THEN 1 ELSE 0 END) FROM yellow_trips
+UNION ALL
+SELECT 'pickup_day_vendor', count(*), count(DISTINCT CAST(tpep_pickup_datetime AS DATE))
+  + max(CASE WHEN tpep_pickup_datetime IS NULL THEN 1 ELSE 0 END) FROM yellow_trips
+UNION ALL
+SELECT 'dropoff_day_vendor', count(*), count(DISTINCT CAST(tpep_dropoff_datetime AS DATE))
+  + max(CASE WHEN tpep_dropoff_datetime IS NULL THEN 1 ELSE 0 END) FROM yellow_trips
+"""
+
+
+def partition_row_counts(spark: SparkSession, root: str, table: str = "yellow_tripdata_partitioned",
+                         path: str | None = None) -> DataFrame:
+    """Rows per pickup-day partition of the day-partitioned copy, largest first.
+
+    Only the partition column is read, so the scan touches no data columns."""
+    if path is None:
+        path = layout_path(work_dir(spark, "layouts"), "pickup_day")
+        W.write_partitioned(read_trips(spark, root, YELLOW), path, "tpep_pickup_datetime", "pickup_day")
+    df = spark.read.parquet(path)
+    return (df.groupBy("pickup_day").agg(F.count(F.lit(1)).alias("total_rows"))
+            .select(F.lit(table).alias("table_name"),
+                    F.coalesce(F.date_format("pickup_day", "yyyyMMdd"), F.lit("__NULL__")).alias("partition_id"),
+                    "total_rows")
+            .orderBy(F.col("total_rows").desc()))
+
+
+PARTITION_ROW_COUNTS_SQL = """
+SELECT 'yellow_tripdata_partitioned' AS table_name,
+       coalesce(strftime(CAST(tpep_pickup_datetime AS DATE), '%Y%m%d'), '__NULL__') AS partition_id,
+       count(*) AS total_rows
+FROM yellow_trips GROUP BY 2 ORDER BY total_rows DESC
+"""
+
+
+def count_vendor_trips_on_layout(spark: SparkSession, root: str, layout: str = "pickup_day",
+                                 vendor: int = 1, first: str = "2024-06-01", last: str = "2025-12-31",
+                                 base: str | None = None) -> DataFrame:
+    """The vendor count read from a stored layout, filtering on its day column."""
+    from cabstack.operators.analytics import count_vendor_trips
+    base = base or work_dir(spark, "layouts")
+    time_col, day_col, cluster = LAYOUTS[layout]
+    path = layout_path(base, layout)
+    if not M.target_exists(path):
+        trips = read_trips(spark, root, YELLOW)
+        if time_col is None:
+            trips.write.mode("overwrite").parquet(path)
+        else:
+            W.write_partitioned(trips, path, time_col, day_col, cluster)
+    df = spark.read.parquet(path)
+    return count_vendor_trips(df, YELLOW, vendor, first, last, day_col if layout.startswith("pickup") else None)
+
+
+# ---------------------------------------------------------------- zone lookup
+
+def store_zone_lookup(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Replace the stored zone table with the delivered lookup and read it back."""
+    table_path = table_path or os.path.join(work_dir(spark, "zones"), "taxi_zones")
+    zones = read_zones(spark, root).select(F.col("LocationID").cast("bigint"), "Borough", "Zone", "service_zone")
+    zones.coalesce(1).write.mode("overwrite").parquet(table_path)
+    return spark.read.parquet(table_path)
+
+
+STORE_ZONE_LOOKUP_SQL = "SELECT LocationID, Borough, Zone, service_zone FROM taxi_zones"
+
+
+def export_trips(spark: SparkSession, root: str, url: str, table: str,
+                 source_file: str = "yellow_tripdata_2024-01.parquet", mode: str = "replace",
+                 batch_rows: int = 100_000, properties: dict | None = None) -> DataFrame:
+    """Write one monthly file's yellow trips to a JDBC table (replace or append)
+    in batches and read the table back."""
+    rows = read_trips(spark, root, YELLOW).where(F.col("source_file") == source_file) \
+        .select(*YELLOW_COLUMNS)
+    W.write_jdbc(rows, url, table, "overwrite" if mode == "replace" else "append", batch_rows, properties)
+    return spark.read.jdbc(url, table, properties=properties or {})
+

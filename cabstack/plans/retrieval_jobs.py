@@ -1 +1,53 @@
-"""placeholder"""
+"""Release-note retrieval: index the notes, find the best notes per question,
+and assemble chat prompts from them."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cabstack.operators import retrieval as R
+from cabstack.session import work_dir
+from cabstack.sources.tables import read_table
+
+
+def kept_notes(spark: SparkSession, root: str) -> DataFrame:
+    """Release notes with a body holding more than white space."""
+    notes = read_table(spark, root, "release_notes")
+    return notes.where(F.col("body").isNotNull() & F.col("body").rlike(r"(?U)\S"))
+
+
+def build_store(notes: DataFrame) -> DataFrame:
+    vec = R.dense_vectors(notes, "doc_id", "body")
+    return notes.select("doc_id", F.col("body").alias("text")).join(vec, "doc_id")
+
+
+def index_release_notes(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
+    """Drop the previous store and write doc_id, text and the term-count vector
+    of every kept note; returns the stored table."""
+    store_path = store_path or os.path.join(work_dir(spark, "notes-store"), "store")
+    # overwrite drops the previous store's files before the new ones land
+    build_store(kept_notes(spark, root)).write.mode("overwrite").parquet(store_path)
+    return spark.read.parquet(store_path)
+
+
+def question_vectors(spark: SparkSession, root: str) -> DataFrame:
+    q = read_table(spark, root, "chat_questions")
+    return R.sparse_vectors(q, "question_id", "prompt")
+
+
+def retrieve_release_notes(spark: SparkSession, root: str, k: int = 3, store: DataFrame | None = None) -> DataFrame:
+    """Each question's k most similar notes by cosine of term-count vectors."""
+    docs = R.sparse_from_dense(store) if store is not None else R.sparse_vectors(kept_notes(spark, root),
+                                                                                 "doc_id", "body")
+    return R.top_k(question_vectors(spark, root), docs, k)
+
+
+def build_chat_prompts(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Each question's chat request: system message, retrieved texts, prompt."""
+    hits = retrieve_release_notes(spark, root, k)
+    notes = kept_notes(spark, root).select("doc_id", F.col("body").alias("text"))
+    questions = read_table(spark, root, "chat_questions")
+    return R.assemble_prompts(questions, hits, notes)
