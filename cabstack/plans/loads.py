@@ -311,9 +311,7 @@ def load_csv_replace(spark: SparkSession, root: str, file: str = "yellow_tripdat
     data = C.attach_headers(lines).where(F.col("line") != "")
     data = data.select("line_no", "line", "fields", "header", C.values_by_name(svc).alias("vals"))
     data = data.withColumn("vals", F.transform("vals", lambda v: F.nullif(v, F.lit("N/A"))))
-    checks = C._kind_checks(svc, C.INTEGER_ZERO_FRACTION_TEXT)
-    bad = (F.size("fields") > F.size("header")) | checks["bad_integer"] | checks["bad_number"] \
-        | checks["bad_time"]
+    bad = (F.size("fields") > F.size("header")) | (C.fault_code(svc, C.INTEGER_ZERO_FRACTION_TEXT) > 0)
     first_bad = data.where(bad).agg(F.min("line_no")).first()[0]
     if first_bad is not None:
         raise LoadFailed(f"{file}: line {first_bad} cannot be read")

@@ -464,3 +464,37 @@ WHERE tpep_pickup_datetime >= TIMESTAMP '2024-01-01' AND tpep_pickup_datetime <
 GROUP BY 1
 """
 
+
+
+# ---------------------------------------------------------------- SQL over frames
+
+TRIPS_BY_SERVICE_AND_BOROUGH_SQL = """
+WITH t AS (
+  SELECT 'yellow' AS service, PULocationID FROM yellow_trips
+  UNION ALL
+  SELECT 'green' AS service, PULocationID FROM green_trips)
+SELECT s.label AS service, z.Borough AS borough, count(*) AS trips
+FROM t JOIN services s ON t.service = s.service
+LEFT JOIN zones z ON t.PULocationID = z.LocationID
+GROUP BY s.label, z.Borough
+"""
+
+SERVICE_LABELS = ([("yellow", "Yellow cab"), ("green", "Green cab")], "service string, label string")
+
+
+def sql_over_frames(spark: SparkSession, root: str, sql: str = TRIPS_BY_SERVICE_AND_BOROUGH_SQL,
+                    **frames) -> DataFrame:
+    """Run caller-written SQL over the trip tables (as views), the zone lookup
+    as an in-memory frame named ``zones``, a literal frame ``services`` and any
+    further frames given by name."""
+    from cabstack.sources.tables import query_tables
+    read_trips(spark, root, YELLOW).createOrReplaceTempView("yellow_trips")
+    read_trips(spark, root, GREEN).createOrReplaceTempView("green_trips")
+    defaults = {"zones": read_zones(spark, root), "services": SERVICE_LABELS}
+    defaults.update(frames)
+    return query_tables(spark, sql, **defaults)
+
+
+SQL_OVER_FRAMES_SQL = TRIPS_BY_SERVICE_AND_BOROUGH_SQL.replace(
+    "FROM t JOIN services s", "FROM t JOIN (VALUES ('yellow', 'Yellow cab'), ('green', 'Green cab')) "
+    "s(service, label)").replace("LEFT JOIN zones z", "LEFT JOIN taxi_zones z")

@@ -73,9 +73,13 @@ def _unquote(f: Column) -> Column:
 
 
 def split_fields(line: str | Column = "line") -> Column:
-    """The fields of a CSV line, quotes removed ('' for an empty field)."""
+    """The fields of a CSV line, quotes removed ('' for an empty field).
+
+    Only lines holding a quote take the quote-aware split; the rest are split
+    on every comma."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.transform(F.split(c, FIELD_SPLIT, -1), _unquote)
+    return F.when(c.contains('"'), F.transform(F.split(c, FIELD_SPLIT, -1), _unquote)) \
+        .otherwise(F.split(c, ",", -1))
 
 
 # ------------------------------------------------------------ landings
@@ -148,25 +152,38 @@ def _val(svc: Service, c: str) -> Column:
     return F.col("vals")[svc.columns.index(c)]
 
 
-def _bad_any(svc: Service, cols: list[str], test) -> Column:
-    if not cols:
-        return F.lit(False)
-    return F.exists(F.array(*[_val(svc, c) for c in cols]), lambda x: x.isNotNull() & test(x))
+# Fault codes, in the order the reasons are checked.
+FAULTS = ("bad_integer", "bad_number", "bad_time")
 
 
-def _kind_checks(svc: Service, integer_pattern: str, integer_cols=None) -> dict[str, Column]:
-    ints = [c for c in svc.columns if svc.kind(c) == "integer" and (integer_cols is None or c in integer_cols)]
-    nums = [c for c in svc.columns if svc.kind(c) == "decimal"]
-    times = [c for c in svc.columns if svc.kind(c) == "time"]
-    return {
-        "bad_integer": _bad_any(svc, ints, lambda x: ~x.rlike(integer_pattern)),
-        "bad_number": _bad_any(svc, nums, lambda x: ~x.rlike(DECIMAL_TEXT)),
-        "bad_time": _bad_any(svc, times, lambda x: ~x.rlike(TIME_TEXT) | x.try_cast("timestamp_ntz").isNull()),
-    }
+def fault_code(svc: Service, integer_pattern: str, integer_cols=None) -> Column:
+    """0 when every value of ``vals`` reads as its kind, else the code of the
+    first applicable fault: 1 integer, 2 number, 3 time.
+
+    One higher-order function walks the values once, so the result can be
+    filtered on and projected without re-reading the line per column."""
+    def code(c: str) -> str:
+        k = svc.kind(c)
+        if k == "integer" and (integer_cols is None or c in integer_cols):
+            return "i"
+        return {"decimal": "d", "time": "t"}.get(k, "-")
+
+    kinds = F.array(*[F.lit(code(c)) for c in svc.columns])
+
+    def one(v, i):
+        k = F.element_at(kinds, i + 1)
+        return (F.when(v.isNull(), F.lit(0))
+                .when((k == "i") & ~v.rlike(integer_pattern), F.lit(1))
+                .when((k == "d") & ~v.rlike(DECIMAL_TEXT), F.lit(2))
+                .when((k == "t") & (~v.rlike(TIME_TEXT) | v.try_cast("timestamp_ntz").isNull()), F.lit(3))
+                .otherwise(F.lit(0)))
+
+    codes = F.filter(F.transform(F.col("vals"), one), lambda x: x > 0)
+    return F.coalesce(F.array_min(codes), F.lit(0))
 
 
-def _reason(checks: list[tuple[str, Column]]) -> Column:
-    out = F.lit(None).cast("string")
+def _reason(checks: list[tuple[str, Column]], otherwise: Column | None = None) -> Column:
+    out = otherwise if otherwise is not None else F.lit(None).cast("string")
     for name, cond in reversed(checks):
         out = F.when(cond, F.lit(name)).otherwise(out)
     return out
@@ -179,14 +196,11 @@ def bind_by_name(lines: DataFrame, svc: Service) -> DataFrame:
     service's columns as text, each bound by the file's own header."""
     data = attach_headers(lines).select(*LANDING, "line_no", "line", "fields", "header",
                                         values_by_name(svc).alias("vals"))
-    checks = _kind_checks(svc, INTEGER_ZERO_FRACTION_TEXT)
+    fault = fault_code(svc, INTEGER_ZERO_FRACTION_TEXT)
     reason = _reason([
         ("blank", F.col("line") == ""),
         ("field_count", F.size("fields") != F.size("header")),
-        ("bad_integer", checks["bad_integer"]),
-        ("bad_number", checks["bad_number"]),
-        ("bad_time", checks["bad_time"]),
-    ])
+    ], F.when(fault > 0, F.element_at(F.array(*[F.lit(f) for f in FAULTS]), fault)))
     return data.select(*LANDING, "line_no", "line", "vals", reason.alias("reason"))
 
 
@@ -233,18 +247,15 @@ def with_positional_values(data: DataFrame, svc: Service) -> DataFrame:
 def strict_bad(svc: Service, integer_cols=None) -> Column:
     """TRUE when a data line breaks the strict bulk-load rules: blank, another
     field count, or a value that is not a plain literal of its kind."""
-    checks = _kind_checks(svc, INTEGER_TEXT, integer_cols)
     return ((F.col("line") == "") | (F.size("fields") != len(svc.columns))
-            | checks["bad_integer"] | checks["bad_number"] | checks["bad_time"])
+            | (fault_code(svc, INTEGER_TEXT, integer_cols) > 0))
 
 
 def tolerant_bad(svc: Service) -> Column:
     """TRUE when a non-blank data line breaks the tolerant rules: too few fields,
     or a typed value (counts, money, times) that does not read as its type."""
     typed_ints = {c for c in svc.columns if isinstance(svc.spark_type(c, "warehouse"), T.LongType)}
-    checks = _kind_checks(svc, INTEGER_ZERO_FRACTION_TEXT, typed_ints)
-    return ((F.size("fields") < len(svc.columns))
-            | checks["bad_integer"] | checks["bad_number"] | checks["bad_time"])
+    return (F.size("fields") < len(svc.columns)) | (fault_code(svc, INTEGER_ZERO_FRACTION_TEXT, typed_ints) > 0)
 
 
 def staged_bad(svc: Service) -> Column:
@@ -252,9 +263,8 @@ def staged_bad(svc: Service) -> Column:
     another field count, or a value that is not a plain literal of its staged
     type (ids and codes are text there and take any value)."""
     typed_ints = {c for c in svc.columns if isinstance(svc.spark_type(c, "staged"), T.IntegerType)}
-    checks = _kind_checks(svc, INTEGER_TEXT, typed_ints)
     return ((F.col("line") == "") | (F.size("fields") != len(svc.columns))
-            | checks["bad_integer"] | checks["bad_number"] | checks["bad_time"])
+            | (fault_code(svc, INTEGER_TEXT, typed_ints) > 0))
 
 
 def type_profile(svc: Service, profile: str) -> list[Column]:

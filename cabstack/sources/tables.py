@@ -37,3 +37,16 @@ def external_parquet(spark: SparkSession, name: str, paths: list[str]) -> DataFr
     df = spark.read.parquet(*paths)
     df.createOrReplaceTempView(name)
     return df
+
+
+def query_tables(spark: SparkSession, sql: str, **frames) -> DataFrame:
+    """Run SQL over catalog tables and named frames.
+
+    Each keyword names a DataFrame, or literal rows given as ``(rows, schema)``;
+    all are registered as temporary views for the statement."""
+    for name, frame in frames.items():
+        if isinstance(frame, tuple):
+            rows, schema = frame
+            frame = spark.createDataFrame(rows, schema)
+        frame.createOrReplaceTempView(name)
+    return spark.sql(sql)
