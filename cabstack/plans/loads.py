@@ -11,11 +11,12 @@ never added again.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -152,28 +153,45 @@ def _filename():
     return F.regexp_replace(F.col("source_file"), r"\.gz$", "").alias("filename")
 
 
-def staged_rows(lines: DataFrame, svc: Service) -> tuple[DataFrame, DataFrame]:
-    """(keyed staged rows, their bad-line flags) of validated data lines."""
+def staged_rows(lines: DataFrame, svc: Service) -> DataFrame:
+    """Keyed staged rows of the data lines, with ``_bad`` set on a line the
+    strict bulk load would reject."""
     data = C.with_positional_values(C.with_fields(lines.where(F.col("line_no") > 1)), svc)
-    flagged = data.withColumn("_bad", C.staged_bad(svc))
-    typed = flagged.select(*C.LANDING, "line_no", _filename(), *C.type_profile(svc, "staged"))
-    keyed = typed.select(staged_key(svc, ids_as_text=True).alias("unique_row_id"), "filename",
-                         *svc.columns, day_of(svc.pickup).alias(DAY))
-    return keyed, flagged
+    typed = data.select(*C.LANDING, "line_no", _filename(), *C.type_profile(svc, "staged"),
+                        C.staged_bad(svc).alias("_bad"))
+    return typed.select(staged_key(svc, ids_as_text=True).alias("unique_row_id"), "filename",
+                        *svc.columns, day_of(svc.pickup).alias(DAY), "_bad")
 
 
-def warehouse_rows(lines: DataFrame, svc: Service) -> tuple[DataFrame, DataFrame]:
-    """(keyed warehouse rows, their bad-line flags); blank lines are skipped."""
+def warehouse_rows(lines: DataFrame, svc: Service) -> DataFrame:
+    """Keyed warehouse rows of the non-blank data lines, with ``_bad`` set on a
+    line the tolerant rules reject."""
     data = C.with_positional_values(
         C.with_fields(lines.where((F.col("line_no") > 1) & (F.col("line") != ""))), svc)
-    flagged = data.withColumn("_bad", C.tolerant_bad(svc))
-    pu, do = C.time_ntz(F.col("vals")[svc.columns.index(svc.pickup)]), \
-        C.time_ntz(F.col("vals")[svc.columns.index(svc.dropoff)])
-    typed = flagged.select(*C.LANDING, "line_no", _filename(), *C.type_profile(svc, "warehouse"),
-                           pu.alias("_pu"), do.alias("_do"))
-    keyed = typed.select(warehouse_key(svc, ids_as_text=True, pickup=F.col("_pu"), dropoff=F.col("_do"))
-                         .alias("unique_row_id"), "filename", *svc.columns, F.to_date("_pu").alias(DAY))
-    return keyed, flagged
+    pu = C.time_ntz(F.col("vals")[svc.columns.index(svc.pickup)])
+    do = C.time_ntz(F.col("vals")[svc.columns.index(svc.dropoff)])
+    typed = data.select(*C.LANDING, "line_no", _filename(), *C.type_profile(svc, "warehouse"),
+                        pu.alias("_pu"), do.alias("_do"), C.tolerant_bad(svc).alias("_bad"))
+    return typed.select(warehouse_key(svc, ids_as_text=True, pickup=F.col("_pu"), dropoff=F.col("_do"))
+                        .alias("unique_row_id"), "filename", *svc.columns, F.to_date("_pu").alias(DAY), "_bad")
+
+
+def stage_batch(spark: SparkSession, keyed: DataFrame, schema: T.StructType, staging_path: str
+                ) -> tuple[int, int, list]:
+    """Replace the staging table with ``keyed`` in one pass, observing the
+    number of rows, of rejected lines and the distinct pickup days.  A batch
+    with a rejected line leaves an empty staging table."""
+    obs = Observation("staging")
+    (keyed.select(*schema.fieldNames(), "_bad")
+     .observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if("_bad").alias("bad"),
+              F.collect_set(F.coalesce(F.col(DAY).cast("string"), F.lit(""))).alias("days"))
+     .write.mode("overwrite").parquet(staging_path))
+    m = obs.get
+    bad = int(m.get("bad", 0))
+    if bad:
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(staging_path)
+    days = [None if d == "" else dt.date.fromisoformat(d) for d in m.get("days", [])]
+    return int(m.get("rows", 0)), bad, days
 
 
 def _load_month(spark: SparkSession, root: str, svc: Service, month: str, target_path: str,
@@ -181,15 +199,15 @@ def _load_month(spark: SparkSession, root: str, svc: Service, month: str, target
     lines = _month_lines(spark, root, svc, [month])
     if lines.isEmpty():
         return LoadResult(svc.name, month, "missing", 0)
-    keyed, flagged = (staged_rows if profile == "staged" else warehouse_rows)(lines, svc)
-    if flagged.where("_bad").limit(1).count() > 0:
-        log.warning("%s %s rejected: a line breaks the %s load rules", svc.name, month, profile)
-        return LoadResult(svc.name, month, "failed", 0)
+    keyed = (staged_rows if profile == "staged" else warehouse_rows)(lines, svc)
     schema = _with_day(target_schema(svc, profile))
     # replace the staging table (truncate + load), then merge from it
-    keyed.select(*schema.fieldNames()).write.mode("overwrite").parquet(staging_path)
+    _, bad, days = stage_batch(spark, keyed, schema, staging_path)
+    if bad:
+        log.warning("%s %s rejected: %d lines break the %s load rules", svc.name, month, bad, profile)
+        return LoadResult(svc.name, month, "failed", 0)
     batch = spark.read.schema(schema).parquet(staging_path)
-    added = M.merge_insert_only(spark, batch, target_path, schema, "unique_row_id", DAY)
+    added = M.merge_insert_only(spark, batch, target_path, schema, "unique_row_id", DAY, days)
     return LoadResult(svc.name, month, "loaded", added)
 
 
@@ -247,9 +265,9 @@ def backfill(spark: SparkSession, root: str, services=("green", "yellow"),
     for name in services:
         svc = service(name)
         lines = _month_lines(spark, root, svc, months).withColumn("_month", C.file_name_parts()["month"])
-        keyed, flagged = warehouse_rows(lines.drop("_month"), svc)
+        keyed = warehouse_rows(lines.drop("_month"), svc)
         per_month = {r["_month"]: (r["n"], r["bad"]) for r in
-                     flagged.groupBy(C.file_name_parts()["month"].alias("_month"))
+                     keyed.groupBy(C.file_name_parts("filename")["month"].alias("_month"))
                      .agg(F.count(F.lit(1)).alias("n"), F.count_if("_bad").alias("bad")).collect()}
         present = {r["_month"] for r in lines.select("_month").distinct().collect()}
         ok = [m for m in months if m in present and per_month.get(m, (0, 0))[1] == 0]
