@@ -11,7 +11,9 @@ groups on a vendor filter.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,17 +22,47 @@ from pyspark.sql import types as T
 from cabstack.functions.expressions import day_of
 
 
-def write_parquet(df: DataFrame, root: str, name: str, mode: str = "overwrite") -> str:
-    """Write ``df`` to ``{root}/{name}`` and return the path."""
-    path = os.path.join(root, name)
-    df.write.mode(mode).parquet(path)
-    return path
+def new_version(path: str) -> str:
+    """A folder under ``path`` that no earlier run has used: each replace
+    writes a new version and leaves earlier ones in place for the owner's
+    retention policy, so nothing a caller points at is ever deleted."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return os.path.join(path, f"run-{stamp}-{uuid.uuid4().hex[:10]}")
+
+
+def point_table(spark: SparkSession, table: str, location: str, fmt: str = "parquet") -> DataFrame:
+    """(Re)name ``location`` as the catalog table ``table``.  Dropping an
+    external table only forgets the name; its files stay."""
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} USING {fmt} LOCATION '{location}'")
+    return spark.table(table)
+
+
+def publish(df: DataFrame, path: str, table: str | None = None, partition_by: list[str] | None = None,
+            fmt: str = "parquet", options: dict | None = None) -> str:
+    """Write ``df`` as a new version under ``path`` and, when ``table`` is
+    given, make that name point at it.  Returns the version's folder."""
+    target = new_version(path)
+    w = df.write.mode("errorifexists").format(fmt)
+    for k, v in (options or {}).items():
+        w = w.option(k, v)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.save(target)
+    if table:
+        point_table(df.sparkSession, table, target, fmt)
+    return target
+
+
+def write_parquet(df: DataFrame, root: str, name: str) -> str:
+    """Write ``df`` as the newest version of ``{root}/{name}``; returns its folder."""
+    return publish(df, os.path.join(root, name))
 
 
 def write_json_lines(df: DataFrame, path: str) -> str:
-    """JSON Lines (one object per line), written in parallel; NULL members are kept."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
-    return path
+    """JSON Lines (one object per line), written in parallel as a new version
+    under ``path``; NULL members are kept."""
+    return publish(df, path, fmt="json", options={"ignoreNullFields": "false"})
 
 
 def create_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
@@ -39,42 +71,35 @@ def create_namespace(spark: SparkSession, name: str, location: str | None = None
 
 
 def replace_table(df: DataFrame, table: str, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Create or replace a Parquet table at ``path`` from ``df`` (which must not
-    read the table itself); returns the stored table."""
-    w = df.write.mode("overwrite").format("parquet").option("path", path)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.saveAsTable(table)
+    """Create or replace the table ``table`` with the rows of ``df``, stored as a
+    new version under ``path``; returns the stored table."""
+    publish(df, path, table, partition_by)
     return df.sparkSession.table(table)
 
 
-def create_empty_like(df: DataFrame, table: str, path: str) -> DataFrame:
-    """Replace ``table`` with an empty table of ``df``'s schema."""
+def create_empty_like(df: DataFrame, table: str, path: str) -> str:
+    """Replace ``table`` with an empty table of ``df``'s schema; returns its folder
+    (rows may then be appended to it)."""
     spark = df.sparkSession
-    return replace_table(spark.createDataFrame([], df.schema), table, path)
+    folder = publish(spark.createDataFrame([], df.schema), path)
+    point_table(spark, table, folder)
+    return folder
 
 
 def create_table_if_absent(spark: SparkSession, table: str, schema: T.StructType, path: str,
                            partition_by: list[str] | None = None) -> DataFrame:
     """Idempotent DDL: create an empty Parquet table unless it exists."""
     if not spark.catalog.tableExists(table):
-        w = spark.createDataFrame([], schema).write.format("parquet").option("path", path)
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.saveAsTable(table)
+        publish(spark.createDataFrame([], schema), path, table, partition_by)
     return spark.table(table)
 
 
-def truncate_table(spark: SparkSession, table: str) -> None:
-    spark.sql(f"TRUNCATE TABLE {table}")
-
-
-def append_rows(df: DataFrame, table: str, max_records_per_file: int | None = None) -> None:
-    """Append to an existing table, binding columns by name."""
-    w = df.select(*df.sparkSession.table(table).columns).write.mode("append").format("parquet")
+def append_rows(df: DataFrame, folder: str, max_records_per_file: int | None = None) -> None:
+    """Append rows to a stored folder (a table's current version)."""
+    w = df.write.mode("append").format("parquet")
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", max_records_per_file)
-    w.saveAsTable(table)
+    w.save(folder)
 
 
 def add_day(df: DataFrame, time_col: str, day_col: str) -> DataFrame:
@@ -93,10 +118,9 @@ def layout_partitioned(df: DataFrame, time_col: str, day_col: str, cluster_cols:
 
 
 def write_partitioned(df: DataFrame, path: str, time_col: str, day_col: str,
-                      cluster_cols: list[str] | None = None, mode: str = "overwrite") -> str:
-    layout_partitioned(df, time_col, day_col, cluster_cols).write.mode(mode) \
-        .partitionBy(day_col).parquet(path)
-    return path
+                      cluster_cols: list[str] | None = None, table: str | None = None) -> str:
+    """Write a day-partitioned (optionally clustered) new version under ``path``."""
+    return publish(layout_partitioned(df, time_col, day_col, cluster_cols), path, table, [day_col])
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite", batch_rows: int = 100_000,

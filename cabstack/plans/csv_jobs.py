@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstack.operators import sinks as W
 from cabstack.schemas import SERVICES, service
 from cabstack.sources import csv_lines as C
+from cabstack.session import work_dir
 from cabstack.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _lines(spark, root):
     return read_table(spark, root, "trip_csv_lines")
@@ -17,10 +24,11 @@ def _lines(spark, root):
 def parse_trip_csv_by_name(spark: SparkSession, root: str, svc: str = "yellow",
                            quarantine_path: str | None = None) -> DataFrame:
     """Typed trip rows of every landing of a service's files, fields bound by each
-    file's header.  Rejected lines go to ``quarantine_path`` (Parquet) when given."""
+    file's header.  Rejected lines, with their reason, are written to
+    ``quarantine_path`` (by default a fresh folder in the shared work area)."""
     accepted, rejected = C.parse_by_name(_lines(spark, root), service(svc))
-    if quarantine_path:
-        rejected.write.mode("overwrite").parquet(quarantine_path)
+    quarantine_path = quarantine_path or os.path.join(work_dir(spark, "quarantine"), f"{svc}_rejected")
+    W.publish(rejected, quarantine_path)
     return accepted
 
 
@@ -39,6 +47,9 @@ def parse_trip_csv_tolerant(spark: SparkSession, root: str, svc: str = "yellow",
     """Typed rows (warehouse profile) of the landings that read cleanly under the
     tolerant positional rules; the per-landing report goes to ``report_path``."""
     rows, report = C.tolerant_rows(_lines(spark, root), service(svc))
-    if report_path:
-        report.write.mode("overwrite").parquet(report_path)
+    report_path = report_path or os.path.join(work_dir(spark, "tolerant"), f"{svc}_landings")
+    stored = spark.read.parquet(W.publish(report, report_path))
+    rejected = [r["source_file"] for r in stored.where(~F.col("accepted")).collect()]
+    if rejected:
+        log.warning("landings rejected by the tolerant rules: %s", rejected)
     return rows

@@ -26,8 +26,7 @@ def kept_product_columns(spark: SparkSession, root: str, keys=KEPT_KEYS, missing
     """Product records cut to a run-time list of keys, written as JSON lines."""
     recs = P.kept_columns(P.product_elements(read_table(spark, root, "product_payloads")), list(keys), missing)
     out_path = out_path or os.path.join(work_dir(spark, "products"), "products.jsonl")
-    W.write_json_lines(recs, out_path)
-    return spark.read.schema(recs.schema).json(out_path)
+    return spark.read.schema(recs.schema).json(W.write_json_lines(recs, out_path))
 
 
 def brand_prices(records: DataFrame, missing: str = P.DEFAULT_MISSING) -> DataFrame:
@@ -40,15 +39,15 @@ def brand_prices(records: DataFrame, missing: str = P.DEFAULT_MISSING) -> DataFr
 
 
 def product_brand_prices(spark: SparkSession, root: str, keys=KEPT_KEYS, missing: str = P.DEFAULT_MISSING,
-                         out_root: str | None = None) -> DataFrame:
+                         out_root: str | None = None, table: str = "brand_prices") -> DataFrame:
     """The JSON job: extract product records, keep chosen keys (default for
     absent ones), write them as JSON lines, then store and return the mean
     price per brand."""
     out_root = out_root or work_dir(spark, "products")
     records = kept_product_columns(spark, root, keys, missing, os.path.join(out_root, "products.jsonl"))
     result = brand_prices(records, missing)
-    path = W.write_parquet(result.coalesce(1), out_root, "brand_prices")
-    return spark.read.parquet(path).orderBy(F.col("avg_price").desc_nulls_last(), F.col("brand").asc_nulls_last())
+    stored = W.replace_table(result.coalesce(1), table, os.path.join(out_root, table))
+    return stored.orderBy(F.col("avg_price").desc_nulls_last(), F.col("brand").asc_nulls_last())
 
 
 def registry_pull_counts(spark: SparkSession, root: str, missing: str = "Not available") -> DataFrame:

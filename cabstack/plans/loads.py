@@ -113,21 +113,19 @@ def merge_new_trips(spark: SparkSession, root: str, source_file: str = "yellow_t
     trips = read_trips(spark, root, YELLOW)
     keyed = trips.select(staged_key(YELLOW).alias("unique_row_id"), *trips.columns)
     month = F.regexp_extract(F.lit(source_file), r"_tripdata_([0-9]{4}-[0-9]{2})", 1)
-    target_path = target_path or os.path.join(work_dir(spark, "merge-target"), "trips")
+    base = work_dir(spark, "merge")
     schema = _with_day(keyed.schema)
-    if not M.target_exists(target_path):
+    if target_path is None or not M.target_exists(target_path):
         earlier = keyed.where(_file_month_order() < month).withColumn(DAY, day_of("tpep_pickup_datetime"))
-        W.write_partitioned(earlier, target_path, "tpep_pickup_datetime", DAY)
-    staging = os.path.join(os.path.dirname(target_path), "staging")
-    (keyed.where(F.col("source_file") == source_file).withColumn(DAY, day_of("tpep_pickup_datetime"))
-     .write.mode("overwrite").parquet(staging))
+        target_path = W.write_partitioned(earlier, target_path or os.path.join(base, "trips"),
+                                          "tpep_pickup_datetime", DAY)
+    staging = W.publish(keyed.where(F.col("source_file") == source_file)
+                        .withColumn(DAY, day_of("tpep_pickup_datetime")), os.path.join(base, "staging"))
     batch = spark.read.parquet(staging)
     target = M.read_target(spark, target_path, schema)
     fresh = M.new_rows(batch, M.target_keys_for_days(target, "unique_row_id", DAY, M.batch_days(batch, DAY)),
                        "unique_row_id")
-    result = os.path.join(os.path.dirname(target_path), "merged")
-    fresh.write.mode("overwrite").parquet(result)
-    added = spark.read.parquet(result)
+    added = spark.read.parquet(W.publish(fresh, os.path.join(base, "merged")))
     added.write.mode("append").partitionBy(DAY).parquet(target_path)
     return added.drop(DAY)
 
@@ -176,22 +174,26 @@ def warehouse_rows(lines: DataFrame, svc: Service) -> DataFrame:
                         .alias("unique_row_id"), "filename", *svc.columns, F.to_date("_pu").alias(DAY), "_bad")
 
 
-def stage_batch(spark: SparkSession, keyed: DataFrame, schema: T.StructType, staging_path: str
-                ) -> tuple[int, int, list]:
-    """Replace the staging table with ``keyed`` in one pass, observing the
-    number of rows, of rejected lines and the distinct pickup days.  A batch
-    with a rejected line leaves an empty staging table."""
+@dataclass
+class Staged:
+    folder: str  # the new staging version
+    rows: int
+    bad: int
+    days: list
+
+
+def stage_batch(spark: SparkSession, keyed: DataFrame, schema: T.StructType, staging_root: str) -> Staged:
+    """Load ``keyed`` into a new, empty version of the staging table in one
+    pass, observing the number of rows, of rejected lines and the distinct
+    pickup days.  Only a batch without rejected lines is merged from it."""
     obs = Observation("staging")
-    (keyed.select(*schema.fieldNames(), "_bad")
-     .observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if("_bad").alias("bad"),
-              F.collect_set(F.coalesce(F.col(DAY).cast("string"), F.lit(""))).alias("days"))
-     .write.mode("overwrite").parquet(staging_path))
+    folder = W.publish(keyed.select(*schema.fieldNames(), "_bad")
+                       .observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if("_bad").alias("bad"),
+                                F.collect_set(F.coalesce(F.col(DAY).cast("string"), F.lit(""))).alias("days"))
+                       .drop("_bad"), staging_root)
     m = obs.get
-    bad = int(m.get("bad", 0))
-    if bad:
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(staging_path)
     days = [None if d == "" else dt.date.fromisoformat(d) for d in m.get("days", [])]
-    return int(m.get("rows", 0)), bad, days
+    return Staged(folder, int(m.get("rows", 0)), int(m.get("bad", 0)), days)
 
 
 def _load_month(spark: SparkSession, root: str, svc: Service, month: str, target_path: str,
@@ -201,13 +203,13 @@ def _load_month(spark: SparkSession, root: str, svc: Service, month: str, target
         return LoadResult(svc.name, month, "missing", 0)
     keyed = (staged_rows if profile == "staged" else warehouse_rows)(lines, svc)
     schema = _with_day(target_schema(svc, profile))
-    # replace the staging table (truncate + load), then merge from it
-    _, bad, days = stage_batch(spark, keyed, schema, staging_path)
-    if bad:
-        log.warning("%s %s rejected: %d lines break the %s load rules", svc.name, month, bad, profile)
+    # a new, empty staging version is loaded, then merged from
+    staged = stage_batch(spark, keyed, schema, staging_path)
+    if staged.bad:
+        log.warning("%s %s rejected: %d lines break the %s load rules", svc.name, month, staged.bad, profile)
         return LoadResult(svc.name, month, "failed", 0)
-    batch = spark.read.schema(schema).parquet(staging_path)
-    added = M.merge_insert_only(spark, batch, target_path, schema, "unique_row_id", DAY, days)
+    batch = spark.read.schema(schema).parquet(staged.folder)
+    added = M.merge_insert_only(spark, batch, target_path, schema, "unique_row_id", DAY, staged.days)
     return LoadResult(svc.name, month, "loaded", added)
 
 
@@ -279,15 +281,13 @@ def backfill(spark: SparkSession, root: str, services=("green", "yellow"),
         first = rows.groupBy("unique_row_id").agg(F.min("_month").alias("_first"))
         earliest = (rows.join(first, "unique_row_id")
                     .where(F.col("_month") == F.col("_first")).drop("_first"))
-        earliest.select(*schema.fieldNames(), "_month").write.mode("overwrite").parquet(staging)
-        batch = spark.read.parquet(staging)
+        batch = spark.read.parquet(W.publish(earliest.select(*schema.fieldNames(), "_month"), staging))
         M.ensure_target(spark, target_path, schema, DAY)
         target = M.read_target(spark, target_path, schema)
         fresh = M.new_rows(batch, M.target_keys_for_days(target, "unique_row_id", DAY, M.batch_days(batch, DAY)),
                            "unique_row_id")
         added_path = os.path.join(target_root, f"{svc.name}_backfill_added")
-        fresh.write.mode("overwrite").parquet(added_path)
-        added = spark.read.parquet(added_path)
+        added = spark.read.parquet(W.publish(fresh, added_path))
         counts = {r["_month"]: r["n"] for r in added.groupBy("_month").agg(F.count(F.lit(1)).alias("n")).collect()}
         added.select(*schema.fieldNames()).write.mode("append").partitionBy(DAY).parquet(target_path)
         for m in months:
@@ -315,7 +315,8 @@ class LoadFailed(Exception):
 
 
 def load_csv_replace(spark: SparkSession, root: str, file: str = "yellow_tripdata_2024-02.csv.gz",
-                     table_path: str | None = None, chunk_rows: int = 100_000) -> DataFrame:
+                     table_path: str | None = None, chunk_rows: int = 100_000,
+                     table: str = "yellow_taxi_data") -> DataFrame:
     """Replace a table with one monthly yellow CSV file's rows plus a 0-based index.
 
     Fields bind by header name; a zero fraction reads as an integer; empty
@@ -335,28 +336,29 @@ def load_csv_replace(spark: SparkSession, root: str, file: str = "yellow_tripdat
         raise LoadFailed(f"{file}: line {first_bad} cannot be read")
     typed = data.select("line_no", *C.type_frame(svc))
     indexed = M.with_row_index(typed, "line_no").select("index", *svc.columns)
-    table_path = table_path or os.path.join(work_dir(spark, "reload"), "yellow_taxi_data")
-    empty = spark.createDataFrame([], indexed.schema)
-    empty.write.mode("overwrite").parquet(table_path)
+    table_path = table_path or os.path.join(work_dir(spark, "reload"), table)
+    folder = W.create_empty_like(indexed, table, table_path)
     chunked = indexed.withColumn("_chunk", (F.col("index") / F.lit(chunk_rows)).cast("bigint"))
     report = sorted((r["_chunk"], r["n"]) for r in chunked.groupBy("_chunk").agg(F.count(F.lit(1)).alias("n"))
                     .collect())
-    (chunked.repartitionByRange("_chunk").drop("_chunk")
-     .write.mode("append").option("maxRecordsPerFile", chunk_rows).parquet(table_path))
+    W.append_rows(chunked.repartitionByRange("_chunk").drop("_chunk"), folder, chunk_rows)
     for chunk, n in report:
         log.info("inserted chunk %d: %d rows", chunk, n)
     log.info("inserted %d rows in total", sum(n for _, n in report))
-    return spark.read.parquet(table_path)
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
 
 
 # ---------------------------------------------------------------- landing and audit
 
 def land_missing_months(spark: SparkSession, root: str, svc: str = "yellow",
                         months: list[str] | None = None, lake_path: str | None = None,
-                        already: tuple[str, ...] = ()) -> DataFrame:
+                        already: tuple[str, ...] = (), fail_on_missing: bool = False) -> DataFrame:
     """Copy the lines of requested months' files into the lake, partitioned by
     month, skipping months the lake (or ``already``) holds; one report row per
-    month: month, status (present, copied, missing), files, lines."""
+    month: month, status (present, copied, missing), files, lines.  The report
+    is written beside the lake; with ``fail_on_missing`` the run then raises
+    :class:`MissingMonths` if a month had no file."""
     s = service(svc)
     months = months or month_range("2024-01", "2025-12")
     lake_path = lake_path or os.path.join(work_dir(spark, "lake"), f"{s.name}_lines")
@@ -369,7 +371,10 @@ def land_missing_months(spark: SparkSession, root: str, svc: str = "yellow",
              src.groupBy("month").agg(F.count_distinct("source_file").alias("files"),
                                       F.count(F.lit(1)).alias("lines")).collect()}
     if stats:
-        src.repartition("month", "source_file").write.mode("append").partitionBy("month").parquet(lake_path)
+        # range-partitioned on (month, file, line): a large file is split over
+        # several tasks while each lake file keeps a contiguous run of lines
+        (src.repartitionByRange("month", "source_file", "landed_at", "line_no")
+         .write.mode("append").partitionBy("month").parquet(lake_path))
     rows = []
     for m in months:
         if m in held:
@@ -378,23 +383,36 @@ def land_missing_months(spark: SparkSession, root: str, svc: str = "yellow",
             rows.append((m, "copied", int(stats[m][0]), int(stats[m][1])))
         else:
             rows.append((m, "missing", 0, 0))
-    return spark.createDataFrame(rows, "month string, status string, files int, lines bigint")
+    report = spark.createDataFrame(rows, "month string, status string, files int, lines bigint")
+    folder = W.publish(report, lake_path.rstrip("/") + "_report")
+    missing = [r[0] for r in rows if r[1] == "missing"]
+    if fail_on_missing and missing:
+        raise MissingMonths(f"no file for: {missing}")
+    return spark.read.parquet(folder)
 
 
 class MissingMonths(Exception):
     """Some expected months have no file; raised after the report is written."""
 
 
-def require_all(report: DataFrame, status_col: str, bad_value) -> None:
-    missing = [r[0] for r in report.where(F.col(status_col) == bad_value).select(report.columns[0]).collect()]
-    if missing:
-        raise MissingMonths(f"missing: {missing}")
-
-
 def audit_monthly_files(spark: SparkSession, root: str, services=("yellow", "green"),
-                        months: list[str] | None = None) -> DataFrame:
+                        months: list[str] | None = None, report_path: str | None = None) -> DataFrame:
     """Per expected (service, month): arrived, files, data lines of the latest
-    landings (no header, no blank lines) and the last landing time."""
+    landings (no header, no blank lines) and the last landing time.
+
+    With ``report_path`` the job writes the report there and then raises
+    :class:`MissingMonths` when an expected month has not arrived."""
+    report = _audit(spark, root, services, months)
+    if report_path:
+        stored = spark.read.parquet(W.publish(report, report_path))
+        missing = [f"{r.service} {r.month}" for r in stored.where(~F.col("arrived")).collect()]
+        if missing:
+            raise MissingMonths(f"not arrived: {missing}")
+        return stored
+    return report
+
+
+def _audit(spark: SparkSession, root: str, services, months) -> DataFrame:
     months = months or month_range("2024-01", "2025-12")
     lines = read_table(spark, root, "trip_csv_lines")
     parts = C.file_name_parts()
@@ -461,14 +479,11 @@ def build_layouts(spark: SparkSession, root: str, base: str, namespace: str = "t
     trips.createOrReplaceTempView("yellow_tripdata_external")
     paths = {}
     for name, (time_col, day_col, cluster) in LAYOUTS.items():
-        path = layout_path(base, name)
+        table = f"`{namespace}`.`yellow_tripdata_{name}`"
         if time_col is None:
-            trips.write.mode("overwrite").parquet(path)
+            paths[name] = W.publish(trips, layout_path(base, name), table)
         else:
-            W.write_partitioned(trips, path, time_col, day_col, cluster)
-        spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`yellow_tripdata_{name}`")
-        spark.sql(f"CREATE TABLE `{namespace}`.`yellow_tripdata_{name}` USING parquet LOCATION '{path}'")
-        paths[name] = path
+            paths[name] = W.write_partitioned(trips, layout_path(base, name), time_col, day_col, cluster, table)
     return paths
 
 
@@ -512,8 +527,9 @@ def partition_row_counts(spark: SparkSession, root: str, table: str = "yellow_tr
 
     Only the partition column is read, so the scan touches no data columns."""
     if path is None:
-        path = layout_path(work_dir(spark, "layouts"), "pickup_day")
-        W.write_partitioned(read_trips(spark, root, YELLOW), path, "tpep_pickup_datetime", "pickup_day")
+        path = W.write_partitioned(read_trips(spark, root, YELLOW), layout_path(work_dir(spark, "layouts"),
+                                                                                "pickup_day"),
+                                   "tpep_pickup_datetime", "pickup_day")
     df = spark.read.parquet(path)
     return (df.groupBy("pickup_day").agg(F.count(F.lit(1)).alias("total_rows"))
             .select(F.lit(table).alias("table_name"),
@@ -537,25 +553,23 @@ def count_vendor_trips_on_layout(spark: SparkSession, root: str, layout: str = "
     from cabstack.operators.analytics import count_vendor_trips
     base = base or work_dir(spark, "layouts")
     time_col, day_col, cluster = LAYOUTS[layout]
-    path = layout_path(base, layout)
-    if not M.target_exists(path):
-        trips = read_trips(spark, root, YELLOW)
-        if time_col is None:
-            trips.write.mode("overwrite").parquet(path)
-        else:
-            W.write_partitioned(trips, path, time_col, day_col, cluster)
+    trips = read_trips(spark, root, YELLOW)
+    if time_col is None:
+        path = W.publish(trips, layout_path(base, layout))
+    else:
+        path = W.write_partitioned(trips, layout_path(base, layout), time_col, day_col, cluster)
     df = spark.read.parquet(path)
     return count_vendor_trips(df, YELLOW, vendor, first, last, day_col if layout.startswith("pickup") else None)
 
 
 # ---------------------------------------------------------------- zone lookup
 
-def store_zone_lookup(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+def store_zone_lookup(spark: SparkSession, root: str, table_path: str | None = None,
+                      table: str = "taxi_zone_lookup") -> DataFrame:
     """Replace the stored zone table with the delivered lookup and read it back."""
-    table_path = table_path or os.path.join(work_dir(spark, "zones"), "taxi_zones")
+    table_path = table_path or os.path.join(work_dir(spark, "zones"), table)
     zones = read_zones(spark, root).select(F.col("LocationID").cast("bigint"), "Borough", "Zone", "service_zone")
-    zones.coalesce(1).write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    return W.replace_table(zones.coalesce(1), table, table_path)
 
 
 STORE_ZONE_LOOKUP_SQL = "SELECT LocationID, Borough, Zone, service_zone FROM taxi_zones"

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstack.operators import retrieval as R
+from cabstack.operators import sinks as W
 from cabstack.session import work_dir
 from cabstack.sources.tables import read_table
 
@@ -24,13 +25,13 @@ def build_store(notes: DataFrame) -> DataFrame:
     return notes.select("doc_id", F.col("body").alias("text")).join(vec, "doc_id")
 
 
-def index_release_notes(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
+def index_release_notes(spark: SparkSession, root: str, store_path: str | None = None,
+                        table: str = "release_notes_store") -> DataFrame:
     """Drop the previous store and write doc_id, text and the term-count vector
-    of every kept note; returns the stored table."""
-    store_path = store_path or os.path.join(work_dir(spark, "notes-store"), "store")
-    # overwrite drops the previous store's files before the new ones land
-    build_store(kept_notes(spark, root)).write.mode("overwrite").parquet(store_path)
-    return spark.read.parquet(store_path)
+    of every kept note as the new one; returns the stored table.  The store
+    table is dropped and re-created over a new version of the files."""
+    store_path = store_path or os.path.join(work_dir(spark, "notes-store"), table)
+    return W.replace_table(build_store(kept_notes(spark, root)), table, store_path)
 
 
 def question_vectors(spark: SparkSession, root: str) -> DataFrame:

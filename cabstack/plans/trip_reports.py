@@ -9,6 +9,8 @@ compare.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -448,12 +450,12 @@ def write_month_output(spark: SparkSession, root: str, out_root: str | None = No
                        month: str = "2024-01") -> DataFrame:
     """Per-day passenger sums of one month, written to ``output_{month}``
     (replacing an earlier output) and read back."""
-    from cabstack.operators.sinks import write_parquet
+    from cabstack.operators.sinks import replace_table
     from cabstack.session import work_dir
     out_root = out_root or work_dir(spark, "month-output")
     summary = A.daily_passengers(read_trips(spark, root, YELLOW), YELLOW, month)
-    path = write_parquet(summary.coalesce(1), out_root, f"output_{month}")
-    return spark.read.parquet(path)
+    name = f"output_{month}"
+    return replace_table(summary.coalesce(1), name.replace("-", "_"), os.path.join(out_root, name))
 
 
 WRITE_MONTH_OUTPUT_SQL = """
@@ -498,3 +500,50 @@ def sql_over_frames(spark: SparkSession, root: str, sql: str = TRIPS_BY_SERVICE_
 SQL_OVER_FRAMES_SQL = TRIPS_BY_SERVICE_AND_BOROUGH_SQL.replace(
     "FROM t JOIN services s", "FROM t JOIN (VALUES ('yellow', 'Yellow cab'), ('green', 'Green cab')) "
     "s(service, label)").replace("LEFT JOIN zones z", "LEFT JOIN taxi_zones z")
+
+
+# ---------------------------------------------------------------- planning reports
+
+def zone_hourly_demand(spark: SparkSession, root: str, svc: str = "yellow") -> DataFrame:
+    """Trips and revenue per pickup zone id and hour of pickup (0-23), the
+    demand profile used to plan where and when cabs are needed."""
+    df, s = _trips(spark, root, svc)
+    return A.zone_hourly_demand(df, s)
+
+
+ZONE_HOURLY_DEMAND_SQL = """
+SELECT PULocationID, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour, count(*) AS trips,
+       CAST(sum(CAST(total_amount AS DECIMAL(38,9))) AS DOUBLE) AS total_revenue
+FROM yellow_trips GROUP BY 1, 2
+"""
+
+
+def payment_type_mix(spark: SparkSession, root: str, svc: str = "yellow") -> DataFrame:
+    """Per pickup month and payment type: trips and their share of the month's trips."""
+    df, s = _trips(spark, root, svc)
+    return A.payment_type_mix(df, s)
+
+
+PAYMENT_TYPE_MIX_SQL = """
+WITH g AS (SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS month, payment_type, count(*) AS trips
+           FROM yellow_trips GROUP BY 1, 2)
+SELECT month, payment_type, trips, trips / CAST(sum(trips) OVER (PARTITION BY month) AS DOUBLE) AS share
+FROM g
+"""
+
+
+def tip_rate_by_borough(spark: SparkSession, root: str, svc: str = "yellow") -> DataFrame:
+    """Tips as a share of fares on card-paid trips with a positive fare, per
+    pickup borough (NULL for unknown or missing zones)."""
+    df, s = _trips(spark, root, svc)
+    return A.tip_rate_by_borough(df, read_zones(spark, root))
+
+
+TIP_RATE_BY_BOROUGH_SQL = """
+SELECT z.Borough AS borough, count(*) AS card_trips,
+       CAST(sum(CAST(t.tip_amount AS DECIMAL(38,9))) AS DOUBLE)
+         / CAST(sum(CAST(t.fare_amount AS DECIMAL(38,9))) AS DOUBLE) AS tip_rate
+FROM yellow_trips t LEFT JOIN taxi_zones z ON t.PULocationID = z.LocationID
+WHERE t.payment_type = 1 AND t.fare_amount > 0
+GROUP BY 1
+"""

@@ -49,6 +49,10 @@ PAIRS = [
     (loads.audit_monthly_files, loads.AUDIT_MONTHLY_FILES_SQL),
     (loads.partition_row_counts, loads.PARTITION_ROW_COUNTS_SQL),
     (loads.store_zone_lookup, loads.STORE_ZONE_LOOKUP_SQL),
+    (trip_reports.sql_over_frames, trip_reports.SQL_OVER_FRAMES_SQL),
+    (trip_reports.zone_hourly_demand, trip_reports.ZONE_HOURLY_DEMAND_SQL),
+    (trip_reports.payment_type_mix, trip_reports.PAYMENT_TYPE_MIX_SQL),
+    (trip_reports.tip_rate_by_borough, trip_reports.TIP_RATE_BY_BOROUGH_SQL),
 ]
 
 IDS = [p[0].__name__ for p in PAIRS]
