@@ -30,11 +30,16 @@ def new_version(path: str) -> str:
     return os.path.join(path, f"run-{stamp}-{uuid.uuid4().hex[:10]}")
 
 
-def point_table(spark: SparkSession, table: str, location: str, fmt: str = "parquet") -> DataFrame:
+def point_table(spark: SparkSession, table: str, location: str, fmt: str = "parquet",
+                partitioned: bool = False) -> DataFrame:
     """(Re)name ``location`` as the catalog table ``table``.  Dropping an
-    external table only forgets the name; its files stay."""
+    external table only forgets the name; its files stay.  A partitioned
+    folder has its partitions registered, so queries on the table prune by
+    catalog metadata instead of listing every partition folder."""
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(f"CREATE TABLE {table} USING {fmt} LOCATION '{location}'")
+    if partitioned:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     return spark.table(table)
 
 
@@ -50,7 +55,7 @@ def publish(df: DataFrame, path: str, table: str | None = None, partition_by: li
         w = w.partitionBy(*partition_by)
     w.save(target)
     if table:
-        point_table(df.sparkSession, table, target, fmt)
+        point_table(df.sparkSession, table, target, fmt, partitioned=bool(partition_by))
     return target
 
 

@@ -122,9 +122,8 @@ def merge_new_trips(spark: SparkSession, root: str, source_file: str = "yellow_t
     staging = W.publish(keyed.where(F.col("source_file") == source_file)
                         .withColumn(DAY, day_of("tpep_pickup_datetime")), os.path.join(base, "staging"))
     batch = spark.read.parquet(staging)
-    target = M.read_target(spark, target_path, schema)
-    fresh = M.new_rows(batch, M.target_keys_for_days(target, "unique_row_id", DAY, M.batch_days(batch, DAY)),
-                       "unique_row_id")
+    stored = M.read_day_partitions(spark, target_path, schema, DAY, M.batch_days(batch, DAY))
+    fresh = batch if stored is None else M.new_rows(batch, stored.select("unique_row_id"), "unique_row_id")
     added = spark.read.parquet(W.publish(fresh, os.path.join(base, "merged")))
     added.write.mode("append").partitionBy(DAY).parquet(target_path)
     return added.drop(DAY)
@@ -282,10 +281,9 @@ def backfill(spark: SparkSession, root: str, services=("green", "yellow"),
         earliest = (rows.join(first, "unique_row_id")
                     .where(F.col("_month") == F.col("_first")).drop("_first"))
         batch = spark.read.parquet(W.publish(earliest.select(*schema.fieldNames(), "_month"), staging))
-        M.ensure_target(spark, target_path, schema, DAY)
-        target = M.read_target(spark, target_path, schema)
-        fresh = M.new_rows(batch, M.target_keys_for_days(target, "unique_row_id", DAY, M.batch_days(batch, DAY)),
-                           "unique_row_id")
+        stored = (M.read_day_partitions(spark, target_path, schema, DAY, M.batch_days(batch, DAY))
+                  if M.target_exists(target_path) else None)
+        fresh = batch if stored is None else M.new_rows(batch, stored.select("unique_row_id"), "unique_row_id")
         added_path = os.path.join(target_root, f"{svc.name}_backfill_added")
         added = spark.read.parquet(W.publish(fresh, added_path))
         counts = {r["_month"]: r["n"] for r in added.groupBy("_month").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -471,40 +469,39 @@ def layout_path(base: str, layout: str) -> str:
     return os.path.join(base, f"yellow_tripdata_{layout}")
 
 
-def build_layouts(spark: SparkSession, root: str, base: str, namespace: str = "trips_all") -> dict[str, str]:
+def build_layouts(spark: SparkSession, root: str, base: str, namespace: str = "trips_all"
+                  ) -> dict[str, tuple[str, int, int]]:
     """Store plain, pickup-day, pickup-day/vendor and drop-off-day/vendor copies
-    of the yellow files, each also registered as a table of ``namespace``."""
+    of the yellow files, each also registered as a table of ``namespace``.
+
+    Returns, per layout, its folder, the rows written and the partitions
+    written (distinct days, a NULL day counting once), observed while writing."""
     W.create_namespace(spark, namespace, os.path.join(base, f"{namespace}.db"))
     trips = read_trips(spark, root, YELLOW)
     trips.createOrReplaceTempView("yellow_tripdata_external")
-    paths = {}
+    out = {}
     for name, (time_col, day_col, cluster) in LAYOUTS.items():
         table = f"`{namespace}`.`yellow_tripdata_{name}`"
+        obs = Observation(f"layout-{name}")
         if time_col is None:
-            paths[name] = W.publish(trips, layout_path(base, name), table)
+            folder = W.publish(trips.observe(obs, F.count(F.lit(1)).alias("rows")), layout_path(base, name), table)
         else:
-            paths[name] = W.write_partitioned(trips, layout_path(base, name), time_col, day_col, cluster, table)
-    return paths
+            arranged = W.layout_partitioned(trips, time_col, day_col, cluster).observe(
+                obs, F.count(F.lit(1)).alias("rows"), F.size(F.collect_set(day_col)).alias("days"),
+                F.max(F.col(day_col).isNull().cast("int")).alias("null_day"))
+            folder = W.publish(arranged, layout_path(base, name), table, [day_col])
+        m = obs.get
+        parts = 1 if time_col is None else int(m.get("days", 0)) + int(m.get("null_day") or 0)
+        out[name] = (folder, int(m.get("rows", 0)), parts)
+    return out
 
 
 def build_trip_layouts(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Per layout: rows stored and partitions (distinct days, a NULL day counting once)."""
     base = base or work_dir(spark, "layouts")
-    paths = build_layouts(spark, root, base)
-    parts = []
-    for name, (time_col, day_col, _) in LAYOUTS.items():
-        df = spark.read.parquet(paths[name])
-        if day_col is None:
-            agg = df.agg(F.count(F.lit(1)).alias("n_rows"), F.lit(1).cast("bigint").alias("n_partitions"))
-        else:
-            agg = df.agg(F.count(F.lit(1)).alias("n_rows"),
-                         (F.count_distinct(day_col) + F.max(F.col(day_col).isNull().cast("int")))
-                         .cast("bigint").alias("n_partitions"))
-        parts.append(agg.select(F.lit(name).alias("layout"), "n_rows", "n_partitions"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    built = build_layouts(spark, root, base)
+    return spark.createDataFrame([(name, rows, parts) for name, (_, rows, parts) in built.items()],
+                                 "layout string, n_rows bigint, n_partitions bigint")
 
 
 BUILD_TRIP_LAYOUTS_SQL = """

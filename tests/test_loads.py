@@ -111,10 +111,19 @@ def test_csv_replace(spark, root):
 
 def test_layouts_prune_days(spark, sf001, scratch):
     from cabstack.plans.trip_reports import count_vendor_trips
-    paths = loads.build_layouts(spark, sf001, scratch, namespace="trips_test")
+    built = loads.build_layouts(spark, sf001, scratch, namespace="trips_test")
     plain = count_vendor_trips(spark, sf001).first()[0]
     for name in ("pickup_day", "pickup_day_vendor"):
-        df = spark.read.parquet(paths[name])
+        df = spark.read.parquet(built[name][0])
+        assert df.count() == built[name][1]
         q = count_vendor_trips(spark, sf001, table=df, day_col="pickup_day")
         assert q.first()[0] == plain
         assert "PartitionFilters: [isnotnull(pickup_day" in plan_text(q)
+
+
+def test_partitioned_layout_table_reads_all_rows(spark, sf001, scratch):
+    built = loads.build_layouts(spark, sf001, scratch, namespace="trips_test2")
+    for name, (_, rows, _) in built.items():
+        assert spark.table(f"trips_test2.yellow_tripdata_{name}").count() == rows
+    one_day = spark.table("trips_test2.yellow_tripdata_pickup_day").where("pickup_day = DATE'2024-06-01'")
+    assert "PartitionFilters: [isnotnull(pickup_day" in plan_text(one_day)
