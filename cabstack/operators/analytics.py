@@ -207,7 +207,7 @@ def top_tips_from_zone(df: DataFrame, zones: DataFrame, svc: Service, start, end
         wanted = zones.where(F.col("LocationID") == zone_of_id).select(F.col("Zone").alias("_want"))
     else:
         wanted = zones.sparkSession.createDataFrame([(zone_name,)], "_want string")
-    pick = zones.join(F.broadcast(wanted), zones["Zone"] == wanted["_want"], "left_semi")
+    pick = zones.join(checked_broadcast(wanted), zones["Zone"] == wanted["_want"], "left_semi")
     rows = _tip_rows(filter_time_range(df, svc.pickup, start, end), zones, pick)
     return (rows.orderBy(F.col("tip_amount").desc(), F.col("dropoff_zone").asc_nulls_last())
             .limit(k)

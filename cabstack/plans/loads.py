@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from cabstack.functions.expressions import day_of
 from cabstack.functions.keys import staged_key, warehouse_key
 from cabstack.operators import merge as M
+from cabstack.operators.joins import checked_broadcast
 from cabstack.operators import sinks as W
 from cabstack.schemas import YELLOW, YELLOW_COLUMNS, Service, service, target_schema
 from cabstack.session import work_dir
@@ -424,7 +425,7 @@ def _audit(spark: SparkSession, root: str, services, months) -> DataFrame:
         F.count_distinct("source_file").cast("int").alias("files"),
         F.coalesce(F.sum("data_lines"), F.lit(0)).cast("bigint").alias("data_lines"),
         F.max("last_landed_at").alias("last_landed_at"))
-    return (grid.join(F.broadcast(per_cell), ["service", "month"], "left")
+    return (grid.join(checked_broadcast(per_cell), ["service", "month"], "left")
             .select("service", "month", F.col("files").isNotNull().alias("arrived"),
                     F.coalesce("files", F.lit(0)).cast("int").alias("files"),
                     F.coalesce("data_lines", F.lit(0)).cast("bigint").alias("data_lines"),
