@@ -470,13 +470,17 @@ def layout_path(base: str, layout: str) -> str:
     return os.path.join(base, f"yellow_tripdata_{layout}")
 
 
-def build_layouts(spark: SparkSession, root: str, base: str, namespace: str = "trips_all"
-                  ) -> dict[str, tuple[str, int, int]]:
+def build_layouts(spark: SparkSession, root: str, base: str, namespace: str = "trips_all",
+                  row_group_bytes: int | None = None) -> dict[str, tuple[str, int, int]]:
     """Store plain, pickup-day, pickup-day/vendor and drop-off-day/vendor copies
     of the yellow files, each also registered as a table of ``namespace``.
 
-    Returns, per layout, its folder, the rows written and the partitions
-    written (distinct days, a NULL day counting once), observed while writing."""
+    ``row_group_bytes`` sets the Parquet row-group size; a day file holding
+    several row groups is what lets min/max statistics skip the groups of
+    other vendors in the clustered layouts.  Returns, per layout, its folder,
+    the rows written and the partitions written (distinct days, a NULL day
+    counting once), observed while writing."""
+    opts = {"parquet.block.size": str(row_group_bytes)} if row_group_bytes else None
     W.create_namespace(spark, namespace, os.path.join(base, f"{namespace}.db"))
     trips = read_trips(spark, root, YELLOW)
     trips.createOrReplaceTempView("yellow_tripdata_external")
@@ -485,12 +489,13 @@ def build_layouts(spark: SparkSession, root: str, base: str, namespace: str = "t
         table = f"`{namespace}`.`yellow_tripdata_{name}`"
         obs = Observation(f"layout-{name}")
         if time_col is None:
-            folder = W.publish(trips.observe(obs, F.count(F.lit(1)).alias("rows")), layout_path(base, name), table)
+            folder = W.publish(trips.observe(obs, F.count(F.lit(1)).alias("rows")), layout_path(base, name), table,
+                               options=opts)
         else:
             arranged = W.layout_partitioned(trips, time_col, day_col, cluster).observe(
                 obs, F.count(F.lit(1)).alias("rows"), F.size(F.collect_set(day_col)).alias("days"),
                 F.max(F.col(day_col).isNull().cast("int")).alias("null_day"))
-            folder = W.publish(arranged, layout_path(base, name), table, [day_col])
+            folder = W.publish(arranged, layout_path(base, name), table, [day_col], options=opts)
         m = obs.get
         parts = 1 if time_col is None else int(m.get("days", 0)) + int(m.get("null_day") or 0)
         out[name] = (folder, int(m.get("rows", 0)), parts)
