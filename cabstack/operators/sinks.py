@@ -91,6 +91,12 @@ def create_empty_like(df: DataFrame, table: str, path: str) -> str:
     return folder
 
 
+def truncate_table(spark: SparkSession, table: str, path: str) -> str:
+    """Empty ``table`` keeping its schema: the name now points at a new, empty
+    version (earlier files are left in place)."""
+    return create_empty_like(spark.table(table), table, path)
+
+
 def create_table_if_absent(spark: SparkSession, table: str, schema: T.StructType, path: str,
                            partition_by: list[str] | None = None) -> DataFrame:
     """Idempotent DDL: create an empty Parquet table unless it exists."""

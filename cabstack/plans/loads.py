@@ -35,10 +35,6 @@ log = logging.getLogger(__name__)
 DAY = "pickup_day"
 
 
-class MonthRejected(Exception):
-    """A month's files hold a line the load rules reject; nothing was written."""
-
-
 @dataclass
 class LoadResult:
     service: str

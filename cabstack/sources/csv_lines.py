@@ -4,7 +4,7 @@ Each row of a line table is one line of one landing of a file:
 ``source_file``, ``landed_at``, ``line_no`` (1-based; line 1 is the header)
 and ``line``.  Working on lines rather than on a CSV reader lets every job
 see the raw text - to report why a line is rejected, to bind fields by each
-file's own header, or to apply one of the three loading contracts:
+file's own header, or to apply one of the three sets of loading rules:
 
 * by name   - fields bind by the file's header; the frame profile;
 * strict    - positional, exact field count, plain literals (bulk copy);
