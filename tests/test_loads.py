@@ -127,3 +127,25 @@ def test_partitioned_layout_table_reads_all_rows(spark, sf001, scratch):
         assert spark.table(f"trips_test2.yellow_tripdata_{name}").count() == rows
     one_day = spark.table("trips_test2.yellow_tripdata_pickup_day").where("pickup_day = DATE'2024-06-01'")
     assert "PartitionFilters: [isnotnull(pickup_day" in plan_text(one_day)
+
+
+def test_land_missing_months_then_rerun_copies_nothing(spark, root):
+    lake = os.path.join(root, "lake", "yellow_lines")
+    months = ["2040-01", "2040-02", "2040-05"]
+    first = {r.month: (r.status, r.files, r.lines) for r in
+             loads.land_missing_months(spark, root, "yellow", months, lake).collect()}
+    assert first == {"2040-01": ("copied", 1, 4), "2040-02": ("copied", 1, 4), "2040-05": ("missing", 0, 0)}
+    again = {r.month: r.status for r in loads.land_missing_months(spark, root, "yellow", months, lake).collect()}
+    assert again == {"2040-01": "present", "2040-02": "present", "2040-05": "missing"}
+    assert spark.read.parquet(lake).count() == 8
+    with pytest.raises(loads.MissingMonths):
+        loads.land_missing_months(spark, root, "yellow", months, lake, fail_on_missing=True)
+
+
+def test_audit_reports_then_fails_on_missing(spark, root):
+    out = os.path.join(root, "audit")
+    with pytest.raises(loads.MissingMonths):
+        loads.audit_monthly_files(spark, root, ["yellow"], ["2040-01", "2040-04"], report_path=out)
+    rep = {r.month: (r.arrived, r.files, r.data_lines) for r in
+           loads.audit_monthly_files(spark, root, ["yellow"], ["2040-01", "2040-04"]).collect()}
+    assert rep == {"2040-01": (True, 1, 3), "2040-04": (False, 0, 0)}
