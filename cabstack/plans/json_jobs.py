@@ -24,7 +24,7 @@ def explode_product_records(spark: SparkSession, root: str) -> DataFrame:
 def kept_product_columns(spark: SparkSession, root: str, keys=KEPT_KEYS, missing: str = P.DEFAULT_MISSING,
                          out_path: str | None = None) -> DataFrame:
     """Product records cut to a run-time list of keys, written as JSON lines."""
-    recs = P.kept_columns(P.product_elements(read_table(spark, root, "product_payloads")), list(keys), missing)
+    recs = P.kept_columns(P.element_texts(read_table(spark, root, "product_payloads")), list(keys), missing)
     out_path = out_path or os.path.join(work_dir(spark, "products"), "products.jsonl")
     return spark.read.schema(recs.schema).json(W.write_json_lines(recs, out_path))
 
@@ -56,3 +56,70 @@ def registry_pull_counts(spark: SparkSession, root: str, missing: str = "Not ava
     df = read_table(spark, root, "registry_responses")
     text, as_int = P.object_member("body", "pull_count", missing)
     return df.select("response_id", "repository", "fetched_at", text.alias("downloads"), as_int.alias("pull_count"))
+
+
+# --- SQL statements of the same results (DuckDB JSON functions) --------------
+
+_ELEMENTS_SQL = """
+WITH p AS (
+  SELECT payload_id, CAST(body AS JSON) AS j FROM product_payloads WHERE json_valid(body)),
+l AS (
+  SELECT payload_id,
+         CASE WHEN json_type(j) = 'ARRAY' THEN j
+              WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.products') = 'ARRAY' THEN json_extract(j, '$.products')
+         END AS arr
+  FROM p),
+e AS (
+  SELECT payload_id, CAST(pos AS INTEGER) AS position, json_extract(arr, '$[' || pos || ']') AS e
+  FROM (SELECT payload_id, arr, unnest(range(CAST(json_array_length(arr) AS BIGINT))) AS pos FROM l WHERE arr IS NOT NULL))
+"""
+
+
+def _member_text(key: str, missing: str = "N/A") -> str:
+    return f"""CASE WHEN json_type(e) <> 'OBJECT' OR json_extract(e, '$.{key}') IS NULL THEN '{missing}'
+            WHEN json_type(e, '$.{key}') = 'NULL' THEN NULL
+            WHEN json_type(e, '$.{key}') = 'VARCHAR' THEN json_extract_string(e, '$.{key}')
+            ELSE CAST(json_extract(e, '$.{key}') AS VARCHAR) END"""
+
+
+EXPLODE_PRODUCT_RECORDS_SQL = _ELEMENTS_SQL + """
+SELECT payload_id, position,
+  CASE WHEN json_type(e) = 'OBJECT' THEN TRY_CAST(json_extract_string(e, '$.id') AS BIGINT) END AS product_id,
+  CASE WHEN json_type(e) = 'OBJECT' THEN json_extract_string(e, '$.title') END AS title,
+  CASE WHEN json_type(e) = 'OBJECT' THEN json_extract_string(e, '$.category') END AS category,
+  CASE WHEN json_type(e) = 'OBJECT' THEN json_extract_string(e, '$.brand') END AS brand,
+  CASE WHEN json_type(e) = 'OBJECT' AND json_type(e, '$.price') IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'VARCHAR')
+       THEN TRY_CAST(json_extract_string(e, '$.price') AS DOUBLE) END AS price,
+  CASE WHEN json_type(e) = 'OBJECT' THEN TRY_CAST(json_extract_string(e, '$.rating') AS DOUBLE) END AS rating,
+  CASE WHEN json_type(e) = 'OBJECT' THEN TRY_CAST(json_extract_string(e, '$.stock') AS BIGINT) END AS stock,
+  CASE WHEN json_type(e) = 'OBJECT' AND json_type(e, '$.tags') = 'ARRAY'
+       THEN CAST(json_extract(e, '$.tags') AS VARCHAR[]) END AS tags
+FROM e
+"""
+
+KEPT_PRODUCT_COLUMNS_SQL = _ELEMENTS_SQL + f"""
+SELECT payload_id, position, {_member_text("brand")} AS brand, {_member_text("price")} AS price FROM e
+"""
+
+PRODUCT_BRAND_PRICES_SQL = _ELEMENTS_SQL + f"""
+, k AS (SELECT {_member_text("brand")} AS brand, {_member_text("price")} AS price FROM e)
+SELECT brand, round(sum(TRY_CAST(price AS DECIMAL(38, 18))) / count(TRY_CAST(price AS DECIMAL(38, 18))), 2)
+       AS avg_price
+FROM k GROUP BY brand ORDER BY avg_price DESC NULLS LAST, brand ASC NULLS LAST
+"""
+
+REGISTRY_PULL_COUNTS_SQL = """
+WITH r AS (SELECT *, CASE WHEN json_valid(body) AND json_type(CAST(body AS JSON)) = 'OBJECT'
+                          THEN CAST(body AS JSON) END AS j FROM registry_responses)
+SELECT response_id, repository, fetched_at,
+  CASE WHEN j IS NULL THEN NULL
+       WHEN json_extract(j, '$.pull_count') IS NULL THEN 'Not available'
+       WHEN json_type(j, '$.pull_count') = 'NULL' THEN NULL
+       WHEN json_type(j, '$.pull_count') = 'VARCHAR' THEN json_extract_string(j, '$.pull_count')
+       ELSE CAST(json_extract(j, '$.pull_count') AS VARCHAR) END AS downloads,
+  CASE WHEN j IS NULL THEN NULL
+       WHEN json_type(j, '$.pull_count') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract_string(j, '$.pull_count') AS BIGINT)
+       WHEN json_type(j, '$.pull_count') = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '$.pull_count'), '[0-9]+')
+       THEN TRY_CAST(json_extract_string(j, '$.pull_count') AS BIGINT) END AS pull_count
+FROM r
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Member kept when the caller names none.
 DEFAULT_MISSING = "N/A"
@@ -53,20 +54,29 @@ def typed_products(elements: DataFrame) -> DataFrame:
     )
 
 
-def member_text(e: Column, key: str, missing: str = DEFAULT_MISSING) -> Column:
-    """A member as text: ``missing`` when absent, NULL when JSON null, a string's
-    content, or the JSON text of any other value."""
-    m = F.try_variant_get(e, f'$["{key}"]', "variant")
-    as_text = F.coalesce(F.try_variant_get(m, "$", "string"), F.to_json(m))
-    return (F.when(m.isNull(), F.lit(missing))
-            .when(F.is_variant_null(m), F.lit(None).cast("string"))
-            .otherwise(as_text))
-
-
-def kept_columns(elements: DataFrame, keys: list[str], missing: str = DEFAULT_MISSING) -> DataFrame:
-    """payload_id, position, then one text column per kept key."""
-    return elements.select("payload_id", "position",
-                           *[member_text(F.col("e"), k, missing).alias(k) for k in keys])
+def element_texts(payloads: DataFrame) -> DataFrame:
+    """One row per element of every payload's product list: payload_id,
+    position (0-based) and the element's JSON text ``t``.  The JSON reader
+    keeps each member's value as text, numbers printed as JSON numbers."""
+    body = F.col("body")
+    as_array = F.from_json(body, T.ArrayType(T.StringType()))
+    in_envelope = F.from_json(body, T.StructType([T.StructField("products", T.ArrayType(T.StringType()))]))
+    items = F.coalesce(as_array, in_envelope["products"])
+    return (payloads.select("payload_id", F.posexplode(items).alias("position", "t"))
+            .withColumn("position", F.col("position").cast("int")))
+
+
+def kept_columns(texts: DataFrame, keys: list[str], missing: str = DEFAULT_MISSING) -> DataFrame:
+    """payload_id, position, then one text column per kept key: ``missing`` when
+    the element lacks the key, NULL when its value is JSON null, else the
+    value as text."""
+    m = F.from_json(F.col("t"), T.MapType(T.StringType(), T.StringType()))
+
+    def kept(key):
+        present = F.coalesce(F.map_contains_key(m, F.lit(key)), F.lit(False))
+        return F.when(present, m.getItem(key)).otherwise(F.lit(missing))
+
+    return texts.select("payload_id", "position", *[kept(k).alias(k) for k in keys])
 
 
 def object_member(body: str | Column, key: str, missing: str) -> tuple[Column, Column]:

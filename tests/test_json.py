@@ -37,14 +37,14 @@ def test_explode_made_up(spark, payloads):
 
 
 def test_absent_is_not_null(spark, payloads):
-    rows = P.kept_columns(P.product_elements(payloads), ["brand", "price"]).orderBy("payload_id", "position")
+    rows = P.kept_columns(P.element_texts(payloads), ["brand", "price"]).orderBy("payload_id", "position")
     got = [(r.payload_id, r.position, r.brand, r.price) for r in rows.collect()]
     assert got == [(1, 0, "Acme", "10"), (1, 1, "N/A", "7.5"), (2, 0, None, None), (2, 1, " acme", "12.5"),
                    (2, 2, "N/A", "N/A"), (6, 0, "Acme", "N/A"), (6, 1, "Acme", "1.005")]
 
 
 def test_brand_means_round_half_away_from_zero(spark, payloads):
-    recs = P.kept_columns(P.product_elements(payloads), ["brand", "price"])
+    recs = P.kept_columns(P.element_texts(payloads), ["brand", "price"])
     got = {r.brand: r.avg_price for r in json_jobs.brand_prices(recs).collect()}
     # Acme: 10 and 1.005 -> 5.5025 -> 5.50; ' acme' 12.5; N/A: 7.5 (price text); NULL brand: no price
     assert got == {"Acme": 5.5, " acme": 12.5, "N/A": 7.5, None: None}

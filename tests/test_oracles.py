@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from cabstack.plans import checks, loads, trip_reports
+from cabstack.plans import checks, json_jobs, loads, trip_reports
 from tests.compare import assert_same, duck
 
 PAIRS = [
@@ -53,6 +53,10 @@ PAIRS = [
     (trip_reports.zone_hourly_demand, trip_reports.ZONE_HOURLY_DEMAND_SQL),
     (trip_reports.payment_type_mix, trip_reports.PAYMENT_TYPE_MIX_SQL),
     (trip_reports.tip_rate_by_borough, trip_reports.TIP_RATE_BY_BOROUGH_SQL),
+    (json_jobs.explode_product_records, json_jobs.EXPLODE_PRODUCT_RECORDS_SQL),
+    (json_jobs.kept_product_columns, json_jobs.KEPT_PRODUCT_COLUMNS_SQL),
+    (json_jobs.product_brand_prices, json_jobs.PRODUCT_BRAND_PRICES_SQL),
+    (json_jobs.registry_pull_counts, json_jobs.REGISTRY_PULL_COUNTS_SQL),
 ]
 
 IDS = [p[0].__name__ for p in PAIRS]
