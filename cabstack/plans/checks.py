@@ -118,3 +118,13 @@ SELECT source_file, regexp_replace(source_file, '\.gz$', '') AS filename,
   CASE WHEN ok THEN regexp_extract(source_file, '\.(csv\.gz|csv|parquet)$', 1) END AS format
 FROM p
 """
+
+
+DESCRIBE_TRIP_TABLE_SQL = """
+SELECT CAST(ordinal_position AS INTEGER) AS position, column_name,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'
+                      WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END AS data_type,
+       (SELECT count(*) FROM yellow_trips) AS n_rows,
+       CAST(count(*) OVER () AS INTEGER) AS n_columns
+FROM information_schema.columns WHERE table_name = 'yellow_trips'
+"""

@@ -57,6 +57,7 @@ PAIRS = [
     (json_jobs.kept_product_columns, json_jobs.KEPT_PRODUCT_COLUMNS_SQL),
     (json_jobs.product_brand_prices, json_jobs.PRODUCT_BRAND_PRICES_SQL),
     (json_jobs.registry_pull_counts, json_jobs.REGISTRY_PULL_COUNTS_SQL),
+    (checks.describe_trip_table, checks.DESCRIBE_TRIP_TABLE_SQL),
 ]
 
 IDS = [p[0].__name__ for p in PAIRS]
