@@ -277,37 +277,14 @@ def zone_pair_flows(df: DataFrame, zones: DataFrame, svc: Service) -> DataFrame:
                  F.sum("_rev").cast("double").alias("total_revenue")))
 
 
-def approx_distinct_pickup_zones(df: DataFrame, svc: Service, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct pickup ids per pickup day (mergeable
-    sketches, so a hot day costs no more than a cold one)."""
+def approx_distinct_pickup_zones(df: DataFrame, svc: Service, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct pickup ids per pickup day from an HLL sketch.
+
+    The sketch keeps exact coupons while a day has few distinct ids and
+    switches to HLL registers beyond that (relative error about
+    1.04 / sqrt(2^lg_config_k), 0.8% at the default), so small days are
+    exact and large ones cost a fixed few KiB per group.  Sketches are
+    mergeable, so partial aggregation absorbs a hot day on the map side."""
     return (df.groupBy(day_of(svc.pickup).alias("day"))
-            .agg(F.approx_count_distinct("PULocationID", rsd).cast("bigint").alias("distinct_zones")))
-
-
-# ---------------------------------------------------------------- planning reports
-
-def zone_hourly_demand(df: DataFrame, svc: Service) -> DataFrame:
-    return (df.groupBy("PULocationID", F.hour(svc.pickup).alias("hour"))
-            .agg(F.count(F.lit(1)).alias("trips"),
-                 F.sum(money("total_amount")).cast("double").alias("total_revenue")))
-
-
-def payment_type_mix(df: DataFrame, svc: Service) -> DataFrame:
-    """The month total comes from a window over the already aggregated rows
-    (a handful per month), so no raw trip is shuffled twice."""
-    g = (df.groupBy(month_label(svc.pickup).alias("month"), "payment_type")
-         .agg(F.count(F.lit(1)).alias("trips")))
-    total = F.sum("trips").over(Window.partitionBy("month"))
-    return g.withColumn("share", F.col("trips") / total.cast("double"))
-
-
-def tip_rate_by_borough(df: DataFrame, zones: DataFrame) -> DataFrame:
-    card = df.where((F.col("payment_type") == 1) & (F.col("fare_amount") > 0))
-    pre = (card.groupBy("PULocationID")
-           .agg(F.count(F.lit(1)).alias("_n"), F.sum(money("tip_amount")).alias("_tip"),
-                F.sum(money("fare_amount")).alias("_fare")))
-    z = checked_broadcast(zones.select(F.col("LocationID").alias("_zid"), F.col("Borough").alias("borough")))
-    return (pre.join(z, pre["PULocationID"] == z["_zid"], "left")
-            .groupBy("borough")
-            .agg(F.sum("_n").cast("bigint").alias("card_trips"),
-                 (F.sum("_tip").cast("double") / F.sum("_fare").cast("double")).alias("tip_rate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("PULocationID", lg_config_k)).cast("bigint")
+                 .alias("distinct_zones")))

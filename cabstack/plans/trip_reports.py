@@ -172,8 +172,9 @@ def preview_trips(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return read_trips(spark, root, YELLOW).limit(n)
 
 
-def approx_distinct_pickup_zones(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    return A.approx_distinct_pickup_zones(read_trips(spark, root, YELLOW), YELLOW, rsd)
+def approx_distinct_pickup_zones(spark: SparkSession, root: str, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct pickup zones per pickup day (mergeable HLL sketches)."""
+    return A.approx_distinct_pickup_zones(read_trips(spark, root, YELLOW), YELLOW, lg_config_k)
 
 
 # ---------------------------------------------------------------- row selections

@@ -39,3 +39,16 @@ def test_top_k_per_group_limits_before_shuffle(spark, sf001):
 def test_top_k_days_without_full_sort(spark, sf001):
     plan = plan_text(TR.daily_max_distance(spark, sf001))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_distinct_zone_estimates_within_five_percent(spark, sf001):
+    from pyspark.sql import functions as F
+    est = TR.approx_distinct_pickup_zones(spark, sf001)
+    trips = spark.read.parquet(f"{sf001}/yellow_trips.parquet")
+    exact = trips.groupBy(F.to_date("tpep_pickup_datetime").alias("day")) \
+        .agg(F.count_distinct("PULocationID").alias("exact"))
+    both = est.join(exact, "day", "full").collect()
+    assert len(both) == exact.count()
+    for r in both:
+        assert abs(r.distinct_zones - r.exact) <= 0.05 * r.exact
+        assert r.exact == 0 or r.distinct_zones >= 1
