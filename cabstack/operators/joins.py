@@ -13,14 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstack.functions.expressions import zone_label
-from cabstack.session import row_count
+from cabstack.session import cut_lineage, row_count
 
 # Largest dimension, in rows, that is shipped whole to every task.
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when counting proves at most ``max_rows`` rows, else ``df``."""
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materialize: bool = False) -> DataFrame:
+    """``broadcast(df)`` when counting proves at most ``max_rows`` rows, else ``df``.
+
+    A side derived from a large input (an aggregate over every line, say) is
+    first materialised in the shared checkpoint folder with ``materialize``,
+    so that counting it and joining it do not compute it twice."""
+    if materialize:
+        df = cut_lineage(df)
     return F.broadcast(df) if row_count(df) <= max_rows else df
 
 

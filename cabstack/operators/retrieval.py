@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstack.operators.joins import checked_broadcast
+from cabstack.session import cut_lineage
 
 # Number of hash buckets in a term-count vector.
 DIM = 1024
@@ -69,6 +70,7 @@ def top_k(questions: DataFrame, docs: DataFrame, k: int = 3, q_id: str = "questi
 
     ``questions`` and ``docs`` are sparse (id, bucket, n) entries.  Questions
     or documents without entries (zero vectors) are skipped."""
+    questions = cut_lineage(questions)  # small; counted, broadcast and reused below
     q_norm = questions.groupBy(q_id).agg(F.sqrt(F.sum(F.col("n") * F.col("n"))).alias("_qn"))
     d_norm = docs.groupBy(d_id).agg(F.sqrt(F.sum(F.col("n") * F.col("n"))).alias("_dn"))
     q = checked_broadcast(questions.select(q_id, "bucket", F.col("n").alias("_qv")))

@@ -421,7 +421,7 @@ def _audit(spark: SparkSession, root: str, services, months) -> DataFrame:
         F.count_distinct("source_file").cast("int").alias("files"),
         F.coalesce(F.sum("data_lines"), F.lit(0)).cast("bigint").alias("data_lines"),
         F.max("last_landed_at").alias("last_landed_at"))
-    return (grid.join(checked_broadcast(per_cell), ["service", "month"], "left")
+    return (grid.join(checked_broadcast(per_cell, materialize=True), ["service", "month"], "left")
             .select("service", "month", F.col("files").isNotNull().alias("arrived"),
                     F.coalesce("files", F.lit(0)).cast("int").alias("files"),
                     F.coalesce("data_lines", F.lit(0)).cast("bigint").alias("data_lines"),

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from cabstack.operators.joins import checked_broadcast
 from cabstack.schemas import Service
+from cabstack.session import cut_lineage
 
 # A comma outside double quotes: the field separator of RFC 4180 CSV.
 FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -87,7 +88,7 @@ def split_fields(line: str | Column = "line") -> Column:
 def latest_landings(lines: DataFrame) -> DataFrame:
     """Lines of each file's latest landing (largest landed_at)."""
     latest = lines.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
-    return lines.join(checked_broadcast(latest), LANDING, "left_semi")
+    return lines.join(checked_broadcast(latest, materialize=True), LANDING, "left_semi")
 
 
 def service_lines(lines: DataFrame, svc: Service, months: list[str] | None = None) -> DataFrame:
@@ -103,12 +104,15 @@ def with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", split_fields("line"))
 
 
-def attach_headers(lines: DataFrame) -> DataFrame:
-    """Data lines (line_no > 1) with their landing's header fields as ``header``."""
+def attach_headers(lines: DataFrame, materialize: bool = True) -> DataFrame:
+    """Data lines (line_no > 1) with their landing's header fields as ``header``.
+
+    The headers (one row per landing) are materialised before their size is
+    checked, unless ``lines`` is already cached."""
     headers = (lines.where(F.col("line_no") == 1)
                .select(*LANDING, split_fields("line").alias("header")))
     data = with_fields(lines.where(F.col("line_no") > 1))
-    return data.join(checked_broadcast(headers), LANDING, "left")
+    return data.join(checked_broadcast(headers, materialize=materialize), LANDING, "left")
 
 
 # ------------------------------------------------------------ typing
@@ -191,10 +195,10 @@ def _reason(checks: list[tuple[str, Column]], otherwise: Column | None = None) -
 
 # ------------------------------------------------------------ by header name
 
-def bind_by_name(lines: DataFrame, svc: Service) -> DataFrame:
+def bind_by_name(lines: DataFrame, svc: Service, materialize: bool = True) -> DataFrame:
     """Data lines with ``reason`` (NULL when accepted) and ``vals``, the
     service's columns as text, each bound by the file's own header."""
-    data = attach_headers(lines).select(*LANDING, "line_no", "line", "fields", "header",
+    data = attach_headers(lines, materialize).select(*LANDING, "line_no", "line", "fields", "header",
                                         values_by_name(svc).alias("vals"))
     fault = fault_code(svc, INTEGER_ZERO_FRACTION_TEXT)
     reason = _reason([
@@ -221,9 +225,9 @@ def type_frame(svc: Service) -> list[Column]:
     return out
 
 
-def parse_by_name(lines: DataFrame, svc: Service) -> tuple[DataFrame, DataFrame]:
+def parse_by_name(lines: DataFrame, svc: Service, materialize: bool = True) -> tuple[DataFrame, DataFrame]:
     """(accepted typed rows, rejected lines with reason) of one service."""
-    bound = bind_by_name(service_lines(lines, svc), svc)
+    bound = bind_by_name(service_lines(lines, svc), svc, materialize)
     accepted = bound.where(F.col("reason").isNull()).select(*LANDING, "line_no", *type_frame(svc))
     rejected = bound.where(F.col("reason").isNotNull()).select(*LANDING, "line_no", "line", "reason")
     return accepted, rejected
@@ -309,9 +313,10 @@ def tolerant_rows(lines: DataFrame, svc: Service) -> tuple[DataFrame, DataFrame]
     positional rules.  One bad line rejects its whole landing."""
     data = with_fields(service_lines(lines, svc).where((F.col("line_no") > 1) & (F.col("line") != "")))
     data = with_positional_values(data, svc).withColumn("_bad", tolerant_bad(svc))
-    report = (data.groupBy(*LANDING)
-              .agg(F.count(F.lit(1)).alias("lines"), F.count_if("_bad").alias("bad_lines"))
-              .withColumn("accepted", F.col("bad_lines") == 0))
+    # one row per landing, materialised once for the report and the filter
+    report = cut_lineage(data.groupBy(*LANDING)
+                         .agg(F.count(F.lit(1)).alias("lines"), F.count_if("_bad").alias("bad_lines"))
+                         .withColumn("accepted", F.col("bad_lines") == 0))
     bad_landings = report.where(~F.col("accepted")).select(*LANDING)
     good = data.join(checked_broadcast(bad_landings), LANDING, "left_anti")
     rows = good.select(*LANDING, "line_no", *type_profile(svc, "warehouse"))
