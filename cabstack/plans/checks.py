@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cabstack.operators import quality as Q
 from cabstack.schemas import GREEN, YELLOW, YELLOW_COLUMNS

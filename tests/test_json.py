@@ -112,3 +112,12 @@ def test_registry_matches_python(spark, sf001):
             want[int(rid)] = (str(v), v if isinstance(v, int) else None)
     got = {r.response_id: (r.downloads, r.pull_count) for r in json_jobs.registry_pull_counts(spark, sf001).collect()}
     assert got == want
+
+
+def test_json_field_default_for_absent_member(spark):
+    from cabstack.functions.expressions import json_field
+    # made-up API responses
+    df = spark.createDataFrame([('{"pull_count": 5}',), ('{"stars": 1}',), ('{"pull_count": null}',), ("oops",)],
+                               "payload string")
+    got = [r[0] for r in df.select(json_field("payload", "pull_count", "Not available")).collect()]
+    assert got == ["5", "Not available", None, None]
