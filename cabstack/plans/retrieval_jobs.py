@@ -52,3 +52,43 @@ def build_chat_prompts(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     notes = kept_notes(spark, root).select("doc_id", F.col("body").alias("text"))
     questions = read_table(spark, root, "chat_questions")
     return R.assemble_prompts(questions, hits, notes)
+
+
+# --- SQL statements of the same results --------------------------------------
+
+_VECTORS_SQL = r"""
+notes AS (SELECT doc_id, body FROM release_notes WHERE body IS NOT NULL AND regexp_matches(body, '\S')),
+dt AS (SELECT doc_id, unnest(regexp_extract_all(body, '[\p{L}\p{N}]+')) AS t FROM notes),
+db AS (SELECT doc_id, CAST('0x' || substr(md5(lower(t)), 1, 8) AS BIGINT) % 1024 AS b, CAST(count(*) AS DOUBLE) AS n
+       FROM dt GROUP BY 1, 2),
+qt AS (SELECT question_id, unnest(regexp_extract_all(prompt, '[\p{L}\p{N}]+')) AS t FROM chat_questions),
+qb AS (SELECT question_id, CAST('0x' || substr(md5(lower(t)), 1, 8) AS BIGINT) % 1024 AS b,
+              CAST(count(*) AS DOUBLE) AS n FROM qt GROUP BY 1, 2),
+dn AS (SELECT doc_id, sqrt(sum(n * n)) AS nd FROM db GROUP BY 1),
+qn AS (SELECT question_id, sqrt(sum(n * n)) AS nq FROM qb GROUP BY 1),
+dots AS (SELECT q.question_id, d.doc_id, sum(q.n * d.n) AS dot FROM qb q JOIN db d ON q.b = d.b GROUP BY 1, 2),
+ranked AS (
+  SELECT qn.question_id, dn.doc_id, coalesce(dots.dot, 0) / (qn.nq * dn.nd) AS score,
+         row_number() OVER (PARTITION BY qn.question_id ORDER BY coalesce(dots.dot, 0) / (qn.nq * dn.nd) DESC,
+                                                                   dn.doc_id ASC) AS rank
+  FROM qn CROSS JOIN dn LEFT JOIN dots ON dots.question_id = qn.question_id AND dots.doc_id = dn.doc_id),
+hits AS (SELECT question_id, CAST(rank AS INTEGER) AS rank, doc_id, score FROM ranked WHERE rank <= 3)
+"""
+
+RETRIEVE_RELEASE_NOTES_SQL = "WITH " + _VECTORS_SQL + "SELECT * FROM hits"
+
+BUILD_CHAT_PROMPTS_SQL = "WITH " + _VECTORS_SQL + r""",
+ctx AS (SELECT h.question_id, list(n.body ORDER BY h.rank) AS context FROM hits h JOIN notes n USING (doc_id)
+        GROUP BY 1)
+SELECT q.question_id, q.system_message, coalesce(ctx.context, CAST([] AS VARCHAR[])) AS context,
+       CASE WHEN ctx.context IS NULL THEN q.prompt
+            ELSE array_to_string(ctx.context, chr(10) || chr(10)) || chr(10) || chr(10) || q.prompt END AS prompt
+FROM chat_questions q LEFT JOIN ctx USING (question_id)
+"""
+
+INDEX_RELEASE_NOTES_SQL = "WITH " + _VECTORS_SQL + r""",
+m AS (SELECT doc_id, map(list(b), list(n)) AS m FROM db GROUP BY doc_id)
+SELECT n.doc_id, n.body AS text,
+       list_transform(range(1024), lambda i: CAST(coalesce(m.m[i], 0) AS FLOAT)) AS embedding
+FROM notes n LEFT JOIN m USING (doc_id)
+"""

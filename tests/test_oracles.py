@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from cabstack.plans import checks, json_jobs, loads, trip_reports
+from cabstack.plans import checks, json_jobs, loads, retrieval_jobs, trip_reports
 from tests.compare import assert_same, duck
 
 PAIRS = [
@@ -58,6 +58,9 @@ PAIRS = [
     (json_jobs.product_brand_prices, json_jobs.PRODUCT_BRAND_PRICES_SQL),
     (json_jobs.registry_pull_counts, json_jobs.REGISTRY_PULL_COUNTS_SQL),
     (checks.describe_trip_table, checks.DESCRIBE_TRIP_TABLE_SQL),
+    (retrieval_jobs.retrieve_release_notes, retrieval_jobs.RETRIEVE_RELEASE_NOTES_SQL),
+    (retrieval_jobs.build_chat_prompts, retrieval_jobs.BUILD_CHAT_PROMPTS_SQL),
+    (retrieval_jobs.index_release_notes, retrieval_jobs.INDEX_RELEASE_NOTES_SQL),
 ]
 
 IDS = [p[0].__name__ for p in PAIRS]
