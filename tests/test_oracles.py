@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from cabstack.plans import checks, json_jobs, loads, retrieval_jobs, trip_reports
+from cabstack.plans import checks, csv_jobs, json_jobs, loads, retrieval_jobs, trip_reports
 from tests.compare import assert_same, duck
 
 PAIRS = [
@@ -61,6 +61,9 @@ PAIRS = [
     (retrieval_jobs.retrieve_release_notes, retrieval_jobs.RETRIEVE_RELEASE_NOTES_SQL),
     (retrieval_jobs.build_chat_prompts, retrieval_jobs.BUILD_CHAT_PROMPTS_SQL),
     (retrieval_jobs.index_release_notes, retrieval_jobs.INDEX_RELEASE_NOTES_SQL),
+    (csv_jobs.check_trip_csv_strict, csv_jobs.CHECK_TRIP_CSV_STRICT_SQL),
+    (csv_jobs.quarantine_bad_csv_lines, csv_jobs.QUARANTINE_BAD_CSV_LINES_SQL),
+    (csv_jobs.parse_trip_csv_by_name, csv_jobs.PARSE_TRIP_CSV_BY_NAME_SQL),
 ]
 
 IDS = [p[0].__name__ for p in PAIRS]
