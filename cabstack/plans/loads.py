@@ -584,3 +584,37 @@ def export_trips(spark: SparkSession, root: str, url: str, table: str,
     W.write_jdbc(rows, url, table, "overwrite" if mode == "replace" else "append", batch_rows, properties)
     return spark.read.jdbc(url, table, properties=properties or {})
 
+
+
+# --- SQL statements of the same results --------------------------------------
+
+LAND_MISSING_MONTHS_SQL = """
+WITH months AS (SELECT strftime(d, '%Y-%m') AS month
+                FROM (SELECT unnest(generate_series(DATE '2024-01-01', DATE '2025-12-01', INTERVAL 1 MONTH)) AS d)),
+latest AS (SELECT source_file, max(landed_at) AS landed_at FROM trip_csv_lines
+           WHERE starts_with(source_file, 'yellow_tripdata_') GROUP BY 1),
+f AS (SELECT l.source_file, regexp_extract(l.source_file, '_tripdata_([0-9]{4}-[0-9]{2})', 1) AS month,
+             count(*) AS lines
+      FROM trip_csv_lines l JOIN latest USING (source_file, landed_at) GROUP BY 1, 2)
+SELECT m.month, CASE WHEN count(f.source_file) > 0 THEN 'copied' ELSE 'missing' END AS status,
+       CAST(count(DISTINCT f.source_file) AS INTEGER) AS files, CAST(coalesce(sum(f.lines), 0) AS BIGINT) AS lines
+FROM months m LEFT JOIN f USING (month) GROUP BY m.month
+"""
+
+LOAD_CSV_REPLACE_SQL = """
+WITH latest AS (SELECT source_file, max(landed_at) AS landed_at FROM trip_csv_lines
+                WHERE source_file = 'yellow_tripdata_2024-02.csv.gz' GROUP BY 1),
+l AS (SELECT t.*, list_transform(regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,"]*),', 1),
+        lambda x: nullif(nullif(CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                                     THEN replace(x[2:length(x) - 1], '""', '"') ELSE x END, ''), 'N/A')) AS f
+      FROM trip_csv_lines t JOIN latest USING (source_file, landed_at)),
+h AS (SELECT f AS h FROM l WHERE line_no = 1),
+d AS (SELECT l.*, h.h FROM l, h WHERE l.line_no > 1 AND l.line <> '')
+SELECT CAST(row_number() OVER (ORDER BY line_no) - 1 AS BIGINT) AS "index",
+""" + ",\n".join(
+    f"  CAST(regexp_replace(f[list_position(h, '{c}')], '\\.0+$', '') AS BIGINT) AS {c}"
+    if YELLOW.kind(c) == "integer" else
+    f"  strptime(f[list_position(h, '{c}')], '%Y-%m-%d %H:%M:%S') AS {c}" if YELLOW.kind(c) == "time" else
+    f"  CAST(f[list_position(h, '{c}')] AS DOUBLE) AS {c}" if YELLOW.kind(c) == "decimal" else
+    f"  f[list_position(h, '{c}')] AS {c}"
+    for c in YELLOW.columns) + "\nFROM d"

@@ -64,6 +64,8 @@ PAIRS = [
     (csv_jobs.check_trip_csv_strict, csv_jobs.CHECK_TRIP_CSV_STRICT_SQL),
     (csv_jobs.quarantine_bad_csv_lines, csv_jobs.QUARANTINE_BAD_CSV_LINES_SQL),
     (csv_jobs.parse_trip_csv_by_name, csv_jobs.PARSE_TRIP_CSV_BY_NAME_SQL),
+    (loads.land_missing_months, loads.LAND_MISSING_MONTHS_SQL),
+    (loads.load_csv_replace, loads.LOAD_CSV_REPLACE_SQL),
 ]
 
 IDS = [p[0].__name__ for p in PAIRS]
