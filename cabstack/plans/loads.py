@@ -618,3 +618,99 @@ SELECT CAST(row_number() OVER (ORDER BY line_no) - 1 AS BIGINT) AS "index",
     f"  CAST(f[list_position(h, '{c}')] AS DOUBLE) AS {c}" if YELLOW.kind(c) == "decimal" else
     f"  f[list_position(h, '{c}')] AS {c}"
     for c in YELLOW.columns) + "\nFROM d"
+
+
+def _staged_month_sql(service_name: str, month: str) -> str:
+    """Keyed rows a first staged load of one yellow month appends (none when a
+    line of the month breaks the strict rules)."""
+    cols = list(YELLOW.columns)
+
+    def f(c):
+        return f"nullif(f[{cols.index(c) + 1}], '')"
+
+    typed = []
+    for c in cols:
+        k, t = YELLOW.kind(c), YELLOW.spark_type(c, "staged")
+        if k == "time":
+            typed.append(f"strptime({f(c)}, '%Y-%m-%d %H:%M:%S') AS {c}")
+        elif k == "decimal":
+            typed.append(f"CAST({f(c)} AS DOUBLE) AS {c}")
+        elif isinstance(t, T.IntegerType):
+            typed.append(f"CAST({f(c)} AS INTEGER) AS {c}")
+        else:
+            typed.append(f"{f(c)} AS {c}")
+    bad = " OR ".join(
+        [f"({f(c)} IS NOT NULL AND NOT regexp_full_match({f(c)}, '-?[0-9]+'))"
+         for c in cols if isinstance(YELLOW.spark_type(c, "staged"), T.IntegerType)]
+        + [f"({f(c)} IS NOT NULL AND NOT regexp_full_match({f(c)}, '-?[0-9]+(\\.[0-9]+)?'))"
+           for c in cols if YELLOW.kind(c) == "decimal"]
+        + [f"({f(c)} IS NOT NULL AND try_strptime({f(c)}, '%Y-%m-%d %H:%M:%S') IS NULL)"
+           for c in cols if YELLOW.kind(c) == "time"])
+    num = "coalesce(regexp_replace(CAST({c} AS VARCHAR), '\\.0$', ''), '')"
+    key = " || ".join([f"coalesce(VendorID, '')",
+                       "coalesce(strftime(tpep_pickup_datetime, '%Y-%m-%d %H:%M:%S'), '')",
+                       "coalesce(strftime(tpep_dropoff_datetime, '%Y-%m-%d %H:%M:%S'), '')",
+                       "coalesce(PULocationID, '')", "coalesce(DOLocationID, '')",
+                       num.format(c="fare_amount"), num.format(c="trip_distance")])
+    return f"""
+WITH latest AS (SELECT source_file, max(landed_at) AS landed_at FROM trip_csv_lines
+                WHERE regexp_matches(source_file, '^{service_name}_tripdata_{month}(-[0-9]+)?[.]') GROUP BY 1),
+l AS (SELECT t.*, list_transform(regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,"]*),', 1),
+        lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                       THEN replace(x[2:length(x) - 1], '""', '"') ELSE x END) AS f
+      FROM trip_csv_lines t JOIN latest USING (source_file, landed_at) WHERE t.line_no > 1),
+v AS (SELECT *, line = '' OR len(f) <> {len(cols)} OR {bad} AS bad FROM l),
+typed AS (SELECT regexp_replace(source_file, '\\.gz$', '') AS filename, {", ".join(typed)}
+          FROM v WHERE NOT (SELECT bool_or(bad) FROM v))
+SELECT md5({key}) AS unique_row_id, * FROM typed
+"""
+
+
+LOAD_MONTH_STAGED_SQL = _staged_month_sql("yellow", "2024-02")
+
+
+def _warehouse_month_sql(service_name: str, month: str) -> str:
+    """Keyed rows a first warehouse load of one yellow month appends (none when
+    a line of the month breaks the tolerant rules)."""
+    cols = list(YELLOW.columns)
+
+    def f(c):
+        return f"nullif(f[{cols.index(c) + 1}], '')"
+
+    typed = []
+    for c in cols:
+        k, t = YELLOW.kind(c), YELLOW.spark_type(c, "warehouse")
+        if k == "time":
+            typed.append(f"strptime({f(c)}, '%Y-%m-%d %H:%M:%S') AS {c}")
+        elif k == "decimal":
+            typed.append(f"CAST({f(c)} AS DECIMAL(38, 9)) AS {c}")
+        elif isinstance(t, T.LongType):
+            typed.append(f"CAST(regexp_replace({f(c)}, '\\.0+$', '') AS BIGINT) AS {c}")
+        else:
+            typed.append(f"{f(c)} AS {c}")
+    bad = " OR ".join(
+        [f"({f(c)} IS NOT NULL AND NOT regexp_full_match({f(c)}, '-?[0-9]+(\\.0+)?'))"
+         for c in cols if isinstance(YELLOW.spark_type(c, "warehouse"), T.LongType)]
+        + [f"({f(c)} IS NOT NULL AND NOT regexp_full_match({f(c)}, '-?[0-9]+(\\.[0-9]+)?'))"
+           for c in cols if YELLOW.kind(c) == "decimal"]
+        + [f"({f(c)} IS NOT NULL AND try_strptime({f(c)}, '%Y-%m-%d %H:%M:%S') IS NULL)"
+           for c in cols if YELLOW.kind(c) == "time"])
+    key = " || ".join(["coalesce(VendorID, '')",
+                       "coalesce(strftime(tpep_pickup_datetime, '%Y-%m-%d %H:%M:%S') || '+00', '')",
+                       "coalesce(strftime(tpep_dropoff_datetime, '%Y-%m-%d %H:%M:%S') || '+00', '')",
+                       "coalesce(PULocationID, '')", "coalesce(DOLocationID, '')"])
+    return f"""
+WITH latest AS (SELECT source_file, max(landed_at) AS landed_at FROM trip_csv_lines
+                WHERE regexp_matches(source_file, '^{service_name}_tripdata_{month}(-[0-9]+)?[.]') GROUP BY 1),
+l AS (SELECT t.*, list_transform(regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,"]*),', 1),
+        lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                       THEN replace(x[2:length(x) - 1], '""', '"') ELSE x END) AS f
+      FROM trip_csv_lines t JOIN latest USING (source_file, landed_at) WHERE t.line_no > 1 AND t.line <> ''),
+v AS (SELECT *, len(f) < {len(cols)} OR {bad} AS bad FROM l),
+typed AS (SELECT regexp_replace(source_file, '\\.gz$', '') AS filename, {", ".join(typed)}
+          FROM v WHERE NOT (SELECT bool_or(bad) FROM v))
+SELECT unhex(md5({key})) AS unique_row_id, * FROM typed
+"""
+
+
+LOAD_MONTH_WAREHOUSE_SQL = _warehouse_month_sql("yellow", "2024-02")

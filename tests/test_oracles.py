@@ -66,6 +66,8 @@ PAIRS = [
     (csv_jobs.parse_trip_csv_by_name, csv_jobs.PARSE_TRIP_CSV_BY_NAME_SQL),
     (loads.land_missing_months, loads.LAND_MISSING_MONTHS_SQL),
     (loads.load_csv_replace, loads.LOAD_CSV_REPLACE_SQL),
+    (loads.load_month_staged, loads.LOAD_MONTH_STAGED_SQL),
+    (loads.load_month_warehouse, loads.LOAD_MONTH_WAREHOUSE_SQL),
 ]
 
 IDS = [p[0].__name__ for p in PAIRS]
