@@ -669,17 +669,17 @@ SELECT md5({key}) AS unique_row_id, * FROM typed
 LOAD_MONTH_STAGED_SQL = _staged_month_sql("yellow", "2024-02")
 
 
-def _warehouse_month_sql(service_name: str, month: str) -> str:
-    """Keyed rows a first warehouse load of one yellow month appends (none when
-    a line of the month breaks the tolerant rules)."""
-    cols = list(YELLOW.columns)
+def _warehouse_parts(svc: Service) -> tuple[list[str], str, str]:
+    """(typed column expressions, bad-line test, key expression) of the tolerant
+    warehouse rules over the token list ``f`` of one line, in SQL."""
+    cols = list(svc.columns)
 
     def f(c):
         return f"nullif(f[{cols.index(c) + 1}], '')"
 
     typed = []
     for c in cols:
-        k, t = YELLOW.kind(c), YELLOW.spark_type(c, "warehouse")
+        k, t = svc.kind(c), svc.spark_type(c, "warehouse")
         if k == "time":
             typed.append(f"strptime({f(c)}, '%Y-%m-%d %H:%M:%S') AS {c}")
         elif k == "decimal":
@@ -689,28 +689,87 @@ def _warehouse_month_sql(service_name: str, month: str) -> str:
         else:
             typed.append(f"{f(c)} AS {c}")
     bad = " OR ".join(
-        [f"({f(c)} IS NOT NULL AND NOT regexp_full_match({f(c)}, '-?[0-9]+(\\.0+)?'))"
-         for c in cols if isinstance(YELLOW.spark_type(c, "warehouse"), T.LongType)]
+        [f"len(f) < {len(cols)}"]
+        + [f"({f(c)} IS NOT NULL AND NOT regexp_full_match({f(c)}, '-?[0-9]+(\\.0+)?'))"
+           for c in cols if isinstance(svc.spark_type(c, "warehouse"), T.LongType)]
         + [f"({f(c)} IS NOT NULL AND NOT regexp_full_match({f(c)}, '-?[0-9]+(\\.[0-9]+)?'))"
-           for c in cols if YELLOW.kind(c) == "decimal"]
+           for c in cols if svc.kind(c) == "decimal"]
         + [f"({f(c)} IS NOT NULL AND try_strptime({f(c)}, '%Y-%m-%d %H:%M:%S') IS NULL)"
-           for c in cols if YELLOW.kind(c) == "time"])
+           for c in cols if svc.kind(c) == "time"])
     key = " || ".join(["coalesce(VendorID, '')",
-                       "coalesce(strftime(tpep_pickup_datetime, '%Y-%m-%d %H:%M:%S') || '+00', '')",
-                       "coalesce(strftime(tpep_dropoff_datetime, '%Y-%m-%d %H:%M:%S') || '+00', '')",
+                       f"coalesce(strftime({svc.pickup}, '%Y-%m-%d %H:%M:%S') || '+00', '')",
+                       f"coalesce(strftime({svc.dropoff}, '%Y-%m-%d %H:%M:%S') || '+00', '')",
                        "coalesce(PULocationID, '')", "coalesce(DOLocationID, '')"])
+    return typed, bad, key
+
+
+_TOKENISED = """list_transform(regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,"]*),', 1),
+        lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                       THEN replace(x[2:length(x) - 1], '""', '"') ELSE x END)"""
+
+
+def _warehouse_month_sql(service_name: str, month: str) -> str:
+    """Keyed rows a first warehouse load of one month appends (none when a
+    line of the month breaks the tolerant rules)."""
+    typed, bad, key = _warehouse_parts(service(service_name))
     return f"""
 WITH latest AS (SELECT source_file, max(landed_at) AS landed_at FROM trip_csv_lines
                 WHERE regexp_matches(source_file, '^{service_name}_tripdata_{month}(-[0-9]+)?[.]') GROUP BY 1),
-l AS (SELECT t.*, list_transform(regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,"]*),', 1),
-        lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
-                       THEN replace(x[2:length(x) - 1], '""', '"') ELSE x END) AS f
+l AS (SELECT t.*, {_TOKENISED} AS f
       FROM trip_csv_lines t JOIN latest USING (source_file, landed_at) WHERE t.line_no > 1 AND t.line <> ''),
-v AS (SELECT *, len(f) < {len(cols)} OR {bad} AS bad FROM l),
+v AS (SELECT *, {bad} AS bad FROM l),
 typed AS (SELECT regexp_replace(source_file, '\\.gz$', '') AS filename, {", ".join(typed)}
           FROM v WHERE NOT (SELECT bool_or(bad) FROM v))
 SELECT unhex(md5({key})) AS unique_row_id, * FROM typed
 """
 
 
+def _tolerant_sql(service_name: str) -> str:
+    typed, bad, _ = _warehouse_parts(service(service_name))
+    return f"""
+WITH l AS (SELECT *, {_TOKENISED} AS f FROM trip_csv_lines
+           WHERE starts_with(source_file, '{service_name}_tripdata_') AND line_no > 1 AND line <> ''),
+v AS (SELECT *, {bad} AS bad FROM l),
+ok AS (SELECT source_file, landed_at FROM v GROUP BY 1, 2 HAVING NOT bool_or(bad))
+SELECT source_file, landed_at, line_no, {", ".join(typed)} FROM v JOIN ok USING (source_file, landed_at)
+"""
+
+
+PARSE_TRIP_CSV_TOLERANT_SQL = _tolerant_sql("yellow")
+
 LOAD_MONTH_WAREHOUSE_SQL = _warehouse_month_sql("yellow", "2024-02")
+
+
+def _backfill_sql(services=("green", "yellow"), first: str = "2024-01", last: str = "2024-07") -> str:
+    months = ", ".join(f"('{m}')" for m in month_range(first, last))
+    parts = []
+    for name in services:
+        typed, bad, key = _warehouse_parts(service(name))
+        parts.append(f"""SELECT '{name}' AS service, month, bad, unhex(md5({key})) AS k FROM (
+    SELECT regexp_extract(source_file, '_tripdata_([0-9]{{4}}-[0-9]{{2}})', 1) AS month, {bad} AS bad,
+           {", ".join(typed)}
+    FROM (SELECT t.*, {_TOKENISED} AS f FROM trip_csv_lines t JOIN latest USING (source_file, landed_at)
+          WHERE starts_with(t.source_file, '{name}_tripdata_') AND t.line_no > 1 AND t.line <> ''))""")
+    svcs = ", ".join(f"('{s}')" for s in services)
+    return f"""
+WITH grid AS (SELECT s.service, m.month FROM (VALUES {svcs}) s(service), (VALUES {months}) m(month)),
+latest AS (SELECT source_file, max(landed_at) AS landed_at FROM trip_csv_lines GROUP BY 1),
+files AS (SELECT DISTINCT regexp_extract(source_file, '^(yellow|green)_', 1) AS service,
+                 regexp_extract(source_file, '_tripdata_([0-9]{{4}}-[0-9]{{2}})', 1) AS month FROM latest),
+rows AS (SELECT r.* FROM ({' UNION ALL '.join(parts)}) r JOIN grid USING (service, month)),
+cell AS (SELECT service, month, bool_or(bad) AS failed FROM rows GROUP BY 1, 2),
+loaded AS (SELECT r.* FROM rows r JOIN cell c USING (service, month) WHERE NOT c.failed),
+firsts AS (SELECT service, k, min(month) AS first FROM loaded GROUP BY 1, 2),
+added AS (SELECT l.service, l.month, count(*) AS n FROM loaded l JOIN firsts f USING (service, k)
+          WHERE l.month = f.first GROUP BY 1, 2),
+st AS (SELECT g.service, g.month,
+              CASE WHEN f.month IS NULL THEN 'missing' WHEN coalesce(c.failed, false) THEN 'failed'
+                   ELSE 'loaded' END AS status, a.n
+       FROM grid g LEFT JOIN files f USING (service, month) LEFT JOIN cell c USING (service, month)
+       LEFT JOIN added a USING (service, month))
+SELECT service, month, status, CAST(CASE WHEN status = 'loaded' THEN coalesce(n, 0) ELSE 0 END AS BIGINT) AS rows_added
+FROM st
+"""
+
+
+BACKFILL_MONTHS_SQL = _backfill_sql()
