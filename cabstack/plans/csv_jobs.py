@@ -140,3 +140,11 @@ PARSE_TRIP_CSV_BY_NAME_SQL = f"""WITH {_lines_cte(SERVICES["yellow"])}
 SELECT source_file, landed_at, line_no, {_typed_sql(SERVICES["yellow"])} FROM b
 WHERE ({_reason_sql(SERVICES["yellow"])}) IS NULL
 """
+
+
+def _tolerant_statement() -> str:
+    from cabstack.plans.loads import tolerant_parse_sql
+    return tolerant_parse_sql("yellow")
+
+
+PARSE_TRIP_CSV_TOLERANT_SQL = _tolerant_statement()

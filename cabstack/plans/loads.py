@@ -724,7 +724,8 @@ SELECT unhex(md5({key})) AS unique_row_id, * FROM typed
 """
 
 
-def _tolerant_sql(service_name: str) -> str:
+def tolerant_parse_sql(service_name: str) -> str:
+    """SQL statement of the tolerant positional parse of one service's landings."""
     typed, bad, _ = _warehouse_parts(service(service_name))
     return f"""
 WITH l AS (SELECT *, {_TOKENISED} AS f FROM trip_csv_lines
@@ -735,7 +736,6 @@ SELECT source_file, landed_at, line_no, {", ".join(typed)} FROM v JOIN ok USING
 """
 
 
-PARSE_TRIP_CSV_TOLERANT_SQL = _tolerant_sql("yellow")
 
 LOAD_MONTH_WAREHOUSE_SQL = _warehouse_month_sql("yellow", "2024-02")
 

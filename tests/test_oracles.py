@@ -68,7 +68,7 @@ PAIRS = [
     (loads.load_csv_replace, loads.LOAD_CSV_REPLACE_SQL),
     (loads.load_month_staged, loads.LOAD_MONTH_STAGED_SQL),
     (loads.load_month_warehouse, loads.LOAD_MONTH_WAREHOUSE_SQL),
-    (csv_jobs.parse_trip_csv_tolerant, loads.PARSE_TRIP_CSV_TOLERANT_SQL),
+    (csv_jobs.parse_trip_csv_tolerant, csv_jobs.PARSE_TRIP_CSV_TOLERANT_SQL),
     (loads.backfill_months, loads.BACKFILL_MONTHS_SQL),
 ]
 
