@@ -31,14 +31,19 @@ def new_version(path: str) -> str:
 
 
 def point_table(spark: SparkSession, table: str, location: str, fmt: str = "parquet",
-                partitioned: bool = False) -> DataFrame:
+                schema: T.StructType | None = None, partition_by: list[str] | None = None) -> DataFrame:
     """(Re)name ``location`` as the catalog table ``table``.  Dropping an
-    external table only forgets the name; its files stay.  A partitioned
-    folder has its partitions registered, so queries on the table prune by
-    catalog metadata instead of listing every partition folder."""
+    external table only forgets the name; its files stay.  With the schema
+    given, nothing is inferred from the files.  A partitioned folder has its
+    partitions registered, so queries on the table prune by catalog metadata
+    instead of listing every partition folder."""
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} USING {fmt} LOCATION '{location}'")
-    if partitioned:
+    cols = ""
+    if schema is not None:
+        cols = " (" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ")"
+    parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {table}{cols} USING {fmt}{parts} LOCATION '{location}'")
+    if partition_by:
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     return spark.table(table)
 
@@ -55,7 +60,7 @@ def publish(df: DataFrame, path: str, table: str | None = None, partition_by: li
         w = w.partitionBy(*partition_by)
     w.save(target)
     if table:
-        point_table(df.sparkSession, table, target, fmt, partitioned=bool(partition_by))
+        point_table(df.sparkSession, table, target, fmt, df.schema, partition_by)
     return target
 
 
@@ -87,7 +92,7 @@ def create_empty_like(df: DataFrame, table: str, path: str) -> str:
     (rows may then be appended to it)."""
     spark = df.sparkSession
     folder = publish(spark.createDataFrame([], df.schema), path)
-    point_table(spark, table, folder)
+    point_table(spark, table, folder, schema=df.schema)
     return folder
 
 
