@@ -61,3 +61,23 @@ def file_quality(df: DataFrame, zones: DataFrame, svc: Service) -> DataFrame:
     return (per_file.join(distinct_rows, "source_file", "left")
             .withColumn("repeated_rows", F.col("rows") - F.col("_distinct"))
             .drop("_distinct"))
+
+
+def fare_rate_outliers(df: DataFrame, svc: Service, low: float = 0.01, high: float = 0.99,
+                       accuracy: int = 10_000) -> DataFrame:
+    """Trips whose fare per mile lies outside their pickup zone's [low, high]
+    percentile band.
+
+    The band comes from ``percentile_approx`` per zone - a mergeable sketch,
+    so a zone holding a third of all trips is summarised map-side - and the
+    per-zone bounds (one row per zone) are joined back behind a size check."""
+    from cabstack.operators.joins import checked_broadcast
+    rated = (df.where((F.col("trip_distance") > 0) & (F.col("fare_amount") > 0) & F.col("PULocationID").isNotNull())
+             .withColumn("fare_per_mile", F.col("fare_amount") / F.col("trip_distance")))
+    bands = (rated.groupBy("PULocationID")
+             .agg(F.percentile_approx("fare_per_mile", [low, high], accuracy).alias("_b"))
+             .select("PULocationID", F.col("_b")[0].alias("low_rate"), F.col("_b")[1].alias("high_rate")))
+    return (rated.join(checked_broadcast(bands, materialize=True), "PULocationID")
+            .where((F.col("fare_per_mile") < F.col("low_rate")) | (F.col("fare_per_mile") > F.col("high_rate")))
+            .select("PULocationID", svc.pickup, "trip_distance", "fare_amount", "fare_per_mile",
+                    "low_rate", "high_rate", "source_file"))

@@ -127,3 +127,12 @@ SELECT CAST(ordinal_position AS INTEGER) AS position, column_name,
        CAST(count(*) OVER () AS INTEGER) AS n_columns
 FROM information_schema.columns WHERE table_name = 'yellow_trips'
 """
+
+
+def fare_outliers(spark: SparkSession, root: str, svc: str = "yellow", low: float = 0.01,
+                  high: float = 0.99) -> DataFrame:
+    """Trips whose fare per mile is outside their pickup zone's 1st-99th
+    percentile band: likely keying errors or meter faults to review."""
+    from cabstack.schemas import service
+    s = service(svc)
+    return Q.fare_rate_outliers(read_trips(spark, root, s), s, low, high)

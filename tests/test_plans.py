@@ -52,3 +52,22 @@ def test_distinct_zone_estimates_within_five_percent(spark, sf001):
     for r in both:
         assert abs(r.distinct_zones - r.exact) <= 0.05 * r.exact
         assert r.exact == 0 or r.distinct_zones >= 1
+
+
+def test_fare_outliers_use_each_zones_percentile_band(spark, sf001):
+    import math
+
+    from cabstack.plans.checks import fare_outliers
+    trips = spark.read.parquet(f"{sf001}/yellow_trips.parquet").toPandas()
+    t = trips[(trips.trip_distance > 0) & (trips.fare_amount > 0) & trips.PULocationID.notna()].copy()
+    t["rate"] = t.fare_amount / t.trip_distance
+
+    def nearest_rank(vals, p):
+        vals = sorted(vals)
+        return vals[max(0, math.ceil(p * len(vals)) - 1)]
+
+    want = 0
+    for _, g in t.groupby("PULocationID"):
+        lo, hi = nearest_rank(g.rate, 0.01), nearest_rank(g.rate, 0.99)
+        want += int(((g.rate < lo) | (g.rate > hi)).sum())
+    assert fare_outliers(spark, sf001).count() == want
