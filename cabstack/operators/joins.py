@@ -19,12 +19,17 @@ from cabstack.session import cut_lineage, row_count
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materialize: bool = False) -> DataFrame:
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materialize: bool = False,
+                      known_rows: int | None = None) -> DataFrame:
     """``broadcast(df)`` when counting proves at most ``max_rows`` rows, else ``df``.
 
     A side derived from a large input (an aggregate over every line, say) is
     first materialised in the shared checkpoint folder with ``materialize``,
-    so that counting it and joining it do not compute it twice."""
+    so that counting it and joining it do not compute it twice.  A caller
+    that knows an upper bound on the rows (one header per file of a
+    micro-batch) passes it as ``known_rows`` instead of counting."""
+    if known_rows is not None:
+        return F.broadcast(df) if known_rows <= max_rows else df
     if materialize:
         df = cut_lineage(df)
     return F.broadcast(df) if row_count(df) <= max_rows else df

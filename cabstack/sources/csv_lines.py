@@ -104,15 +104,16 @@ def with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", split_fields("line"))
 
 
-def attach_headers(lines: DataFrame, materialize: bool = True) -> DataFrame:
+def attach_headers(lines: DataFrame, materialize: bool = True, max_landings: int | None = None) -> DataFrame:
     """Data lines (line_no > 1) with their landing's header fields as ``header``.
 
     The headers (one row per landing) are materialised before their size is
-    checked, unless ``lines`` is already cached."""
+    checked, unless the caller knows how many landings ``lines`` can hold."""
     headers = (lines.where(F.col("line_no") == 1)
                .select(*LANDING, split_fields("line").alias("header")))
     data = with_fields(lines.where(F.col("line_no") > 1))
-    return data.join(checked_broadcast(headers, materialize=materialize), LANDING, "left")
+    small = checked_broadcast(headers, materialize=materialize and max_landings is None, known_rows=max_landings)
+    return data.join(small, LANDING, "left")
 
 
 # ------------------------------------------------------------ typing
@@ -195,10 +196,10 @@ def _reason(checks: list[tuple[str, Column]], otherwise: Column | None = None) -
 
 # ------------------------------------------------------------ by header name
 
-def bind_by_name(lines: DataFrame, svc: Service, materialize: bool = True) -> DataFrame:
+def bind_by_name(lines: DataFrame, svc: Service, max_landings: int | None = None) -> DataFrame:
     """Data lines with ``reason`` (NULL when accepted) and ``vals``, the
     service's columns as text, each bound by the file's own header."""
-    data = attach_headers(lines, materialize).select(*LANDING, "line_no", "line", "fields", "header",
+    data = attach_headers(lines, max_landings=max_landings).select(*LANDING, "line_no", "line", "fields", "header",
                                         values_by_name(svc).alias("vals"))
     fault = fault_code(svc, INTEGER_ZERO_FRACTION_TEXT)
     reason = _reason([
@@ -225,9 +226,11 @@ def type_frame(svc: Service) -> list[Column]:
     return out
 
 
-def parse_by_name(lines: DataFrame, svc: Service, materialize: bool = True) -> tuple[DataFrame, DataFrame]:
-    """(accepted typed rows, rejected lines with reason) of one service."""
-    bound = bind_by_name(service_lines(lines, svc), svc, materialize)
+def parse_by_name(lines: DataFrame, svc: Service, max_landings: int | None = None
+                  ) -> tuple[DataFrame, DataFrame]:
+    """(accepted typed rows, rejected lines with reason) of one service;
+    ``max_landings`` bounds the landings ``lines`` can hold, when known."""
+    bound = bind_by_name(service_lines(lines, svc), svc, max_landings)
     accepted = bound.where(F.col("reason").isNull()).select(*LANDING, "line_no", *type_frame(svc))
     rejected = bound.where(F.col("reason").isNotNull()).select(*LANDING, "line_no", "line", "reason")
     return accepted, rejected
