@@ -1,0 +1 @@
+"""Column expressions: labels, days and months, printed numbers, content keys, JSON fields."""

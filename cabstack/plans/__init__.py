@@ -1,0 +1 @@
+"""Named jobs: job(spark, root, **params) -> DataFrame, with SQL statements of their results."""

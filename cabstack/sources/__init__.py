@@ -1,0 +1 @@
+"""Readers: delivered tables, landed CSV lines, files on disk and JSON payloads."""

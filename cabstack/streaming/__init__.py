@@ -1,0 +1 @@
+"""Structured Streaming loaders over a landing folder of monthly files."""
