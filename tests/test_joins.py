@@ -49,3 +49,14 @@ def test_right_labels(spark, trips):
     got = sorted(((r.total_amount or 0.0), r.pickup_loc, r.dropoff_loc) for r in out.collect())
     # trip 10 is fully matched; zones 1 and 3 are drop-off zones of no matched trip
     assert got == [(0.0, " | ", "B | Z"), (0.0, " | ", "C | X"), (10.0, "B | Z", " | Y")]
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from tests.plans import plan_text
+    big = spark.range(0, 1000).withColumnRenamed("id", "k")
+    small = spark.range(0, 10).withColumnRenamed("id", "k")
+    with_hint = big.join(J.checked_broadcast(small, max_rows=100), "k")
+    without = big.join(J.checked_broadcast(big.select("k"), max_rows=100), "k")
+    assert "BroadcastHashJoin" in plan_text(with_hint)
+    assert J.checked_broadcast(big, max_rows=100) is big
+    assert without.count() == 1000
