@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstack.llm.common import as_bytes, map_slices, stage
-from cabstack.llm.components import components
+from cabstack.llm.components import components, merge_roots
 
 SEED = 42
 #: A fingerprint has this many parts of equal width; with up to two differing bits at least two parts are equal.
@@ -110,15 +110,7 @@ def forest(prints: np.ndarray, radius: int, step: int = 256) -> np.ndarray:
     root = np.arange(len(prints))
     for lo in range(0, len(prints), step):
         a, b = near_pairs(prints[lo:lo + step], prints, radius)
-        a = a + lo
-        while True:
-            ra, rb = root[a], root[b]
-            apart = ra != rb
-            if not apart.any():
-                break
-            np.minimum.at(root, np.maximum(ra, rb)[apart], np.minimum(ra, rb)[apart])
-            while (root[root] != root).any():
-                root = root[root]
+        root = merge_roots(root, a + lo, b)
     return root
 
 
