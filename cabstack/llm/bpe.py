@@ -12,7 +12,6 @@ import hashlib
 import json
 import os
 import unicodedata
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabstack.llm.common import map_slices
 
-#: A worker keeps at most about twice this many encoded pieces.
-MAX_PIECES = 200_000
+#: A task keeps at most about twice this many encoded pieces.
+MAX_PIECES = 100_000
 
 
 def byte_letters() -> list[str]:
@@ -150,12 +149,6 @@ class WordBpe:
         return out
 
 
-@lru_cache(maxsize=1)
-def _loaded(definition: str) -> WordBpe:
-    """One encoder a worker process, so that later tasks find its pieces."""
-    return WordBpe(definition)
-
-
 _ODD_BLANKS = regex.compile("[\x1c-\x1f]")
 _WHITE = regex.compile(r"\p{White_Space}+")
 
@@ -177,7 +170,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, columns: tuple[str, ...]
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def make():
-        bpe = _loaded(shared.value)
+        bpe = WordBpe(shared.value)
 
         def handle(batch):
             rows = bpe.batch([t or "" for t in batch.column("text").to_pylist()])
