@@ -202,7 +202,8 @@ def mask_documents(docs: DataFrame) -> DataFrame:
     terms = stage(revealing_spans(docs, found), "revealing-terms")
     names = docs.columns
     keyed = docs.withColumn("mask_key", F.coalesce(F.md5(F.col("text").cast("binary")), F.lit("")))
-    keyed = keyed.join(terms.withColumnRenamed("terms", "mask_terms"), F.col("mask_key") == F.col("text_key"), "left")
+    keyed = keyed.join(terms.select(F.col("text_key").alias("mask_text"), F.col("terms").alias("mask_terms")),
+                       F.col("mask_key") == F.col("mask_text"), "left")
 
     def make():
         def handle(batch):

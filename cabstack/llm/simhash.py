@@ -70,7 +70,7 @@ def near_pairs(queries: np.ndarray, block: np.ndarray, radius: int) -> tuple[np.
     bits = np.unpackbits(padded.view(np.uint8), bitorder="little").reshape(-1, 64)
     planes = np.ascontiguousarray(np.packbits(bits.T, axis=1, bitorder="little")).view(np.uint64)  # 64 x lanes
     q, lane = np.repeat(np.arange(len(queries)), lanes), np.tile(np.arange(lanes), len(queries))
-    digits = radius.bit_length()
+    digits = max(1, radius.bit_length())
     counter = [np.zeros(len(q), np.uint64) for _ in range(digits)]
     over = np.zeros(len(q), np.uint64)
     full = np.uint64(0xFFFFFFFFFFFFFFFF)

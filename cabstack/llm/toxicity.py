@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from cabstack.llm.common import Words, as_bytes, id_bucket, map_slices
 
 FEATURE_BITS = 20
+#: Documents that score at least this much count as toxic.
+THRESHOLD = 0.7
 
 
 @dataclass(frozen=True)
@@ -98,31 +100,45 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000)
                          rows.weight.to_numpy()[1:])
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7,
-                   columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """``columns`` of each document with its ``score`` (0 to 1) and ``predicted`` (0 or 1).
+def _scorer(model: ToxicityModel):
+    table = np.zeros(1 << FEATURE_BITS)
+    table[model.features] = model.weights
+
+    def score(batch: pa.RecordBatch) -> np.ndarray:
+        text, feature = text_features(as_bytes(batch.column("text")))
+        total = model.bias + np.bincount(text, table[feature], batch.num_rows)
+        return 1 / (1 + np.exp(-np.clip(total, -35, 35)))
+    return score
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """``doc_id`` of each document with its ``score`` (0 to 1) and ``predicted`` (0 or 1).
 
     Only the text is read. Null and empty texts get the model's base rate.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def make():
-        m = shared.value
-        table = np.zeros(1 << FEATURE_BITS)
-        table[m.features] = m.weights
+        score = _scorer(shared.value)
 
         def handle(batch):
-            text, feature = text_features(as_bytes(batch.column("text")))
-            total = m.bias + np.bincount(text, table[feature], batch.num_rows)
-            score = 1 / (1 + np.exp(-np.clip(total, -35, 35)))
+            scores = score(batch)
             return pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in columns), pa.array(score), pa.array((score >= threshold).astype(np.int32))],
-                [*columns, "score", "predicted"])
+                [batch.column("doc_id"), pa.array(scores), pa.array((scores >= threshold).astype(np.int32))],
+                ["doc_id", "score", "predicted"])
         return handle
+    return map_slices(docs.select("doc_id", "text"), make,
+                      f"doc_id {dict(docs.dtypes)['doc_id']}, score double, predicted int")
 
-    kept = docs.select(*dict.fromkeys([*columns, "text"]))
-    fields = ", ".join(f"`{c}` {kind}" for c, kind in docs.select(*columns).dtypes)
-    return map_slices(kept, make, f"{fields}, score double, predicted int")
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores below ``threshold``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def make():
+        score = _scorer(shared.value)
+        return lambda batch: batch.filter(pa.array(score(batch) < threshold))
+    return map_slices(docs, make, ", ".join(f"`{c}` {kind}" for c, kind in docs.dtypes))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -17,13 +17,13 @@ from cabstack.llm.common import stage
 from cabstack.llm.mixing import with_probabilities
 from cabstack.llm.privacy import mask_documents
 from cabstack.llm.simhash import drop_near_duplicates
-from cabstack.llm.toxicity import fit_toxicity, score_toxicity
+from cabstack.llm.toxicity import drop_toxic, fit_toxicity
 
 
-def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_rejected(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on the labelled ones, doesn't reject."""
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, model, columns=tuple(docs.columns)).where("predicted = 0").select(docs.columns)
+    return drop_toxic(docs, model)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
-    ("toxicity", drop_toxic),
+    ("toxicity", drop_rejected),
     ("near duplicates", drop_copies),
     ("personal data", mask_personal_data),
     ("mix", balance_mix),
