@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstack.functions.expressions import day_of, money, month_label
-from cabstack.operators.joins import checked_broadcast
 from cabstack.schemas import Service
 
 
@@ -157,7 +156,7 @@ def daily_passengers(df: DataFrame, svc: Service, month: str) -> DataFrame:
 # ---------------------------------------------------------------- zone revenue
 
 def _zone_names(zones: DataFrame, id_alias: str, name_alias: str) -> DataFrame:
-    return checked_broadcast(zones.select(F.col("LocationID").alias(id_alias), F.col("Zone").alias(name_alias)))
+    return zones.select(F.col("LocationID").alias(id_alias), F.col("Zone").alias(name_alias))
 
 
 def _pickup_revenue_by_name(df: DataFrame, zones: DataFrame, extra_keys: list[Column]) -> DataFrame:
@@ -193,7 +192,7 @@ def daily_top_revenue_zones(df: DataFrame, zones: DataFrame, svc: Service, k: in
 
 def _tip_rows(df: DataFrame, zones: DataFrame, pickup_zones: DataFrame | None = None) -> DataFrame:
     pu = pickup_zones if pickup_zones is not None else zones
-    pu = checked_broadcast(pu.select(F.col("LocationID").alias("_pu_id"), F.col("Zone").alias("pickup_zone")))
+    pu = pu.select(F.col("LocationID").alias("_pu_id"), F.col("Zone").alias("pickup_zone"))
     do = _zone_names(zones, "_do_id", "dropoff_zone")
     return (df.select("PULocationID", "DOLocationID", "tip_amount", *[c for c in df.columns if c.endswith("pickup_datetime")])
             .join(pu, F.col("PULocationID") == pu["_pu_id"], "inner")
@@ -207,7 +206,7 @@ def top_tips_from_zone(df: DataFrame, zones: DataFrame, svc: Service, start, end
         wanted = zones.where(F.col("LocationID") == zone_of_id).select(F.col("Zone").alias("_want"))
     else:
         wanted = zones.sparkSession.createDataFrame([(zone_name,)], "_want string")
-    pick = zones.join(checked_broadcast(wanted), zones["Zone"] == wanted["_want"], "left_semi")
+    pick = zones.join(wanted, zones["Zone"] == wanted["_want"], "left_semi")
     rows = _tip_rows(filter_time_range(df, svc.pickup, start, end), zones, pick)
     return (rows.orderBy(F.col("tip_amount").desc(), F.col("dropoff_zone").asc_nulls_last())
             .limit(k)
@@ -252,7 +251,7 @@ def monthly_zone_revenue(trips: DataFrame, zones: DataFrame) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("trips"),
                 F.sum(money("total_amount")).cast("double").alias("total_revenue"),
                 F.sum(money("tip_amount")).cast("double").alias("tip_total")))
-    z = checked_broadcast(zones.select(F.col("LocationID").alias("_zid"), "Borough", "Zone"))
+    z = zones.select(F.col("LocationID").alias("_zid"), "Borough", "Zone")
     return (agg.join(z, agg["PULocationID"] == z["_zid"], "left")
             .select("service", "month", "PULocationID", "Borough", "Zone", "trips", "total_revenue", "tip_total"))
 
@@ -267,8 +266,8 @@ def zone_pair_flows(df: DataFrame, zones: DataFrame, svc: Service) -> DataFrame:
     pre = (df.groupBy(month_label(svc.pickup).alias("month"), "PULocationID", "DOLocationID")
            .agg(F.count(F.lit(1)).alias("_n"), F.sum(dist).alias("_dsum"), F.count(dist).alias("_dn"),
                 F.sum(money("total_amount")).alias("_rev")))
-    pu = checked_broadcast(zones.select(F.col("LocationID").alias("_pu"), F.col("Borough").alias("pickup_borough")))
-    do = checked_broadcast(zones.select(F.col("LocationID").alias("_do"), F.col("Borough").alias("dropoff_borough")))
+    pu = zones.select(F.col("LocationID").alias("_pu"), F.col("Borough").alias("pickup_borough"))
+    do = zones.select(F.col("LocationID").alias("_do"), F.col("Borough").alias("dropoff_borough"))
     return (pre.join(pu, pre["PULocationID"] == pu["_pu"], "left")
             .join(do, F.col("DOLocationID") == do["_do"], "left")
             .groupBy("month", "pickup_borough", "dropoff_borough")
@@ -312,7 +311,7 @@ def tip_rate_by_borough(df: DataFrame, zones: DataFrame) -> DataFrame:
     pre = (card.groupBy("PULocationID")
            .agg(F.count(F.lit(1)).alias("_n"), F.sum(money("tip_amount")).alias("_tip"),
                 F.sum(money("fare_amount")).alias("_fare")))
-    z = checked_broadcast(zones.select(F.col("LocationID").alias("_zid"), F.col("Borough").alias("borough")))
+    z = zones.select(F.col("LocationID").alias("_zid"), F.col("Borough").alias("borough"))
     return (pre.join(z, pre["PULocationID"] == z["_zid"], "left")
             .groupBy("borough")
             .agg(F.sum("_n").cast("bigint").alias("card_trips"),

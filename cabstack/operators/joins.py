@@ -1,10 +1,7 @@
 """Zone lookups and the join shapes used to label trips.
 
-The zone table is a small dimension.  It is broadcast only after a count has
-proved it small (``checked_broadcast``); beyond the bound the joins fall back
-to shuffle joins, which adaptive execution may still turn into broadcasts and
-whose hot keys it splits (skew join).  Trips are never shuffled for a lookup
-when the dimension is small.
+The zone table is a small dimension read from its own file, so Spark knows its
+size and broadcasts it by itself; trips are then not shuffled for a lookup.
 """
 
 from __future__ import annotations
@@ -13,27 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstack.functions.expressions import zone_label
-from cabstack.session import cut_lineage, row_count
-
-# Largest dimension, in rows, that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materialize: bool = False,
-                      known_rows: int | None = None) -> DataFrame:
-    """``broadcast(df)`` when counting proves at most ``max_rows`` rows, else ``df``.
-
-    A side derived from a large input (an aggregate over every line, say) is
-    first materialised in the shared checkpoint folder with ``materialize``,
-    so that counting it and joining it do not compute it twice.  A caller
-    that knows an upper bound on the rows (one header per file of a
-    micro-batch) passes it as ``known_rows`` instead of counting."""
-    if known_rows is not None:
-        return F.broadcast(df) if known_rows <= max_rows else df
-    if materialize:
-        df = cut_lineage(df)
-    return F.broadcast(df) if row_count(df) <= max_rows else df
-
 
 def zone_columns(zones: DataFrame, prefix: str, cols=("LocationID", "Borough", "Zone", "service_zone")) -> DataFrame:
     return zones.select(*[F.col(c).alias(f"{prefix}{c}") for c in cols])
@@ -41,9 +17,9 @@ def zone_columns(zones: DataFrame, prefix: str, cols=("LocationID", "Borough", "
 
 def with_pickup_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Inner lookup of each trip's pickup zone: adds pickup_borough, pickup_zone."""
-    z = checked_broadcast(zones.select(F.col("LocationID").alias("_pu_id"),
+    z = zones.select(F.col("LocationID").alias("_pu_id"),
                                        F.col("Borough").alias("pickup_borough"),
-                                       F.col("Zone").alias("pickup_zone")))
+                                       F.col("Zone").alias("pickup_zone"))
     return trips.join(z, trips["PULocationID"] == z["_pu_id"], "inner").drop("_pu_id")
 
 
@@ -52,8 +28,8 @@ def with_all_zone_columns(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
     Equivalent to the comma join ``FROM trips t, zones zpu, zones zdo WHERE
     t.PULocationID = zpu.LocationID AND t.DOLocationID = zdo.LocationID``."""
-    pu = checked_broadcast(zone_columns(zones, "pu_"))
-    do = checked_broadcast(zone_columns(zones, "do_"))
+    pu = zone_columns(zones, "pu_")
+    do = zone_columns(zones, "do_")
     return (trips.join(pu, trips["PULocationID"] == pu["pu_LocationID"], "inner")
             .join(do, F.col("DOLocationID") == do["do_LocationID"], "inner"))
 
@@ -68,8 +44,8 @@ def labelled_trips(trips: DataFrame, zones: DataFrame, how: str = "inner") -> Da
 
     ``inner`` keeps trips whose two ids are known; ``left`` keeps every trip and
     labels a NULL or unknown id with the separator alone."""
-    pu = checked_broadcast(_labels(zones, "_pu_id", "pickup_loc"))
-    do = checked_broadcast(_labels(zones, "_do_id", "dropoff_loc"))
+    pu = _labels(zones, "_pu_id", "pickup_loc")
+    do = _labels(zones, "_do_id", "dropoff_loc")
     out = (trips.join(pu, trips["PULocationID"] == pu["_pu_id"], how)
            .join(do, F.col("DOLocationID") == do["_do_id"], how))
     empty = zone_label(F.lit(None), F.lit(None))
@@ -122,7 +98,7 @@ def not_in_zones(trips: DataFrame, zones: DataFrame, cols=("PULocationID", "DOLo
     out = trips
     conds = []
     for i, c in enumerate(cols):
-        k = checked_broadcast(keys.select(F.col("LocationID").alias(f"_k{i}"), F.lit(True).alias(f"_f{i}")))
+        k = keys.select(F.col("LocationID").alias(f"_k{i}"), F.lit(True).alias(f"_f{i}"))
         out = out.join(k, out[c] == k[f"_k{i}"], "left")
         conds.append(F.col(c).isNotNull() & F.col(f"_f{i}").isNull())
     cond = conds[0]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstack.operators.joins import checked_broadcast
+from cabstack.session import stored_side
 from cabstack.schemas import Service
 
 FILE_MONTH = r"_tripdata_([0-9]{4}-[0-9]{2})"
@@ -32,15 +32,15 @@ def out_of_month(df: DataFrame, svc: Service) -> DataFrame:
 def duplicate_records(df: DataFrame, cols: list[str]) -> DataFrame:
     """Records (over ``cols``) held by two or more rows, with n_rows and n_files."""
     return (df.groupBy(*cols)
-            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("source_file").alias("n_files"))
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.size(F.collect_set("source_file")).cast("bigint").alias("n_files"))
             .where(F.col("n_rows") >= 2))
 
 
 def file_quality(df: DataFrame, zones: DataFrame, svc: Service) -> DataFrame:
     """Per source file: rows and counts of each fault (see the column names)."""
     keys = zones.select("LocationID").where(F.col("LocationID").isNotNull()).distinct()
-    pu = checked_broadcast(keys.select(F.col("LocationID").alias("_pu"), F.lit(True).alias("_pu_ok")))
-    do = checked_broadcast(keys.select(F.col("LocationID").alias("_do"), F.lit(True).alias("_do_ok")))
+    pu = keys.select(F.col("LocationID").alias("_pu"), F.lit(True).alias("_pu_ok"))
+    do = keys.select(F.col("LocationID").alias("_do"), F.lit(True).alias("_do_ok"))
     t = (df.join(pu, df["PULocationID"] == pu["_pu"], "left")
          .join(do, F.col("DOLocationID") == do["_do"], "left"))
     orphan = ((F.col("PULocationID").isNotNull() & F.col("_pu_ok").isNull())
@@ -71,13 +71,13 @@ def fare_rate_outliers(df: DataFrame, svc: Service, low: float = 0.01, high: flo
     The band comes from ``percentile_approx`` per zone - a mergeable sketch,
     so a zone holding a third of all trips is summarised map-side - and the
     per-zone bounds (one row per zone) are joined back behind a size check."""
-    from cabstack.operators.joins import checked_broadcast
+    from cabstack.session import stored_side
     rated = (df.where((F.col("trip_distance") > 0) & (F.col("fare_amount") > 0) & F.col("PULocationID").isNotNull())
              .withColumn("fare_per_mile", F.col("fare_amount") / F.col("trip_distance")))
     bands = (rated.groupBy("PULocationID")
              .agg(F.percentile_approx("fare_per_mile", [low, high], accuracy).alias("_b"))
              .select("PULocationID", F.col("_b")[0].alias("low_rate"), F.col("_b")[1].alias("high_rate")))
-    return (rated.join(checked_broadcast(bands, materialize=True), "PULocationID")
+    return (rated.join(stored_side(bands), "PULocationID")
             .where((F.col("fare_per_mile") < F.col("low_rate")) | (F.col("fare_per_mile") > F.col("high_rate")))
             .select("PULocationID", svc.pickup, "trip_distance", "fare_amount", "fare_per_mile",
                     "low_rate", "high_rate", "source_file"))

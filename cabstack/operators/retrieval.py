@@ -20,8 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstack.operators.joins import checked_broadcast
-from cabstack.session import cut_lineage
+from cabstack.session import stored_side
 
 # Number of hash buckets in a term-count vector.
 DIM = 1024
@@ -70,14 +69,16 @@ def top_k(questions: DataFrame, docs: DataFrame, k: int = 3, q_id: str = "questi
 
     ``questions`` and ``docs`` are sparse (id, bucket, n) entries.  Questions
     or documents without entries (zero vectors) are skipped."""
-    questions = cut_lineage(questions)  # small; counted, broadcast and reused below
+    questions = stored_side(questions)
+    # a document's entries stay together, so its dot products are summed where they are
+    docs = docs.repartition(d_id)
     q_norm = questions.groupBy(q_id).agg(F.sqrt(F.sum(F.col("n") * F.col("n"))).alias("_qn"))
     d_norm = docs.groupBy(d_id).agg(F.sqrt(F.sum(F.col("n") * F.col("n"))).alias("_dn"))
-    q = checked_broadcast(questions.select(q_id, "bucket", F.col("n").alias("_qv")))
+    q = questions.select(q_id, "bucket", F.col("n").alias("_qv"))
     dots = (docs.select(d_id, "bucket", F.col("n").alias("_dv"))
             .join(q, "bucket")
             .groupBy(q_id, d_id).agg(F.sum(F.col("_qv") * F.col("_dv")).alias("_dot")))
-    scored = (dots.join(checked_broadcast(q_norm), q_id).join(d_norm, d_id)
+    scored = (dots.join(q_norm, q_id).join(d_norm, d_id)
               .withColumn("score", F.col("_dot") / (F.col("_qn") * F.col("_dn"))))
     w = Window.partitionBy(q_id).orderBy(F.col("score").desc(), F.col(d_id).asc())
     hits = (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

@@ -16,7 +16,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabstack.functions.expressions import day_of
@@ -122,15 +121,13 @@ def add_day(df: DataFrame, time_col: str, day_col: str) -> DataFrame:
     return df.withColumn(day_col, day_of(time_col))
 
 
-def layout_partitioned(df: DataFrame, time_col: str, day_col: str, cluster_cols: list[str] | None = None,
-                       tasks: int | None = None) -> DataFrame:
-    """Rows arranged for a day-partitioned (optionally clustered) write."""
-    cluster_cols = list(cluster_cols or [])
-    out = add_day(df, time_col, day_col)
-    keys = [day_col, *cluster_cols, time_col]
-    n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return out.repartitionByRange(n, *[F.col(k).asc_nulls_last() for k in keys]) \
-              .sortWithinPartitions(*keys)
+def layout_partitioned(df: DataFrame, time_col: str, day_col: str, cluster_cols: list[str] | None = None) -> DataFrame:
+    """Rows arranged for a day-partitioned (optionally clustered) write.
+
+    Each day goes to one task, unless it is large enough for several; adaptive
+    execution decides by the bytes it sees."""
+    return (add_day(df, time_col, day_col).hint("rebalance", day_col)
+            .sortWithinPartitions(day_col, *(cluster_cols or []), time_col))
 
 
 def write_partitioned(df: DataFrame, path: str, time_col: str, day_col: str,

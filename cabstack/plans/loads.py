@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from cabstack.functions.expressions import day_of
 from cabstack.functions.keys import staged_key, warehouse_key
 from cabstack.operators import merge as M
-from cabstack.operators.joins import checked_broadcast
+from cabstack.session import stored_side
 from cabstack.operators import sinks as W
 from cabstack.schemas import YELLOW, YELLOW_COLUMNS, Service, service, target_schema
 from cabstack.session import work_dir
@@ -112,17 +112,17 @@ def merge_new_trips(spark: SparkSession, root: str, source_file: str = "yellow_t
     month = F.regexp_extract(F.lit(source_file), r"_tripdata_([0-9]{4}-[0-9]{2})", 1)
     base = work_dir(spark, "merge")
     schema = _with_day(keyed.schema)
-    if target_path is None or not M.target_exists(target_path):
+    if target_path is None or not M.target_exists(spark, target_path):
         earlier = keyed.where(_file_month_order() < month).withColumn(DAY, day_of("tpep_pickup_datetime"))
-        target_path = W.write_partitioned(earlier, target_path or os.path.join(base, "trips"),
-                                          "tpep_pickup_datetime", DAY)
+        target_path = target_path or os.path.join(base, "trips")
+        earlier.hint("rebalance", DAY).write.partitionBy(DAY).parquet(target_path)
     staging = W.publish(keyed.where(F.col("source_file") == source_file)
                         .withColumn(DAY, day_of("tpep_pickup_datetime")), os.path.join(base, "staging"))
     batch = spark.read.parquet(staging)
     stored = M.read_day_partitions(spark, target_path, schema, DAY, M.batch_days(batch, DAY))
     fresh = batch if stored is None else M.new_rows(batch, stored.select("unique_row_id"), "unique_row_id")
     added = spark.read.parquet(W.publish(fresh, os.path.join(base, "merged")))
-    added.write.mode("append").partitionBy(DAY).parquet(target_path)
+    added.hint("rebalance", DAY).write.mode("append").partitionBy(DAY).parquet(target_path)
     return added.drop(DAY)
 
 
@@ -263,7 +263,7 @@ def backfill(spark: SparkSession, root: str, services=("green", "yellow"),
     for name in services:
         svc = service(name)
         lines = _month_lines(spark, root, svc, months).withColumn("_month", C.file_name_parts()["month"])
-        keyed = warehouse_rows(lines.drop("_month"), svc)
+        keyed = stored_side(warehouse_rows(lines.drop("_month"), svc))
         per_month = {r["_month"]: (r["n"], r["bad"]) for r in
                      keyed.groupBy(C.file_name_parts("filename")["month"].alias("_month"))
                      .agg(F.count(F.lit(1)).alias("n"), F.count_if("_bad").alias("bad")).collect()}
@@ -279,12 +279,12 @@ def backfill(spark: SparkSession, root: str, services=("green", "yellow"),
                     .where(F.col("_month") == F.col("_first")).drop("_first"))
         batch = spark.read.parquet(W.publish(earliest.select(*schema.fieldNames(), "_month"), staging))
         stored = (M.read_day_partitions(spark, target_path, schema, DAY, M.batch_days(batch, DAY))
-                  if M.target_exists(target_path) else None)
+                  if M.target_exists(spark, target_path) else None)
         fresh = batch if stored is None else M.new_rows(batch, stored.select("unique_row_id"), "unique_row_id")
         added_path = os.path.join(target_root, f"{svc.name}_backfill_added")
         added = spark.read.parquet(W.publish(fresh, added_path))
         counts = {r["_month"]: r["n"] for r in added.groupBy("_month").agg(F.count(F.lit(1)).alias("n")).collect()}
-        added.select(*schema.fieldNames()).write.mode("append").partitionBy(DAY).parquet(target_path)
+        added.select(*schema.fieldNames()).hint("rebalance", DAY).write.mode("append").partitionBy(DAY).parquet(target_path)
         for m in months:
             if m not in present:
                 out.append(LoadResult(svc.name, m, "missing", 0))
@@ -322,6 +322,8 @@ def load_csv_replace(spark: SparkSession, root: str, file: str = "yellow_tripdat
     chunks of ``chunk_rows`` (one file each at most); rows per chunk are logged."""
     svc = YELLOW
     lines = C.latest_landings(read_table(spark, root, "trip_csv_lines").where(F.col("source_file") == file))
+    if lines.isEmpty():
+        raise LoadFailed(f"{file}: no such file; the table stays as it was")
     data = C.attach_headers(lines).where(F.col("line") != "")
     data = data.select("line_no", "line", "fields", "header", C.values_by_name(svc).alias("vals"))
     data = data.withColumn("vals", F.transform("vals", lambda v: F.nullif(v, F.lit("N/A"))))
@@ -358,7 +360,7 @@ def land_missing_months(spark: SparkSession, root: str, svc: str = "yellow",
     months = months or month_range("2024-01", "2025-12")
     lake_path = lake_path or os.path.join(work_dir(spark, "lake"), f"{s.name}_lines")
     held = set(already)
-    if M.target_exists(lake_path):
+    if M.target_exists(spark, lake_path):
         held |= {r[0] for r in spark.read.parquet(lake_path).select("month").distinct().collect()}
     wanted = [m for m in months if m not in held]
     src = _month_lines(spark, root, s, wanted).withColumn("month", C.file_name_parts()["month"])
@@ -391,19 +393,21 @@ class MissingMonths(Exception):
 
 
 def audit_monthly_files(spark: SparkSession, root: str, services=("yellow", "green"),
-                        months: list[str] | None = None, report_path: str | None = None) -> DataFrame:
+                        months: list[str] | None = None, report_path: str | None = None,
+                        fail_on_missing: bool = False) -> DataFrame:
     """Per expected (service, month): arrived, files, data lines of the latest
     landings (no header, no blank lines) and the last landing time.
 
-    With ``report_path`` the job writes the report there and then raises
-    :class:`MissingMonths` when an expected month has not arrived."""
+    With ``report_path`` the report is also written there; with
+    ``fail_on_missing`` the job then raises :class:`MissingMonths` when an
+    expected month has not arrived."""
     report = _audit(spark, root, services, months)
     if report_path:
-        stored = spark.read.parquet(W.publish(report, report_path))
-        missing = [f"{r.service} {r.month}" for r in stored.where(~F.col("arrived")).collect()]
+        report = spark.read.parquet(W.publish(report, report_path))
+    if fail_on_missing:
+        missing = [f"{r.service} {r.month}" for r in report.where(~F.col("arrived")).collect()]
         if missing:
             raise MissingMonths(f"not arrived: {missing}")
-        return stored
     return report
 
 
@@ -421,7 +425,7 @@ def _audit(spark: SparkSession, root: str, services, months) -> DataFrame:
         F.count_distinct("source_file").cast("int").alias("files"),
         F.coalesce(F.sum("data_lines"), F.lit(0)).cast("bigint").alias("data_lines"),
         F.max("last_landed_at").alias("last_landed_at"))
-    return (grid.join(checked_broadcast(per_cell, materialize=True), ["service", "month"], "left")
+    return (grid.join(stored_side(per_cell), ["service", "month"], "left")
             .select("service", "month", F.col("files").isNotNull().alias("arrived"),
                     F.coalesce("files", F.lit(0)).cast("int").alias("files"),
                     F.coalesce("data_lines", F.lit(0)).cast("bigint").alias("data_lines"),
@@ -522,14 +526,12 @@ SELECT 'dropoff_day_vendor', count(*), count(DISTINCT CAST(tpep_dropoff_datetime
 
 def partition_row_counts(spark: SparkSession, root: str, table: str = "yellow_tripdata_partitioned",
                          path: str | None = None) -> DataFrame:
-    """Rows per pickup-day partition of the day-partitioned copy, largest first.
+    """Rows per pickup-day partition of the trips, largest first.
 
-    Only the partition column is read, so the scan touches no data columns."""
-    if path is None:
-        path = W.write_partitioned(read_trips(spark, root, YELLOW), layout_path(work_dir(spark, "layouts"),
-                                                                                "pickup_day"),
-                                   "tpep_pickup_datetime", "pickup_day")
-    df = spark.read.parquet(path)
+    With ``path``, a stored day-partitioned copy is counted, of which only the
+    partition column is read; else the trips are counted by their pickup day."""
+    df = (spark.read.parquet(path) if path else
+          read_trips(spark, root, YELLOW).select(day_of("tpep_pickup_datetime").alias("pickup_day")))
     return (df.groupBy("pickup_day").agg(F.count(F.lit(1)).alias("total_rows"))
             .select(F.lit(table).alias("table_name"),
                     F.coalesce(F.date_format("pickup_day", "yyyyMMdd"), F.lit("__NULL__")).alias("partition_id"),

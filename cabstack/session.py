@@ -34,14 +34,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` in the shared folder."""
     root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     path = os.path.join(root, "cabstack", f"{job}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
 
 
+def stored_side(df: DataFrame) -> DataFrame:
+    """``df`` stored in the shared folder and read back.
+
+    For the smaller side of a join that is derived from a large input: it is computed
+    once, and Spark plans the join knowing its size in bytes."""
+    path = os.path.join(work_dir(df.sparkSession, "side"), "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path`` on any file system; none if it is absent."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the shared checkpoint folder."""
     checkpoint_root(df.sparkSession)

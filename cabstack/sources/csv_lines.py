@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabstack.operators.joins import checked_broadcast
+from cabstack.session import stored_side
 from cabstack.schemas import Service
 from cabstack.session import cut_lineage
 
@@ -88,7 +88,7 @@ def split_fields(line: str | Column = "line") -> Column:
 def latest_landings(lines: DataFrame) -> DataFrame:
     """Lines of each file's latest landing (largest landed_at)."""
     latest = lines.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
-    return lines.join(checked_broadcast(latest, materialize=True), LANDING, "left_semi")
+    return lines.join(stored_side(latest), LANDING, "left_semi")
 
 
 def service_lines(lines: DataFrame, svc: Service, months: list[str] | None = None) -> DataFrame:
@@ -104,16 +104,15 @@ def with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", split_fields("line"))
 
 
-def attach_headers(lines: DataFrame, materialize: bool = True, max_landings: int | None = None) -> DataFrame:
+def attach_headers(lines: DataFrame, one_file: bool = False) -> DataFrame:
     """Data lines (line_no > 1) with their landing's header fields as ``header``.
 
-    The headers (one row per landing) are materialised before their size is
-    checked, unless the caller knows how many landings ``lines`` can hold."""
+    The headers, one row per landing, are stored first so that Spark knows their
+    size when it plans the join; with ``one_file`` there is only one."""
     headers = (lines.where(F.col("line_no") == 1)
                .select(*LANDING, split_fields("line").alias("header")))
     data = with_fields(lines.where(F.col("line_no") > 1))
-    small = checked_broadcast(headers, materialize=materialize and max_landings is None, known_rows=max_landings)
-    return data.join(small, LANDING, "left")
+    return data.join(headers if one_file else stored_side(headers), LANDING, "left")
 
 
 # ------------------------------------------------------------ typing
@@ -161,9 +160,10 @@ def _val(svc: Service, c: str) -> Column:
 FAULTS = ("bad_integer", "bad_number", "bad_time")
 
 
-def fault_code(svc: Service, integer_pattern: str, integer_cols=None) -> Column:
+def fault_code(svc: Service, integer_pattern: str, integer_cols=None, integer_type: str = "bigint") -> Column:
     """0 when every value of ``vals`` reads as its kind, else the code of the
-    first applicable fault: 1 integer, 2 number, 3 time.
+    first applicable fault: 1 integer, 2 number, 3 time.  A number beyond the
+    range of its type doesn't read as its kind.
 
     One higher-order function walks the values once, so the result can be
     filtered on and projected without re-reading the line per column."""
@@ -178,8 +178,8 @@ def fault_code(svc: Service, integer_pattern: str, integer_cols=None) -> Column:
     def one(v, i):
         k = F.element_at(kinds, i + 1)
         return (F.when(v.isNull(), F.lit(0))
-                .when((k == "i") & ~v.rlike(integer_pattern), F.lit(1))
-                .when((k == "d") & ~v.rlike(DECIMAL_TEXT), F.lit(2))
+                .when((k == "i") & (~v.rlike(integer_pattern) | integer_value(v).try_cast(integer_type).isNull()), F.lit(1))
+                .when((k == "d") & ~(v.rlike(DECIMAL_TEXT) & (F.abs(v.try_cast("double")) < float("inf"))), F.lit(2))
                 .when((k == "t") & (~v.rlike(TIME_TEXT) | v.try_cast("timestamp_ntz").isNull()), F.lit(3))
                 .otherwise(F.lit(0)))
 
@@ -196,10 +196,10 @@ def _reason(checks: list[tuple[str, Column]], otherwise: Column | None = None) -
 
 # ------------------------------------------------------------ by header name
 
-def bind_by_name(lines: DataFrame, svc: Service, max_landings: int | None = None) -> DataFrame:
+def bind_by_name(lines: DataFrame, svc: Service, one_file: bool = False) -> DataFrame:
     """Data lines with ``reason`` (NULL when accepted) and ``vals``, the
     service's columns as text, each bound by the file's own header."""
-    data = attach_headers(lines, max_landings=max_landings).select(*LANDING, "line_no", "line", "fields", "header",
+    data = attach_headers(lines, one_file=one_file).select(*LANDING, "line_no", "line", "fields", "header",
                                         values_by_name(svc).alias("vals"))
     fault = fault_code(svc, INTEGER_ZERO_FRACTION_TEXT)
     reason = _reason([
@@ -226,11 +226,11 @@ def type_frame(svc: Service) -> list[Column]:
     return out
 
 
-def parse_by_name(lines: DataFrame, svc: Service, max_landings: int | None = None
+def parse_by_name(lines: DataFrame, svc: Service, one_file: bool = False
                   ) -> tuple[DataFrame, DataFrame]:
     """(accepted typed rows, rejected lines with reason) of one service;
-    ``max_landings`` bounds the landings ``lines`` can hold, when known."""
-    bound = bind_by_name(service_lines(lines, svc), svc, max_landings)
+    ``one_file`` says that ``lines`` holds a single landing."""
+    bound = bind_by_name(service_lines(lines, svc), svc, one_file)
     accepted = bound.where(F.col("reason").isNull()).select(*LANDING, "line_no", *type_frame(svc))
     rejected = bound.where(F.col("reason").isNotNull()).select(*LANDING, "line_no", "line", "reason")
     return accepted, rejected
@@ -271,7 +271,7 @@ def staged_bad(svc: Service) -> Column:
     type (ids and codes are text there and take any value)."""
     typed_ints = {c for c in svc.columns if isinstance(svc.spark_type(c, "staged"), T.IntegerType)}
     return ((F.col("line") == "") | (F.size("fields") != len(svc.columns))
-            | (fault_code(svc, INTEGER_TEXT, typed_ints) > 0))
+            | (fault_code(svc, INTEGER_TEXT, typed_ints, "int") > 0))
 
 
 def type_profile(svc: Service, profile: str) -> list[Column]:
@@ -321,6 +321,6 @@ def tolerant_rows(lines: DataFrame, svc: Service) -> tuple[DataFrame, DataFrame]
                          .agg(F.count(F.lit(1)).alias("lines"), F.count_if("_bad").alias("bad_lines"))
                          .withColumn("accepted", F.col("bad_lines") == 0))
     bad_landings = report.where(~F.col("accepted")).select(*LANDING)
-    good = data.join(checked_broadcast(bad_landings), LANDING, "left_anti")
+    good = data.join(bad_landings, LANDING, "left_anti")
     rows = good.select(*LANDING, "line_no", *type_profile(svc, "warehouse"))
     return rows, report

@@ -47,7 +47,7 @@ def typed_products(elements: DataFrame) -> DataFrame:
         g("$.title", "string").alias("title"),
         g("$.category", "string").alias("category"),
         g("$.brand", "string").alias("brand"),
-        g("$.price", "double").alias("price"),
+        F.when(F.schema_of_variant(g("$.price", "variant")) != "BOOLEAN", g("$.price", "double")).alias("price"),
         g("$.rating", "double").alias("rating"),
         g("$.stock", "bigint").alias("stock"),
         g("$.tags", "array<string>").alias("tags"),

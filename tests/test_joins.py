@@ -51,12 +51,9 @@ def test_right_labels(spark, trips):
     assert got == [(0.0, " | ", "B | Z"), (0.0, " | ", "C | X"), (10.0, "B | Z", " | Y")]
 
 
-def test_broadcast_only_below_the_bound(spark):
+def test_stored_side_is_broadcast_by_its_size(spark):
+    from cabstack.session import stored_side
     from tests.plans import plan_text
     big = spark.range(0, 1000).withColumnRenamed("id", "k")
-    small = spark.range(0, 10).withColumnRenamed("id", "k")
-    with_hint = big.join(J.checked_broadcast(small, max_rows=100), "k")
-    without = big.join(J.checked_broadcast(big.select("k"), max_rows=100), "k")
-    assert "BroadcastHashJoin" in plan_text(with_hint)
-    assert J.checked_broadcast(big, max_rows=100) is big
-    assert without.count() == 1000
+    joined = big.join(stored_side(spark.range(0, 10).withColumnRenamed("id", "k")), "k")
+    assert "BroadcastHashJoin" in plan_text(joined) and joined.count() == 10

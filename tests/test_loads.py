@@ -145,7 +145,7 @@ def test_land_missing_months_then_rerun_copies_nothing(spark, root):
 def test_audit_reports_then_fails_on_missing(spark, root):
     out = os.path.join(root, "audit")
     with pytest.raises(loads.MissingMonths):
-        loads.audit_monthly_files(spark, root, ["yellow"], ["2040-01", "2040-04"], report_path=out)
+        loads.audit_monthly_files(spark, root, ["yellow"], ["2040-01", "2040-04"], report_path=out, fail_on_missing=True)
     rep = {r.month: (r.arrived, r.files, r.data_lines) for r in
            loads.audit_monthly_files(spark, root, ["yellow"], ["2040-01", "2040-04"]).collect()}
     assert rep == {"2040-01": (True, 1, 3), "2040-04": (False, 0, 0)}

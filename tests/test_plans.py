@@ -27,7 +27,9 @@ def test_zone_lookups_are_broadcast(spark, sf001):
 
 def test_revenue_is_reduced_before_the_zone_join(spark, sf001):
     plan = plan_text(TR.top_revenue_zones(spark, sf001))
-    assert plan.index("HashAggregate") < plan.index("BroadcastHashJoin") or "partial_sum" in plan
+    # the tree lists a join above what it reads
+    tree = plan[:plan.index("(1) ")]
+    assert "HashAggregate" in tree[tree.rindex("BroadcastHashJoin"):]
     assert "TakeOrderedAndProject" in plan
 
 
