@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabstack.llm.common import map_slices
 
 #: A task keeps at most about twice this many encoded pieces.
-MAX_PIECES = 200_000
+MAX_PIECES = 120_000
 
 
 def byte_letters() -> list[str]:

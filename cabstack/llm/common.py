@@ -18,6 +18,10 @@ BLANKS = " \t\n\x0b\x0c\r"
 
 #: Tasks work through an Arrow batch in slices of about this many bytes of text.
 SLICE_BYTES = 4_000_000
+#: Arrow batches between Spark and Python hold at most this many bytes, however long the texts are.
+BATCH_BYTES = 8_000_000
+
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 #: Fixed odd multiplier of the polynomial word hash, and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
@@ -45,7 +49,13 @@ def map_slices(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.R
     """Run a function over every Arrow batch of ``df``, in slices of bounded text size.
 
     ``make`` runs once a task and returns the function; it is the place to load models.
+    The session's limit on the bytes of an Arrow batch is lowered for this, and stays so.
     """
+    conf = df.sparkSession.conf
+    size = df.sparkSession._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(conf.get(_BATCH_LIMIT))
+    if not 0 < size <= BATCH_BYTES:
+        conf.set(_BATCH_LIMIT, f"{BATCH_BYTES}b")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         handle = make()
         for batch in batches:
