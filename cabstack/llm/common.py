@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from cabstack.session import checkpoint_root
 BLANKS = " \t\n\x0b\x0c\r"
 
 #: Tasks work through an Arrow batch in slices of about this many bytes of text.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 #: Arrow batches between Spark and Python hold at most this many bytes, however long the texts are.
 BATCH_BYTES = 8_000_000
 
@@ -61,6 +62,7 @@ def map_slices(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.R
         for batch in batches:
             for part in slices(batch, text):
                 yield handle(part)
+        pa.default_memory_pool().release_unused()  # the process lives on for later tasks
     return df.mapInArrow(run, schema)
 
 
@@ -122,6 +124,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+@lru_cache(maxsize=2)
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[:1] = 1
