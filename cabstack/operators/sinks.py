@@ -33,13 +33,15 @@ def point_table(spark: SparkSession, table: str, location: str, fmt: str = "parq
                 schema: T.StructType | None = None, partition_by: list[str] | None = None) -> DataFrame:
     """(Re)name ``location`` as the catalog table ``table``.  Dropping an
     external table only forgets the name; its files stay.  With the schema
-    given, nothing is inferred from the files.  A partitioned folder has its
+    given, nothing is inferred from the files, and comments in its fields'
+    metadata describe the columns.  A partitioned folder has its
     partitions registered, so queries on the table prune by catalog metadata
     instead of listing every partition folder."""
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     cols = ""
     if schema is not None:
-        cols = " (" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ")"
+        cols = " (" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" + (
+            f" COMMENT '{f.metadata['comment']}'" if "comment" in f.metadata else "") for f in schema.fields) + ")"
     parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE {table}{cols} USING {fmt}{parts} LOCATION '{location}'")
     if partition_by:

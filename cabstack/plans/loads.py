@@ -1,7 +1,7 @@
 """Keyed, repeatable loads of monthly trip files, and the stored layouts.
 
 Monthly loads read the landed CSV lines of one service-month (each file's
-latest landing), validate them under the staged (strict) or warehouse
+latest landing) from the line table, or CSV files from a folder, validate them under the staged (strict) or warehouse
 (tolerant) rules, key and tag every row, write the keyed month to a staging
 table (replacing it) and merge it insert-only into a day-partitioned target.
 A month with a malformed line fails as a whole and leaves the target as it
@@ -25,9 +25,10 @@ from cabstack.functions.keys import staged_key, warehouse_key
 from cabstack.operators import merge as M
 from cabstack.session import stored_side
 from cabstack.operators import sinks as W
-from cabstack.schemas import YELLOW, YELLOW_COLUMNS, Service, service, target_schema
+from cabstack.schemas import YELLOW, YELLOW_COLUMNS, Service, described, service, target_schema
 from cabstack.session import work_dir
 from cabstack.sources import csv_lines as C
+from cabstack.sources.files import landed_lines, scan_csv_inferred
 from cabstack.sources.tables import read_table, read_trips, read_zones
 
 log = logging.getLogger(__name__)
@@ -138,7 +139,11 @@ WHERE source_file = 'yellow_tripdata_2024-02.parquet'
 
 # ---------------------------------------------------------------- monthly loads
 
-def _month_lines(spark: SparkSession, root: str, svc: Service, months: list[str]) -> DataFrame:
+def _month_lines(spark: SparkSession, root: str, svc: Service, months: list[str],
+                 files: str | None = None) -> DataFrame:
+    if files:
+        names = f"{svc.name}_tripdata_{{{','.join(months)}}}*.csv*"
+        return C.service_lines(landed_lines(spark, files, names), svc, months)
     lines = C.service_lines(read_table(spark, root, "trip_csv_lines"), svc, months)
     return C.latest_landings(lines)
 
@@ -147,25 +152,35 @@ def _filename():
     return F.regexp_replace(F.col("source_file"), r"\.gz$", "").alias("filename")
 
 
-def staged_rows(lines: DataFrame, svc: Service) -> DataFrame:
+def _with_values(lines: DataFrame, svc: Service, by_header: bool) -> DataFrame:
+    """Data lines with their values in the service's column order, taken by position
+    or by the file's own header; ``_misfit`` marks files whose header lacks a column."""
+    if not by_header:
+        data = C.with_fields(lines.where(F.col("line_no") > 1))
+        return C.with_positional_values(data, svc).withColumn("_misfit", F.lit(False))
+    lacking = F.size(F.array_except(F.array(*map(F.lit, svc.columns)), "header")) > 0
+    return (C.attach_headers(lines).withColumn("vals", C.values_by_name(svc))
+            .withColumn("_misfit", F.col("header").isNull() | lacking))
+
+
+def staged_rows(lines: DataFrame, svc: Service, by_header: bool = False) -> DataFrame:
     """Keyed staged rows of the data lines, with ``_bad`` set on a line the
     strict bulk load would reject."""
-    data = C.with_positional_values(C.with_fields(lines.where(F.col("line_no") > 1)), svc)
+    data = _with_values(lines, svc, by_header)
     typed = data.select(*C.LANDING, "line_no", _filename(), *C.type_profile(svc, "staged"),
-                        C.staged_bad(svc).alias("_bad"))
+                        (C.staged_bad(svc) | F.col("_misfit")).alias("_bad"))
     return typed.select(staged_key(svc, ids_as_text=True).alias("unique_row_id"), "filename",
                         *svc.columns, day_of(svc.pickup).alias(DAY), "_bad")
 
 
-def warehouse_rows(lines: DataFrame, svc: Service) -> DataFrame:
+def warehouse_rows(lines: DataFrame, svc: Service, by_header: bool = False) -> DataFrame:
     """Keyed warehouse rows of the non-blank data lines, with ``_bad`` set on a
     line the tolerant rules reject."""
-    data = C.with_positional_values(
-        C.with_fields(lines.where((F.col("line_no") > 1) & (F.col("line") != ""))), svc)
+    data = _with_values(lines.where((F.col("line_no") == 1) | (F.col("line") != "")), svc, by_header)
     pu = C.time_ntz(F.col("vals")[svc.columns.index(svc.pickup)])
     do = C.time_ntz(F.col("vals")[svc.columns.index(svc.dropoff)])
     typed = data.select(*C.LANDING, "line_no", _filename(), *C.type_profile(svc, "warehouse"),
-                        pu.alias("_pu"), do.alias("_do"), C.tolerant_bad(svc).alias("_bad"))
+                        pu.alias("_pu"), do.alias("_do"), (C.tolerant_bad(svc) | F.col("_misfit")).alias("_bad"))
     return typed.select(warehouse_key(svc, ids_as_text=True, pickup=F.col("_pu"), dropoff=F.col("_do"))
                         .alias("unique_row_id"), "filename", *svc.columns, F.to_date("_pu").alias(DAY), "_bad")
 
@@ -193,11 +208,11 @@ def stage_batch(spark: SparkSession, keyed: DataFrame, schema: T.StructType, sta
 
 
 def _load_month(spark: SparkSession, root: str, svc: Service, month: str, target_path: str,
-                staging_path: str, profile: str) -> LoadResult:
-    lines = _month_lines(spark, root, svc, [month])
+                staging_path: str, profile: str, files: str | None) -> LoadResult:
+    lines = _month_lines(spark, root, svc, [month], files)
     if lines.isEmpty():
         return LoadResult(svc.name, month, "missing", 0)
-    keyed = (staged_rows if profile == "staged" else warehouse_rows)(lines, svc)
+    keyed = (staged_rows if profile == "staged" else warehouse_rows)(lines, svc, by_header=bool(files))
     schema = _with_day(target_schema(svc, profile))
     # a new, empty staging version is loaded, then merged from
     staged = stage_batch(spark, keyed, schema, staging_path)
@@ -210,12 +225,21 @@ def _load_month(spark: SparkSession, root: str, svc: Service, month: str, target
 
 
 def load_month(spark: SparkSession, root: str, svc: str, month: str, target_path: str,
-               profile: str = "warehouse", staging_path: str | None = None) -> LoadResult:
-    """Load one service-month into ``target_path`` under ``profile`` rules."""
+               profile: str = "warehouse", staging_path: str | None = None, files: str | None = None,
+               table: str | None = None) -> LoadResult:
+    """Load one service-month into ``target_path`` under ``profile`` rules.
+
+    With ``files`` (a folder, file or glob) the month's CSV files are read from there instead of
+    the line table under ``root``, each bound by its own header.  ``table`` names the loaded
+    target in the catalog, with a description on every column."""
     s = service(svc)
     staging_path = staging_path or os.path.join(os.path.dirname(target_path),
                                                 f"{s.name}_tripdata_{month.replace('-', '_')}")
-    return _load_month(spark, root, s, month, target_path, staging_path, profile)
+    result = _load_month(spark, root, s, month, target_path, staging_path, profile, files)
+    if table and result.status == "loaded":
+        W.point_table(spark, table, target_path, schema=described(_with_day(target_schema(s, profile))),
+                      partition_by=[DAY])
+    return result
 
 
 def read_loaded(spark: SparkSession, target_path: str, svc: str, profile: str) -> DataFrame:
@@ -247,8 +271,10 @@ def load_month_warehouse(spark: SparkSession, root: str, svc: str = "yellow", mo
 # ---------------------------------------------------------------- backfill
 
 def backfill(spark: SparkSession, root: str, services=("green", "yellow"),
-             months: list[str] | None = None, target_root: str | None = None) -> list[LoadResult]:
-    """Load a services x months grid as if month by month, in one pass per service.
+             months: list[str] | None = None, target_root: str | None = None,
+             files: str | None = None) -> list[LoadResult]:
+    """Load a services x months grid as if month by month, in one pass per service;
+    ``files`` as in :func:`load_month`.
 
     Each service's cells are parsed together.  Months with a bad line fail and
     contribute nothing.  Of the rest, each key keeps the rows of the earliest
@@ -262,8 +288,8 @@ def backfill(spark: SparkSession, root: str, services=("green", "yellow"),
     out: list[LoadResult] = []
     for name in services:
         svc = service(name)
-        lines = _month_lines(spark, root, svc, months).withColumn("_month", C.file_name_parts()["month"])
-        keyed = stored_side(warehouse_rows(lines.drop("_month"), svc))
+        lines = _month_lines(spark, root, svc, months, files).withColumn("_month", C.file_name_parts()["month"])
+        keyed = stored_side(warehouse_rows(lines.drop("_month"), svc, by_header=bool(files)))
         per_month = {r["_month"]: (r["n"], r["bad"]) for r in
                      keyed.groupBy(C.file_name_parts("filename")["month"].alias("_month"))
                      .agg(F.count(F.lit(1)).alias("n"), F.count_if("_bad").alias("bad")).collect()}
@@ -311,9 +337,11 @@ class LoadFailed(Exception):
 
 def load_csv_replace(spark: SparkSession, root: str, file: str = "yellow_tripdata_2024-02.csv.gz",
                      table_path: str | None = None, chunk_rows: int = 100_000,
-                     table: str = "yellow_taxi_data") -> DataFrame:
+                     table: str = "yellow_taxi_data", files: str | None = None) -> DataFrame:
     """Replace a table with one monthly yellow CSV file's rows plus a 0-based index.
 
+    ``file`` is looked up in the line table under ``root`` or, if given, in the folder ``files``.
+
     Fields bind by header name; a zero fraction reads as an integer; empty
     fields and N/A are NULL; short rows are padded with NULLs; blank lines are
     skipped.  A surplus field, a fractional or non-numeric number or an
@@ -321,7 +349,8 @@ def load_csv_replace(spark: SparkSession, root: str, file: str = "yellow_tripdat
     first replaced by an empty one of the frame's schema, then appended in
     chunks of ``chunk_rows`` (one file each at most); rows per chunk are logged."""
     svc = YELLOW
-    lines = C.latest_landings(read_table(spark, root, "trip_csv_lines").where(F.col("source_file") == file))
+    lines = (landed_lines(spark, files, file) if files else
+             C.latest_landings(read_table(spark, root, "trip_csv_lines").where(F.col("source_file") == file)))
     if lines.isEmpty():
         raise LoadFailed(f"{file}: no such file; the table stays as it was")
     data = C.attach_headers(lines).where(F.col("line") != "")
@@ -566,10 +595,10 @@ def count_vendor_trips_on_layout(spark: SparkSession, root: str, layout: str = "
 # ---------------------------------------------------------------- zone lookup
 
 def store_zone_lookup(spark: SparkSession, root: str, table_path: str | None = None,
-                      table: str = "taxi_zone_lookup") -> DataFrame:
-    """Replace the stored zone table with the delivered lookup and read it back."""
+                      table: str = "taxi_zone_lookup", csv: str | None = None) -> DataFrame:
+    """Replace the stored zone table with the delivered lookup, or that in the file ``csv``, and read it back."""
     table_path = table_path or os.path.join(work_dir(spark, "zones"), table)
-    zones = read_zones(spark, root).select(F.col("LocationID").cast("bigint"), "Borough", "Zone", "service_zone")
+    zones = (scan_csv_inferred(spark, csv) if csv else read_zones(spark, root)).select(F.col("LocationID").cast("bigint"), "Borough", "Zone", "service_zone")
     return W.replace_table(zones.coalesce(1), table, table_path)
 
 

@@ -93,8 +93,12 @@ COUNT_DISTINCT_PICKUP_ZONES_SQL = "SELECT count(DISTINCT PULocationID) AS distin
 
 
 def distinct_vendors_in_days(spark: SparkSession, root: str, time_col: str = "pickup",
-                             first: str = "2024-06-01", last: str = "2024-06-30", sort: bool = True) -> DataFrame:
-    return A.distinct_vendors(read_trips(spark, root, YELLOW), YELLOW, time_col, first, last, sort)
+                             first: str = "2024-06-01", last: str = "2024-06-30", sort: bool = True,
+                             table: DataFrame | None = None, day_col: str | None = None) -> DataFrame:
+    """Vendors with a trip in [first, last] by pickup or drop-off day.  Pass a stored
+    layout as ``table`` (with its ``day_col``) to read only those days."""
+    df = table if table is not None else read_trips(spark, root, YELLOW)
+    return A.distinct_vendors(df, YELLOW, time_col, first, last, sort, day_col)
 
 
 DISTINCT_VENDORS_IN_DAYS_SQL = """

@@ -45,6 +45,42 @@ TEXT_COLUMNS = frozenset({"store_and_fwd_flag"})
 MONEY = T.DecimalType(38, 9)
 
 
+# What the columns of a loaded table mean.
+DESCRIPTIONS = {
+    "unique_row_id": "Content key of the trip",
+    "filename": "File the trip came from",
+    "VendorID": "Provider of the trip record",
+    "tpep_pickup_datetime": "When the meter was switched on",
+    "tpep_dropoff_datetime": "When the meter was switched off",
+    "lpep_pickup_datetime": "When the meter was switched on",
+    "lpep_dropoff_datetime": "When the meter was switched off",
+    "passenger_count": "Passengers, as entered by the driver",
+    "trip_distance": "Miles by the meter",
+    "RatecodeID": "Rate in force at the end of the trip",
+    "store_and_fwd_flag": "Y if the record waited in the vehicle for a connection",
+    "PULocationID": "Zone where the trip began",
+    "DOLocationID": "Zone where the trip ended",
+    "payment_type": "How the passenger paid",
+    "fare_amount": "Fare by time and distance",
+    "extra": "Other extras and surcharges",
+    "mta_tax": "Tax charged by the metered rate",
+    "tip_amount": "Tips paid by card",
+    "tolls_amount": "All tolls of the trip",
+    "ehail_fee": "Fee for trips hailed by app",
+    "improvement_surcharge": "Surcharge at the start of the trip",
+    "total_amount": "All charges but cash tips",
+    "trip_type": "Street hail or dispatch",
+    "congestion_surcharge": "Surcharge for driving in the congestion zone",
+    "pickup_day": "Day the trip began; the table is partitioned by it",
+}
+
+
+def described(schema: T.StructType) -> T.StructType:
+    """``schema`` with a comment on each column that has a description."""
+    return T.StructType([T.StructField(f.name, f.dataType, f.nullable, {"comment": DESCRIPTIONS[f.name]})
+                         if f.name in DESCRIPTIONS else f for f in schema.fields])
+
+
 @dataclass(frozen=True)
 class Service:
     name: str

@@ -8,10 +8,12 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cabstack.operators import merge as M
 from cabstack.plans import loads
 from cabstack.schemas import YELLOW
+from cabstack.sources.files import landed_lines
 from tests.plans import plan_text
 
 
@@ -92,6 +94,66 @@ def test_backfill_equals_month_by_month(spark, root):
     assert sum(r.rows_added for r in again) == 0
 
 
+@pytest.fixture()
+def csv_folder(scratch):
+    # made-up monthly files; the second lists its columns in reverse
+    folder = os.path.join(scratch, "csv")
+    os.makedirs(folder)
+    lines = [LINE.format(d=d, dist=d, pu=7, fare="8.60") for d in (1, 2, 3)]
+    files = {"yellow_tripdata_2040-01-1.csv": [HEADER, lines[0], lines[1]],
+             "yellow_tripdata_2040-01-2.csv": [",".join(reversed(x.split(","))) for x in (HEADER, lines[2])],
+             "yellow_tripdata_2040-02.csv": [HEADER.replace("fare_amount", "fare"), lines[0]]}
+    for name, content in files.items():
+        with open(os.path.join(folder, name), "w") as file:
+            file.write("\n".join(content) + "\n")
+    return folder
+
+
+@pytest.mark.parametrize("profile", ["staged", "warehouse"])
+def test_csv_files_load_by_their_own_headers_into_a_named_table(spark, csv_folder, scratch, profile):
+    target, table = os.path.join(scratch, "out", "trips"), f"yellow_named_{profile}"
+    for added in (3, 0):
+        res = loads.load_month(spark, scratch, "yellow", "2040-01", target, profile, files=csv_folder, table=table)
+        assert (res.status, res.rows_added) == ("loaded", added)
+    rows = spark.sql(f"SELECT trip_distance, fare_amount, PULocationID, day(tpep_pickup_datetime) AS d FROM {table}").collect()
+    assert sorted((float(r.trip_distance), float(r.fare_amount), r.PULocationID, r.d) for r in rows) == \
+        [(1, 8.6, "7", 1), (2, 8.6, "7", 2), (3, 8.6, "7", 3)]
+    assert all(c.description for c in spark.catalog.listColumns(table))
+    # a header without one of the columns fails the month, and an absent month is missing
+    for month, status in (("2040-02", "failed"), ("2040-03", "missing")):
+        assert loads.load_month(spark, scratch, "yellow", month, target, profile, files=csv_folder).status == status
+
+
+def test_backfill_and_replace_from_csv_files(spark, csv_folder, scratch):
+    res = loads.backfill(spark, scratch, ["yellow"], ["2040-01", "2040-02", "2040-03"], os.path.join(scratch, "bf"), csv_folder)
+    assert [(r.status, r.rows_added) for r in res] == [("loaded", 3), ("failed", 0), ("missing", 0)]
+    out = loads.load_csv_replace(spark, scratch, "yellow_tripdata_2040-01-2.csv", os.path.join(scratch, "t"), files=csv_folder)
+    assert [(r["index"], r.trip_distance, r.PULocationID) for r in out.collect()] == [(0, 3.0, 7)]
+    with pytest.raises(loads.LoadFailed):
+        loads.load_csv_replace(spark, scratch, "absent.csv", os.path.join(scratch, "t"), files=csv_folder)
+
+
+def test_lines_of_a_split_file_are_numbered_in_order(spark, scratch):
+    with open(os.path.join(scratch, "long.csv"), "w") as file:
+        file.writelines(f"{n}\n" for n in range(1, 5001))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        lines = landed_lines(spark, scratch, "long.csv")
+        assert lines.select(F.spark_partition_id()).distinct().count() > 1
+        assert lines.where("line_no <> int(line)").count() == 0 and lines.count() == 5000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_zone_lookup_from_its_csv_file(spark, scratch):
+    path = os.path.join(scratch, "zones.csv")
+    with open(path, "w") as file:  # a made-up zone
+        file.write('"LocationID","Borough","Zone","service_zone"\n1,"North","Hill, upper","Boro"\n')
+    out = loads.store_zone_lookup(spark, scratch, os.path.join(scratch, "z"), "zones_from_csv", csv=path)
+    assert [tuple(r) for r in out.collect()] == [(1, "North", "Hill, upper", "Boro")]
+
+
 def test_row_index_is_gap_free_in_order(spark):
     df = spark.range(0, 1000, 3).withColumnRenamed("id", "line_no")
     out = M.with_row_index(df, "line_no", tasks=7).orderBy("line_no").collect()
@@ -110,7 +172,7 @@ def test_csv_replace(spark, root):
 
 
 def test_layouts_prune_days(spark, sf001, scratch):
-    from cabstack.plans.trip_reports import count_vendor_trips
+    from cabstack.plans.trip_reports import count_vendor_trips, distinct_vendors_in_days
     built = loads.build_layouts(spark, sf001, scratch, namespace="trips_test")
     plain = count_vendor_trips(spark, sf001).first()[0]
     for name in ("pickup_day", "pickup_day_vendor"):
@@ -119,6 +181,10 @@ def test_layouts_prune_days(spark, sf001, scratch):
         q = count_vendor_trips(spark, sf001, table=df, day_col="pickup_day")
         assert q.first()[0] == plain
         assert "PartitionFilters: [isnotnull(pickup_day" in plan_text(q)
+    for name, (_, day_col, _) in loads.LAYOUTS.items():
+        by = "dropoff" if name.startswith("dropoff") else "pickup"
+        stored = distinct_vendors_in_days(spark, sf001, by, table=spark.read.parquet(built[name][0]), day_col=day_col)
+        assert stored.collect() == distinct_vendors_in_days(spark, sf001, by).collect()
 
 
 def test_partitioned_layout_table_reads_all_rows(spark, sf001, scratch):
