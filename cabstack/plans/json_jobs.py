@@ -21,6 +21,25 @@ def explode_product_records(spark: SparkSession, root: str) -> DataFrame:
     return P.typed_products(P.product_elements(read_table(spark, root, "product_payloads")))
 
 
+def latest_products(products: DataFrame) -> DataFrame:
+    """Per product_id its latest record, whole, and how often it was seen."""
+    values = ["title", "category", "brand", "price", "rating", "stock", "tags", "payload_id", "fetched_at"]
+    latest = F.max_by(F.struct(*values), F.struct("fetched_at", "payload_id", "position"))
+    return (products.where("product_id IS NOT NULL").groupBy("product_id")
+            .agg(latest.alias("r"), F.count(F.lit(1)).alias("times_seen"))
+            .select("product_id", *(F.col(f"r.{c}").alias(c) for c in values), "times_seen"))
+
+
+def current_product_catalog(spark: SparkSession, root: str, path: str | None = None,
+                            table: str = "product_catalog") -> DataFrame:
+    """One record per product, from its latest download, stored as ``table``.
+
+    Later downloads win; a value that the latest one lacks isn't filled from older ones."""
+    elements = P.product_elements(read_table(spark, root, "product_payloads"), "fetched_at")
+    return W.replace_table(latest_products(P.typed_products(elements)), table,
+                           path or os.path.join(work_dir(spark, "products"), table))
+
+
 def kept_product_columns(spark: SparkSession, root: str, keys=KEPT_KEYS, missing: str = P.DEFAULT_MISSING,
                          out_path: str | None = None) -> DataFrame:
     """Product records cut to a run-time list of keys, written as JSON lines."""
@@ -97,6 +116,14 @@ SELECT payload_id, position,
 FROM e
 """
 
+CURRENT_PRODUCT_CATALOG_SQL = f"""
+SELECT product_id, title, category, brand, price, rating, stock, tags, payload_id, fetched_at, times_seen
+FROM (SELECT r.*, p.fetched_at, count(*) OVER (PARTITION BY product_id) AS times_seen,
+             row_number() OVER (PARTITION BY product_id ORDER BY p.fetched_at DESC, payload_id DESC, position DESC) AS k
+      FROM ({EXPLODE_PRODUCT_RECORDS_SQL}) r JOIN product_payloads p USING (payload_id) WHERE product_id IS NOT NULL)
+WHERE k = 1
+"""
+
 KEPT_PRODUCT_COLUMNS_SQL = _ELEMENTS_SQL + f"""
 SELECT payload_id, position, {_member_text("brand")} AS brand, {_member_text("price")} AS price FROM e
 """

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from cabstack.functions.expressions import day_of
 from cabstack.functions.keys import staged_key, warehouse_key
 from cabstack.operators import merge as M
+from cabstack.operators.analytics import filter_day_between
 from cabstack.session import stored_side
 from cabstack.operators import sinks as W
 from cabstack.schemas import YELLOW, YELLOW_COLUMNS, Service, described, service, target_schema
@@ -553,6 +554,36 @@ SELECT 'dropoff_day_vendor', count(*), count(DISTINCT CAST(tpep_dropoff_datetime
 """
 
 
+#: Questions put to two layouts each: name, layouts, column asked about, first and last day.
+LAYOUT_QUESTIONS = [
+    ("june_vendors", ("plain", "pickup_day"), "tpep_pickup_datetime", "2024-06-01", "2024-06-30"),
+    ("vendor_trips", ("pickup_day", "pickup_day_vendor"), "tpep_pickup_datetime", "2024-06-01", "2025-12-31"),
+    ("march_vendors", ("plain", "dropoff_day_vendor"), "tpep_dropoff_datetime", "2024-03-01", "2024-03-15"),
+]
+
+
+def compare_layout_reads(spark: SparkSession, root: str, vendor: int = 1, questions=None,
+                         base: str | None = None) -> DataFrame:
+    """What each question's layouts answer, and how many days and bytes they read for it.
+
+    ``vendor_trips`` counts the trips of ``vendor``, the others distinct vendors, NULL being
+    one. Bytes are the sizes of the files in the days that are read; a plain copy is read whole."""
+    built = build_layouts(spark, root, base or work_dir(spark, "layouts"))
+    out = []
+    for question, layouts, time_col, first, last in questions or LAYOUT_QUESTIONS:
+        for layout in layouts:
+            day_col = LAYOUTS[layout][1]
+            stored = spark.read.parquet(built[layout][0])
+            asked = filter_day_between(stored, time_col, first, last, day_col)
+            answer = (F.count_if(F.col("VendorID") == vendor) if question == "vendor_trips"
+                      else F.count_distinct(F.struct("VendorID")))
+            days = F.count_distinct(day_col) if day_col else F.lit(1)
+            found = asked.agg(answer.alias("answer"), days.alias("days")).first()
+            files = (asked if day_col else stored).select("_metadata.file_path", "_metadata.file_size").distinct()
+            out.append((question, layout, found.answer, found.days, files.agg(F.sum("file_size")).first()[0] or 0))
+    return spark.createDataFrame(out, "question string, layout string, answer bigint, partitions_read bigint, bytes_read bigint")
+
+
 def partition_row_counts(spark: SparkSession, root: str, table: str = "yellow_tripdata_partitioned",
                          path: str | None = None) -> DataFrame:
     """Rows per pickup-day partition of the trips, largest first.

@@ -27,22 +27,22 @@ def product_list(body: str | Column = "body") -> Column:
     return F.coalesce(_get(v, "$", "array<variant>"), _get(v, "$.products", "array<variant>"))
 
 
-def product_elements(payloads: DataFrame) -> DataFrame:
-    """One row per element of every payload's product list: payload_id,
-    position (0-based) and the element as VARIANT ``e``."""
-    return payloads.select("payload_id", F.posexplode(product_list("body")).alias("position", "e")) \
+def product_elements(payloads: DataFrame, *also: str) -> DataFrame:
+    """One row per element of every payload's product list: payload_id, the
+    payload's columns ``also``, position (0-based) and the element as VARIANT ``e``."""
+    return payloads.select("payload_id", *also, F.posexplode(product_list("body")).alias("position", "e")) \
         .withColumn("position", F.col("position").cast("int"))
 
 
 def typed_products(elements: DataFrame) -> DataFrame:
-    """Typed product columns; a path into a non-object element reads as NULL, so
-    such elements keep only payload_id and position."""
+    """Typed product columns after those that came with the element; a path into a
+    non-object element reads as NULL, so such elements keep only the latter."""
     e = F.col("e")
 
     def g(path, typ):
         return _get(e, path, typ)
     return elements.select(
-        "payload_id", "position",
+        *(c for c in elements.columns if c != "e"),
         g("$.id", "bigint").alias("product_id"),
         g("$.title", "string").alias("title"),
         g("$.category", "string").alias("category"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from cabstack.plans import checks, csv_jobs, json_jobs, loads, retrieval_jobs, trip_reports
+from cabstack.plans import checks, csv_jobs, json_jobs, loads, planning, retrieval_jobs, trip_reports
 from tests.compare import assert_same, duck
 
 PAIRS = [
@@ -70,6 +70,10 @@ PAIRS = [
     (loads.load_month_warehouse, loads.LOAD_MONTH_WAREHOUSE_SQL),
     (csv_jobs.parse_trip_csv_tolerant, csv_jobs.PARSE_TRIP_CSV_TOLERANT_SQL),
     (loads.backfill_months, loads.BACKFILL_MONTHS_SQL),
+    (planning.build_trip_facts, planning.BUILD_TRIP_FACTS_SQL),
+    (planning.daily_volume_check, planning.DAILY_VOLUME_CHECK_SQL),
+    (planning.zone_travel_times, planning.ZONE_TRAVEL_TIMES_SQL),
+    (json_jobs.current_product_catalog, json_jobs.CURRENT_PRODUCT_CATALOG_SQL),
 ]
 
 IDS = [p[0].__name__ for p in PAIRS]
