@@ -53,7 +53,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
             local = len(before) - len(before.rstrip(_LOCAL))
             if local:
                 found.append((m.start() - local, 0, m.end()))
-                free = m.end()
+            free = m.end() if local else m.start() + 1  # no local part goes back beyond an @
     if _DIGIT.search(text):
         for m in _IP.finditer(text):
             if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split(".")):
