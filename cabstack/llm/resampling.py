@@ -103,10 +103,15 @@ def resample(docs: DataFrame, target: str, share: float) -> DataFrame:
     return drawn.withColumn("kept", F.col("draw") >= F.lit(last))
 
 
-def document_resampling(spark: SparkSession, root: str) -> DataFrame:
-    """Draw as large a share of all documents as that of good ones among the labelled."""
+def document_resampling(spark: SparkSession, root: str, max_target: int = 20_000) -> DataFrame:
+    """Draw as large a share of all documents as that of good ones among the labelled.
+
+    The target model learns from at most ``max_target`` good documents, chosen by a hash of
+    their ids; that bound lets their ids travel to every task, so that no text is shuffled.
+    """
     labels = (spark.read.parquet(f"{root}/labels.parquet").where("doc_id is not null and quality is not null")
               .groupBy("doc_id").agg((F.min("quality") == 1).alias("good")))
     share = labels.agg(F.avg(F.col("good").cast("int"))).first()[0]
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    return resample(docs.join(labels, "doc_id", "left"), "good", 0.5 if share is None else share)
+    target = labels.where("good").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_target)
+    return resample(docs.join(F.broadcast(target), "doc_id", "left"), "good", 0.5 if share is None else share)
