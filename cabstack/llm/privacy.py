@@ -1,9 +1,9 @@
 """Find and mask personal data, and the words that would still give it away.
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers. Around each
-of them, words are tested by how often they occur in the corpus without that same address or
-number: a word that mostly occurs together with one of them reveals it even after the
-address itself is masked, so such words are masked too.
+of them, words are tested by how often they occur in the corpus without it: a word that mostly
+occurs together with one address or number, or mostly in texts with any personal data, reveals
+it even after the address itself is masked, so such words are masked too.
 """
 
 from __future__ import annotations
@@ -23,9 +23,10 @@ TERM = "term"
 #: Words on either side of an address or number that are tested, and their least length in bytes.
 WINDOW = 8
 MIN_TERM = 4
-#: A word reveals an address or number if it is near it in so many different texts, and in this share of all documents with the word.
-MIN_TEXTS = 3
+#: A word reveals an address or number if it occurs with it in this share of all documents with the word.
 DISCLOSURE = 0.5
+#: Documents without personal data that every word is taken to have on top of those counted.
+SMOOTHING = 0.5
 #: Bits of the filter that keeps uninteresting words out of the counting shuffle (1 MiB).
 FILTER_BITS = 23
 
@@ -73,8 +74,8 @@ def _identity(text: str, start: int, kind: int, end: int) -> int:
     return int.from_bytes(hashlib.md5(f"{KINDS[kind]}:{value}".encode()).digest()[:8], "little", signed=True)
 
 
-def nearby_terms(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """The words near each span: the span's identity, the word's hash, and where it stands."""
+def nearby_terms(text: str, spans: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of the words near any span."""
     raw = text.encode()
     words = Words([raw], letters_only=True)
     if len(raw) == len(text):
@@ -83,46 +84,51 @@ def nearby_terms(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
         points = np.concatenate([[0], np.cumsum((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80)])
         start, end = points[words.start], points[words.end]
     free = words.end - words.start >= MIN_TERM
+    near = np.zeros(len(start), bool)
     for a, _, b in spans:
-        free[np.searchsorted(end, a, "right"):np.searchsorted(start, b)] = False
-    out = []
-    for a, kind, b in spans:
         left, right = np.searchsorted(end, a, "right"), np.searchsorted(start, b)
-        near = [k for k in (*range(max(0, left - WINDOW), left), *range(right, min(len(start), right + WINDOW))) if free[k]]
-        entity = _identity(text, a, kind, b)
-        out += [{"entity": entity, "term": int(words.hash[k].astype(np.int64)), "start": int(start[k]), "end": int(end[k])} for k in near]
-    return out
+        free[left:right] = False
+        near[max(0, left - WINDOW):right + WINDOW] = True
+    free &= near
+    return words.hash[free].view(np.int64), start[free], end[free]
 
 
-_NEAR = "array<struct<entity:bigint,term:bigint,start:int,`end`:int>>"
+_NEAR = "array<struct<term:bigint,start:int,`end`:int>>"
 
 
 def find_base(docs: DataFrame) -> DataFrame:
-    """``doc_id``, counts per kind, spans, and the words near them, for every document.
+    """``doc_id``, counts per kind, spans, their identities, and the words near them, for every document.
 
     ``text_key`` names texts with personal data by their digest; it is null for all others.
     """
     def make():
         def handle(batch):
-            rows = {k: [] for k in ("spans", "near", "key")}
+            rows = {k: [] for k in ("spans", "entities", "key")}
+            near = [(np.empty(0, np.int64),) * 3]
+            offsets = np.zeros(batch.num_rows + 1, np.int32)
             counts = np.zeros((batch.num_rows, len(KINDS)), np.int64)
             for n, text in enumerate(batch.column("text").to_pylist()):
                 spans = base_spans(text or "")
                 for _, kind, _ in spans:
                     counts[n, kind] += 1
                 rows["spans"].append([{"start": a, "kind": k, "end": b} for a, k, b in spans])
-                rows["near"].append(nearby_terms(text, spans) if spans else [])
+                rows["entities"].append(sorted({_identity(text, *s) for s in spans}))
+                if spans:
+                    near.append(nearby_terms(text, spans))
+                offsets[n + 1] = offsets[n] + (len(near[-1][0]) if spans else 0)
                 rows["key"].append(hashlib.md5(text.encode()).hexdigest() if spans else None)
             span = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
-            near = pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]))
+            term, start, end = map(np.concatenate, zip(*near))
+            words = pa.StructArray.from_arrays([pa.array(term), pa.array(start, pa.int32()), pa.array(end, pa.int32())], ["term", "start", "end"])
             return pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(c) for c in counts.T), pa.array(rows["spans"], span),
-                 pa.array(rows["near"], near), pa.array(rows["key"], pa.string())],
-                ["doc_id", *(f"n_{k}" for k in KINDS), "base", "near", "text_key"])
+                 pa.array(rows["entities"], pa.list_(pa.int64())), pa.ListArray.from_arrays(pa.array(offsets), words),
+                 pa.array(rows["key"], pa.string())],
+                ["doc_id", *(f"n_{k}" for k in KINDS), "base", "entities", "near", "text_key"])
         return handle
     return map_slices(docs.select("doc_id", "text"), make,
                       f"doc_id {dict(docs.dtypes)['doc_id']}, {', '.join(f'n_{k} long' for k in KINDS)}, "
-                      f"base array<struct<start:int,kind:int,`end`:int>>, near {_NEAR}, text_key string")
+                      f"base array<struct<start:int,kind:int,`end`:int>>, entities array<bigint>, near {_NEAR}, text_key string")
 
 
 def document_frequency(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -158,15 +164,38 @@ def document_frequency(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def revealing_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``text_key`` with ``terms``, the spans of words that reveal personal data near them."""
-    near = (found.where("text_key is not null").groupBy("text_key").agg(F.first("near").alias("near"), F.count(F.lit(1)).alias("n")))
-    near = stage(near.select("text_key", "n", F.explode("near").alias("x")).select("text_key", "n", "x.*"), "near-terms")
-    once = near.select("entity", "term", "text_key", "n").distinct()
-    joint = stage(once.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_texts"), F.sum("n").alias("n_both"))
-                  .where(F.col("n_texts") >= MIN_TEXTS), "joint-terms")
-    everywhere = document_frequency(docs, joint.select("term").distinct())
-    revealing = joint.join(everywhere, "term").where(F.col("n_both") >= DISCLOSURE * F.col("n_docs")).select("entity", "term")
-    return (near.join(revealing, ["entity", "term"]).groupBy("text_key")
+    """``text_key`` with ``terms``, the spans of words that reveal personal data near them.
+
+    A word reveals an address or number if most documents with the word hold that one; a word of
+    a single text always does. It also does if far more documents with the word hold personal data of
+    any kind than documents at large, which finds names that stand with a new address each time.
+    """
+    texts = stage(found.where("text_key is not null").groupBy("text_key")
+                  .agg(F.first("entities").alias("entities"), F.first("near").alias("near"), F.count(F.lit(1)).alias("n")), "private-texts")
+    near = texts.select("text_key", F.explode("near").alias("x")).select("text_key", "x.*")
+    once = texts.select("text_key", "n", F.explode(F.array_distinct("near.term")).alias("term"))
+    pooled = stage(once.groupBy("term").agg(F.count(F.lit(1)).alias("n_texts"), F.sum("n").alias("n_private")), "private-terms")
+    counts = stage(pooled.join(document_frequency(docs, pooled.select("term")), "term"), "term-counts")
+    mostly = F.col("n_both") >= DISCLOSURE * (F.col("n_docs") + SMOOTHING)
+
+    # an address of one text needs no counting: its documents are that text's copies
+    in_text = (once.join(counts.where(F.col("n_docs") + SMOOTHING <= F.col("n_private") / DISCLOSURE), "term")
+               .withColumn("n_both", F.col("n")).where(mostly).select("text_key", "term"))
+    holders = texts.select("text_key", F.explode("entities").alias("entity"))
+    shared = stage(holders.join(holders.groupBy("entity").count().where("count > 1").select("entity"), "entity"), "shared-entities")
+    pairs = shared.join(once, "text_key")
+    joint = (pairs.groupBy("entity", "term").agg(F.sum("n").alias("n_both")).join(counts, "term").where(mostly).select("entity", "term"))
+    with_shared = pairs.join(joint, ["entity", "term"]).select("text_key", "term")
+
+    private, whole = found.agg(F.count("text_key"), F.count(F.lit(1))).first()
+    chance = private / max(whole, 1)
+    # where personal data is common, words meet it by accident, so more texts have to agree
+    trust = F.col("n_texts") * (1 - chance) ** 2 / (F.col("n_texts") * (1 - chance) ** 2 + SMOOTHING)
+    excess = trust * (F.col("n_private") / F.col("n_docs") - chance)
+    anywhere = once.join(counts.where(excess > DISCLOSURE * (1 - chance)).select("term"), "term").select("text_key", "term")
+
+    revealing = in_text.unionByName(with_shared).unionByName(anywhere).distinct()
+    return (near.join(revealing, ["text_key", "term"]).groupBy("text_key")
             .agg(F.array_sort(F.collect_set(F.struct("start", F.lit(len(KINDS)).alias("kind"), "end"))).alias("terms")))
 
 

@@ -174,6 +174,16 @@ def test_words_that_reveal_an_address_are_masked(spark, docs, empty):
     assert privacy.personal_data(empty).count() == 0 and privacy.personal_data(docs).count() == docs.count()
 
 
+def test_names_beside_rare_addresses_are_masked(spark):
+    # invented people and addresses; every address occurs in one text
+    made = [(0, f"{prose(0, 30)} quillfeather writes from q@mail.example {prose(50, 30)}")]
+    made += [(i, f"{prose(i, 30)} thistlewood writes from t{i}@mail.example {prose(i + 50, 30)}") for i in range(1, 5)]
+    made += [(i, prose(i, 60) + " writes from") for i in range(5, 60)]
+    for r in privacy.mask_documents(spark.createDataFrame(made, "doc_id long, text string")).collect():
+        assert "quillfeather" not in r.text and "thistlewood" not in r.text
+        assert "writes from" in r.text and sum(w in r.text.split() for w in WORDS) > 5
+
+
 def test_tokens_equal_the_tokenizers_library(docs, empty):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
