@@ -1,9 +1,10 @@
 """Find and mask personal data, and the words that would still give it away.
 
-Patterns find e-mail addresses, IP addresses, card numbers and phone numbers. Around each
-of them, words are tested by how often they occur in the corpus without it: a word that mostly
+Patterns find e-mail addresses, IP addresses, card numbers and phone numbers. All words of texts
+with any of them are tested by how often they occur in the corpus without it: a word that mostly
 occurs together with one address or number, or mostly in texts with any personal data, reveals
-it even after the address itself is masked, so such words are masked too.
+it even after the address itself is masked, so such words are masked too, wherever they stand
+in these texts.
 """
 
 from __future__ import annotations
@@ -20,9 +21,6 @@ from cabstack.llm.common import Words, as_bytes, map_slices, stage
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
-#: Words on either side of an address or number that are tested, and their least length in bytes.
-WINDOW = 8
-MIN_TERM = 4
 #: A word reveals an address or number if it occurs with it in this share of all documents with the word.
 DISCLOSURE = 0.5
 #: Documents without personal data that every word is taken to have on top of those counted.
@@ -74,8 +72,8 @@ def _identity(text: str, start: int, kind: int, end: int) -> int:
     return int.from_bytes(hashlib.md5(f"{KINDS[kind]}:{value}".encode()).digest()[:8], "little", signed=True)
 
 
-def nearby_terms(text: str, spans: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, start and end of the words near any span."""
+def open_words(text: str, spans: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of all words outside the spans."""
     raw = text.encode()
     words = Words([raw], letters_only=True)
     if len(raw) == len(text):
@@ -83,28 +81,24 @@ def nearby_terms(text: str, spans: list[tuple[int, int, int]]) -> tuple[np.ndarr
     else:  # from bytes to code points
         points = np.concatenate([[0], np.cumsum((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80)])
         start, end = points[words.start], points[words.end]
-    free = words.end - words.start >= MIN_TERM
-    near = np.zeros(len(start), bool)
+    free = np.ones(len(start), bool)
     for a, _, b in spans:
-        left, right = np.searchsorted(end, a, "right"), np.searchsorted(start, b)
-        free[left:right] = False
-        near[max(0, left - WINDOW):right + WINDOW] = True
-    free &= near
+        free[np.searchsorted(end, a, "right"):np.searchsorted(start, b)] = False
     return words.hash[free].view(np.int64), start[free], end[free]
 
 
-_NEAR = "array<struct<term:bigint,start:int,`end`:int>>"
+_WORDS = "array<struct<term:bigint,start:int,`end`:int>>"
 
 
 def find_base(docs: DataFrame) -> DataFrame:
-    """``doc_id``, counts per kind, spans, their identities, and the words near them, for every document.
+    """``doc_id``, counts per kind, spans, their identities, and the words outside them, for every document.
 
     ``text_key`` names texts with personal data by their digest; it is null for all others.
     """
     def make():
         def handle(batch):
             rows = {k: [] for k in ("spans", "entities", "key")}
-            near = [(np.empty(0, np.int64),) * 3]
+            open_ = [(np.empty(0, np.int64),) * 3]
             offsets = np.zeros(batch.num_rows + 1, np.int32)
             counts = np.zeros((batch.num_rows, len(KINDS)), np.int64)
             for n, text in enumerate(batch.column("text").to_pylist()):
@@ -114,27 +108,27 @@ def find_base(docs: DataFrame) -> DataFrame:
                 rows["spans"].append([{"start": a, "kind": k, "end": b} for a, k, b in spans])
                 rows["entities"].append(sorted({_identity(text, *s) for s in spans}))
                 if spans:
-                    near.append(nearby_terms(text, spans))
-                offsets[n + 1] = offsets[n] + (len(near[-1][0]) if spans else 0)
+                    open_.append(open_words(text, spans))
+                offsets[n + 1] = offsets[n] + (len(open_[-1][0]) if spans else 0)
                 rows["key"].append(hashlib.md5(text.encode()).hexdigest() if spans else None)
             span = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
-            term, start, end = map(np.concatenate, zip(*near))
+            term, start, end = map(np.concatenate, zip(*open_))
             words = pa.StructArray.from_arrays([pa.array(term), pa.array(start, pa.int32()), pa.array(end, pa.int32())], ["term", "start", "end"])
             return pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(c) for c in counts.T), pa.array(rows["spans"], span),
                  pa.array(rows["entities"], pa.list_(pa.int64())), pa.ListArray.from_arrays(pa.array(offsets), words),
                  pa.array(rows["key"], pa.string())],
-                ["doc_id", *(f"n_{k}" for k in KINDS), "base", "entities", "near", "text_key"])
+                ["doc_id", *(f"n_{k}" for k in KINDS), "base", "entities", "words", "text_key"])
         return handle
     return map_slices(docs.select("doc_id", "text"), make,
                       f"doc_id {dict(docs.dtypes)['doc_id']}, {', '.join(f'n_{k} long' for k in KINDS)}, "
-                      f"base array<struct<start:int,kind:int,`end`:int>>, entities array<bigint>, near {_NEAR}, text_key string")
+                      f"base array<struct<start:int,kind:int,`end`:int>>, entities array<bigint>, words {_WORDS}, text_key string")
 
 
 def document_frequency(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """``term`` and ``n_docs``, the number of documents with it, for the given word hashes.
 
-    A fixed-size bit filter made of ``terms`` lets tasks drop nearly all other words before
+    A fixed-size bit filter made of ``terms`` lets tasks drop most other words before
     anything is shuffled; however many terms there are, the counts stay exact.
     """
     slot = F.shiftrightunsigned("term", 64 - FILTER_BITS)
@@ -164,16 +158,16 @@ def document_frequency(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def revealing_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``text_key`` with ``terms``, the spans of words that reveal personal data near them.
+    """``text_key`` with ``terms``, the spans of words that reveal personal data in their text.
 
     A word reveals an address or number if most documents with the word hold that one; a word of
     a single text always does. It also does if far more documents with the word hold personal data of
     any kind than documents at large, which finds names that stand with a new address each time.
     """
     texts = stage(found.where("text_key is not null").groupBy("text_key")
-                  .agg(F.first("entities").alias("entities"), F.first("near").alias("near"), F.count(F.lit(1)).alias("n")), "private-texts")
-    near = texts.select("text_key", F.explode("near").alias("x")).select("text_key", "x.*")
-    once = texts.select("text_key", "n", F.explode(F.array_distinct("near.term")).alias("term"))
+                  .agg(F.first("entities").alias("entities"), F.first("words").alias("words"), F.count(F.lit(1)).alias("n")), "private-texts")
+    words = texts.select("text_key", F.explode("words").alias("x")).select("text_key", "x.*")
+    once = texts.select("text_key", "n", F.explode(F.array_distinct("words.term")).alias("term"))
     pooled = stage(once.groupBy("term").agg(F.count(F.lit(1)).alias("n_texts"), F.sum("n").alias("n_private")), "private-terms")
     counts = stage(pooled.join(document_frequency(docs, pooled.select("term")), "term"), "term-counts")
     mostly = F.col("n_both") >= DISCLOSURE * (F.col("n_docs") + SMOOTHING)
@@ -195,7 +189,7 @@ def revealing_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
     anywhere = once.join(counts.where(excess > DISCLOSURE * (1 - chance)).select("term"), "term").select("text_key", "term")
 
     revealing = in_text.unionByName(with_shared).unionByName(anywhere).distinct()
-    return (near.join(revealing, ["text_key", "term"]).groupBy("text_key")
+    return (words.join(revealing, ["text_key", "term"]).groupBy("text_key")
             .agg(F.array_sort(F.collect_set(F.struct("start", F.lit(len(KINDS)).alias("kind"), "end"))).alias("terms")))
 
 

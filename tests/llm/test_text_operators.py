@@ -184,6 +184,14 @@ def test_names_beside_rare_addresses_are_masked(spark):
         assert "writes from" in r.text and sum(w in r.text.split() for w in WORDS) > 5
 
 
+def test_revealing_words_are_masked_in_the_whole_text(spark):
+    # invented people and addresses
+    made = [(i, f"Quillfeather {prose(i, 30)} Bo writes from q@mail.example {prose(i + 50, 300)} quillfeather, Bo") for i in range(4)]
+    made += [(i, prose(i, 60) + " writes from") for i in range(4, 60)]
+    for r in privacy.mask_documents(spark.createDataFrame(made, "doc_id long, text string")).collect():
+        assert "uillfeather" not in r.text and "Bo" not in r.text and r.text.count("[TERM]") == 4 * (r.doc_id < 4)
+
+
 def test_tokens_equal_the_tokenizers_library(docs, empty):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
