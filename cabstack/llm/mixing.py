@@ -1,9 +1,10 @@
 """Sample a corpus to target shares of sources, languages and topics.
 
 Token weights are raked (iterative proportional fitting): each pass scales the weights so
-that one marginal after the other meets its target, until all of them do. Documents are then
-drawn with probabilities that carry the raked weights into the sample. All passes work on
-one row per combination of source, language and topic, never on documents.
+that one marginal after the other meets its target, until all of them do. No combination of
+source, language and topic can give more tokens than it has, so the scarcest value decides how
+much of the corpus stays. Documents are then drawn with probabilities that carry the raked
+weights into the sample. All passes work on one row per combination, never on documents.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ MARGINS = ("source", "lang", "topic")
 #: Marginals count as met when none is off by more than this share of its target.
 TOLERANCE = 1e-3
 MAX_SWEEPS = 50
+#: Part of the largest possible sample that is drawn; the last tenth would take several times as many passes.
+ROOM = 0.9
+#: After so many passes without an end, the sample is made smaller.
+PATIENCE = 8
 
 
 def opening_topic(text: str = "text", topics: int = 8) -> Column:
@@ -42,7 +47,10 @@ def tempered_shares(cells: DataFrame, margin: str, power: float) -> DataFrame:
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
-    """``cells`` with a ``weight``: their tokens scaled until every marginal has its target share.
+    """``cells`` with a ``weight``, their tokens scaled until every marginal has its target share, and a ``probability``.
+
+    The probability is the part of a cell's tokens that the sample takes. Samples are nearly as large as the
+    value with the fewest tokens for its target allows, or smaller if the marginals can't all be met so.
 
     ``cells`` has the marginal columns and positive ``tokens``; each target has a value of its marginal
     and a ``share``. A null is a value of its own. Values without a target get weight zero,
@@ -50,60 +58,48 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     contradict each other (an empty combination), the last of ``MAX_SWEEPS`` passes stands.
     """
     total = cells.agg(F.sum("tokens")).first()[0]
-    raked = cells.withColumn("weight", F.col("tokens").cast("double"))
+    raked = cells.withColumn("pull", F.lit(1.0))
     if not total:
-        return raked
-    present = {}
+        return raked.select(*cells.columns, F.col("tokens").cast("double").alias("weight"), F.col("pull").alias("probability"))
+    taken = F.col("tokens") * F.least(F.lit(1.0), F.col("pull"))
+    present, size = {}, 1 / ROOM
     for margin, target in targets.items():
         here = target.join(cells.select(F.col(margin).alias("value")).distinct(),
                            F.col(margin).eqNullSafe(F.col("value")), "left_semi").where("share > 0")
         here = stage(here, "mix-targets")
         sum_ = here.agg(F.sum("share")).first()[0]
         present[margin] = here.select(F.col(margin).alias("value"), (F.col("share") * F.lit(total / (sum_ or 1))).alias("goal"))
-    for _ in range(MAX_SWEEPS):
+        has = cells.groupBy(F.col(margin).alias("v")).agg(F.sum("tokens").alias("has"))
+        size = min(size, present[margin].join(has, F.col("value").eqNullSafe(F.col("v"))).agg(F.min(F.col("has") / F.col("goal"))).first()[0] or 1.0)
+    size = min(1.0, size * ROOM)
+    for sweep in range(1, MAX_SWEEPS + 1):
         gaps = []
         for margin, goal in present.items():
-            now = raked.groupBy(F.col(margin).alias("value")).agg(F.sum("weight").alias("now"))
+            now = raked.groupBy(F.col(margin).alias("value")).agg(F.sum(taken).alias("now"))
             scale = (now.join(goal.withColumnRenamed("value", "v"), F.col("value").eqNullSafe(F.col("v")), "left")
-                     .select("value", F.when(F.col("now") > 0, F.coalesce("goal", F.lit(0.0)) / F.col("now"))
+                     .select("value", F.when(F.col("now") > 0, F.coalesce("goal", F.lit(0.0)) * F.lit(size) / F.col("now"))
                              .otherwise(0.0).alias("scale")))
             gap = f"gap_{margin}"
             raked = (raked.join(scale, F.col(margin).eqNullSafe(F.col("value")))
-                     .withColumn("weight", F.col("weight") * F.col("scale"))
-                     .withColumn(gap, F.abs(F.col("scale") - 1)).drop("value", "scale"))
+                     .withColumn("pull", F.col("pull") * F.col("scale"))
+                     .withColumn(gap, F.col("scale") - 1).drop("value", "scale"))
             gaps.append(gap)
         raked = stage(raked, "mix-sweep")
-        worst = raked.where("weight > 0").agg(F.max(F.greatest(*gaps, F.lit(0.0)))).first()[0]
+        short, over = raked.where("pull > 0").agg(F.max(F.greatest(*gaps, F.lit(0.0))), F.min(F.least(*gaps, F.lit(0.0)))).first()
         raked = raked.drop(*gaps)
-        if worst is None or worst < TOLERANCE:
+        if short is None or max(short, -over) < TOLERANCE:
             break
-    return raked
+        if sweep % PATIENCE == 0 and sweep < MAX_SWEEPS:
+            size *= min(0.9, 1 / (1 + short))
+    return raked.select(*cells.columns, (taken / F.lit(size)).alias("weight"), F.least(F.lit(1.0), F.col("pull")).alias("probability"))
 
 
-def inclusion_scale(cells: DataFrame, keep: float) -> float:
-    """The factor that turns weights per token into probabilities, at most 1, that keep a share of all tokens."""
-    rate = F.col("weight") / F.col("tokens")
-    total, least = cells.where("weight > 0").agg(F.sum("tokens"), F.min(rate)).first()
-    if not total:
-        return 1.0
-    whole = cells.agg(F.sum("tokens")).first()[0]
-    lo, hi = min(keep, 1 / least), 1 / least
-    for _ in range(4):
-        tries = [lo * (hi / lo) ** (k / 32) for k in range(33)]
-        kept = cells.agg(*(F.sum(F.col("tokens") * F.least(F.lit(1.0), rate * F.lit(t))).alias(f"k{i}")
-                           for i, t in enumerate(tries))).first()
-        above = next((i for i, x in enumerate(kept) if x >= keep * whole), 32)
-        lo, hi = tries[max(0, above - 1)], tries[above]
-    return hi
-
-
-def with_probabilities(docs: DataFrame, targets: dict[str, DataFrame] | None = None, keep: float = 0.8,
-                       power: float = 0.7) -> DataFrame:
+def with_probabilities(docs: DataFrame, targets: dict[str, DataFrame] | None = None, power: float = 0.7) -> DataFrame:
     """``docs`` with the columns ``mix_tokens``, ``mix_topic``, ``mix_weight``, ``mix_probability`` and ``mix_selected``.
 
     ``targets`` holds the wanted shares per marginal (``source``, ``lang``, ``topic``); by
-    default every marginal's present shares are flattened with ``power``. About ``keep`` of
-    all tokens stay. The draw depends on ``doc_id`` alone, so reruns and repeated rows agree.
+    default every marginal's present shares are flattened with ``power``. How many
+    tokens stay follows from the targets. The draw depends on ``doc_id`` alone, so reruns and repeated rows agree.
     Nulls count as one more source, language or topic. Documents without words have nothing to
     weigh and are always kept.
     """
@@ -112,12 +108,12 @@ def with_probabilities(docs: DataFrame, targets: dict[str, DataFrame] | None = N
                   .agg(F.sum("mix_tokens").alias("tokens")), "mix-cells")
     targets = targets or {m: tempered_shares(cells, m, power) for m in MARGINS}
     raked = rake(cells, targets)
-    scale = inclusion_scale(raked, keep)
-    rates = raked.select(*(F.col(m).alias(f"cell_{m}") for m in MARGINS), (F.col("weight") / F.col("tokens")).alias("mix_weight"))
+    rates = raked.select(*(F.col(m).alias(f"cell_{m}") for m in MARGINS), (F.col("weight") / F.col("tokens")).alias("mix_weight"),
+                         F.col("probability").alias("cell_probability"))
     own = {"source": "source", "lang": "lang", "topic": "mix_topic"}
     match = reduce(Column.__and__, (F.col(own[m]).eqNullSafe(F.col(f"cell_{m}")) for m in MARGINS))
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("mix")), 11) / F.lit(float(1 << 53))
-    chance = F.when(F.col("mix_tokens") == 0, 1.0).otherwise(F.least(F.lit(1.0), F.col("mix_weight") * F.lit(scale)))
+    chance = F.when(F.col("mix_tokens") == 0, 1.0).otherwise(F.col("cell_probability"))
     return (sized.join(rates, match, "left").withColumn("mix_probability", F.coalesce(chance, F.lit(0.0)))
             .withColumn("mix_selected", draw < F.col("mix_probability"))
             .select(*docs.columns, "mix_tokens", "mix_topic", "mix_weight", "mix_probability", "mix_selected"))

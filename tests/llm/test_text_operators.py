@@ -77,6 +77,17 @@ def test_raked_weights_meet_their_targets(spark, docs, empty):
     assert mixing.with_probabilities(empty).count() == 0
 
 
+def test_sample_meets_targets_on_skewed_sources(spark):
+    made = [(i, prose(i, 50), "en" if i % 3 else "de", "big" if i % 10 else "small") for i in range(400)]
+    mixed = mixing.with_probabilities(spark.createDataFrame(made, "doc_id long, text string, lang string, source string"),
+                                      {"source": spark.createDataFrame([("big", .5), ("small", .5)], "source string, share double"),
+                                       "lang": spark.createDataFrame([("en", .4), ("de", .6)], "lang string, share double")}).toPandas()
+    expected = mixed.mix_tokens * mixed.mix_probability
+    assert mixed.mix_probability.max() <= 1 and expected.sum() > 0.1 * mixed.mix_tokens.sum()
+    assert abs(expected[mixed.source == "small"].sum() / expected.sum() - 0.5) < 0.002
+    assert abs(expected[mixed.lang == "de"].sum() / expected.sum() - 0.6) < 0.002
+
+
 def test_toxicity_learns_marked_words(spark, docs, empty):
     # made-up labels: texts with the word "grimble" are marked
     made = [(i, prose(i, 40) + (" grimble" if i % 3 == 0 else "")) for i in range(600)]
