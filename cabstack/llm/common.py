@@ -9,7 +9,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstack.session import checkpoint_root
@@ -45,17 +45,21 @@ def id_bucket(column: str | Column, n: int) -> Column:
     return F.pmod(F.crc32(F.col(column).cast("string") if isinstance(column, str) else column), F.lit(n))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on the bytes of an Arrow batch to ``BATCH_BYTES``; it stays so,
+    since plans read the limit when they run."""
+    size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(_BATCH_LIMIT))
+    if not 0 < size <= BATCH_BYTES:
+        spark.conf.set(_BATCH_LIMIT, f"{BATCH_BYTES}b")
+
+
 def map_slices(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]],
                schema: str, text: str = "text") -> DataFrame:
     """Run a function over every Arrow batch of ``df``, in slices of bounded text size.
 
     ``make`` runs once a task and returns the function; it is the place to load models.
-    The session's limit on the bytes of an Arrow batch is lowered for this, and stays so.
     """
-    conf = df.sparkSession.conf
-    size = df.sparkSession._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(conf.get(_BATCH_LIMIT))
-    if not 0 < size <= BATCH_BYTES:
-        conf.set(_BATCH_LIMIT, f"{BATCH_BYTES}b")
+    bound_batches(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         handle = make()
