@@ -116,7 +116,7 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, entries: i
         met = stage((now if met is None else met.union(now)).groupBy("entry").agg(F.sum("n").alias("n")), "phrase-entries")
         new = met.where(F.col("n") >= least).groupBy(F.shiftright("entry", 15).alias("row")).agg(
             F.bitmap_construct_agg(F.col("entry").bitwiseAND(_BITMAP - 1)).alias("bits"))
-        for row in new.toLocalIterator():
+        for row in new.collect():  # at most as many bits as the table has entries
             bits = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little").astype(bool)
             part = reached[row.row * _BITMAP:(row.row + 1) * _BITMAP]
             late = bits[:len(part)] & (part == NEVER)
