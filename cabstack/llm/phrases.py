@@ -12,10 +12,13 @@ Phrases that share an entry can only begin early, which costs time, never a coun
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -110,7 +113,10 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, entries: i
     met = None
     end = SHARDS
     while scan < end:
-        counted = stage(_scan(spark.read.schema("lang string, text string, shard int").parquet(path).where(F.col("shard") == scan % SHARDS), reached, scan, longest), "phrase-scan")
+        texts = spark.read.schema("lang string, text string, shard int").parquet(path).where(F.col("shard") == scan % SHARDS)
+        shared = spark.sparkContext.broadcast(zlib.compress(reached.tobytes(), 1))  # most entries are alike
+        counted = stage(_scan(texts, shared, scan, longest), "phrase-scan")
+        shared.unpersist()
         scans.append(counted)
         now = counted.where(F.col("size").between(1, longest - 1)).select("entry", "n")
         met = stage((now if met is None else met.union(now)).groupBy("entry").agg(F.sum("n").alias("n")), "phrase-entries")
@@ -131,15 +137,14 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, entries: i
     return stage(total.where((F.col("n") >= least) | (F.col("size") == 0)), "phrases")
 
 
-def _scan(texts: DataFrame, reached: np.ndarray, scan: int, longest: int) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(reached)
-
+def _scan(texts: DataFrame, shared: Broadcast, scan: int, longest: int) -> DataFrame:
     def run(batches):
+        reached = np.frombuffer(zlib.decompress(shared.value), np.uint8)
         for batch in batches:
             langs = batch.column("lang")
             for lang in pc.unique(langs).to_pylist():
                 texts = as_bytes(batch.filter(pc.equal(langs, lang)).column("text"))
-                for size, phrase, entry, n in _count_shard(texts, lang, shared.value, scan, longest):
+                for size, phrase, entry, n in _count_shard(texts, lang, reached, scan, longest):
                     yield rows(lang, size, phrase, entry, n)
                     if size == 1:
                         yield rows(lang, 0, pa.array([""]), np.zeros(1, np.int32), n.sum(keepdims=True))
