@@ -6,13 +6,15 @@ of a longer phrase (all but its last word, all but its first) have been met ofte
 own counting begins with the next scan, and ends when it has seen each shard once. So phrases of
 all lengths are counted side by side, and those with a rare part never are.
 
-Which phrases have been met often enough is kept in a table of fixed size, indexed by hash.
-Phrases that share an entry can only begin early, which costs time, never a count.
+Which phrases have been met often enough is told by a table of counters of fixed size, indexed
+by hash. Phrases that share an entry can only begin early, which costs time, never a count. In
+the end the same table keeps most rare phrases out of the exact sums.
 """
 
 from __future__ import annotations
 
 import zlib
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -28,12 +30,12 @@ from cabstack.session import work_dir
 
 #: Shards of the corpus; a phrase begins with one of them and ends after as many scans.
 SHARDS = 4
-#: Entries of the table of phrases that were met often enough (a power of two, a byte each).
-ENTRIES = 1 << 24
-#: Entry of a phrase that wasn't.
+#: Entries of the table of counters (a power of two).
+ENTRIES = 1 << 25
+#: Counters travel in blocks of this many.
+BLOCK = 1 << 12
+#: Scan in which an entry was met often enough, if it never was.
 NEVER = 255
-#: Bits of one row that ``bitmap_construct_agg`` returns.
-_BITMAP = 1 << 15
 
 #: Characters that end a piece of text; no phrase goes beyond them.
 PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
@@ -101,45 +103,45 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, entries: i
     """``lang``, ``size`` (words), ``phrase`` and ``n`` of all phrases met at least ``least`` times.
 
     Phrases of up to ``longest`` words lie within one piece of text; overlapping occurrences
-    all count. ``entries`` (a power of two) sizes the table of phrases met often enough; larger corpora
-    gain from a larger one. Null languages are counted as ``und``. A row of size 0 gives each language's number of words.
+    all count. ``entries`` (a power of two) sizes the table of counters; larger corpora gain from a larger
+    one. Null languages are counted as ``und``. A row of size 0 gives each language's number of words.
     """
     spark = docs.sparkSession
     bound_batches(spark)
-    shard = F.pmod(F.monotonically_increasing_id(), F.lit(SHARDS))
     path = f"{work_dir(spark, 'phrases')}/shards"
+    shard = F.pmod(F.monotonically_increasing_id(), F.lit(SHARDS))
     docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", shard.alias("shard")).write.partitionBy("shard").parquet(path)
-    reached, scans, scan = np.full(entries, NEVER, np.uint8), [], 0
-    met = None
-    end = SHARDS
+    shards = spark.read.schema("lang string, text string, shard int").parquet(path)
+    met, reached = np.zeros(entries, np.min_scalar_type(least)), np.full(entries, NEVER, np.uint8)
+    scans, scan, end = [], 0, SHARDS
     while scan < end:
-        texts = spark.read.schema("lang string, text string, shard int").parquet(path).where(F.col("shard") == scan % SHARDS)
         shared = spark.sparkContext.broadcast(zlib.compress(reached.tobytes(), 1))  # most entries are alike
-        counted = stage(_scan(texts, shared, scan, longest), "phrase-scan")
+        scans.append(stage(_scan(shards.where(F.col("shard") == scan % SHARDS), shared, scan, longest, least), "phrase-scan"))
         shared.unpersist()
-        scans.append(counted)
-        now = counted.where(F.col("size").between(1, longest - 1)).select("entry", "n")
-        met = stage((now if met is None else met.union(now)).groupBy("entry").agg(F.sum("n").alias("n")), "phrase-entries")
-        new = met.where(F.col("n") >= least).groupBy(F.shiftright("entry", 15).alias("row")).agg(
-            F.bitmap_construct_agg(F.col("entry").bitwiseAND(_BITMAP - 1)).alias("bits"))
-        for row in new.collect():  # at most as many bits as the table has entries
-            bits = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little").astype(bool)
-            part = reached[row.row * _BITMAP:(row.row + 1) * _BITMAP]
-            late = bits[:len(part)] & (part == NEVER)
-            part[late] = scan
-            if late.any():  # longer phrases may begin, one length after the other
-                end = min(longest * SHARDS, scan + longest - 1 + SHARDS)
+        for block, counts in _blocks(scans[-1], least).collect():  # at most the table itself
+            add_counts(met, np.arange(block * BLOCK, min(entries, (block + 1) * BLOCK)), np.frombuffer(zlib.decompress(counts), met.dtype), least)
+        late = (met == least) & (reached == NEVER)
+        reached[late] = scan
+        if late.any():  # longer phrases may begin, one length after the other
+            end = min(longest * SHARDS, scan + longest - 1 + SHARDS)
         scan += 1
-    every = scans[0]
-    for counted in scans[1:]:
-        every = every.union(counted)
-    total = every.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+    every = reduce(DataFrame.union, scans).where("size >= 0").select("lang", "size", "phrase", "entry", "n")
+    total = _often(every, reached).groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
     return stage(total.where((F.col("n") >= least) | (F.col("size") == 0)), "phrases")
 
 
-def _scan(texts: DataFrame, shared: Broadcast, scan: int, longest: int) -> DataFrame:
+def add_counts(met: np.ndarray, entry: np.ndarray, n: np.ndarray, least: int) -> None:
+    """Add to counters that stop at ``least``; no entry may come twice."""
+    met[entry] = np.minimum(met[entry] + n.astype(np.int64), least)
+
+
+def _scan(texts: DataFrame, shared: Broadcast, scan: int, longest: int, least: int) -> DataFrame:
+    """Counts of the phrases due in this scan, and as rows of size -1 each task's counters in compressed blocks."""
+    names = ["lang", "size", "phrase", "entry", "n", "counts"]
+
     def run(batches):
         reached = np.frombuffer(zlib.decompress(shared.value), np.uint8)
+        met = np.zeros(len(reached), np.min_scalar_type(least))
         for batch in batches:
             langs = batch.column("lang")
             for lang in pc.unique(langs).to_pylist():
@@ -148,13 +150,45 @@ def _scan(texts: DataFrame, shared: Broadcast, scan: int, longest: int) -> DataF
                     yield rows(lang, size, phrase, entry, n)
                     if size == 1:
                         yield rows(lang, 0, pa.array([""]), np.zeros(1, np.int32), n.sum(keepdims=True))
+                    one, at = np.unique(entry, return_inverse=True)
+                    add_counts(met, one, np.bincount(at, n, len(one)), least)
+        used = np.flatnonzero([part.any() for part in np.split(met, range(BLOCK, len(met), BLOCK))])
+        counts = [zlib.compress(met[i * BLOCK:(i + 1) * BLOCK].tobytes(), 1) for i in used]
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(used), pa.string()), pa.array(np.full(len(used), -1, np.int32)), pa.nulls(len(used), pa.string()),
+                                          pa.array(used, pa.int32()), pa.nulls(len(used), pa.int64()), pa.array(counts, pa.binary())], names)
         pa.default_memory_pool().release_unused()
 
     def rows(lang, size, phrase, entry, n):
-        return pa.RecordBatch.from_arrays([pa.array([lang]).take(pa.array(np.zeros(len(n), np.int64))), pa.array(np.full(len(n), size, np.int32)),
-                                           phrase.cast(pa.string()), pa.array(entry), pa.array(n, pa.int64())],
-                                          ["lang", "size", "phrase", "entry", "n"])
-    return texts.select("lang", "text").mapInArrow(run, "lang string, size int, phrase string, entry int, n long")
+        return pa.RecordBatch.from_arrays(
+            [pa.array([lang]).take(pa.array(np.zeros(len(n), np.int64))), pa.array(np.full(len(n), size, np.int32)), phrase.cast(pa.string()),
+             pa.array(entry), pa.array(n, pa.int64()), pa.nulls(len(n), pa.binary())], names)
+    return texts.select("lang", "text").mapInArrow(run, "lang string, size int, phrase string, entry int, n long, counts binary")
+
+
+def _blocks(counted: DataFrame, least: int) -> DataFrame:
+    """The tasks' counters added up, as compressed blocks."""
+    kind = np.min_scalar_type(least)
+
+    def run(batches):
+        total = {}
+        for batch in batches:
+            for block, counts in zip(batch.column("entry").to_pylist(), batch.column("counts").to_pylist()):
+                counts = np.frombuffer(zlib.decompress(counts), kind)
+                add_counts(total.setdefault(block, np.zeros(len(counts), kind)), np.arange(len(counts)), counts, least)
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([zlib.compress(c.tobytes(), 1) for c in total.values()], pa.binary())],
+                                         ["entry", "counts"])
+    return counted.where("size = -1").select("entry", "counts").repartition("entry").mapInArrow(run, "entry int, counts binary")
+
+
+def _often(counted: DataFrame, reached: np.ndarray) -> DataFrame:
+    """The rows whose entry was met often enough; no phrase that frequent is missing."""
+    shared = counted.sparkSession.sparkContext.broadcast(zlib.compress(np.packbits(reached < NEVER).tobytes(), 1))
+
+    def run(batches):
+        often = np.unpackbits(np.frombuffer(zlib.decompress(shared.value), np.uint8)).astype(bool)
+        for batch in batches:
+            yield batch.filter(pa.array(often[batch.column("entry").to_numpy()] | (batch.column("size").to_numpy() == 0)))
+    return counted.mapInArrow(run, "lang string, size int, phrase string, entry int, n long")
 
 
 def collocations(docs: DataFrame, longest: int = 3, least: int = 10, top: int = 2000, entries: int = ENTRIES) -> DataFrame:

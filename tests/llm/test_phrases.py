@@ -48,7 +48,7 @@ def plain(rows, longest, least, top):
     return sorted(out)
 
 
-@pytest.mark.parametrize("longest, entries", [(3, 1 << 24), (4, 1 << 16), (3, 4)])  # with 4, most phrases share an entry
+@pytest.mark.parametrize("longest, entries", [(3, 1 << 20), (4, 1 << 16), (3, 4)])  # with 4, most phrases share an entry
 def test_collocations_equal_a_plain_count(spark, longest, entries):
     rows = made_up_rows(longest)
     docs = spark.createDataFrame(rows, SCHEMA).repartition(7)
