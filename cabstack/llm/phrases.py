@@ -6,15 +6,14 @@ of a longer phrase (all but its last word, all but its first) have been met ofte
 own counting begins with the next scan, and ends when it has seen each shard once. So phrases of
 all lengths are counted side by side, and those with a rare part never are.
 
-Which phrases have been met often enough is told by a table of counters of fixed size, indexed
-by hash. Phrases that share an entry can only begin early, which costs time, never a count. In
-the end the same table keeps most rare phrases out of the exact sums.
+The running counts are kept in a table of counters of fixed size, indexed by hash. Phrases that
+share a counter can only seem more frequent than they are, so none is missed. One more scan
+takes the exact counts of those whose counter says that they are frequent.
 """
 
 from __future__ import annotations
 
 import zlib
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -67,18 +66,29 @@ def _entries(key: np.ndarray, reached: np.ndarray) -> np.ndarray:
     return (key & np.uint64(len(reached) - 1)).astype(np.int32)
 
 
-def _count_shard(texts: list[bytes], lang: str, reached: np.ndarray, scan: int, longest: int):
-    """Counts of the phrases due in this scan, as (number of words, phrases, entries, counts)."""
+def _due_phrases(texts: list[bytes], lang: str, reached: np.ndarray, scan: int, longest: int):
+    """The distinct phrases counted in this scan, as (number of words, entries, counts, function giving their strings).
+
+    In a scan after the last cycle, these are the phrases whose entry was reached, and the number of all words as size 0.
+    """
     pieces = Pieces(texts)
     words, code = pieces.words, pieces.code
     if not len(code):
         return
+    last_scan = scan >= longest * SHARDS
     seed = np.uint64(pd.util.hash_array(np.array([lang], object))[0])
     word_key = mix(pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False) ^ seed)
-    if scan < SHARDS:
-        yield 1, words, _entries(word_key, reached), np.bincount(code, minlength=len(words))
-    # distinct phrases of the present length: string, key and the scan in which they were met often enough
-    text, key, when = words, word_key, reached[_entries(word_key, reached)].astype(np.int16)
+    # distinct phrases of the present length: key, strings and the scan in which they were met often enough
+    key, when, n = word_key, reached[_entries(word_key, reached)].astype(np.int16), np.bincount(code, minlength=len(words))
+
+    def text(chosen):
+        return words.take(pa.array(chosen))
+
+    if last_scan:
+        yield 0, None, np.array([len(code)]), lambda: pa.array([""])
+    if last_scan or scan < SHARDS:
+        due = np.flatnonzero(when < NEVER) if last_scan else np.arange(len(words))
+        yield 1, _entries(key, reached)[due], n[due], lambda: words.take(pa.array(due))
     at, phrase = np.arange(len(code)), code  # where phrases begin, and which
     for size in range(2, longest + 1):
         # both parts must be there: the phrase that begins here and the one that begins a word later
@@ -86,17 +96,21 @@ def _count_shard(texts: list[bytes], lang: str, reached: np.ndarray, scan: int,
         whole = at[second] == at + 1
         whole[whole] = pieces.joined[at[whole] + size - 2]
         start = np.maximum(when[phrase], when[phrase[second]]) + 1
-        begun = whole & (start <= scan)
+        begun = whole & (start <= min(scan, NEVER))
         if not begun.any():
             return
         head, last, start, at = phrase[begun], code[at[begun] + size - 1], start[begun], at[begun]
         _, first, phrase, n = np.unique(head * len(words) + last, return_index=True, return_inverse=True, return_counts=True)
         head, last, start = head[first], last[first], start[first]
-        text = pc.binary_join_element_wise(text.take(pa.array(head)), words.take(pa.array(last)), pa.scalar(" ", pa.large_string()))
+
+        def text(chosen, shorter=text, head=head, last=last):
+            return pc.binary_join_element_wise(shorter(head[chosen]), words.take(pa.array(last[chosen])), pa.scalar(" ", pa.large_string()))
+
         key = mix(key[head] * np.uint64(0x9E3779B97F4A7C15) + word_key[last])
-        when = np.maximum(reached[_entries(key, reached)], start)
-        due = np.flatnonzero(scan < start + SHARDS)  # the others have completed their cycle
-        yield size, text.take(pa.array(due)), _entries(key, reached)[due], n[due]
+        own = reached[_entries(key, reached)]
+        when = np.maximum(own, start)
+        due = np.flatnonzero(own < NEVER if last_scan else scan < start + SHARDS)  # the others have completed their cycle
+        yield size, _entries(key, reached)[due], n[due], lambda text=text, due=due: text(due)
 
 
 def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, entries: int = ENTRIES) -> DataFrame:
@@ -113,20 +127,18 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, entries: i
     docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", shard.alias("shard")).write.partitionBy("shard").parquet(path)
     shards = spark.read.schema("lang string, text string, shard int").parquet(path)
     met, reached = np.zeros(entries, np.min_scalar_type(least)), np.full(entries, NEVER, np.uint8)
-    scans, scan, end = [], 0, SHARDS
+    scan, end = 0, SHARDS
     while scan < end:
         shared = spark.sparkContext.broadcast(zlib.compress(reached.tobytes(), 1))  # most entries are alike
-        scans.append(stage(_scan(shards.where(F.col("shard") == scan % SHARDS), shared, scan, longest, least), "phrase-scan"))
-        shared.unpersist()
-        for block, counts in _blocks(scans[-1], least).collect():  # at most the table itself
+        for block, counts in _scan(shards.where(F.col("shard") == scan % SHARDS), shared, scan, longest, least).collect():  # at most the table
             add_counts(met, np.arange(block * BLOCK, min(entries, (block + 1) * BLOCK)), np.frombuffer(zlib.decompress(counts), met.dtype), least)
+        shared.unpersist()
         late = (met == least) & (reached == NEVER)
         reached[late] = scan
         if late.any():  # longer phrases may begin, one length after the other
             end = min(longest * SHARDS, scan + longest - 1 + SHARDS)
         scan += 1
-    every = reduce(DataFrame.union, scans).where("size >= 0").select("lang", "size", "phrase", "entry", "n")
-    total = _often(every, reached).groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+    total = _exact_counts(shards, reached, longest).groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
     return stage(total.where((F.col("n") >= least) | (F.col("size") == 0)), "phrases")
 
 
@@ -135,60 +147,58 @@ def add_counts(met: np.ndarray, entry: np.ndarray, n: np.ndarray, least: int) ->
     met[entry] = np.minimum(met[entry] + n.astype(np.int64), least)
 
 
+def _by_language(batches):
+    for batch in batches:
+        langs = batch.column("lang")
+        for lang in pc.unique(langs).to_pylist():
+            yield lang, as_bytes(batch.filter(pc.equal(langs, lang)).column("text"))
+
+
 def _scan(texts: DataFrame, shared: Broadcast, scan: int, longest: int, least: int) -> DataFrame:
-    """Counts of the phrases due in this scan, and as rows of size -1 each task's counters in compressed blocks."""
-    names = ["lang", "size", "phrase", "entry", "n", "counts"]
+    """What one scan adds to the counters, as compressed blocks (``block``, ``counts``)."""
+    kind = np.min_scalar_type(least)
 
-    def run(batches):
+    def count(batches):
         reached = np.frombuffer(zlib.decompress(shared.value), np.uint8)
-        met = np.zeros(len(reached), np.min_scalar_type(least))
-        for batch in batches:
-            langs = batch.column("lang")
-            for lang in pc.unique(langs).to_pylist():
-                texts = as_bytes(batch.filter(pc.equal(langs, lang)).column("text"))
-                for size, phrase, entry, n in _count_shard(texts, lang, reached, scan, longest):
-                    yield rows(lang, size, phrase, entry, n)
-                    if size == 1:
-                        yield rows(lang, 0, pa.array([""]), np.zeros(1, np.int32), n.sum(keepdims=True))
-                    one, at = np.unique(entry, return_inverse=True)
-                    add_counts(met, one, np.bincount(at, n, len(one)), least)
-        used = np.flatnonzero([part.any() for part in np.split(met, range(BLOCK, len(met), BLOCK))])
-        counts = [zlib.compress(met[i * BLOCK:(i + 1) * BLOCK].tobytes(), 1) for i in used]
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(used), pa.string()), pa.array(np.full(len(used), -1, np.int32)), pa.nulls(len(used), pa.string()),
-                                          pa.array(used, pa.int32()), pa.nulls(len(used), pa.int64()), pa.array(counts, pa.binary())], names)
+        met = np.zeros(len(reached), kind)
+        for lang, part in _by_language(batches):
+            for _, entry, n, _ in _due_phrases(part, lang, reached, scan, longest):
+                one, at = np.unique(entry, return_inverse=True)
+                add_counts(met, one, np.bincount(at, n, len(one)), least)
+        blocks = np.split(met, range(BLOCK, len(met), BLOCK))
+        yield rows({i: b for i, b in enumerate(blocks) if b.any()})
         pa.default_memory_pool().release_unused()
 
-    def rows(lang, size, phrase, entry, n):
-        return pa.RecordBatch.from_arrays(
-            [pa.array([lang]).take(pa.array(np.zeros(len(n), np.int64))), pa.array(np.full(len(n), size, np.int32)), phrase.cast(pa.string()),
-             pa.array(entry), pa.array(n, pa.int64()), pa.nulls(len(n), pa.binary())], names)
-    return texts.select("lang", "text").mapInArrow(run, "lang string, size int, phrase string, entry int, n long, counts binary")
-
-
-def _blocks(counted: DataFrame, least: int) -> DataFrame:
-    """The tasks' counters added up, as compressed blocks."""
-    kind = np.min_scalar_type(least)
-
-    def run(batches):
+    def add_up(batches):
         total = {}
         for batch in batches:
-            for block, counts in zip(batch.column("entry").to_pylist(), batch.column("counts").to_pylist()):
+            for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist()):
                 counts = np.frombuffer(zlib.decompress(counts), kind)
                 add_counts(total.setdefault(block, np.zeros(len(counts), kind)), np.arange(len(counts)), counts, least)
-        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([zlib.compress(c.tobytes(), 1) for c in total.values()], pa.binary())],
-                                         ["entry", "counts"])
-    return counted.where("size = -1").select("entry", "counts").repartition("entry").mapInArrow(run, "entry int, counts binary")
+        yield rows(total)
 
+    def rows(blocks):
+        return pa.RecordBatch.from_arrays([pa.array(list(blocks), pa.int32()), pa.array([zlib.compress(b.tobytes(), 1) for b in blocks.values()], pa.binary())],
+                                          ["block", "counts"])
+    schema = "block int, counts binary"
+    return texts.select("lang", "text").mapInArrow(count, schema).repartition("block").mapInArrow(add_up, schema)
 
-def _often(counted: DataFrame, reached: np.ndarray) -> DataFrame:
-    """The rows whose entry was met often enough; no phrase that frequent is missing."""
-    shared = counted.sparkSession.sparkContext.broadcast(zlib.compress(np.packbits(reached < NEVER).tobytes(), 1))
 
-    def run(batches):
-        often = np.unpackbits(np.frombuffer(zlib.decompress(shared.value), np.uint8)).astype(bool)
-        for batch in batches:
-            yield batch.filter(pa.array(often[batch.column("entry").to_numpy()] | (batch.column("size").to_numpy() == 0)))
-    return counted.mapInArrow(run, "lang string, size int, phrase string, entry int, n long")
+def _exact_counts(texts: DataFrame, reached: np.ndarray, longest: int) -> DataFrame:
+    """Counts within parts of the texts of all phrases whose entry was reached, and the number of words as size 0."""
+    shared = texts.sparkSession.sparkContext.broadcast(zlib.compress(reached.tobytes(), 1))
+
+    def count(batches):
+        reached = np.frombuffer(zlib.decompress(shared.value), np.uint8)
+        for lang, part in _by_language(batches):
+            for size, _, n, text in _due_phrases(part, lang, reached, longest * SHARDS, longest):
+                yield rows(lang, size, text(), n)
+        pa.default_memory_pool().release_unused()
+
+    def rows(lang, size, phrase, n):
+        return pa.RecordBatch.from_arrays([pa.array([lang]).take(pa.array(np.zeros(len(n), np.int64))), pa.array(np.full(len(n), size, np.int32)),
+                                           phrase.cast(pa.string()), pa.array(n, pa.int64())], ["lang", "size", "phrase", "n"])
+    return texts.select("lang", "text").mapInArrow(count, "lang string, size int, phrase string, n long")
 
 
 def collocations(docs: DataFrame, longest: int = 3, least: int = 10, top: int = 2000, entries: int = ENTRIES) -> DataFrame:
