@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from cabstack.functions.expressions import day_of
+from cabstack.session import make_folder
 
 
 def new_version(path: str) -> str:
@@ -105,9 +106,9 @@ def truncate_table(spark: SparkSession, table: str, path: str) -> str:
 
 def create_table_if_absent(spark: SparkSession, table: str, schema: T.StructType, path: str,
                            partition_by: list[str] | None = None) -> DataFrame:
-    """Idempotent DDL: create an empty Parquet table unless it exists."""
+    """Name the folder ``path`` as ``table`` unless the table exists; what the folder holds is in the table."""
     if not spark.catalog.tableExists(table):
-        publish(spark.createDataFrame([], schema), path, table, partition_by)
+        point_table(spark, table, make_folder(spark, path), schema=schema, partition_by=partition_by)
     return spark.table(table)
 
 

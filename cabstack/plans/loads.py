@@ -209,7 +209,7 @@ def stage_batch(spark: SparkSession, keyed: DataFrame, schema: T.StructType, sta
 
 
 def _load_month(spark: SparkSession, root: str, svc: Service, month: str, target_path: str,
-                staging_path: str, profile: str, files: str | None) -> LoadResult:
+                staging_path: str, profile: str, files: str | None, table: str | None = None) -> LoadResult:
     lines = _month_lines(spark, root, svc, [month], files)
     if lines.isEmpty():
         return LoadResult(svc.name, month, "missing", 0)
@@ -221,26 +221,31 @@ def _load_month(spark: SparkSession, root: str, svc: Service, month: str, target
         log.warning("%s %s rejected: %d lines break the %s load rules", svc.name, month, staged.bad, profile)
         return LoadResult(svc.name, month, "failed", 0)
     batch = spark.read.schema(schema).parquet(staged.folder)
-    added = M.merge_insert_only(spark, batch, target_path, schema, "unique_row_id", DAY, staged.days)
+    if table:
+        name_target(spark, table, target_path, svc, profile)
+        added = M.merge_into_table(spark, batch, table, "unique_row_id", DAY, staged.days)
+    else:
+        added = M.merge_insert_only(spark, batch, target_path, schema, "unique_row_id", DAY, staged.days)
     return LoadResult(svc.name, month, "loaded", added)
 
 
+def name_target(spark: SparkSession, table: str, target_path: str, svc: Service, profile: str = "warehouse") -> DataFrame:
+    """The table ``table``, made from the loaded folder ``target_path`` if it doesn't exist, with described columns."""
+    return W.create_table_if_absent(spark, table, described(_with_day(target_schema(svc, profile))), target_path, [DAY])
+
+
 def load_month(spark: SparkSession, root: str, svc: str, month: str, target_path: str,
                profile: str = "warehouse", staging_path: str | None = None, files: str | None = None,
                table: str | None = None) -> LoadResult:
     """Load one service-month into ``target_path`` under ``profile`` rules.
 
     With ``files`` (a folder, file or glob) the month's CSV files are read from there instead of
-    the line table under ``root``, each bound by its own header.  ``table`` names the loaded
-    target in the catalog, with a description on every column."""
+    the line table under ``root``, each bound by its own header.  With ``table`` the rows go
+    into that catalog table, made from ``target_path`` at first, with a description on every column."""
     s = service(svc)
     staging_path = staging_path or os.path.join(os.path.dirname(target_path),
                                                 f"{s.name}_tripdata_{month.replace('-', '_')}")
-    result = _load_month(spark, root, s, month, target_path, staging_path, profile, files)
-    if table and result.status == "loaded":
-        W.point_table(spark, table, target_path, schema=described(_with_day(target_schema(s, profile))),
-                      partition_by=[DAY])
-    return result
+    return _load_month(spark, root, s, month, target_path, staging_path, profile, files, table)
 
 
 def read_loaded(spark: SparkSession, target_path: str, svc: str, profile: str) -> DataFrame:
@@ -271,6 +276,23 @@ def load_month_warehouse(spark: SparkSession, root: str, svc: str = "yellow", mo
 
 # ---------------------------------------------------------------- backfill
 
+def _sound_months(spark: SparkSession, root: str, svc: Service, months: list[str],
+                  files: str | None) -> tuple[DataFrame, set[str], list[str]]:
+    """Keyed rows (with ``_month``) of the months without a malformed line, the months present, and the sound ones."""
+    lines = _month_lines(spark, root, svc, months, files)
+    keyed = stored_side(warehouse_rows(lines, svc, by_header=bool(files)).withColumn("_month", C.file_name_parts("filename")["month"]))
+    bad = {r["_month"] for r in keyed.where("_bad").select("_month").distinct().collect()}
+    present = {r["_month"] for r in lines.select(C.file_name_parts()["month"].alias("_month")).distinct().collect()}
+    ok = [m for m in months if m in present and m not in bad]
+    return keyed.where(F.col("_month").isin(ok)) if ok else keyed.where(F.lit(False)), present, ok
+
+
+def _earliest_month(rows: DataFrame) -> DataFrame:
+    """The rows of the earliest month holding each key."""
+    first = rows.groupBy("unique_row_id").agg(F.min("_month").alias("_first"))
+    return rows.join(first, "unique_row_id").where(F.col("_month") == F.col("_first")).drop("_first")
+
+
 def backfill(spark: SparkSession, root: str, services=("green", "yellow"),
              months: list[str] | None = None, target_root: str | None = None,
              files: str | None = None) -> list[LoadResult]:
@@ -289,21 +311,11 @@ def backfill(spark: SparkSession, root: str, services=("green", "yellow"),
     out: list[LoadResult] = []
     for name in services:
         svc = service(name)
-        lines = _month_lines(spark, root, svc, months, files).withColumn("_month", C.file_name_parts()["month"])
-        keyed = stored_side(warehouse_rows(lines.drop("_month"), svc, by_header=bool(files)))
-        per_month = {r["_month"]: (r["n"], r["bad"]) for r in
-                     keyed.groupBy(C.file_name_parts("filename")["month"].alias("_month"))
-                     .agg(F.count(F.lit(1)).alias("n"), F.count_if("_bad").alias("bad")).collect()}
-        present = {r["_month"] for r in lines.select("_month").distinct().collect()}
-        ok = [m for m in months if m in present and per_month.get(m, (0, 0))[1] == 0]
+        rows, present, ok = _sound_months(spark, root, svc, months, files)
         schema = _with_day(target_schema(svc, "warehouse"))
         target_path = os.path.join(target_root, f"{svc.name}_tripdata")
         staging = os.path.join(target_root, f"{svc.name}_backfill_staging")
-        rows = keyed.withColumn("_month", C.file_name_parts("filename")["month"])
-        rows = rows.where(F.col("_month").isin(ok)) if ok else rows.where(F.lit(False))
-        first = rows.groupBy("unique_row_id").agg(F.min("_month").alias("_first"))
-        earliest = (rows.join(first, "unique_row_id")
-                    .where(F.col("_month") == F.col("_first")).drop("_first"))
+        earliest = _earliest_month(rows)
         batch = spark.read.parquet(W.publish(earliest.select(*schema.fieldNames(), "_month"), staging))
         stored = (M.read_day_partitions(spark, target_path, schema, DAY, M.batch_days(batch, DAY))
                   if M.target_exists(spark, target_path) else None)
@@ -330,6 +342,54 @@ def backfill_months(spark: SparkSession, root: str, services=("green", "yellow")
                                  "service string, month string, status string, rows_added bigint")
 
 
+# ---------------------------------------------------------------- withdrawal
+
+def withdraw(spark: SparkSession, root: str, table: str, svc: str, month: str, months: list[str],
+             files: str | None = None) -> int:
+    """Take the rows of one month's files out of a loaded warehouse table; returns how many.
+
+    Rows of later ``months`` that were left out because the withdrawn month held their keys come back,
+    each key with the rows of the earliest such month, as if the month had never been loaded.
+    Keys contain the pickup time, so only the withdrawn rows' own days change: these are
+    written anew and the table's partitions point there. ``files`` as in :func:`load_month`."""
+    s = service(svc)
+    mine = F.col("filename").startswith(f"{s.name}_tripdata_{month}")  # reaches the scan, where it skips other files' row groups
+    taken = stored_side(spark.table(table).where(mine & (C.file_name_parts("filename")["month"] == month)).select("unique_row_id", DAY))
+    days = M.batch_days(taken, DAY)
+    if not days:
+        return 0
+    keys = taken.select("unique_row_id").distinct()
+    stored = M.day_rows(spark.table(table), DAY, days).join(keys, "unique_row_id", "left_anti")
+    later = [m for m in months if m > month]
+    if later:
+        rows, _, _ = _sound_months(spark, root, s, later, files)
+        back = _earliest_month(M.day_rows(rows, DAY, days).join(keys, "unique_row_id", "left_semi"))
+        stored = stored.unionByName(back.select(*stored.columns))
+    removed = taken.count()
+    M.replace_days(spark, stored, table, W.new_version(work_dir(spark, "withdrawn")), DAY, days)
+    return removed
+
+
+def withdraw_month(spark: SparkSession, root: str, svc: str = "yellow", month: str = "2024-02",
+                   months: list[str] | None = None, table: str | None = None) -> DataFrame:
+    """Rows per file in the warehouse table before and after a month is withdrawn from it.
+
+    Without ``table``, ``months`` are first loaded into a new one."""
+    months = months or month_range("2024-01", "2025-12")
+    if table is None:
+        base = work_dir(spark, "withdraw")
+        table = f"{svc}_tripdata_{os.path.basename(base).replace('-', '_')}"
+        backfill(spark, root, (svc,), months, base)
+        name_target(spark, table, os.path.join(base, f"{svc}_tripdata"), service(svc))
+
+    def counts(name):
+        return stored_side(spark.table(table).groupBy("filename").agg(F.count(F.lit(1)).alias(name)))
+    before = counts("rows_before")
+    withdraw(spark, root, table, svc, month, months)
+    return before.join(counts("rows_after"), "filename", "full").select(
+        "filename", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows_before", "rows_after")))
+
+
 # ---------------------------------------------------------------- full reload
 
 class LoadFailed(Exception):
@@ -354,11 +414,8 @@ def load_csv_replace(spark: SparkSession, root: str, file: str = "yellow_tripdat
              C.latest_landings(read_table(spark, root, "trip_csv_lines").where(F.col("source_file") == file)))
     if lines.isEmpty():
         raise LoadFailed(f"{file}: no such file; the table stays as it was")
-    data = C.attach_headers(lines).where(F.col("line") != "")
-    data = data.select("line_no", "line", "fields", "header", C.values_by_name(svc).alias("vals"))
-    data = data.withColumn("vals", F.transform("vals", lambda v: F.nullif(v, F.lit("N/A"))))
-    bad = (F.size("fields") > F.size("header")) | (C.fault_code(svc, C.INTEGER_ZERO_FRACTION_TEXT) > 0)
-    first_bad = data.where(bad).agg(F.min("line_no")).first()[0]
+    data = C.frame_values(lines, svc)
+    first_bad = data.where("bad").agg(F.min("line_no")).first()[0]
     if first_bad is not None:
         raise LoadFailed(f"{file}: line {first_bad} cannot be read")
     typed = data.select("line_no", *C.type_frame(svc))
@@ -835,3 +892,27 @@ FROM st
 
 
 BACKFILL_MONTHS_SQL = _backfill_sql()
+
+
+def _withdrawn_sql(name: str = "yellow", month: str = "2024-02", first: str = "2024-01", last: str = "2025-12") -> str:
+    """Rows per file of a backfilled target with and without one month, both counted from the lines."""
+    typed, bad, key = _warehouse_parts(service(name))
+    kept = "\n  ".join(f"""{step} AS (SELECT filename, count(*) AS n FROM loaded JOIN
+    (SELECT k, min(month) AS month FROM loaded WHERE month <> '{without}' GROUP BY 1) USING (k, month) GROUP BY 1),"""
+                       for step, without in (("b", ""), ("a", month)))
+    return f"""
+WITH latest AS (SELECT source_file, max(landed_at) AS landed_at FROM trip_csv_lines GROUP BY 1),
+rows AS (SELECT filename, month, bad, unhex(md5({key})) AS k FROM (
+    SELECT regexp_replace(source_file, '\\.gz$', '') AS filename,
+           regexp_extract(source_file, '_tripdata_([0-9]{{4}}-[0-9]{{2}})', 1) AS month, {bad} AS bad, {", ".join(typed)}
+    FROM (SELECT t.*, {_TOKENISED} AS f FROM trip_csv_lines t JOIN latest USING (source_file, landed_at)
+          WHERE starts_with(t.source_file, '{name}_tripdata_') AND t.line_no > 1 AND t.line <> ''))
+  WHERE month BETWEEN '{first}' AND '{last}'),
+loaded AS (SELECT * FROM rows WHERE month NOT IN (SELECT month FROM rows WHERE bad)),
+  {kept}
+r AS (SELECT filename, coalesce(b.n, 0) AS rows_before, coalesce(a.n, 0) AS rows_after FROM b FULL JOIN a USING (filename))
+SELECT filename, CAST(rows_before AS BIGINT) AS rows_before, CAST(rows_after AS BIGINT) AS rows_after FROM r
+"""
+
+
+WITHDRAW_MONTH_SQL = _withdrawn_sql()

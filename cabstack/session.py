@@ -34,7 +34,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` in the shared folder."""
     root = checkpoint_root(spark)
-    path = os.path.join(root, "cabstack", f"{job}-{uuid.uuid4().hex[:12]}")
+    return make_folder(spark, os.path.join(root, "cabstack", f"{job}-{uuid.uuid4().hex[:12]}"))
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """``path``, made on its file system unless it is there."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
     return path

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabstack.session import stored_side
-from cabstack.schemas import Service
+from cabstack.schemas import MONEY, Service
 from cabstack.session import cut_lineage
 
 # A comma outside double quotes: the field separator of RFC 4180 CSV.
@@ -160,10 +160,11 @@ def _val(svc: Service, c: str) -> Column:
 FAULTS = ("bad_integer", "bad_number", "bad_time")
 
 
-def fault_code(svc: Service, integer_pattern: str, integer_cols=None, integer_type: str = "bigint") -> Column:
+def fault_code(svc: Service, integer_pattern: str, integer_cols=None, integer_type: str = "bigint",
+               number_type: str = "double") -> Column:
     """0 when every value of ``vals`` reads as its kind, else the code of the
     first applicable fault: 1 integer, 2 number, 3 time.  A number beyond the
-    range of its type doesn't read as its kind.
+    range of the type that stores it doesn't read as its kind.
 
     One higher-order function walks the values once, so the result can be
     filtered on and projected without re-reading the line per column."""
@@ -175,11 +176,15 @@ def fault_code(svc: Service, integer_pattern: str, integer_cols=None, integer_ty
 
     kinds = F.array(*[F.lit(code(c)) for c in svc.columns])
 
+    def in_range(v):
+        number = v.try_cast(number_type)
+        return F.abs(number) < float("inf") if number_type == "double" else number.isNotNull()
+
     def one(v, i):
         k = F.element_at(kinds, i + 1)
         return (F.when(v.isNull(), F.lit(0))
                 .when((k == "i") & (~v.rlike(integer_pattern) | integer_value(v).try_cast(integer_type).isNull()), F.lit(1))
-                .when((k == "d") & ~(v.rlike(DECIMAL_TEXT) & (F.abs(v.try_cast("double")) < float("inf"))), F.lit(2))
+                .when((k == "d") & ~(v.rlike(DECIMAL_TEXT) & in_range(v)), F.lit(2))
                 .when((k == "t") & (~v.rlike(TIME_TEXT) | v.try_cast("timestamp_ntz").isNull()), F.lit(3))
                 .otherwise(F.lit(0)))
 
@@ -226,6 +231,17 @@ def type_frame(svc: Service) -> list[Column]:
     return out
 
 
+def frame_values(lines: DataFrame, svc: Service) -> DataFrame:
+    """Data lines that aren't blank, with ``vals`` bound by each file's own header and ``bad`` where one can't be read.
+
+    An empty field and N/A are NULL, and so are fields that a short line lacks; a surplus field is a fault."""
+    data = attach_headers(lines).where(F.col("line") != "")
+    data = data.select(*LANDING, "line_no", "fields", "header",
+                       F.transform(values_by_name(svc), lambda v: F.nullif(v, F.lit("N/A"))).alias("vals"))
+    bad = (F.size("fields") > F.size("header")) | (fault_code(svc, INTEGER_ZERO_FRACTION_TEXT) > 0)
+    return data.select(*LANDING, "line_no", "vals", bad.alias("bad"))
+
+
 def parse_by_name(lines: DataFrame, svc: Service, one_file: bool = False
                   ) -> tuple[DataFrame, DataFrame]:
     """(accepted typed rows, rejected lines with reason) of one service;
@@ -262,7 +278,8 @@ def tolerant_bad(svc: Service) -> Column:
     """TRUE when a non-blank data line breaks the tolerant rules: too few fields,
     or a typed value (counts, money, times) that does not read as its type."""
     typed_ints = {c for c in svc.columns if isinstance(svc.spark_type(c, "warehouse"), T.LongType)}
-    return (F.size("fields") < len(svc.columns)) | (fault_code(svc, INTEGER_ZERO_FRACTION_TEXT, typed_ints) > 0)
+    money = MONEY.simpleString()
+    return (F.size("fields") < len(svc.columns)) | (fault_code(svc, INTEGER_ZERO_FRACTION_TEXT, typed_ints, number_type=money) > 0)
 
 
 def staged_bad(svc: Service) -> Column:

@@ -20,10 +20,17 @@ def _get(v: Column, path: str, typ: str) -> Column:
     return F.try_variant_get(v, path, typ)
 
 
+def _wrapped(body: Column) -> Column:
+    """A body as the only element of an array: JSON functions ignore text after a value, but
+    within brackets it breaks the array or adds elements."""
+    return F.concat(F.lit("["), body, F.lit("]"))
+
+
 def product_list(body: str | Column = "body") -> Column:
     """array<variant>: the body when it is an array, else its ``products`` member
     when that is an array, else NULL."""
-    v = F.try_parse_json(F.col(body) if isinstance(body, str) else body)
+    parsed = _get(F.try_parse_json(_wrapped(F.col(body) if isinstance(body, str) else body)), "$", "array<variant>")
+    v = F.when(F.size(parsed) == 1, parsed[0])
     return F.coalesce(_get(v, "$", "array<variant>"), _get(v, "$.products", "array<variant>"))
 
 
@@ -61,7 +68,8 @@ def element_texts(payloads: DataFrame) -> DataFrame:
     body = F.col("body")
     as_array = F.from_json(body, T.ArrayType(T.StringType()))
     in_envelope = F.from_json(body, T.StructType([T.StructField("products", T.ArrayType(T.StringType()))]))
-    items = F.coalesce(as_array, in_envelope["products"])
+    whole = F.size(F.from_json(_wrapped(body), T.ArrayType(T.StringType()))) == 1
+    items = F.when(whole, F.coalesce(as_array, in_envelope["products"]))
     return (payloads.select("payload_id", F.posexplode(items).alias("position", "t"))
             .withColumn("position", F.col("position").cast("int")))
 

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from cabstack.plans import json_jobs, loads, trip_reports
-from cabstack.schemas import YELLOW
+from cabstack.plans import ingest, json_jobs, loads, trip_reports
+from cabstack.schemas import GREEN, YELLOW
 from cabstack.sources import csv_lines as C
-from cabstack.sources.files import external_csv_glob
+from cabstack.sources.files import external_csv_glob, scan_month
 from cabstack.streaming.file_loader import count_daily_trips, daily_counts
 
 TRIP = {"VendorID": "1", "tpep_pickup_datetime": "2024-02-03 10:00:00", "tpep_dropoff_datetime": "2024-02-03 10:10:00",
@@ -111,3 +112,94 @@ def test_question_pairs_are_not_shuffled(spark):
     questions = spark.range(3).selectExpr("id AS question_id", "int(id) AS bucket", "1D AS n")
     exchanges = [x for x in plan_text(top_k(questions, docs)).splitlines() if "hashpartitioning(" in x]
     assert exchanges and not any("question_id" in x and "doc_id" in x for x in exchanges)
+
+
+def test_money_too_large_for_its_column_fails_warehouse_loads(spark, scratch):
+    root = line_table(spark, [line(), line(fare_amount="9" * 35)], scratch)
+    assert loads.load_month(spark, root, "yellow", "2024-02", f"{scratch}/t/trips", "warehouse").status == "failed"
+    assert [r.status for r in loads.backfill(spark, root, ["yellow"], ["2024-02"], f"{scratch}/b")] == ["failed"]
+
+
+def test_typed_files_in_different_column_order(spark, scratch):
+    values = dict(zip(YELLOW.columns, line().split(",")))
+    for name, columns in (("1", YELLOW.columns), ("2", YELLOW.columns[::-1])):
+        with open(f"{scratch}/yellow_tripdata_2024-02-{name}.csv", "w", encoding="utf-8") as file:
+            file.write(",".join(columns) + "\n" + ",".join(values[c] for c in columns) + "\n")
+    got = scan_month(spark, scratch, YELLOW, "2024-02", "csv").collect()
+    assert [(r.fare_amount, r.trip_distance) for r in got] == [(11.5, 2.5)] * 2
+
+
+def test_a_glob_column_with_text_in_one_file_is_text_in_all(spark, scratch):
+    for name, text in (("a", "fare,flag\n5,N\nN/A,N\n"), ("b", "flag,fare\nY,7.50\n")):
+        with open(f"{scratch}/{name}.csv", "w", encoding="utf-8") as file:
+            file.write(text)
+    table = external_csv_glob(spark, "mixed_kinds", [f"{scratch}/*.csv"])
+    assert sorted((r.fare, r.flag) for r in table.collect()) == [("5", "N"), ("7.50", "Y"), ("N/A", "N")]
+
+
+def test_bodies_with_stray_text_give_no_products(spark, scratch):
+    bodies = ['[{"id": 1}]', '[{"id": 2}] x', '{"products": [{"id": 3}]}', '{"products": [{"id": 4}]} {"a": 1}', '[{"id": 5}],[{"id": 6}]']
+    (spark.createDataFrame(list(enumerate(bodies)), "payload_id bigint, body string").write.parquet(f"{scratch}/product_payloads.parquet"))
+    for job in (json_jobs.explode_product_records, json_jobs.kept_product_columns):
+        assert sorted(r.payload_id for r in job(spark, scratch).collect()) == [0, 2]
+
+
+def months_table(spark, folder: str, months: dict[str, list[str]]) -> str:
+    for month, lines in months.items():
+        line_table(spark, lines, f"{folder}/{month}", f"yellow_tripdata_{month}.csv")
+    spark.read.parquet(*(f"{folder}/{m}/trip_csv_lines.parquet" for m in months)).write.parquet(f"{folder}/trip_csv_lines.parquet")
+    return folder
+
+
+def test_withdrawing_a_month_restores_the_trips_it_had_kept_out(spark, scratch):
+    def trip(day, **values):
+        return line(tpep_pickup_datetime=f"2024-02-{day} 10:00:00", **values)
+    root = months_table(spark, scratch, {
+        "2024-01": [trip("01")],
+        "2024-02": [trip("01"), trip("02"), trip("03"), trip("04"), trip("04"), line(tpep_pickup_datetime="")],
+        "2024-03": [trip("03", fare_amount="3"), trip("05"), line(tpep_pickup_datetime="", fare_amount="4")],
+        "2024-04": [trip("03", fare_amount="9"), trip("04"), trip("06", passenger_count="1.5")],  # a malformed line
+        "2024-05": [trip("03", fare_amount="5"), trip("02"), trip("02")]})
+    months, table = ["2024-01", "2024-02", "2024-03", "2024-04", "2024-05"], "withdrawn_trips"
+    loads.backfill(spark, root, ["yellow"], months, f"{scratch}/all")
+    loads.name_target(spark, table, f"{scratch}/all/yellow_tripdata", YELLOW)
+    loads.backfill(spark, root, ["yellow"], [m for m in months if m != "2024-02"], f"{scratch}/without")
+    files = {p for p, _, names in os.walk(f"{scratch}/all") for n in names}
+
+    def rows(df):
+        return sorted(map(str, df.select("filename", "fare_amount", "tpep_pickup_datetime", "unique_row_id", "pickup_day").collect()))
+    counts = loads.withdraw_month(spark, root, months=months, table=table).collect()
+    assert {r.filename[16:23]: (r.rows_before, r.rows_after) for r in counts} == {
+        "2024-01": (1, 1), "2024-02": (5, 0), "2024-03": (1, 3), "2024-05": (0, 2)}
+    wanted = spark.read.parquet(f"{scratch}/without/yellow_tripdata")
+    assert rows(spark.table(table)) == rows(wanted)
+    assert {p for p, _, names in os.walk(f"{scratch}/all") for n in names} == files  # nothing is deleted
+    assert loads.withdraw(spark, root, table, "yellow", "2024-02", months) == 0 and rows(spark.table(table)) == rows(wanted)
+    # the mended month loads into the same table; keys now held by later months stay out
+    again = loads.load_month(spark, root, "yellow", "2024-02", f"{scratch}/all/yellow_tripdata", table=table)
+    assert again.rows_added == 2 and spark.table(table).count() == wanted.count() + 2
+
+
+def test_a_folder_loads_file_by_file_into_described_tables(spark, scratch):
+    folder = f"{scratch}/landing"
+    os.makedirs(folder)
+    green = {c: TRIP.get(c.replace("lpep", "tpep"), "1") for c in GREEN.columns} | {"PULocationID": "7.0", "trip_distance": "N/A"}
+    files = {"yellow_tripdata_2024-01.csv": [",".join(YELLOW.columns), line(PULocationID="7"), "", line(PULocationID="9").rsplit(",", 3)[0]],
+             "yellow_tripdata_2024-02.csv": [",".join(YELLOW.columns), line(), line() + ",surplus"],
+             "yellow_tripdata_2024-03.csv": [",".join(YELLOW.columns)],
+             "green_tripdata_2024-01.csv.gz": [",".join(reversed(GREEN.columns)), ",".join(reversed(list(green.values())))],
+             "taxi_zone_lookup.csv": ["LocationID,Borough,Zone,service_zone", '7,Queens,"A, ""B"" ",N/A', "9,,N/A,"]}
+    for name, lines in files.items():
+        with (gzip.open if name.endswith(".gz") else open)(f"{folder}/{name}", "wt", encoding="utf-8") as file:
+            file.write("\n".join(lines) + "\n")
+    for _ in range(2):
+        report = ingest.load_folder(spark, folder, f"{scratch}/tables").collect()
+        assert sorted((r.source_file.split(".")[0], r.loaded, r.rows, r.unreadable_line) for r in report) == [
+            ("green_tripdata_2024-01", True, 1, None), ("yellow_tripdata_2024-01", True, 2, None),
+            ("yellow_tripdata_2024-02", False, 0, 3), ("yellow_tripdata_2024-03", True, 0, None)]
+        got = {(r.source_file, r.pickup_borough): (r.trips, r.distance_total, r.fare_total) for r in spark.sql(ingest.BOROUGH_REPORT_SQL).collect()}
+        assert got == {("yellow_tripdata_2024-01.csv", "Queens"): (1, 2.5, 11.5), ("yellow_tripdata_2024-01.csv", None): (1, 2.5, 11.5),
+                       ("green_tripdata_2024-01.csv.gz", "Queens"): (1, None, 11.5)}
+    assert [tuple(r) for r in spark.table("taxi_zone_lookup").orderBy("LocationID").collect()] == [
+        (7, "Queens", 'A, "B" ', None), (9, None, None, None)]
+    assert all(c.description for c in spark.catalog.listColumns("green_tripdata") if c.name != "source_file")
