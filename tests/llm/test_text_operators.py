@@ -220,19 +220,24 @@ def test_tokens_equal_the_tokenizers_library(docs, empty):
     assert bpe.encode_documents(empty, path).count() == 0
 
 
-def test_byte_probabilities_sum_to_one_and_compress():
+def counted(spark, counts: np.ndarray):
+    item = np.flatnonzero(counts)
+    return spark.createDataFrame(list(zip(item.tolist(), counts[item].tolist())), "item long, n long")
+
+
+def test_byte_probabilities_sum_to_one_and_compress(spark):
     text = (prose(1, 4000) + " ").encode()
     cells, begin, end = tree_model.coded_bytes([text, b""])
-    table = tree_model.context_tree(np.bincount(cells[begin[0]:end[0]], minlength=tree_model.CONTEXTS * 256).reshape(-1, 256))
+    table = tree_model.context_tree(counted(spark, np.bincount(cells[begin[0]:end[0]])))
     assert np.allclose((10.0 ** table).sum(1), 1, atol=1e-3)
     assert -table.ravel()[tree_model.coded_bytes([prose(9, 500).encode()])[0]].mean() * np.log2(10) < 1.5  # bits a byte
 
 
-def test_context_tree_mixes_depths_as_defined():
+def test_context_tree_mixes_depths_as_defined(spark):
     # one decision with different counts in two contexts, worked out by the recursion's definition
     counts = np.zeros((32, 32, 32, 256), np.int64)
     counts[0, 0, 1, 255], counts[0, 0, 2, 0] = 3, 2
-    table = tree_model.context_tree(counts.reshape(-1, 256)).reshape(32, 32, 32, 256)
+    table = tree_model.context_tree(counted(spark, counts.ravel())).reshape(32, 32, 32, 256)
 
     def kt(zeros, ones):
         p = 1.0
