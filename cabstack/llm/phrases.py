@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from cabstack.llm.common import as_bytes, bound_batches, mix, stage
-from cabstack.session import work_dir
 
 #: Shards of the corpus; a phrase begins with one of them and ends after as many scans.
 SHARDS = 4
@@ -118,19 +117,18 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, entries: i
 
     Phrases of up to ``longest`` words lie within one piece of text; overlapping occurrences
     all count. ``entries`` (a power of two) sizes the table of counters; larger corpora gain from a larger
-    one. Null languages are counted as ``und``. A row of size 0 gives each language's number of words.
+    one. The texts are read once for every scan and so should come from a stored table. Null languages are
+    counted as ``und``. A row of size 0 gives each language's number of words.
     """
     spark = docs.sparkSession
     bound_batches(spark)
-    path = f"{work_dir(spark, 'phrases')}/shards"
-    shard = F.pmod(F.monotonically_increasing_id(), F.lit(SHARDS))
-    docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", shard.alias("shard")).write.partitionBy("shard").parquet(path)
-    shards = spark.read.schema("lang string, text string, shard int").parquet(path)
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    shard = F.pmod(F.xxhash64("lang", "text"), F.lit(SHARDS))
     met, reached = np.zeros(entries, np.min_scalar_type(least)), np.full(entries, NEVER, np.uint8)
     scan, end = 0, SHARDS
     while scan < end:
         shared = spark.sparkContext.broadcast(zlib.compress(reached.tobytes(), 1))  # most entries are alike
-        for block, counts in _scan(shards.where(F.col("shard") == scan % SHARDS), shared, scan, longest, least).collect():  # at most the table
+        for block, counts in _scan(texts.where(shard == scan % SHARDS), shared, scan, longest, least).collect():  # at most the table
             add_counts(met, np.arange(block * BLOCK, min(entries, (block + 1) * BLOCK)), np.frombuffer(zlib.decompress(counts), met.dtype), least)
         shared.unpersist()
         late = (met == least) & (reached == NEVER)
@@ -138,7 +136,7 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, entries: i
         if late.any():  # longer phrases may begin, one length after the other
             end = min(longest * SHARDS, scan + longest - 1 + SHARDS)
         scan += 1
-    total = _exact_counts(shards, reached, longest).groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+    total = _exact_counts(texts, reached, longest).groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
     return stage(total.where((F.col("n") >= least) | (F.col("size") == 0)), "phrases")
 
 
