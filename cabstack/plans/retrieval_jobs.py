@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstack.operators import dense_retrieval as D
 from cabstack.operators import retrieval as R
 from cabstack.operators import sinks as W
 from cabstack.session import work_dir
@@ -54,6 +55,26 @@ def build_chat_prompts(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     return R.assemble_prompts(questions, hits, notes)
 
 
+def note_sections(notes: DataFrame) -> DataFrame:
+    """``doc_id``, ``section`` (0-based) and ``text`` of every section: a note's first line and each line
+    that begins with # start one; white space around a section is cut off."""
+    parts = notes.select("doc_id", F.posexplode(F.split("body", "(?md)(?=^#)")).alias("section", "text"))
+    return parts.withColumn("text", F.regexp_replace("text", r"(?U)^\s+|\s+\z", ""))
+
+
+def retrieve_note_sections(spark: SparkSession, root: str, k: int = 3, embedder: D.Embedder = D.hashed_terms,
+                           store_path: str | None = None, table: str = "release_note_sections") -> DataFrame:
+    """Each question's ``k`` best sections of the release notes, by the cosine of the caller's vectors.
+
+    The sections are stored with their vectors as ``table``, in place of an earlier store."""
+    sections = D.embed(note_sections(read_table(spark, root, "release_notes")), "text", embedder)
+    store = W.replace_table(sections, table, store_path or os.path.join(work_dir(spark, "sections-store"), table))
+    questions = D.embed(read_table(spark, root, "chat_questions").select("question_id", "prompt"), "prompt", embedder)
+    hits = D.nearest(questions, store, k, "question_id", ["doc_id", "section"])
+    return hits.join(store.select("doc_id", "section", "text"), ["doc_id", "section"]).select(
+        "question_id", "rank", "doc_id", "section", "score", "text")
+
+
 # --- SQL statements of the same results --------------------------------------
 
 _VECTORS_SQL = r"""
