@@ -87,7 +87,7 @@ def _grid(classes: DataFrame, cosine: float, depth: int) -> DataFrame:
 def _verify(table: pa.Table, cosine: float) -> pa.Table:
     """Links between the vectors that ask (``asks``) and those at home in one cell.
 
-    A pair that several blocks bring together counts only in the block where it is closest.
+    A pair that several blocks bring together counts only in the block where it takes the least of its share.
     """
     size, b = map(int, table.column("cell")[0].as_py().split(":")[:2])
     node, weight = table.column("node").to_numpy(), table.column("copies").to_numpy()
@@ -106,8 +106,9 @@ def _verify(table: pa.Table, cosine: float) -> pa.Table:
         x, y = x[near.any(1)], home[near.any(0)]
         if not len(x):
             continue
-        # rounded, so that equal directions tie in all blocks and count in the first
-        closest = np.argmin([np.rint(apart(x, y, block) * 1e12) for block, _ in cut], axis=0)
+        # against each block's share, since wider blocks have larger ones; rounded, so that equal directions
+        # tie in all blocks and count in the first
+        closest = np.argmin([np.rint(apart(x, y, block) / budget * 1e9) for block, budget in cut], axis=0)
         linked = (vectors[x] @ vectors[y].T >= cosine) & (closest == b) & (node[x][:, None] != node[y])
         links[x] += linked @ weight[y]
         i, j = np.nonzero(linked)

@@ -34,6 +34,15 @@ def test_vector_links_equal_brute_force(spark, monkeypatch, piece):
     assert sum(map(len, near.values())) > 50
 
 
+def test_links_at_the_limit_are_found_for_blocks_of_unequal_size(spark):
+    draw, rows = np.random.default_rng(8), []
+    for i in range(60):  # pairs just above the limit, each with a label of its own
+        a, b = np.linalg.qr(draw.normal(size=(100, 2)))[0].T
+        rows += [(2 * i, a.tolist(), i), (2 * i + 1, (0.9801 * a + np.sqrt(1 - 0.9801 ** 2) * b).tolist(), i)]
+    got = vector_links.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert [r.n_links for r in got] == [1] * 120 and sorted(r.vec_id for r in got if r.kept) == list(range(0, 120, 2))
+
+
 def archive(version: int, captures) -> bytes:
     intro = f"{version} 0 Test\nfields\n".encode()
     out = b"filedesc://t.arc 0.0.0.0 20200101000000 text/plain %d\n" % len(intro) + intro
