@@ -23,6 +23,24 @@ def _both(spark: SparkSession, root: str, cols: list[str]) -> DataFrame:
     return A.both_services(read_trips(spark, root, YELLOW), read_trips(spark, root, GREEN), YELLOW, GREEN, cols)
 
 
+def _deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """All rows of both services with every column; those that only green trips have are NULL in yellow ones."""
+    yellow = read_trips(spark, root, YELLOW).withColumns({c: F.lit(None).cast(t) for c, t in GREEN_ONLY.items()})
+    return A.both_services(yellow, read_trips(spark, root, GREEN), YELLOW, GREEN, [*SHARED, *GREEN_ONLY, "source_file"])
+
+
+def _file_month() -> Column:
+    return F.regexp_extract("source_file", r"_tripdata_([0-9]{4}-[0-9]{2})", 1)
+
+
+def _calendar(files: DataFrame) -> DataFrame:
+    """Every ``day`` of each ``service``, from the first to the last ``month`` (yyyy-MM) of its files."""
+    first = F.to_date(F.min("month"), "yyyy-MM")
+    last = F.last_day(F.to_date(F.max("month"), "yyyy-MM"))
+    return (files.where("month <> ''").groupBy("service").agg(first.alias("first"), last.alias("last"))
+            .select("service", F.explode(F.sequence("first", "last")).alias("day")))
+
+
 # ---------------------------------------------------------------- fact table
 
 def distinct_trips(trips: DataFrame) -> DataFrame:
@@ -44,9 +62,7 @@ def build_trip_facts(spark: SparkSession, root: str, path: str | None = None, ta
     """Every trip of both services once, with zone names, stored by pickup day as ``table``.
 
     Monthly files overlap, so the same trip may have been delivered in several of them."""
-    yellow = read_trips(spark, root, YELLOW).withColumns({c: F.lit(None).cast(t) for c, t in GREEN_ONLY.items()})
-    trips = A.both_services(yellow, read_trips(spark, root, GREEN), YELLOW, GREEN, [*SHARED, *GREEN_ONLY, "source_file"])
-    facts = with_zone_names(distinct_trips(trips), read_zones(spark, root))
+    facts = with_zone_names(distinct_trips(_deliveries(spark, root)), read_zones(spark, root))
     W.write_partitioned(facts, path or os.path.join(work_dir(spark, "facts"), table), "pickup_datetime", "pickup_day",
                         table=table)
     before_times, after_times = SHARED[:1], SHARED[1:]
@@ -80,15 +96,10 @@ def daily_volume_check(spark: SparkSession, root: str, weeks: int = 4) -> DataFr
 
     A ratio far from 1 points to a file that is missing or was loaded twice. Each service's
     calendar spans the months its files are named after; days without trips count as 0."""
-    month = F.regexp_extract("source_file", r"_tripdata_([0-9]{4}-[0-9]{2})", 1)
     counts = stored_side(_both(spark, root, ["source_file"])
-                         .groupBy("service", month.alias("month"), F.to_date("pickup_datetime").alias("day"))
+                         .groupBy("service", _file_month().alias("month"), F.to_date("pickup_datetime").alias("day"))
                          .agg(F.count(F.lit(1)).alias("n")))
-    first = F.to_date(F.min("month"), "yyyy-MM")
-    last = F.last_day(F.to_date(F.max("month"), "yyyy-MM"))
-    calendar = (counts.where("month <> ''").groupBy("service").agg(first.alias("first"), last.alias("last"))
-                .select("service", F.explode(F.sequence("first", "last")).alias("day")))
-    daily = (calendar.join(counts.groupBy("service", "day").agg(F.sum("n").alias("n")), ["service", "day"], "left")
+    daily = (_calendar(counts).join(counts.groupBy("service", "day").agg(F.sum("n").alias("n")), ["service", "day"], "left")
              .select("service", "day", F.coalesce("n", F.lit(0)).alias("trips")))
     # the calendar has no gaps, so the rows before a day are the same weekday of the weeks before
     before = Window.partitionBy("service", F.dayofweek("day")).orderBy("day").rowsBetween(-weeks, -1)
@@ -192,3 +203,95 @@ def estimate_fares(spark: SparkSession, root: str, month: str = "2025-12") -> Da
     return (new.join(close, ["rate", "band"], "left").join(wide, "band", "left")
             .select(YELLOW.pickup, YELLOW.dropoff, "PULocationID", "DOLocationID", "trip_distance", "fare_amount",
                     F.coalesce("close", "wide", usual).alias("estimated_fare")))
+
+
+# ---------------------------------------------------------------- trips under way
+
+def peak_trips_under_way(spark: SparkSession, root: str) -> DataFrame:
+    """Each service's largest number of simultaneous trips per day, and the first moment with it.
+
+    A trip delivered in several files counts once; it is under way from its pickup until just before its
+    drop-off. Starts and ends are first summed per moment, and a day begins with the sum of all days
+    before it, so days are followed in parallel, each with at most one row per moment."""
+    trips = distinct_trips(_deliveries(spark, root)).where("dropoff_datetime > pickup_datetime")
+    ends = F.array(F.struct(F.col("pickup_datetime").alias("at"), F.lit(1).alias("step")),
+                   F.struct(F.col("dropoff_datetime").alias("at"), F.lit(-1).alias("step")))
+    moments = stored_side(trips.select("service", F.inline(ends)).groupBy("service", "at").agg(F.sum("step").alias("step"))
+                          .withColumn("day", F.to_date("at")))
+    files = _both(spark, root, ["source_file"]).select("service", _file_month().alias("month"))
+    midnights = _calendar(files).select("service", F.col("day").cast("timestamp_ntz").alias("at"), F.lit(0).cast("bigint").alias("step"),
+                                        "day", F.lit(True).alias("listed"))
+    # one row per day: where the days before left off
+    days = moments.groupBy("service", "day").agg(F.sum("step").alias("change")).unionByName(
+        midnights.select("service", "day", F.col("step").alias("change"))).groupBy("service", "day").agg(F.sum("change").alias("change"))
+    before = Window.partitionBy("service").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    opening = days.select("service", "day", F.coalesce(F.sum("change").over(before), F.lit(0)).alias("open"))
+    steps = (moments.withColumn("listed", F.lit(False)).unionByName(midnights).groupBy("service", "day", "at")
+             .agg(F.sum("step").alias("step"), F.max("listed").alias("listed")))
+    so_far = Window.partitionBy("service", "day").orderBy("at")
+    level = steps.select("service", "day", "at", "listed", F.sum("step").over(so_far).alias("level"))
+    return (level.groupBy("service", "day").agg(F.max("level").alias("most"), F.max("listed").alias("listed"),
+                                                F.min_by("at", F.struct(-F.col("level"), "at")).alias("peak_at"))
+            .where("listed").join(opening, ["service", "day"])
+            .select("service", "day", (F.col("open") + F.col("most")).alias("peak_trips"), "peak_at"))
+
+
+_TRIP_FIELDS = f"VendorID, {_FACT_COLUMNS}"
+PEAK_TRIPS_UNDER_WAY_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT 'yellow' AS service, tpep_pickup_datetime AS a, tpep_dropoff_datetime AS b, {_TRIP_FIELDS},
+         NULL AS ehail_fee, NULL AS trip_type FROM yellow_trips
+  UNION ALL
+  SELECT DISTINCT 'green', lpep_pickup_datetime, lpep_dropoff_datetime, {_TRIP_FIELDS}, ehail_fee, trip_type FROM green_trips),
+m AS (SELECT 'yellow' AS service, regexp_extract(source_file, '_tripdata_([0-9]{{4}}-[0-9]{{2}})', 1) AS month FROM yellow_trips
+      UNION ALL SELECT 'green', regexp_extract(source_file, '_tripdata_([0-9]{{4}}-[0-9]{{2}})', 1) FROM green_trips),
+c AS (SELECT service, unnest(generate_series(CAST(min(month) || '-01' AS TIMESTAMP),
+             CAST(last_day(CAST(max(month) || '-01' AS DATE)) AS TIMESTAMP), INTERVAL 1 DAY)) AS moment FROM m WHERE month <> '' GROUP BY 1),
+e AS (SELECT service, a AS moment, 1 AS step FROM t WHERE b > a UNION ALL SELECT service, b, -1 FROM t WHERE b > a
+      UNION ALL SELECT service, moment, 0 FROM c),
+l AS (SELECT DISTINCT service, moment, sum(step) OVER (PARTITION BY service ORDER BY moment) AS level FROM e)
+SELECT l.service, CAST(l.moment AS DATE) AS day, CAST(max(level) AS BIGINT) AS peak_trips, arg_min(l.moment, (-level, l.moment)) AS peak_at
+FROM l JOIN c ON c.service = l.service AND CAST(c.moment AS DATE) = CAST(l.moment AS DATE) GROUP BY 1, 2
+"""
+
+
+# ---------------------------------------------------------------- demand forecast
+
+#: A forecast learns from this many weeks before its month.
+PAST_WEEKS = 52
+#: So many expected trips of the general pattern weigh as much as the zone's own trips at an hour of the week.
+PATTERN_TRUST = 20.0
+
+
+def forecast_zone_demand(spark: SparkSession, root: str, month: str = "2025-12") -> DataFrame:
+    """Expected and actual pickups per zone and clock hour of ``month``.
+
+    A zone's trips a week are spread over the hours of the week as all zones' trips are; the more trips
+    a zone has, the more its own hours count instead. Only trips before the month are learnt from.
+    Without any, nothing is expected."""
+    start = F.lit(f"{month}-01").cast("date")
+    slot = (F.dayofweek("day") * 24 + F.col("hour")).alias("slot")
+    hourly = stored_side(_both(spark, root, ["PULocationID"])
+                         .where((F.col("pickup_datetime") >= F.date_sub(start, 7 * PAST_WEEKS).cast("timestamp_ntz"))
+                                & (F.col("pickup_datetime") < F.add_months(start, 1).cast("timestamp_ntz")))
+                         .groupBy(F.col("PULocationID").alias("LocationID"), F.to_date("pickup_datetime").alias("day"),
+                                  F.hour("pickup_datetime").alias("hour")).agg(F.count(F.lit(1)).alias("trips")))
+    past = hourly.where((F.col("day") < start) & F.col("LocationID").isNotNull())
+    span = past.agg((F.datediff(start, F.min("day")) / 7.0).alias("weeks"), F.sum("trips").alias("trips")).first()
+    weeks, total = max(span.weeks or 0.0, 1.0), span.trips or 1
+    own = past.groupBy("LocationID", slot).agg(F.sum("trips").alias("own"))
+    zone = past.groupBy("LocationID").agg(F.sum("trips").alias("zone_trips"))
+    pattern = past.groupBy(slot).agg((F.sum("trips") / F.lit(total)).alias("share"))
+    actual = hourly.where(F.col("day") >= start)
+    days = F.explode(F.sequence(start, F.last_day(start))).alias("day")
+    grid = (read_zones(spark, root).select("LocationID", days)
+            .select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")).select("*", slot))
+    usual = F.coalesce(F.col("zone_trips") * F.col("share"), F.lit(0.0))  # the general pattern's trips over all past weeks
+    trust = F.lit(PATTERN_TRUST)
+    # own trips and the pattern's, weighted by how many trips there are to learn from
+    expected = (usual * trust + F.coalesce("own", F.lit(0)) * usual) / (trust + usual) / F.lit(weeks)
+    return (grid.join(actual, ["LocationID", "day", "hour"], "left").join(own, ["LocationID", "slot"], "left")
+            .join(zone, "LocationID", "left").join(pattern, "slot", "left")
+            .select(F.col("LocationID").cast("bigint"),
+                    (F.col("day").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("hour"))).alias("hour"),
+                    F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips"), expected.alias("expected_trips")))

@@ -73,6 +73,7 @@ PAIRS = [
     (planning.build_trip_facts, planning.BUILD_TRIP_FACTS_SQL),
     (planning.daily_volume_check, planning.DAILY_VOLUME_CHECK_SQL),
     (planning.zone_travel_times, planning.ZONE_TRAVEL_TIMES_SQL),
+    (planning.peak_trips_under_way, planning.PEAK_TRIPS_UNDER_WAY_SQL),
     (json_jobs.current_product_catalog, json_jobs.CURRENT_PRODUCT_CATALOG_SQL),
 ]
 
