@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 
 from cabstack.llm.common import stage
 
+#: Words are counted in so many classes, whatever the size of the vocabulary.
+CLASSES = 1 << 16
+#: Words in more than this share of a language's texts don't tell a topic.
+COMMON = 0.05
+#: So many word classes tell topics.
+TELLING = 4096
 MARGINS = ("source", "lang", "topic")
+#: Columns that a mix adds.
+ADDED = ("mix_tokens", "mix_topic", "mix_weight", "mix_probability", "mix_selected")
 #: Marginals count as met when none is off by more than this share of its target.
 TOLERANCE = 1e-3
 MAX_SWEEPS = 50
@@ -26,13 +34,35 @@ ROOM = 0.9
 PATIENCE = 8
 
 
-def opening_topic(text: str = "text", topics: int = 8) -> Column:
-    """A lexical stand-in for a topic label: the class of a text's first word of eight letters or more.
+def _classes(text: str, lang: str) -> Column:
+    """One number below ``CLASSES`` for every word of five letters or more, by the word and its language."""
+    words = F.split(F.lower(F.col(text)), r"[^\p{L}]+")
+    return F.transform(F.filter(words, lambda w: F.length(w) >= 5), lambda w: F.pmod(F.xxhash64(F.col(lang), w), F.lit(CLASSES)).cast("int"))
+
+
+def telling_classes(docs: DataFrame) -> list[int]:
+    """The ``TELLING`` most widespread word classes that tell a subject, the most widespread first.
+
+    Texts are counted over the whole corpus, by language. Classes in over ``COMMON`` of a
+    language's texts belong to the language, not to a subject."""
+    counts = stage(docs.select("lang", F.explode(F.array_append(F.array_distinct(_classes("text", "lang")), F.lit(-1))).alias("class"))
+                   .groupBy("lang", "class").count(), "mix-classes")
+    texts = counts.where("class = -1").select(F.col("lang").alias("l"), F.col("count").alias("texts"))
+    share = F.col("count") / F.col("texts")
+    found = counts.join(texts, F.col("lang").eqNullSafe(F.col("l"))).where((F.col("class") >= 0) & (F.col("count") > 1) & (share <= COMMON))
+    best = found.groupBy("class").agg(F.max(share).alias("share")).orderBy(F.desc("share"), "class").limit(TELLING)
+    return [r[0] for r in best.collect()]
 
-    Texts without such a word, and null texts, have no topic (null).
-    """
-    word = F.lower(F.regexp_extract(text, r"\p{L}{8,}", 0))
-    return F.when(word != "", F.pmod(F.xxhash64(word), F.lit(topics)).cast("int"))
+
+def word_topic(telling: list[int], text: str = "text", lang: str = "lang", topics: int = 8) -> Column:
+    """One of ``topics`` groups, by the most widespread telling word anywhere in a text.
+
+    The table has no topics; texts on one subject share its most usual word. Texts without
+    a telling word have no topic (null)."""
+    if not telling:
+        return F.lit(None).cast("int")
+    first = F.get(F.array_intersect(F.array(*map(F.lit, telling)), _classes(text, lang)), F.lit(0))
+    return F.when(first.isNotNull(), F.pmod(F.xxhash64(first), F.lit(topics)).cast("int"))
 
 
 def token_count(text: str = "text") -> Column:
@@ -53,8 +83,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     value with the fewest tokens for its target allows, or smaller if the marginals can't all be met so.
 
     ``cells`` has the marginal columns and positive ``tokens``; each target has a value of its marginal
-    and a ``share``. A null is a value of its own. Values without a target get weight zero,
-    and shares of values that no cell has are spread over the others. If the targets
+    and a ``share``. A null is a value of its own, save in ``topic``: cells without one are left
+    out of that marginal. Other values without a target get weight zero, and shares of values that no cell has are spread over the others. If the targets
     contradict each other (an empty combination), the last of ``MAX_SWEEPS`` passes stands.
     """
     total = cells.agg(F.sum("tokens")).first()[0]
@@ -63,26 +93,30 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
         return raked.select(*cells.columns, F.col("tokens").cast("double").alias("weight"), F.col("pull").alias("probability"))
     taken = F.col("tokens") * F.least(F.lit(1.0), F.col("pull"))
     present, size = {}, 1 / ROOM
+    def counted(rows: DataFrame, margin: str) -> DataFrame:
+        return rows.where("topic IS NOT NULL") if margin == "topic" else rows
+
     for margin, target in targets.items():
-        here = target.join(cells.select(F.col(margin).alias("value")).distinct(),
+        share = counted(cells, margin).agg(F.sum("tokens")).first()[0] or 0
+        here = counted(target, margin).join(cells.select(F.col(margin).alias("value")).distinct(),
                            F.col(margin).eqNullSafe(F.col("value")), "left_semi").where("share > 0")
         here = stage(here, "mix-targets")
         sum_ = here.agg(F.sum("share")).first()[0]
-        present[margin] = here.select(F.col(margin).alias("value"), (F.col("share") * F.lit(total / (sum_ or 1))).alias("goal"))
+        present[margin] = here.select(F.col(margin).alias("value"), (F.col("share") * F.lit(share / (sum_ or 1))).alias("goal"))
         has = cells.groupBy(F.col(margin).alias("v")).agg(F.sum("tokens").alias("has"))
         size = min(size, present[margin].join(has, F.col("value").eqNullSafe(F.col("v"))).agg(F.min(F.col("has") / F.col("goal"))).first()[0] or 1.0)
     size = min(1.0, size * ROOM)
     for sweep in range(1, MAX_SWEEPS + 1):
         gaps = []
         for margin, goal in present.items():
-            now = raked.groupBy(F.col(margin).alias("value")).agg(F.sum(taken).alias("now"))
+            now = counted(raked, margin).groupBy(F.col(margin).alias("value")).agg(F.sum(taken).alias("now"))
             scale = (now.join(goal.withColumnRenamed("value", "v"), F.col("value").eqNullSafe(F.col("v")), "left")
                      .select("value", F.when(F.col("now") > 0, F.coalesce("goal", F.lit(0.0)) * F.lit(size) / F.col("now"))
                              .otherwise(0.0).alias("scale")))
             gap = f"gap_{margin}"
-            raked = (raked.join(scale, F.col(margin).eqNullSafe(F.col("value")))
-                     .withColumn("pull", F.col("pull") * F.col("scale"))
-                     .withColumn(gap, F.col("scale") - 1).drop("value", "scale"))
+            free = F.coalesce("scale", F.lit(1.0))  # only cells outside the marginal lack a scale
+            raked = (raked.join(scale, F.col(margin).eqNullSafe(F.col("value")), "left")
+                     .withColumn("pull", F.col("pull") * free).withColumn(gap, free - 1).drop("value", "scale"))
             gaps.append(gap)
         raked = stage(raked, "mix-sweep")
         short, over = raked.where("pull > 0").agg(F.max(F.greatest(*gaps, F.lit(0.0))), F.min(F.least(*gaps, F.lit(0.0)))).first()
@@ -100,23 +134,23 @@ def with_probabilities(docs: DataFrame, targets: dict[str, DataFrame] | None = N
     ``targets`` holds the wanted shares per marginal (``source``, ``lang``, ``topic``); by
     default every marginal's present shares are flattened with ``power``. How many
     tokens stay follows from the targets. The draw depends on ``doc_id`` alone, so reruns and repeated rows agree.
-    Nulls count as one more source, language or topic. Documents without words have nothing to
+    Nulls count as one more source or language; texts without a topic take part in the other two marginals
+    only. Columns of an earlier mix are replaced. Documents without words have nothing to
     weigh and are always kept.
     """
-    sized = docs.withColumns({"mix_tokens": token_count(), "mix_topic": opening_topic()})
-    cells = stage(sized.where("mix_tokens > 0").groupBy("source", "lang", F.col("mix_topic").alias("topic"))
-                  .agg(F.sum("mix_tokens").alias("tokens")), "mix-cells")
-    targets = targets or {m: tempered_shares(cells, m, power) for m in MARGINS}
-    raked = rake(cells, targets)
-    rates = raked.select(*(F.col(m).alias(f"cell_{m}") for m in MARGINS), (F.col("weight") / F.col("tokens")).alias("mix_weight"),
-                         F.col("probability").alias("cell_probability"))
-    own = {"source": "source", "lang": "lang", "topic": "mix_topic"}
-    match = reduce(Column.__and__, (F.col(own[m]).eqNullSafe(F.col(f"cell_{m}")) for m in MARGINS))
+    # the row travels as one column, so that no name in it can clash
+    sized = docs.select(F.struct(*(docs[c] for c in docs.columns if c not in ADDED)).alias("row"), "doc_id", "source", "lang",
+                        token_count().alias("mix_tokens"), word_topic(telling_classes(docs)).alias("topic"))
+    cells = stage(sized.where("mix_tokens > 0").groupBy(*MARGINS).agg(F.sum("mix_tokens").alias("tokens")), "mix-cells")
+    targets = targets or {m: tempered_shares(cells.where("topic IS NOT NULL") if m == "topic" else cells, m, power) for m in MARGINS}
+    rates = rake(cells, targets).select(*(F.col(m).alias(f"cell_{m}") for m in MARGINS), (F.col("weight") / F.col("tokens")).alias("mix_weight"),
+                                        F.col("probability").alias("cell_probability"))
+    match = reduce(Column.__and__, (F.col(m).eqNullSafe(F.col(f"cell_{m}")) for m in MARGINS))
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("mix")), 11) / F.lit(float(1 << 53))
     chance = F.when(F.col("mix_tokens") == 0, 1.0).otherwise(F.col("cell_probability"))
     return (sized.join(rates, match, "left").withColumn("mix_probability", F.coalesce(chance, F.lit(0.0)))
-            .withColumn("mix_selected", draw < F.col("mix_probability"))
-            .select(*docs.columns, "mix_tokens", "mix_topic", "mix_weight", "mix_probability", "mix_selected"))
+            .select("row.*", "mix_tokens", F.col("topic").alias("mix_topic"), "mix_weight", "mix_probability",
+                    (draw < F.col("mix_probability")).alias("mix_selected")))
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -224,20 +224,20 @@ def mask_documents(docs: DataFrame) -> DataFrame:
     found = stage(find_base(docs), "personal-data")
     terms = stage(revealing_spans(docs, found), "revealing-terms")
     names = docs.columns
-    keyed = docs.withColumn("mask_key", F.coalesce(F.md5(F.col("text").cast("binary")), F.lit("")))
-    keyed = keyed.join(terms.select(F.col("text_key").alias("mask_text"), F.col("terms").alias("mask_terms")),
-                       F.col("mask_key") == F.col("mask_text"), "left")
+    extra = "mask_terms" + "_" * max(map(len, names))  # longer than any name that is taken
+    keyed = docs.join(terms.select(F.col("text_key").alias(extra + "key"), F.col("terms").alias(extra)),
+                      F.coalesce(F.md5(F.col("text").cast("binary")), F.lit("")) == F.col(extra + "key"), "left")
 
     def make():
         def handle(batch):
             texts = []
-            for text, terms in zip(batch.column("text").to_pylist(), batch.column("mask_terms").to_pylist()):
+            for text, terms in zip(batch.column("text").to_pylist(), batch.column(extra).to_pylist()):
                 spans = [*base_spans(text or ""), *((t["start"], t["kind"], t["end"]) for t in terms or [])]
                 texts.append(mask(text, spans) if spans else text)
             return pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in names], names)
         return handle
 
-    masked = map_slices(keyed.select(*docs.columns, "mask_terms"), make, ", ".join(f"`{c}` {t}" for c, t in docs.dtypes))
+    masked = map_slices(keyed.select(*names, extra), make, ", ".join(f"`{c}` {t}" for c, t in docs.dtypes))
     return masked.withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"])) if "n_chars" in docs.columns else masked
 
 

@@ -77,6 +77,29 @@ def test_raked_weights_meet_their_targets(spark, docs, empty):
     assert mixing.with_probabilities(empty).count() == 0
 
 
+def test_topics_follow_all_words(spark, docs):
+    # made-up texts: filler that all share, and two subjects with words of their own
+    subject = [["glacier", "moraine", "crevasse"], ["sonata", "cadenza", "fermata"]]
+    made = [(i, f"{'opening' * (i % 7)} " + " ".join(random.Random(i).choices(WORDS, k=60) + random.Random(i).choices(subject[i % 2], k=9)),
+             "en") for i in range(40)]
+    made += [(100 + i, prose(i, 60), "en") for i in range(900)]
+    texts = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    telling = mixing.telling_classes(texts)
+    found = texts.where("doc_id < 100").select("doc_id", mixing.word_topic(telling).alias("topic")).toPandas()
+    for kind in (0, 1):
+        assert found.topic[found.doc_id % 2 == kind].value_counts(normalize=True).iloc[0] > 0.5
+    assert texts.where("doc_id >= 100").select(mixing.word_topic(telling).alias("topic")).where("topic IS NOT NULL").isEmpty()
+    once = mixing.with_probabilities(docs.withColumn("cell_source", F.lit("mine")))
+    again = mixing.with_probabilities(once)
+    assert again.columns == once.columns and sorted(map(str, again.collect())) == sorted(map(str, once.collect()))
+
+
+def test_masking_leaves_clashing_columns(spark, docs):
+    named = docs.withColumns({"mask_terms": F.lit("mine"), "mask_key": F.lit(1), "mask_text": F.lit(2)})
+    masked = privacy.mask_documents(named)
+    assert masked.columns == named.columns and masked.where("mask_terms = 'mine'").count() == docs.count()
+
+
 def test_sample_meets_targets_on_skewed_sources(spark):
     made = [(i, prose(i, 50), "en" if i % 3 else "de", "big" if i % 10 else "small") for i in range(400)]
     mixed = mixing.with_probabilities(spark.createDataFrame(made, "doc_id long, text string, lang string, source string"),
