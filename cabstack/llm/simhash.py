@@ -189,17 +189,21 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 2) ->
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """The rows of ``docs`` that stay when every near-duplicate group keeps its smallest ``doc_id``.
 
-    If that id occurs in several rows, one of them stays. Rows with a null ``doc_id`` stay,
-    since nothing can name them.
+    If that id occurs in several rows, one of them stays for each fingerprint that the group has under it; its
+    rows in other groups go. Rows with a null ``doc_id`` stay, since nothing can name them.
     """
     groups = stage(near_duplicate_groups(docs, shingle, radius), "near-duplicates")
     dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
     kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    repeated = stage(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1")
-                     .select("doc_id"), "repeated-ids")
+    repeated = stage(groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.expr("bool_or(doc_id = component_id)").alias("names"))
+                     .where("n > 1 AND names").select("doc_id"), "repeated-ids")
     if repeated.isEmpty():
         return kept
-    again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text").join(repeated, "doc_id", "left_semi")
+    prints = with_fingerprints(rows.select("text").distinct().select(F.col("text").alias("doc_id"), "text"), shingle)
+    own = groups.where("doc_id = component_id").select("doc_id", "fingerprint")
+    again = (rows.join(prints.withColumnRenamed("doc_id", "printed"), F.col("text").eqNullSafe(F.col("printed")))
+             .join(own, ["doc_id", "fingerprint"], "left_semi").dropDuplicates(["doc_id", "fingerprint"]).select("row.*"))
     return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(again)
 
 

@@ -77,6 +77,13 @@ def test_raked_weights_meet_their_targets(spark, docs, empty):
     assert mixing.with_probabilities(empty).count() == 0
 
 
+def test_an_id_on_two_texts_loses_no_group(spark):
+    # id 2 is a copy in the group of 1 and the smallest id of another group
+    made = [(1, prose(1, 80)), (2, prose(1, 80)), (2, prose(2, 80)), (3, prose(2, 80)), (4, prose(5, 80)), (4, prose(5, 80)), (None, None)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(made, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([made[0], made[2], made[4], made[6]], key=str)
+
+
 def test_topics_follow_all_words(spark, docs):
     # made-up texts: filler that all share, and two subjects with words of their own
     subject = [["glacier", "moraine", "crevasse"], ["sonata", "cadenza", "fermata"]]
