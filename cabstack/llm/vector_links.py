@@ -1,16 +1,16 @@
-"""Link vectors of nearly equal direction, exactly, without comparing all pairs.
+"""Link vectors of nearly equal direction, exactly.
 
-Two unit vectors are at most a certain distance apart if their cosine reaches the limit. All
-vectors are rotated at random and cut into short blocks, each with its share of the squared
-distance. Linked vectors must be within that share in at least one block, so it is enough to
-join vectors block by block on a grid, and to verify what the blocks bring together.
+The cosine limit is a largest distance between unit vectors. A sketch of a vector holds a few of its
+coordinates after a random rotation and the length of the rest, so two sketches are never further apart
+than their vectors. All sketches of a label are compared, in pieces that meet pair by pair; only
+vectors whose sketches come close enough to another one travel whole, to be compared exactly.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from itertools import product
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,24 +20,20 @@ from pyspark.sql import functions as F
 from cabstack.llm.common import stage
 from cabstack.llm.components import components, merge_roots
 
-BLOCK_SIZE = 8
-CELL = 0.25
-#: Cells with more vectors are cut into pieces of about this size, which meet pair by pair.
-PIECE = 2048
-#: Slack for rounding in block distances.
-SLACK = 1e-9
+#: Rotated coordinates in a sketch.
+SKETCH = 16
+#: Labels with more vectors are cut into pieces of about this size.
+PIECE = 1 << 17
+#: Sketches compared at once, on each side.
+BLOCK = 1024
+#: Sketches are stored in half precision, which moves each by less than half of this.
+ROUNDING = 1e-3
 
 
-def rotation(size: int) -> np.ndarray:
-    """The same random orthogonal matrix for every vector of a size."""
-    q, r = np.linalg.qr(np.random.default_rng(size).normal(size=(size, size)))
-    return q * np.sign(np.diag(r))
-
-
-def blocks(size: int, cosine: float) -> list[tuple[slice, float]]:
-    """Blocks of coordinates, each with its share of the squared distance at the cosine limit."""
-    edges = np.linspace(0, size, max(1, size // BLOCK_SIZE) + 1).astype(int)
-    return [(slice(a, b), 2 * (1 - cosine) * (b - a) / size + SLACK) for a, b in zip(edges[:-1], edges[1:])]
+@lru_cache(maxsize=8)
+def directions(size: int) -> np.ndarray:
+    """The same random orthonormal directions for every vector of a size."""
+    return np.linalg.qr(np.random.default_rng(size).normal(size=(size, min(size, SKETCH))))[0]
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -45,78 +41,111 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def sketches(vectors: np.ndarray) -> np.ndarray:
+    seen = unit(vectors) @ directions(vectors.shape[1])
+    rest = np.sqrt(np.maximum(0, 1 - (seen * seen).sum(1)))
+    return np.column_stack([seen, rest]).astype(np.float16)
+
+
 def _with_keys(vectors: DataFrame) -> DataFrame:
-    """``vectors`` with the digest of each usable vector; null for those that link with nothing."""
+    """``vectors`` with the digest, size and sketch of each usable vector; null for those that link with nothing."""
     def keys(batches):
         for batch in batches:
-            out = []
-            for label, v in zip(batch.column("label").to_pylist(), batch.column("embedding")):
+            key, size, sketch, usable = ([None] * batch.num_rows for _ in range(4))
+            for i, (label, v) in enumerate(zip(batch.column("label").to_pylist(), batch.column("embedding"))):
                 v = None if label is None or not v.is_valid or v.values.null_count else v.values.to_numpy().astype(np.float64)
-                usable = v is not None and len(v) and np.isfinite(v).all() and v.any()
-                out.append(hashlib.md5((v + 0.0).tobytes()).digest() if usable else None)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())], [*batch.schema.names, "key"])
+                if v is not None and len(v) and np.isfinite(v).all() and v.any():
+                    usable[i], key[i], size[i] = v, hashlib.md5((v + 0.0).tobytes()).digest(), len(v)
+            for n in {n for n in size if n}:
+                rows = [i for i, m in enumerate(size) if m == n]
+                for i, s in zip(rows, sketches(np.stack([usable[i] for i in rows]))):
+                    sketch[i] = s.tobytes()
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(key, pa.binary()), pa.array(size, pa.int32()), pa.array(sketch, pa.binary())],
+                                             [*batch.schema.names, "key", "size", "sketch"])
     fields = ", ".join(f"`{c}` {t}" for c, t in vectors.dtypes)
-    return vectors.mapInArrow(keys, f"{fields}, key binary")
-
-
-def _grid(classes: DataFrame, cosine: float, depth: int) -> DataFrame:
-    """A row for every block and grid cell that a vector's range touches; ``home`` marks its own cell."""
-    def place(batches):
-        for batch in batches:
-            sizes = np.array([len(v) for v in batch.column("embedding")])
-            for size in np.unique(sizes):
-                rows = np.flatnonzero(sizes == size)
-                part = batch.take(pa.array(rows))
-                turned = unit(np.stack(part.column("embedding").to_numpy(zero_copy_only=False)).astype(np.float64)) @ rotation(int(size))
-                at, cells, home = [], [], []
-                for b, (block, budget) in enumerate(blocks(int(size), cosine)):
-                    seen, reach = turned[:, block][:, :depth], math.sqrt(budget)
-                    low, own, high = (np.floor((seen + d) / CELL).astype(int) for d in (-reach, 0, reach))
-                    for n, (lo, mine, hi) in enumerate(zip(low.tolist(), own.tolist(), high.tolist())):
-                        for cell in product(*(range(x, y + 1) for x, y in zip(lo, hi))):
-                            at.append(n)
-                            cells.append(f"{size}:{b}:{cell}")
-                            home.append(list(cell) == mine)
-                chosen = part.take(pa.array(at, pa.int64()))
-                yield pa.RecordBatch.from_arrays([*chosen.columns, pa.array(cells, pa.string()), pa.array(home)],
-                                                 [*chosen.schema.names, "cell", "home"])
-    fields = ", ".join(f"`{c}` {t}" for c, t in classes.dtypes)
-    return classes.mapInArrow(place, f"{fields}, cell string, home boolean")
+    return vectors.mapInArrow(keys, f"{fields}, key binary, size int, sketch binary")
+
+
+def close(a: np.ndarray, b: np.ndarray, cosine: float, same: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Which sketches of ``a`` and of ``b`` have one on the other side that is near enough for a link.
+
+    With ``same``, both are one set, whose members don't meet themselves."""
+    a, b = a.astype(np.float32), b.astype(np.float32)
+    half_a, half_b = ((s * s).sum(1, keepdims=True) / 2 for s in (a, b))
+    # one product gives minus half the squared distance
+    a, b = np.hstack([a, -half_a, np.ones_like(half_a)]), np.hstack([b, np.ones_like(half_b), -half_b])
+    least = -(math.sqrt(max(0.0, 2 * (1 - cosine))) + ROUNDING) ** 2 / 2 - 1e-5
+    near_a, near_b = np.zeros(len(a), bool), np.zeros(len(b), bool)
+    for i in range(0, len(a), BLOCK):
+        for j in range(i if same else 0, len(b), BLOCK):
+            found = a[i:i + BLOCK] @ b[j:j + BLOCK].T
+            if same and i == j:
+                np.fill_diagonal(found, -np.inf)
+            if found.max() >= least:
+                near_a[i:i + BLOCK] |= (found >= least).any(1)
+                near_b[j:j + BLOCK] |= (found >= least).any(0)
+    return (near_a | near_b,) * 2 if same else (near_a, near_b)
+
+
+def _candidates(classes: DataFrame, cosine: float) -> DataFrame:
+    """``label``, ``key`` and ``piece`` of vectors that may have links, for every pair of pieces (``row``, ``col``) where they may."""
+    label = f"label {dict(classes.dtypes)['label']}"
+    pieces = classes.groupBy("label", "size").agg(F.ceil(F.count(F.lit(1)) / PIECE).cast("int").alias("pieces"))
+    placed = classes.join(pieces, ["label", "size"]).withColumn("piece", F.pmod(F.xxhash64("key"), F.col("pieces")).cast("int"))
+
+    def pack(table):
+        return pa.table({**{c: table.column(c)[:1] for c in ("label", "size", "pieces", "piece")},
+                         **{c: pa.array([b"".join(table.column(c).to_pylist())], pa.binary()) for c in ("key", "sketch")}})
+
+    packed = placed.select("label", "size", "pieces", "piece", "key", "sketch").groupBy("label", "size", "piece").applyInArrow(
+        pack, f"{label}, size int, pieces int, piece int, key binary, sketch binary")
+    other = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
+    met = packed.withColumn("other", other).withColumns({"row": F.least("piece", "other"), "col": F.greatest("piece", "other")})
+
+    def compare(table):
+        sides = []
+        for key, sketch, size in zip(*(table.column(c).to_pylist() for c in ("key", "sketch", "size"))):
+            sides.append((np.frombuffer(key, "V16"), np.frombuffer(sketch, np.float16).reshape(-1, min(size, SKETCH) + 1)))
+        row, col = table.column("row")[0].as_py(), table.column("col")[0].as_py()
+        if len(sides) == 1:
+            near = close(sides[0][1], sides[0][1], cosine, True)[:1] if row == col else [np.zeros(len(sides[0][0]), bool)]
+        else:
+            near = close(sides[0][1], sides[1][1], cosine, False)
+        found = [(k.tobytes(), p) for (keys, _), hit, p in zip(sides, near, table.column("piece").to_pylist()) for k in keys[hit]]
+        return pa.table({"label": pa.repeat(table.column("label")[0], len(found)), "row": pa.array([row] * len(found), pa.int32()),
+                         "col": pa.array([col] * len(found), pa.int32()), "piece": pa.array([p for _, p in found], pa.int32()),
+                         "key": pa.array([k for k, _ in found], pa.binary())})
+
+    return met.groupBy("label", "size", "row", "col").applyInArrow(compare, f"{label}, row int, col int, piece int, key binary")
 
 
 def _verify(table: pa.Table, cosine: float) -> pa.Table:
-    """Links between the vectors that ask (``asks``) and those at home in one cell.
-
-    A pair that several blocks bring together counts only in the block where it takes the least of its share.
-    """
-    size, b = map(int, table.column("cell")[0].as_py().split(":")[:2])
-    node, weight = table.column("node").to_numpy(), table.column("copies").to_numpy()
+    """Links between the vectors of two pieces, or within one."""
+    table = table.take(list({k: i for i, k in enumerate(table.column("key").to_pylist())}.values()))  # ids may repeat
+    node, weight, piece = (table.column(c).to_numpy() for c in ("node", "copies", "piece"))
+    row, col = table.column("row")[0].as_py(), table.column("col")[0].as_py()
     vectors = unit(np.stack(table.column("embedding").to_numpy()).astype(np.float64))
-    turned, cut = vectors @ rotation(size), blocks(size, cosine)
-    asks, home = (np.flatnonzero(table.column(c).to_numpy()) for c in ("asks", "home"))
-    links, root = np.zeros(len(node), np.int64), np.arange(len(node))
-
-    def apart(x, y, block):
-        x, y = turned[x][:, block], turned[y][:, block]
-        return (x * x).sum(1)[:, None] + (y * y).sum(1) - 2 * x @ y.T
-
-    for lo in range(0, len(asks), 256):
-        x = asks[lo:lo + 256]
-        near = apart(x, home, cut[b][0]) <= cut[b][1]
-        x, y = x[near.any(1)], home[near.any(0)]
-        if not len(x):
+    left, right = np.flatnonzero(piece == row), np.flatnonzero(piece == col)
+    links, root = np.zeros(len(node)), np.arange(len(node))
+    step = max(1, (1 << 21) // max(1, len(right)))
+    for lo in range(0, len(left), step):
+        x = left[lo:lo + step]
+        linked = (vectors[x] @ vectors[right].T >= cosine) & (node[x][:, None] != node[right])
+        some = linked.any(1)
+        if not some.any():
             continue
-        # against each block's share, since wider blocks have larger ones; rounded, so that equal directions
-        # tie in all blocks and count in the first
-        closest = np.argmin([np.rint(apart(x, y, block) / budget * 1e9) for block, budget in cut], axis=0)
-        linked = (vectors[x] @ vectors[y].T >= cosine) & (closest == b) & (node[x][:, None] != node[y])
-        links[x] += linked @ weight[y]
-        i, j = np.nonzero(linked)
-        root = merge_roots(root, x[i], y[j])
+        x, linked = x[some], linked[some]
+        count = linked.astype(np.float64)  # whole numbers, which stay exact
+        links[x] += count @ weight[right]
+        if row != col:
+            links[right] += weight[x] @ count
+        root = merge_roots(root, x, right[linked.argmax(1)])
+        i, j = np.nonzero(linked & (root[x][:, None] != root[right]))
+        root = merge_roots(root, x[i], right[j])
     some, joined = np.flatnonzero(links), np.flatnonzero(root != np.arange(len(root)))
     return pa.table({"a": pa.array(np.concatenate([node[some], node[joined]]), pa.int64()),
                      "b": pa.array(np.concatenate([node[some], node[root[joined]]]), pa.int64()),
-                     "n": pa.array(np.concatenate([links[some], np.zeros(len(joined), np.int64)]), pa.int64())})
+                     "n": pa.array(np.concatenate([links[some].astype(np.int64), np.zeros(len(joined), np.int64)]), pa.int64())})
 
 
 def link_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
@@ -127,24 +156,14 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     nulls or non-finite numbers, links with nothing. Equal vectors are compared once and
     counted as often as they occur. A component is named by its smallest ``vec_id``.
     """
-    rows = stage(_with_keys(vectors.select("vec_id", "embedding", "label")), "vectors")
+    keyed = _with_keys(vectors.select("vec_id", "embedding", "label"))
+    rows = stage(keyed.drop("embedding"), "vectors")
     classes = stage(rows.where("key is not null and vec_id is not null").groupBy("label", "key").agg(
-        F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("embedding").alias("embedding")), "vector-classes")
-    most = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 1
-    depth = min(BLOCK_SIZE, max(1, math.ceil(math.log(most / PIECE, 2.2)))) if most > PIECE else 1
-    placed = _grid(classes.drop("key"), cosine, depth)
-    full = stage(placed.groupBy("label", "cell").count().where(F.col("count") > PIECE)
-                 .select("label", "cell", F.ceil(F.col("count") / PIECE).cast("int").alias("pieces")), "full-cells")
-    piece = F.pmod(F.xxhash64("node"), F.col("pieces")).cast("int")
-    every = F.sequence(F.lit(0), F.col("pieces") - 1)
-    # a vector asks in its own piece's row of pairs, and is at home in its own piece's column
-    pairs = F.array_distinct(F.concat(F.transform(every, lambda other: F.struct(piece.alias("row"), other.alias("col"))),
-                                      F.transform(every, lambda other: F.struct(other.alias("row"), piece.alias("col")))))
-    met = (placed.join(full, ["label", "cell"], "left").withColumn("pieces", F.coalesce("pieces", F.lit(1)))
-           .withColumn("piece", piece).withColumn("pair", F.explode(pairs))
-           .withColumns({"asks": F.col("pair.row") == F.col("piece"), "home": F.col("home") & (F.col("pair.col") == F.col("piece"))})
-           .select("label", "cell", "pair", "node", "copies", "embedding", "asks", "home"))
-    found = stage(met.groupBy("label", "cell", "pair").applyInArrow(lambda t: _verify(t, cosine), "a long, b long, n long"), "vector-links")
+        F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"), F.first("sketch").alias("sketch")), "vector-classes")
+    asked = stage(_candidates(classes, cosine), "vector-candidates").join(classes.select("label", "key", "node", "copies"), ["label", "key"])
+    whole = keyed.select("label", "key", F.col("vec_id").alias("node"), "embedding")
+    found = stage(asked.join(whole, ["label", "key", "node"]).withColumn("size", F.size("embedding")).groupBy("label", "size", "row", "col").applyInArrow(
+        lambda t: _verify(t, cosine), "a long, b long, n long"), "vector-links")
     counts = found.where("a = b").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
     named = stage(classes.select("label", "key", "node", "copies").join(counts, "node", "left")
                   .join(components(found.select("a", "b")), "node", "left")

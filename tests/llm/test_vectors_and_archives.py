@@ -43,6 +43,16 @@ def test_links_at_the_limit_are_found_for_blocks_of_unequal_size(spark):
     assert [r.n_links for r in got] == [1] * 120 and sorted(r.vec_id for r in got if r.kept) == list(range(0, 120, 2))
 
 
+def test_vectors_far_from_all_others_stay_where_they_are(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "PIECE", 500)  # several pieces
+    made = np.random.default_rng(3).normal(size=(3000, 64))
+    made[1::1000] = made[::1000] + made[1::1000] * 0.01
+    rows = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(made)], "vec_id long, embedding array<double>, label int")
+    keyed = vector_links._with_keys(rows).withColumns({"node": F.col("vec_id"), "copies": F.lit(1)})
+    asked = vector_links._candidates(keyed, 0.98).join(keyed, ["label", "key"]).select("node").collect()
+    assert {r.node for r in asked} >= {0, 1, 1000, 1001, 2000, 2001} and len(asked) < 100
+
+
 def archive(version: int, captures) -> bytes:
     intro = f"{version} 0 Test\nfields\n".encode()
     out = b"filedesc://t.arc 0.0.0.0 20200101000000 text/plain %d\n" % len(intro) + intro
