@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstack.schemas import Service, service
+from cabstack.session import stored_side
 
 
 def table_path(root: str, name: str) -> str:
@@ -43,10 +44,12 @@ def query_tables(spark: SparkSession, sql: str, **frames) -> DataFrame:
     """Run SQL over catalog tables and named frames.
 
     Each keyword names a DataFrame, or literal rows given as ``(rows, schema)``;
-    all are registered as temporary views for the statement."""
+    all are registered as temporary views for the statement.  Literal rows are
+    stored first: Spark then knows that they are few, and doesn't shuffle large
+    tables to join them."""
     for name, frame in frames.items():
         if isinstance(frame, tuple):
             rows, schema = frame
-            frame = spark.createDataFrame(rows, schema)
+            frame = stored_side(spark.createDataFrame(rows, schema))
         frame.createOrReplaceTempView(name)
     return spark.sql(sql)

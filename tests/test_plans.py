@@ -73,3 +73,8 @@ def test_fare_outliers_use_each_zones_percentile_band(spark, sf001):
         lo, hi = nearest_rank(g.rate, 0.01), nearest_rank(g.rate, 0.99)
         want += int(((g.rate < lo) | (g.rate > hi)).sum())
     assert fare_outliers(spark, sf001).count() == want
+
+
+def test_literal_frames_are_broadcast(spark, sf001):
+    plan = plan_text(TR.sql_over_frames(spark, sf001))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
