@@ -6,17 +6,16 @@ the MD5 of its UTF-8 bytes read as an unsigned integer, modulo ``DIM``.  A
 vector counts terms per bucket.  This stands in for a semantic embedding
 model and is not one: it matches words, not meanings.
 
-Scoring is cosine similarity.  Instead of comparing every question with every
-document, vectors are kept sparse as (id, bucket, count) entries and joined on
-the bucket, so a (question, document) pair is only formed when the two share
-a bucket; the dot products are summed per pair and divided by the norms.
-Pairs sharing no bucket score 0; when a question has fewer than ``k``
-positive scores, the lowest document ids fill the remaining ranks, as exact
-ties at 0 rank by lower id.
+Scoring is cosine similarity.  Questions and documents are packed in blocks of
+bounded size, and every block of documents meets every block of questions in
+one matrix product, of which only each question's ``k`` best documents are
+kept.  Pairs sharing no bucket score 0, and equal scores rank by lower id.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +25,9 @@ from cabstack.session import stored_side
 DIM = 1024
 # Maximal runs of Unicode letters and digits.
 TERM_PATTERN = r"[\p{L}\p{N}]+"
+# Texts in a block of vectors, and documents that are scored at once.
+BLOCK = 4096
+AT_ONCE = 256
 
 
 def terms(text: str | Column) -> Column:
@@ -63,39 +65,66 @@ def sparse_from_dense(store: DataFrame, id_col: str = "doc_id", vec_col: str = "
             .select(id_col, F.col("bucket").cast("int"), F.col("n").cast("double")))
 
 
+def _blocks(vectors: DataFrame, id_col: str, name: str) -> DataFrame:
+    """Sparse entries packed in blocks of about ``BLOCK`` ids: the ids in order, and each entry's place among them."""
+    vectors = stored_side(vectors.select(F.col(id_col).cast("bigint").alias("id"), "bucket", "n"))
+    blocks = max(1, -(-vectors.agg(F.count_distinct("id")).first()[0] // BLOCK))
+
+    def pack(table: pa.Table) -> pa.Table:
+        ids, at = np.unique(table.column("id").to_numpy(), return_inverse=True)
+        parts = (ids, at.astype(np.int32), table.column("bucket").to_numpy().astype(np.int32), table.column("n").to_numpy())
+        return pa.table({f"{name}_{c}": pa.array([x.tobytes()], pa.binary()) for c, x in zip(("ids", "at", "bucket", "n"), parts)})
+
+    packed = vectors.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks))).applyInArrow(
+        pack, ", ".join(f"{name}_{c} binary" for c in ("ids", "at", "bucket", "n")))
+    return stored_side(packed)
+
+
+def _matrix(row: dict, name: str, dim: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, vectors and norms of a block."""
+    ids, at, bucket, n = (np.frombuffer(row[f"{name}_{c}"], t) for c, t in (("ids", "i8"), ("at", "i4"), ("bucket", "i4"), ("n", "f8")))
+    vectors = np.bincount(at.astype(np.int64) * dim + bucket, n, len(ids) * dim).reshape(-1, dim)
+    return ids, vectors, np.sqrt((vectors * vectors).sum(1))
+
+
+def _best(asked: tuple, docs: tuple, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Scores and ids of the ``k`` best documents of a block for every question of another."""
+    (_, wanted, q_norm), (ids, vectors, d_norm) = asked, docs
+    score, names = np.full((len(wanted), k), -1.0), np.zeros((len(wanted), k), np.int64)
+    for lo in range(0, len(ids), AT_ONCE):
+        found = wanted @ vectors[lo:lo + AT_ONCE].T / (q_norm[:, None] * d_norm[lo:lo + AT_ONCE])
+        # documents come in the order of their ids, so a later one must score higher
+        better = np.flatnonzero((found > score[:, -1:]).any(1))
+        both = np.hstack([score[better], found[better]])
+        own = np.hstack([names[better], np.broadcast_to(ids[lo:lo + AT_ONCE], (len(better), found.shape[1]))])
+        top = np.argsort(-both, axis=1, kind="stable")[:, :k]
+        score[better], names[better] = np.take_along_axis(both, top, 1), np.take_along_axis(own, top, 1)
+    return score, names
+
+
 def top_k(questions: DataFrame, docs: DataFrame, k: int = 3, q_id: str = "question_id",
           d_id: str = "doc_id") -> DataFrame:
     """question_id, rank, doc_id, score of each question's k best documents.
 
     ``questions`` and ``docs`` are sparse (id, bucket, n) entries.  Questions
     or documents without entries (zero vectors) are skipped."""
-    questions = stored_side(questions)
-    # a document's entries stay together, so its dot products are summed where they are
-    docs = docs.repartition(d_id)
-    q_norm = questions.groupBy(q_id).agg(F.sqrt(F.sum(F.col("n") * F.col("n"))).alias("_qn"))
-    d_norm = docs.groupBy(d_id).agg(F.sqrt(F.sum(F.col("n") * F.col("n"))).alias("_dn"))
-    q = questions.select(q_id, "bucket", F.col("n").alias("_qv"))
-    dots = (docs.select(d_id, "bucket", F.col("n").alias("_dv"))
-            .join(q, "bucket")
-            .groupBy(q_id, d_id).agg(F.sum(F.col("_qv") * F.col("_dv")).alias("_dot")))
-    scored = (dots.join(q_norm, q_id).join(d_norm, d_id)
-              .withColumn("score", F.col("_dot") / (F.col("_qn") * F.col("_dn"))))
+    dim = DIM
+
+    def compare(batches):
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                asked = _matrix(row, "q", dim)
+                score, names = _best(asked, _matrix(row, "d", dim), k)
+                real = score >= 0  # a block may hold fewer than k documents
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(asked[0], real.sum(1))), pa.array(names[real]), pa.array(score[real])], [q_id, d_id, "score"])
+
+    pairs = _blocks(docs, d_id, "d").crossJoin(_blocks(questions, q_id, "q"))
+    found = pairs.mapInArrow(compare, f"`{q_id}` bigint, `{d_id}` bigint, score double")
     w = Window.partitionBy(q_id).orderBy(F.col("score").desc(), F.col(d_id).asc())
-    hits = (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select(q_id, F.col("rank").cast("int"), d_id, "score"))
-    # Ranks no positive score takes go to the lowest document ids at score 0.
-    # Only the k lowest ids can be needed, so they travel as a literal array.
-    lowest = [r[0] for r in d_norm.select(d_id).orderBy(d_id).limit(k).collect()]
-    have = hits.groupBy(q_id).agg(F.collect_list(d_id).alias("_have"))
-    need = (q_norm.select(q_id).join(have, q_id, "left")
-            .withColumn("_have", F.coalesce("_have", F.array().cast("array<bigint>"))))
-    pool = F.array(*[F.lit(x).cast("bigint") for x in lowest]) if lowest else F.array().cast("array<bigint>")
-    fill_ids = F.slice(F.filter(pool, lambda d: ~F.array_contains(F.col("_have"), d)), 1,
-                       F.greatest(F.lit(k) - F.size("_have"), F.lit(0)))
-    filled = (need.select(q_id, F.size("_have").alias("_n"), F.posexplode(fill_ids).alias("_pos", d_id))
-              .select(q_id, (F.col("_n") + F.col("_pos") + 1).cast("int").alias("rank"), d_id,
-                      F.lit(0.0).alias("score")))
-    return hits.unionByName(filled)
+    return (found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select(q_id, F.col("rank").cast("int").alias("rank"), d_id, "score"))
 
 
 def assemble_prompts(questions: DataFrame, hits: DataFrame, docs: DataFrame, q_id: str = "question_id",

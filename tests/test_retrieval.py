@@ -68,6 +68,17 @@ def test_zero_vectors_skipped_and_ties_by_lower_id(spark):
                    (3, 1, 10, 0.0), (3, 2, 11, 0.0)]
 
 
+def test_blocks_meet_without_a_row_for_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(R, "BLOCK", 7)  # several blocks on both sides
+    monkeypatch.setattr(R, "AT_ONCE", 3)
+    # made-up texts: many equal scores, across blocks
+    notes = [(i, " ".join(f"w{i % m}" for m in (2, 3, 5))) for i in range(60)]
+    asked = [(i, f"w{i % 4} w{i % 5} {'x' * (i % 3)}") for i in range(30)]
+    hits = R.top_k(R.sparse_vectors(spark.createDataFrame(asked, "question_id bigint, prompt string"), "question_id", "prompt"),
+                   R.sparse_vectors(spark.createDataFrame(notes, "doc_id bigint, body string"), "doc_id", "body"), 4)
+    assert sorted((r.question_id, r["rank"], r.doc_id, round(r.score, 9)) for r in hits.collect()) == brute_top_k(notes, asked, 4)
+
+
 def test_prompts(spark):
     qs = spark.createDataFrame([(1, "sys", "Why?"), (2, None, "")],
                                "question_id bigint, system_message string, prompt string")
