@@ -41,9 +41,9 @@ def bucket(term: Column, dim: int = DIM) -> Column:
 
 def sparse_vectors(df: DataFrame, id_col: str, text_col: str, dim: int = DIM) -> DataFrame:
     """(id, bucket, n) entries of each text's term-count vector; a term-less
-    text has no entries.  The per-(id, bucket) count is a partial aggregate,
-    so a long text never reaches one task as a whole list of terms."""
-    return (df.select(id_col, F.explode(terms(text_col)).alias("_t"))
+    text has no entries.  Texts are dealt to all tasks before their terms are
+    counted, so that no task holds the counts of a whole file."""
+    return (df.select(id_col, text_col).repartition(id_col).select(id_col, F.explode(terms(text_col)).alias("_t"))
             .groupBy(id_col, bucket(F.col("_t"), dim).alias("bucket"))
             .agg(F.count(F.lit(1)).cast("double").alias("n")))
 
