@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from cabstack.schemas import YELLOW
 from cabstack.sources import files as FS
+from cabstack.streaming.file_loader import batch_lines
 
 HEADER = ",".join(YELLOW.columns)
 ROW = "2,2030-01-01 10:00:00,2030-01-01 10:10:00,1,1.5,1,N,1,2,1,8.6,0,0.5,0,0,1,10.1,2.5"
@@ -87,3 +88,10 @@ def test_truncate_keeps_schema_and_old_files(spark, scratch):
     W.truncate_table(spark, "trunc_test", os.path.join(scratch, "t"))
     assert spark.table("trunc_test").count() == 0 and spark.table("trunc_test").columns == ["id", "v"]
     assert spark.read.parquet(first).count() == 1
+
+
+def test_lines_of_one_streamed_file_are_parsed_on_all_cores(spark):
+    lines = spark.range(500, numPartitions=1).selectExpr("'a.csv.gz' AS source_file", "id AS line", "0L AS block_start")
+    dealt = batch_lines(lines)
+    assert dealt.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism > 1
+    assert sorted((r.line_no, r.line) for r in dealt.collect()) == [(i + 1, i) for i in range(500)]
