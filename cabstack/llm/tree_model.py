@@ -3,8 +3,8 @@
 Each byte is coded as eight binary decisions. A decision's probability is estimated
 (Krichevsky-Trofimov) in every context from no preceding byte to the last three, and the
 tree of contexts is weighted recursively, so that all depths are mixed by how well they
-compress the training texts. Contexts see the low five bits of a byte, which tell letters apart;
-that bounds the model at 2**23 counts however large the corpus is. Words are counted exactly.
+compress the training texts. Contexts are whole bytes. Both models are Spark tables that grow with
+the corpus: one row for each sequence of four bytes, and one for each word, that it holds.
 """
 
 from __future__ import annotations
@@ -18,38 +18,41 @@ from pyspark.sql import functions as F
 
 from cabstack.llm.common import Words, as_bytes, id_bucket, map_slices, slices, stage
 
-SYMBOLS = 32
-CONTEXTS = SYMBOLS ** 3
 #: The token that ends every text.
 END = 0
 SMOOTHING = 0.1
-#: At most this many of the most frequent words travel to every task; all others are joined.
+#: At most this many of the most frequent words, and of the most frequent cells, travel to every task; all others are joined.
 MAX_FREQUENT = 1 << 20
+#: The contexts of the byte model are weighted in so many groups, each with all contexts that share their last two bytes.
+GROUPS = 256
+#: A task that counts cells holds about this many before it passes them on.
+HELD_CELLS = 1 << 20
 
 
 def coded_bytes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Context-and-byte cells of many texts, and where each text's cells begin and end.
+    """Cells of many texts (a byte after the three before it, as one number), and where each text's cells begin and end.
 
     A text is followed by a zero byte, which is coded too, and preceded by three that aren't.
     """
-    data = np.frombuffer(b"\0\0\0".join([b"", *(t.lower() for t in texts), b""]), np.uint8)
+    data = np.frombuffer(b"\0\0\0".join([b"", *(t.lower() for t in texts), b""]), np.uint8).astype(np.uint32)
     size = np.array([len(t) for t in texts], np.int64)
     begin = np.concatenate([[0], np.cumsum(size[:-1] + 3)])
-    recent = (data & 31).astype(np.int32)
-    cells = (recent[:-3] << 10 | recent[1:-2] << 5 | recent[2:-1]) << 8 | data[3:]
-    return cells, begin, begin + size + 1
+    return data[:-3] << 24 | data[1:-2] << 16 | data[2:-1] << 8 | data[3:], begin, begin + size + 1
+
+
+def _inside(begin: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` places lie in one of the spans, none of which touch."""
+    edges = np.zeros(size + 1, np.int8)
+    edges[begin] = 1
+    edges[end] -= 1
+    return np.cumsum(edges[:-1], dtype=np.int8) > 0
 
 
 def _log_gamma(n: np.ndarray, shift: float) -> np.ndarray:
     """log gamma(n + shift) for whole numbers: summed logs below 4096, Stirling's series above."""
     table = math.lgamma(shift) + np.concatenate([[0.0], np.cumsum(np.log(np.arange(4095) + shift))])
     x = np.maximum(n, 4095) + shift
-    return np.where(n < 4096, table[np.minimum(n, 4095)], (x - 0.5) * np.log(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x))
-
-
-def _decisions(counts: np.ndarray) -> np.ndarray:
-    """Zeros and ones seen at each of the 255 binary decisions that make a byte."""
-    return np.concatenate([counts.reshape(*counts.shape[:-1], 1 << k, 2, 128 >> k).sum(-1) for k in range(8)], axis=-2)
+    return np.where(n < 4096, table[np.minimum(n, 4095).astype(np.int64)], (x - 0.5) * np.log(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x))
 
 
 def _estimate(n: np.ndarray) -> np.ndarray:
@@ -60,18 +63,6 @@ def _mixed(own: np.ndarray, deeper: np.ndarray) -> np.ndarray:
     return np.logaddexp(own, deeper) - math.log(2)
 
 
-def _branch(counts: np.ndarray) -> tuple:
-    """Decision counts of the contexts that end with one byte (third last x second last x 256), and their log odds.
-
-    The last item is the log probability of everything seen in these contexts, mixed over their depths."""
-    deep = _decisions(counts)
-    middle, top = deep.sum(0), deep.sum((0, 1))
-    below_middle = _estimate(deep).sum(0)
-    own_middle, own_top = _estimate(middle), _estimate(top)
-    below_top = _mixed(own_middle, below_middle).sum(0)
-    return deep, middle, top, own_middle - below_middle, own_top - below_top, _mixed(own_top, below_top)
-
-
 def _chance(n: np.ndarray) -> np.ndarray:
     return (n[..., 1] + 0.5) / (n.sum(-1) + 1.0)
 
@@ -81,72 +72,130 @@ def _share(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(log_odds, -700, 700)))
 
 
-def _byte_chances(counts: np.ndarray, root: np.ndarray, root_share: np.ndarray) -> np.ndarray:
-    """log10 probability of each byte value in the contexts that end with one byte."""
-    deep, middle, top, odds_middle, odds_top, _ = _branch(counts)
-    p = _chance(deep)
-    for n, weight in ((middle, _share(odds_middle)), (top, _share(odds_top)), (root, root_share)):
-        p = weight * _chance(n) + (1 - weight) * p
-    total = np.zeros((SYMBOLS, SYMBOLS, 256))
-    for k in range(8):
-        one = p[..., (1 << k) - 1:(2 << k) - 1]
-        total += np.repeat(np.log10(np.stack([1 - one, one], -1)).reshape(SYMBOLS, SYMBOLS, -1), 128 >> k, -1)
-    return total.astype(np.float32)
+def _summed(at: np.ndarray, n: np.ndarray, size: int) -> np.ndarray:
+    return np.stack([np.bincount(at, n[:, bit], size) for bit in (0, 1)], -1)
 
 
-def context_tree(cells: DataFrame) -> np.ndarray:
-    """log10 probability of each byte value in each context (CONTEXTS x 256), from counted cells (``item``, ``n``).
+class _Branches:
+    """The binary decisions of some cells, in their contexts of three bytes and of two.
 
-    The tree is weighted by Spark tasks, one for each last byte of the contexts; only the root,
-    and the finished table of fixed size, come to the driver."""
-    every = cells.sparkSession.range(SYMBOLS).select((F.col("id") * 256).alias("item"), F.lit(0).cast("long").alias("n"))
-    cells = cells.union(every).withColumn("last", F.shiftright("item", 8).bitwiseAND(SYMBOLS - 1).cast("int"))
+    A decision is numbered 0 to 254 within its byte, by the bits before it."""
 
-    def grid(table):
-        item, out = table.column("item").to_numpy(), np.zeros((SYMBOLS, SYMBOLS, 256), np.int64)
-        np.add.at(out, (item >> 18, (item >> 13) & (SYMBOLS - 1), item & 255), table.column("n").to_numpy())
-        return table.column("last")[0].as_py(), out
+    def __init__(self, item: np.ndarray, n: np.ndarray):
+        item, level = item.astype(np.int64)[:, None], np.arange(8)
+        byte = item & 255
+        self.ones = (byte >> (7 - level)) & 1
+        deep, self.at_deep = np.unique((item & ~255) | ((1 << level) - 1 + (byte >> (8 - level))), return_inverse=True)
+        n = np.repeat(n, 8)
+        ones = self.ones.ravel()
+        self.deep = _summed(self.at_deep.ravel(), np.stack([n * (1 - ones), n * ones], -1), len(deep))
+        middle, self.at_middle = np.unique(deep & 0xFFFFFF, return_inverse=True)
+        self.middle = _summed(self.at_middle, self.deep, len(middle))
+        self.own, self.below = _estimate(self.middle), np.bincount(self.at_middle, _estimate(self.deep), len(middle))
+        self.top = middle & 0xFFFF  # the decision in its context of one byte
 
-    def summary(table):
-        last, counts = grid(table)
-        _, _, top, _, _, seen = _branch(counts)
-        return pa.table({"top": pa.array([top.ravel()]), "seen": pa.array([seen])})
+    def log_chances(self, fixed: np.ndarray, factor: np.ndarray) -> np.ndarray:
+        """log10 probability of every cell. The shorter contexts add ``fixed`` to a decision's chance times ``factor``."""
+        share = _share(self.own - self.below)
+        p = (share * _chance(self.middle))[self.at_middle] + (1 - share)[self.at_middle] * _chance(self.deep)
+        top = self.top[self.at_middle]
+        p = (fixed[top] + factor[top] * p)[self.at_deep].reshape(self.ones.shape)
+        return np.log10(np.where(self.ones == 1, p, 1 - p)).sum(1)
 
-    rows = cells.groupBy("last").applyInArrow(summary, "top array<long>, seen array<double>").collect()
-    root = np.sum([r.top for r in rows], axis=0).reshape(-1, 2)
-    root_share = _share(_estimate(root) - np.sum([r.seen for r in rows], axis=0))
+
+def context_tree(cells: DataFrame) -> DataFrame:
+    """``item``, ``n`` and ``log_p``, the log10 probability of the cell's byte after the three before it, for counted cells (``item``, ``n``).
+
+    Cells with a count of zero get their probability too. Spark tasks weight the tree, each a
+    group of contexts; only sums for contexts of one byte come to the driver, at most 65,280 rows."""
+    cells = cells.withColumn("part", F.pmod(F.xxhash64(F.shiftright("item", 8).bitwiseAND(0xFFFF)), F.lit(GROUPS)))
+
+    def summary(table):
+        found = _Branches(table.column("item").to_numpy(), table.column("n").to_numpy())
+        top, at = np.unique(found.top, return_inverse=True)
+        n = _summed(at, found.middle, len(top))
+        return pa.table({"top": top, "zeros": n[:, 0], "ones": n[:, 1], "below": np.bincount(at, _mixed(found.own, found.below), len(top))})
+
+    sums = (cells.groupBy("part").applyInArrow(summary, "top long, zeros double, ones double, below double")
+            .groupBy("top").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below"))).toArrow())
+    place, zeros, ones, seen = (sums.column(c).to_numpy() for c in ("top", "zeros", "ones", "below"))
+    n, below = np.zeros((256 * 256, 2)), np.zeros(256 * 256)
+    n[place], below[place] = np.stack([zeros, ones], -1), seen
+    own, root = _estimate(n), n.reshape(256, 256, 2).sum(0)
+    share = _share(own - below)
+    root_share = np.tile(_share(_estimate(root) - _mixed(own, below).reshape(256, 256).sum(0)), 256)
+    fixed = root_share * np.tile(_chance(root), 256) + (1 - root_share) * share * _chance(n)
+    shared = cells.sparkSession.sparkContext.broadcast((fixed, (1 - root_share) * (1 - share)))
 
     def chances(table):
-        last, counts = grid(table)
-        return pa.table({"last": pa.array([last], pa.int32()), "log_p": pa.array([_byte_chances(counts, root, root_share).tobytes()], pa.binary())})
+        item, n = table.column("item"), table.column("n")
+        return pa.table({"item": item, "n": n, "log_p": _Branches(item.to_numpy(), n.to_numpy()).log_chances(*shared.value)})
 
-    out = np.empty((SYMBOLS, SYMBOLS, SYMBOLS, 256), np.float32)
-    for row in cells.groupBy("last").applyInArrow(chances, "last int, log_p binary").collect():
-        out[:, :, row["last"]] = np.frombuffer(row.log_p, np.float32).reshape(SYMBOLS, SYMBOLS, 256)
-    return out.reshape(CONTEXTS, 256)
+    return cells.groupBy("part").applyInArrow(chances, "item long, n long, log_p double")
 
 
 def corpus_counts(docs: DataFrame) -> DataFrame:
-    """``what`` (word or byte), ``item`` and ``n`` over all texts, each followed by one end token."""
+    """``what`` (word or byte), ``item`` and ``n`` over the texts that are ``learnt``, each followed by one end token.
+
+    Cells that only other texts hold are listed with a count of zero."""
     def count(batches):
-        cells = np.zeros(CONTEXTS * 256, np.int64)
+        held, size = [], 0
         for part in (part for batch in batches for part in slices(batch, "text")):
-            texts = as_bytes(part.column("text"))
+            texts, learnt = as_bytes(part.column("text")), part.column("learnt").to_numpy(zero_copy_only=False)
             coded, begin, end = coded_bytes(texts)
-            inside = np.zeros(len(coded) + 1, np.int8)
-            inside[begin] = 1
-            inside[end] -= 1
-            cells += np.bincount(coded[np.cumsum(inside[:-1], dtype=np.int8) > 0], minlength=len(cells))
-            word, n = np.unique(Words(texts).hash, return_counts=True)
-            yield rows("word", np.append(word.view(np.int64), END), np.append(n, len(texts)))
-        used = np.flatnonzero(cells)
-        yield rows("byte", used, cells[used])
+            for some, times in ((learnt, 1), (~learnt, 0)):
+                cell, n = np.unique(coded[_inside(begin[some], end[some], len(coded))], return_counts=True)
+                held.append((cell, n * times))
+                size += len(cell)
+            if size > HELD_CELLS:
+                yield rows("byte", *merged(held))
+                held, size = [], 0
+            if learnt.any():
+                word, n = np.unique(Words([t for t, known in zip(texts, learnt) if known]).hash, return_counts=True)
+                yield rows("word", np.append(word.view(np.int64), END), np.append(n, learnt.sum()))
+        if held:
+            yield rows("byte", *merged(held))
+
+    def merged(held):
+        item, at = np.unique(np.concatenate([cell for cell, _ in held]), return_inverse=True)
+        return item, np.bincount(at, np.concatenate([n for _, n in held]), len(item)).astype(np.int64)
 
     def rows(what, item, n):
-        return pa.RecordBatch.from_arrays([pa.array([what] * len(item), pa.string()), pa.array(item, pa.int64()), pa.array(n, pa.int64())],
+        return pa.RecordBatch.from_arrays([pa.array([what] * len(item), pa.string()), pa.array(item.astype(np.int64)), pa.array(n, pa.int64())],
                                           ["what", "item", "n"])
 
-    return docs.select("text").mapInArrow(count, "what string, item long, n long").groupBy("what", "item").agg(F.sum("n").alias("n"))
+    return docs.select("text", "learnt").mapInArrow(count, "what string, item long, n long").groupBy("what", "item").agg(F.sum("n").alias("n"))
+
+
+def _by_frequency(table: DataFrame, value: str) -> tuple[np.ndarray, np.ndarray, DataFrame]:
+    """Items and values of the most frequent rows, in the order of items, and a table of the other rows.
+
+    The frequent ones reach the lowest power of the fourth root of 2 that at most ``MAX_FREQUENT`` rows reach."""
+    grade = F.when(F.col("n") > 0, F.floor(F.log2("n") * 4)).otherwise(-1)
+    least, room = 1 << 62, MAX_FREQUENT
+    for row in table.groupBy(grade.alias("grade")).count().orderBy(F.desc("grade")).collect():
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row.grade
+    often = table.where(grade >= F.lit(least)).select("item", value).toArrow()
+    item, values = (often.column(c).to_numpy() for c in ("item", value))
+    order = np.argsort(item)
+    return item[order], values[order], table.where(grade < F.lit(least)).select("item", value)
+
+
+def _find(item: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the sorted ``item`` has the ``wanted`` ones, and whether it does."""
+    if not len(item):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(item, wanted), len(item) - 1)
+    return at, item[at] == wanted
+
+
+def _lists(text: np.ndarray, item: np.ndarray, n_texts: int) -> pa.ListArray:
+    """The items of each text."""
+    order = np.argsort(text, kind="stable")
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(text[order], np.arange(n_texts + 1)), pa.int32()), pa.array(item[order].astype(np.int64)))
 
 
 def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
@@ -158,57 +207,52 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     uniform models.
     """
     docs = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learnt"))
-    counts = stage(corpus_counts(docs.where("learnt")), "corpus-counts")
+    counts = stage(corpus_counts(docs), "corpus-counts")
     words = counts.where("what = 'word'")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     floor = SMOOTHING / (total + SMOOTHING * (distinct + 1))
-    # the lowest power of the fourth root of 2 that at most MAX_FREQUENT words reach
-    grade = F.floor(F.log2("n") * 4)
-    least, room = 1 << 62, MAX_FREQUENT
-    for row in words.groupBy(grade.alias("grade")).count().orderBy(F.desc("grade")).collect():
-        room -= row["count"]
-        if room < 0:
-            break
-        least = row.grade
-    often = words.where(grade >= F.lit(least)).select("item", "n").toArrow()
-    item, n = (often.column(c).to_numpy() for c in ("item", "n"))
-    order = np.argsort(item)
-    log_p = context_tree(counts.where("what = 'byte'").select("item", "n"))
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (item[order], n[order], log_p.ravel()))
+    cells = stage(context_tree(counts.where("what = 'byte'").select("item", "n")), "byte-chances")
+    item, n, rare_words = _by_frequency(words, "n")
+    cell, log_p, rare_cells = _by_frequency(cells, "log_p")
+    shared = docs.sparkSession.sparkContext.broadcast((item, n, cell.astype(np.uint32), log_p))
 
     def make():
-        item, n, log_p = shared.value
+        item, n, cell, log_p = shared.value
         log_n = np.log10((n + SMOOTHING) / SMOOTHING)
 
         def handle(batch):
             texts = as_bytes(batch.column("text"))
             coded, begin, end = coded_bytes(texts)
-            score = np.add.reduceat(np.append(log_p[coded], np.float32(0)).astype(np.float64), np.stack([begin, end], 1).ravel())[::2]
+            coded = coded[_inside(begin, end, len(coded))]
+            owner = np.repeat(np.arange(len(texts)), end - begin)
+            different, place = np.unique(coded, return_inverse=True)
+            at, known = _find(cell, different)
+            score = np.bincount(owner, (np.where(known, log_p[at], 0.0) if len(cell) else np.zeros(len(at)))[place], len(texts))
+            other = ~known[place]
+            cells = _lists(owner[other], coded[other], len(texts))
             found = Words(texts)
             text = np.concatenate([found.text, np.arange(len(texts))])
             word = np.concatenate([found.hash.view(np.int64), np.full(len(texts), END)])
-            at = np.minimum(np.searchsorted(item, word), max(len(item) - 1, 0))
-            known = item[at] == word if len(item) else np.zeros(len(word), bool)
+            at, known = _find(item, word)
             gain = np.bincount(text[known], log_n[at[known]], len(texts)) if len(item) else np.zeros(len(texts))
-            order = np.argsort(text[~known], kind="stable")
-            rest = np.searchsorted(text[~known][order], np.arange(len(texts) + 1))
             return pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("learnt"), pa.array(np.bincount(text, minlength=len(texts))),
                  pa.array(np.bincount(text[known], minlength=len(texts))), pa.array(gain), pa.array(score),
-                 pa.ListArray.from_arrays(pa.array(rest, pa.int32()), pa.array(word[~known][order]))],
-                ["doc_id", "learnt", "n_tokens", "known", "gain", "score", "rare"])
+                 _lists(text[~known], word[~known], len(texts)), cells],
+                ["doc_id", "learnt", "n_tokens", "known", "gain", "score", "rare_words", "rare_cells"])
         return handle
 
     first = map_slices(docs, make, f"doc_id {dict(docs.dtypes)['doc_id']}, learnt boolean, n_tokens long, known long, gain double, "
-                                   "score double, rare array<long>")
+                                   "score double, rare_words array<long>, rare_cells array<long>")
     first = stage(first.withColumn("row", F.monotonically_increasing_id()), "first-scores")
-    rare = first.select("row", F.explode("rare").alias("item")).join(words.where(grade < F.lit(least)), "item")
-    rare = rare.groupBy("row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10((F.col("n") + SMOOTHING) / SMOOTHING)).alias("more_gain"))
-    return first.drop("rare").join(rare, "row", "left").select(
+    more = first.select("row", F.explode("rare_words").alias("item")).join(rare_words, "item")
+    more = more.groupBy("row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10((F.col("n") + SMOOTHING) / SMOOTHING)).alias("more_gain"))
+    rest = first.select("row", F.explode("rare_cells").alias("item")).join(rare_cells, "item").groupBy("row").agg(F.sum("log_p").alias("more_score"))
+    return first.drop("rare_words", "rare_cells").join(more, "row", "left").join(rest, "row", "left").select(
         "doc_id", "learnt", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("n_tokens") * F.lit(math.log10(floor)) + F.col("gain") + F.coalesce("more_gain", F.lit(0.0))).alias("base_score"), "score")
+        (F.col("n_tokens") * F.lit(math.log10(floor)) + F.col("gain") + F.coalesce("more_gain", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:

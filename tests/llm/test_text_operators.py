@@ -250,24 +250,27 @@ def test_tokens_equal_the_tokenizers_library(docs, empty):
     assert bpe.encode_documents(empty, path).count() == 0
 
 
-def counted(spark, counts: np.ndarray):
-    item = np.flatnonzero(counts)
-    return spark.createDataFrame(list(zip(item.tolist(), counts[item].tolist())), "item long, n long")
+def chances_of(spark, counts: dict[int, int], contexts: list[int]) -> np.ndarray:
+    """log10 probability of each byte value in the contexts (three bytes as one number), from counted cells."""
+    asked = {context << 8 | byte: 0 for context in contexts for byte in range(256)}
+    found = tree_model.context_tree(spark.createDataFrame(list((asked | counts).items()), "item long, n long")).toPandas()
+    return found.set_index("item").log_p[list(asked)].to_numpy().reshape(len(contexts), 256)
 
 
 def test_byte_probabilities_sum_to_one_and_compress(spark):
     text = (prose(1, 4000) + " ").encode()
     cells, begin, end = tree_model.coded_bytes([text, b""])
-    table = tree_model.context_tree(counted(spark, np.bincount(cells[begin[0]:end[0]])))
+    counts = dict(zip(*(x.tolist() for x in np.unique(cells[begin[0]:end[0]], return_counts=True))))
+    asked = tree_model.coded_bytes([prose(9, 500).encode()])[0]
+    contexts = np.unique(np.concatenate([np.array(list(counts)) >> 8, asked >> 8, [0xFFFEFD, 0x610000]])).tolist()
+    table = chances_of(spark, counts, contexts)
     assert np.allclose((10.0 ** table).sum(1), 1, atol=1e-3)
-    assert -table.ravel()[tree_model.coded_bytes([prose(9, 500).encode()])[0]].mean() * np.log2(10) < 1.5  # bits a byte
+    assert -table[np.searchsorted(contexts, asked >> 8), asked & 255].mean() * np.log2(10) < 1.5  # bits a byte
 
 
 def test_context_tree_mixes_depths_as_defined(spark):
     # one decision with different counts in two contexts, worked out by the recursion's definition
-    counts = np.zeros((32, 32, 32, 256), np.int64)
-    counts[0, 0, 1, 255], counts[0, 0, 2, 0] = 3, 2
-    table = tree_model.context_tree(counted(spark, counts.ravel())).reshape(32, 32, 32, 256)
+    table = chances_of(spark, {1 << 8 | 255: 3, 2 << 8: 2}, [1])
 
     def kt(zeros, ones):
         p = 1.0
@@ -282,7 +285,25 @@ def test_context_tree_mixes_depths_as_defined(spark):
         weighted[ones] = p
     share = kt(2, 3) / (kt(2, 3) + weighted[3] * weighted[0])
     first_bit = share * (3.5 / 6) + (1 - share) * (3.5 / 4)
-    assert np.isclose((10.0 ** table[0, 0, 1, 128:].astype(float)).sum(), first_bit, atol=1e-4)
+    assert np.isclose((10.0 ** table[0, 128:].astype(float)).sum(), first_bit, atol=1e-4)
+
+
+def test_contexts_tell_all_bytes_apart(spark):
+    # made-up texts: what follows depends on bytes that share their low five bits
+    made = [(i, "000a" * 20 if i % 2 else "pppb" * 20) for i in range(40)] + [(100, "000a" * 20), (101, "000b" * 20)]
+    scored = tree_model.score_documents(spark.createDataFrame(made, "doc_id long, text string"), F.col("doc_id") < 100)
+    score = {r.doc_id: r.score for r in scored.collect()}
+    assert score[100] > -4 and score[101] < -20
+
+
+def test_joined_cells_score_like_sent_ones(docs, monkeypatch):
+    def scores():
+        return {r.doc_id: (r.n_known, r.base_score, r.score) for r in tree_model.score_documents(docs, F.col("doc_id") % 3 != 0).collect()}
+    sent = scores()
+    for most in (0, 40):
+        monkeypatch.setattr(tree_model, "MAX_FREQUENT", most)
+        joined = scores()
+        assert joined.keys() == sent.keys() and all(np.allclose(joined[i], sent[i]) for i in sent)
 
 
 def test_scores_cover_odd_rows(docs, empty):
