@@ -45,32 +45,18 @@ def plain_number_text(c: str | Column) -> Column:
     """A double as the shortest decimal that reads back as it, without exponent
     and without trailing zeros or point: 8.6, 5, 10000000, 0.00001.
 
-    Spark prints the shortest repr (with an exponent outside [1e-3, 1e7)); the
-    digits are re-placed around the point with string functions, so the
-    result is exact for every finite double."""
+    Spark prints the shortest repr, with an exponent outside [1e-3, 1e7). Only then are the
+    digits placed anew around the point; other numbers just lose zeros at their end. Plain string
+    functions on few copies of the text keep this cheap enough for every row of a large table."""
     s = _col(c).cast("string")
-    pat = r"^(-?)([0-9]+)\.?([0-9]*)(?:E(-?[0-9]+))?$"
-    sign = F.regexp_extract(s, pat, 1)
-    int_part = F.regexp_extract(s, pat, 2)
-    frac_part = F.regexp_extract(s, pat, 3)
-    exp_text = F.regexp_extract(s, pat, 4)
-    exp = F.when(exp_text == "", F.lit(0)).otherwise(exp_text.cast("int"))
-    digits = F.concat(int_part, frac_part)
-    point = F.length(int_part) + exp
-    ndig = F.length(digits)
-    placed = (
-        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
-        .when(point >= ndig, F.concat(digits, F.repeat(F.lit("0"), point - ndig)))
-        .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."),
-                            F.substring(digits, point + 1, ndig)))
-    )
-    # strip leading zeros of the integer part, trailing zeros of the fraction
-    placed = F.regexp_replace(placed, r"^0+([0-9])", "$1")
-    placed = F.regexp_replace(placed, r"(\.[0-9]*?)0+$", "$1")
-    placed = F.regexp_replace(placed, r"\.$", "")
-    text = F.concat(sign, placed)
-    return F.when(_col(c).isNull(), F.lit(None).cast("string")) \
-        .when(F.regexp_like(s, F.lit(pat)), text).otherwise(s)
+    digits = F.rtrim(F.translate(F.substring_index(s, "E", 1), "-.", ""), F.lit("0"))
+    exp = F.substring_index(s, "E", -1).cast("int")
+    placed = (F.when(exp < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits))
+              .when(F.length(digits) <= exp + 1, F.rpad(digits, exp + 1, F.lit("0")))
+              .otherwise(F.concat(F.substring(digits, F.lit(1), exp + 1), F.lit("."), F.substring(digits, exp + 2, F.length(digits)))))
+    return (F.when(~s.contains("."), s)  # whole numbers of other types, and those that aren't finite
+            .when(s.contains("E"), F.concat(F.when(s.startswith("-"), "-").otherwise(""), placed))
+            .otherwise(F.rtrim(F.rtrim(s, F.lit("0")), F.lit("."))))
 
 
 def time_text(ts: str | Column) -> Column:

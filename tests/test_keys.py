@@ -68,3 +68,9 @@ def test_fraction_of_seconds_printed_only_when_nonzero(spark):
 @pytest.mark.parametrize("value,text", [(5.0, "5"), (8.60, "8.6"), (10000000.0, "10000000")])
 def test_examples(spark, value, text):
     assert spark.range(1).select(plain_number_text(F.lit(value))).first()[0] == text
+
+
+def test_number_text_prints_the_number_few_times(spark):
+    # every copy of the printed number in the plan is work for every row
+    df = spark.createDataFrame([(8.6,)], "x double").select(plain_number_text("x"))
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("cast(x") < 30
