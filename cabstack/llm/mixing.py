@@ -35,17 +35,19 @@ PATIENCE = 8
 
 
 def _classes(text: str, lang: str) -> Column:
-    """One number below ``CLASSES`` for every word of five letters or more, by the word and its language."""
-    words = F.split(F.lower(F.col(text)), r"[^\p{L}]+")
-    return F.transform(F.filter(words, lambda w: F.length(w) >= 5), lambda w: F.pmod(F.xxhash64(F.col(lang), w), F.lit(CLASSES)).cast("int"))
+    """The different classes, numbers below ``CLASSES``, of words of five letters or more, by the word and its language."""
+    words = F.regexp_extract_all(F.lower(F.col(text)), F.lit(r"\p{L}{5,}"), F.lit(0))
+    return F.array_distinct(F.transform(words, lambda w: F.pmod(F.xxhash64(F.col(lang), w), F.lit(CLASSES)).cast("int")))
 
 
-def telling_classes(docs: DataFrame) -> list[int]:
+def telling_classes(docs: DataFrame, classes: Column | None = None) -> list[int]:
     """The ``TELLING`` most widespread word classes that tell a subject, the most widespread first.
 
     Texts are counted over the whole corpus, by language. Classes in over ``COMMON`` of a
-    language's texts belong to the language, not to a subject."""
-    counts = stage(docs.select("lang", F.explode(F.array_append(F.array_distinct(_classes("text", "lang")), F.lit(-1))).alias("class"))
+    language's texts belong to the language, not to a subject. ``classes`` is a column with the
+    texts' classes, if they are known."""
+    classes = _classes("text", "lang") if classes is None else classes
+    counts = stage(docs.select("lang", F.explode(F.array_append(classes, F.lit(-1))).alias("class"))
                    .groupBy("lang", "class").count(), "mix-classes")
     texts = counts.where("class = -1").select(F.col("lang").alias("l"), F.col("count").alias("texts"))
     share = F.col("count") / F.col("texts")
@@ -54,14 +56,14 @@ def telling_classes(docs: DataFrame) -> list[int]:
     return [r[0] for r in best.collect()]
 
 
-def word_topic(telling: list[int], text: str = "text", lang: str = "lang", topics: int = 8) -> Column:
+def word_topic(telling: list[int], text: str = "text", lang: str = "lang", topics: int = 8, classes: Column | None = None) -> Column:
     """One of ``topics`` groups, by the most widespread telling word anywhere in a text.
 
     The table has no topics; texts on one subject share its most usual word. Texts without
-    a telling word have no topic (null)."""
+    a telling word have no topic (null). ``classes`` as in :func:`telling_classes`."""
     if not telling:
         return F.lit(None).cast("int")
-    first = F.get(F.array_intersect(F.array(*map(F.lit, telling)), _classes(text, lang)), F.lit(0))
+    first = F.get(F.array_intersect(F.array(*map(F.lit, telling)), _classes(text, lang) if classes is None else classes), F.lit(0))
     return F.when(first.isNotNull(), F.pmod(F.xxhash64(first), F.lit(topics)).cast("int"))
 
 
@@ -138,9 +140,11 @@ def with_probabilities(docs: DataFrame, targets: dict[str, DataFrame] | None = N
     only. Columns of an earlier mix are replaced. Documents without words have nothing to
     weigh and are always kept.
     """
-    # the row travels as one column, so that no name in it can clash
-    sized = docs.select(F.struct(*(docs[c] for c in docs.columns if c not in ADDED)).alias("row"), "doc_id", "source", "lang",
-                        token_count().alias("mix_tokens"), word_topic(telling_classes(docs)).alias("topic"))
+    # the row travels as one column, so that no name in it can clash; texts are taken apart once, all later passes read the result
+    read = stage(docs.select(F.struct(*(docs[c] for c in docs.columns if c not in ADDED)).alias("row"), "doc_id", "source", "lang",
+                             token_count().alias("mix_tokens"), _classes("text", "lang").alias("classes")), "mix-words")
+    classes = F.col("classes")
+    sized = read.select("row", "doc_id", "source", "lang", "mix_tokens", word_topic(telling_classes(read, classes), classes=classes).alias("topic"))
     cells = stage(sized.where("mix_tokens > 0").groupBy(*MARGINS).agg(F.sum("mix_tokens").alias("tokens")), "mix-cells")
     targets = targets or {m: tempered_shares(cells.where("topic IS NOT NULL") if m == "topic" else cells, m, power) for m in MARGINS}
     rates = rake(cells, targets).select(*(F.col(m).alias(f"cell_{m}") for m in MARGINS), (F.col("weight") / F.col("tokens")).alias("mix_weight"),

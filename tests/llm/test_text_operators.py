@@ -101,6 +101,17 @@ def test_topics_follow_all_words(spark, docs):
     assert again.columns == once.columns and sorted(map(str, again.collect())) == sorted(map(str, once.collect()))
 
 
+def test_texts_are_taken_apart_once(spark, docs):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+    mixing.with_probabilities(docs.mapInArrow(counted, docs.schema)).collect()
+    assert reads.value == docs.count()
+
+
 def test_masking_leaves_clashing_columns(spark, docs):
     named = docs.withColumns({"mask_terms": F.lit("mine"), "mask_key": F.lit(1), "mask_text": F.lit(2)})
     masked = privacy.mask_documents(named)
