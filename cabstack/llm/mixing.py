@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cabstack.llm.common import stage
 
@@ -32,6 +34,8 @@ MAX_SWEEPS = 50
 ROOM = 0.9
 #: After so many passes without an end, the sample is made smaller.
 PATIENCE = 8
+#: Up to so many combinations of source, language and topic, some tens of MB, are raked in memory.
+LOCAL_CELLS = 1 << 16
 
 
 def _classes(text: str, lang: str) -> Column:
@@ -78,7 +82,7 @@ def tempered_shares(cells: DataFrame, margin: str, power: float) -> DataFrame:
     return raised.select(margin, (F.col("share") / F.lit(total)).alias("share"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, DataFrame], local: int = LOCAL_CELLS) -> DataFrame:
     """``cells`` with a ``weight``, their tokens scaled until every marginal has its target share, and a ``probability``.
 
     The probability is the part of a cell's tokens that the sample takes. Samples are nearly as large as the
@@ -88,46 +92,101 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     and a ``share``. A null is a value of its own, save in ``topic``: cells without one are left
     out of that marginal. Other values without a target get weight zero, and shares of values that no cell has are spread over the others. If the targets
     contradict each other (an empty combination), the last of ``MAX_SWEEPS`` passes stands.
+
+    A pass over few cells is far less work than a Spark job: up to ``local`` cells are raked in
+    memory, more of them by Spark, with the same passes.
     """
-    total = cells.agg(F.sum("tokens")).first()[0]
-    raked = cells.withColumn("pull", F.lit(1.0))
+    total, n_cells = cells.agg(F.sum("tokens"), F.count(F.lit(1))).first()
     if not total:
-        return raked.select(*cells.columns, F.col("tokens").cast("double").alias("weight"), F.col("pull").alias("probability"))
-    taken = F.col("tokens") * F.least(F.lit(1.0), F.col("pull"))
+        return cells.select(*cells.columns, F.col("tokens").cast("double").alias("weight"), F.lit(1.0).alias("probability"))
     present, size = {}, 1 / ROOM
-    def counted(rows: DataFrame, margin: str) -> DataFrame:
-        return rows.where("topic IS NOT NULL") if margin == "topic" else rows
-
     for margin, target in targets.items():
-        share = counted(cells, margin).agg(F.sum("tokens")).first()[0] or 0
-        here = counted(target, margin).join(cells.select(F.col(margin).alias("value")).distinct(),
+        share = _counted(cells, margin).agg(F.sum("tokens")).first()[0] or 0
+        here = _counted(target, margin).join(cells.select(F.col(margin).alias("value")).distinct(),
                            F.col(margin).eqNullSafe(F.col("value")), "left_semi").where("share > 0")
         here = stage(here, "mix-targets")
         sum_ = here.agg(F.sum("share")).first()[0]
         present[margin] = here.select(F.col(margin).alias("value"), (F.col("share") * F.lit(share / (sum_ or 1))).alias("goal"))
         has = cells.groupBy(F.col(margin).alias("v")).agg(F.sum("tokens").alias("has"))
         size = min(size, present[margin].join(has, F.col("value").eqNullSafe(F.col("v"))).agg(F.min(F.col("has") / F.col("goal"))).first()[0] or 1.0)
+    raked = (_LocalCells if n_cells <= local else _SparkCells)(cells, present)
     size = min(1.0, size * ROOM)
     for sweep in range(1, MAX_SWEEPS + 1):
-        gaps = []
-        for margin, goal in present.items():
-            now = counted(raked, margin).groupBy(F.col(margin).alias("value")).agg(F.sum(taken).alias("now"))
-            scale = (now.join(goal.withColumnRenamed("value", "v"), F.col("value").eqNullSafe(F.col("v")), "left")
-                     .select("value", F.when(F.col("now") > 0, F.coalesce("goal", F.lit(0.0)) * F.lit(size) / F.col("now"))
-                             .otherwise(0.0).alias("scale")))
-            gap = f"gap_{margin}"
-            free = F.coalesce("scale", F.lit(1.0))  # only cells outside the marginal lack a scale
-            raked = (raked.join(scale, F.col(margin).eqNullSafe(F.col("value")), "left")
-                     .withColumn("pull", F.col("pull") * free).withColumn(gap, free - 1).drop("value", "scale"))
-            gaps.append(gap)
-        raked = stage(raked, "mix-sweep")
-        short, over = raked.where("pull > 0").agg(F.max(F.greatest(*gaps, F.lit(0.0))), F.min(F.least(*gaps, F.lit(0.0)))).first()
-        raked = raked.drop(*gaps)
-        if short is None or max(short, -over) < TOLERANCE:
+        short, over = raked.sweep(size)
+        if max(short, -over) < TOLERANCE:
             break
         if sweep % PATIENCE == 0 and sweep < MAX_SWEEPS:
             size *= min(0.9, 1 / (1 + short))
-    return raked.select(*cells.columns, (taken / F.lit(size)).alias("weight"), F.least(F.lit(1.0), F.col("pull")).alias("probability"))
+    part = F.least(F.lit(1.0), F.col("pull"))
+    return raked.rows().select(*cells.columns, (F.col("tokens") * part / F.lit(size)).alias("weight"), part.alias("probability"))
+
+
+def _counted(rows: DataFrame, margin: str) -> DataFrame:
+    """The rows that take part in a marginal."""
+    return rows.where("topic IS NOT NULL") if margin == "topic" else rows
+
+
+class _LocalCells:
+    """Cells in memory, each with its ``pull``: what its tokens are multiplied by, 1 at most counting."""
+
+    def __init__(self, cells: DataFrame, goals: dict[str, DataFrame]):
+        self.schema, self.spark = cells.schema, cells.sparkSession
+        self.cells = cells.collect()
+        self.tokens = np.array([c["tokens"] for c in self.cells], float)
+        self.pull = np.ones(len(self.cells))
+        self.margins = []
+        for margin, goal in goals.items():
+            number: dict = {}
+            value = np.array([number.setdefault(c[margin], len(number)) for c in self.cells])
+            wanted = dict(goal.collect())
+            inside = np.array([margin != "topic" or c[margin] is not None for c in self.cells])
+            self.margins.append((value, np.array([wanted.get(v, 0.0) for v in number]), inside))
+
+    def sweep(self, size: float) -> tuple[float, float]:
+        """Scale to one marginal after the other; returns how far cells were raised and lowered at most."""
+        gaps = [np.zeros(len(self.pull))]
+        for value, goal, inside in self.margins:
+            now = np.bincount(value, self.tokens * np.minimum(1.0, self.pull), len(goal))
+            scale = np.divide(goal * size, now, out=np.zeros(len(goal)), where=now > 0)
+            free = np.where(inside, scale[value], 1.0)
+            self.pull = self.pull * free
+            gaps.append(free - 1)
+        left = np.array(gaps)[:, self.pull > 0]
+        return float(left.max(initial=0.0)), float(left.min(initial=0.0))
+
+    def rows(self) -> DataFrame:
+        made = self.spark.createDataFrame([(*c, float(p)) for c, p in zip(self.cells, self.pull, strict=True)],
+                                          T.StructType([*self.schema.fields, T.StructField("pull", T.DoubleType())]))
+        return stage(made, "mix-raked")  # Spark then knows its size when it plans joins
+
+
+class _SparkCells:
+    """The same for any number of cells, in a table that each pass writes anew."""
+
+    def __init__(self, cells: DataFrame, goals: dict[str, DataFrame]):
+        self.margins, raked = list(goals), cells.withColumn("pull", F.lit(1.0))
+        for margin, goal in goals.items():
+            raked = (raked.join(goal, F.col(margin).eqNullSafe(F.col("value")), "left")
+                     .withColumn(f"goal_{margin}", F.coalesce("goal", F.lit(0.0))).drop("value", "goal"))
+        self.raked = stage(raked, "mix-goals")
+
+    def sweep(self, size: float) -> tuple[float, float]:
+        raked, gaps = self.raked, [F.lit(0.0)]
+        for margin in self.margins:
+            taken = F.col("tokens") * F.least(F.lit(1.0), F.col("pull"))
+            now = _counted(raked, margin).groupBy(F.col(margin).alias("value")).agg(F.sum(taken).alias("now"))
+            free = (F.when(F.col("now").isNull(), 1.0)  # only cells outside the marginal lack a sum
+                    .when(F.col("now") > 0, F.col(f"goal_{margin}") * F.lit(size) / F.col("now")).otherwise(0.0))
+            raked = (raked.join(now, F.col(margin).eqNullSafe(F.col("value")), "left").withColumn(f"free_{margin}", free)
+                     .withColumn("pull", F.col("pull") * F.col(f"free_{margin}")).drop("value", "now"))
+            gaps.append(F.col(f"free_{margin}") - 1)
+        raked = stage(raked, "mix-sweep")
+        short, over = raked.where("pull > 0").agg(F.max(F.greatest(*gaps)), F.min(F.least(*gaps))).first()
+        self.raked = raked.drop(*(f"free_{m}" for m in self.margins))
+        return short or 0.0, over or 0.0
+
+    def rows(self) -> DataFrame:
+        return self.raked
 
 
 def with_probabilities(docs: DataFrame, targets: dict[str, DataFrame] | None = None, power: float = 0.7) -> DataFrame:

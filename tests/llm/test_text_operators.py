@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import uuid
 
 import numpy as np
 import pytest
@@ -77,6 +78,21 @@ def test_raked_weights_meet_their_targets(spark, docs, empty):
     assert mixing.with_probabilities(empty).count() == 0
 
 
+def test_few_cells_are_raked_without_a_job_for_each_pass(spark):
+    made = [(s, la, t, 1 + random.Random(f"{s}{la}{t}").randrange(500) ** 2) for s in ("a", "b", None) for la in ("x", "y") for t in (0, 1, None)]
+    cells = spark.createDataFrame(made, "source string, lang string, topic int, tokens long").coalesce(1)
+    targets = {m: mixing.tempered_shares(cells.where("topic IS NOT NULL") if m == "topic" else cells, m, 0.6) for m in mixing.MARGINS}
+    context, jobs, found = spark.sparkContext, {}, {}
+    for local in (0, len(made)):
+        context.setJobGroup(group := f"rake-{uuid.uuid4().hex}", "rake")
+        found[local] = mixing.rake(cells, targets, local).toPandas().sort_values(["tokens", "weight"])
+        jobs[local] = len(context.statusTracker().getJobIdsForGroup(group))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    by_spark, in_memory = found.values()
+    assert np.allclose(by_spark[["weight", "probability"]], in_memory[["weight", "probability"]], rtol=1e-9)
+    assert jobs[len(made)] < 60 < jobs[0], jobs
+
+
 def test_an_id_on_two_texts_loses_no_group(spark):
     # id 2 is a copy in the group of 1 and the smallest id of another group
     made = [(1, prose(1, 80)), (2, prose(1, 80)), (2, prose(2, 80)), (3, prose(2, 80)), (4, prose(5, 80)), (4, prose(5, 80)), (None, None)]
